@@ -1,0 +1,189 @@
+"""A k-d tree over points or boxes that answers a whole batch of searches at once.
+
+Coordinates are arrays with one row per axis and one column per point.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+_PAIRS_AT_ONCE = 500_000
+
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _spans(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position in some ranges: the range it belongs to, and the position itself."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return owner, np.arange(len(owner)) + (start - (np.cumsum(size) - size))[owner]
+
+
+def _length(sides: np.ndarray) -> np.ndarray:
+    return np.sqrt((sides * sides).sum(axis=0))
+
+
+def _best(matches: Matches, probes: int, count: int) -> tuple[Matches, np.ndarray, np.ndarray]:
+    """Sort matches; also give each one's rank and each probe's `count`-th distance."""
+    probe, item, distance = matches
+    order = np.lexsort((item, distance, probe))
+    probe, item, distance = probe[order], item[order], distance[order]
+    rank = np.arange(len(probe)) - np.searchsorted(probe, np.arange(probes))[probe]
+    last = np.full(probes, np.inf)
+    last[probe[rank == count - 1]] = distance[rank == count - 1]
+    return (probe, item, distance), rank, last
+
+
+class BoxTree:
+    """Items split at the median of their widest axis until `leaf_size` or fewer remain.
+
+    Searches return (probe, item, distance) arrays, where probe and item are column numbers in
+    the coordinates given.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray | None = None, leaf_size: int = 8):
+        self.item_low, self.item_high = low, low if high is None else high
+        centres = low if high is None else (low + high) / 2
+        items = low.shape[1]
+        by_rank = np.argsort(centres, axis=1)
+        rank = np.empty_like(by_rank)
+        np.put_along_axis(rank, by_rank, np.arange(items), axis=1)
+
+        self.order = np.arange(items)
+        start, size, levels, nodes = np.array([0]), np.array([items]), [], 0
+        while len(start):
+            owner, at = _spans(start, size)
+            first, item = np.cumsum(size) - size, self.order[at]
+            lows = np.minimum.reduceat(self.item_low.take(item, axis=1), first, axis=1)
+            highs = np.maximum.reduceat(self.item_high.take(item, axis=1), first, axis=1)
+            axis = (highs - lows).argmax(axis=0)
+            row, lane = axis[owner] * items, owner * items
+            self.order[at] = item = by_rank.take(row + np.sort(lane + rank.take(row + item)) - lane)
+
+            # Equal coordinates stay on one side, so that `cut` alone says where a point belongs.
+            value = centres.take(row + item)
+            median = value[first + size // 2][owner]
+            below, above = (np.add.reduceat(s, first) for s in (value < median, value > median))
+            left = np.where(below >= above, below, size - above)
+            split = (size > leaf_size) & (left > 0)
+            nodes += len(start)
+            child = np.where(split, nodes + 2 * (np.cumsum(split) - 1), -1)
+            levels.append((start, size, child, axis, value[first + left], lows, highs))
+            start = np.column_stack([start, start + left])[split].ravel()
+            size = np.column_stack([left, size - left])[split].ravel()
+        self.start, self.size, self.child, self.axis, self.cut, self.low, self.high = (
+            np.concatenate(parts, axis=-1) for parts in zip(*levels)
+        )
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf into whose part of space each point falls."""
+        node = np.zeros(points.shape[1], dtype=np.int64)
+        moving = np.flatnonzero(self.child[node] >= 0)
+        while len(moving):
+            at = node[moving]
+            node[moving] = self.child[at] + (points[self.axis[at], moving] >= self.cut[at])
+            moving = moving[self.child[node[moving]] >= 0]
+        return node
+
+    def nearest(
+        self,
+        points: np.ndarray,
+        count: int = 1,
+        reach: float = np.inf,
+        slack: float | None = None,
+        stretch: float = 1.0,
+    ) -> Matches:
+        """The `count` nearest items within `reach`, sorted by probe, distance and item.
+
+        With `slack`, items at most that much farther than the last are returned as well. A
+        `stretch` above 1 settles for items up to that many times as far as the true ones.
+        """
+        probes, margin = points.shape[1], slack or 0.0
+        home = self.leaf_of(points)
+        first = self._measure(points, np.arange(probes), home)
+        enough = np.minimum(_best(first, probes, count)[2] + margin, reach)
+        bound = np.where(enough < reach, enough / stretch, reach)
+
+        def worth_opening(probe, node, near, far):
+            holds_enough = self.size[node] >= count
+            np.minimum.at(bound, probe[holds_enough], far[holds_enough] + margin)
+            return (near <= bound[probe]) & (node != home[probe])
+
+        found = self._collect([first, *self._walk(points, worth_opening, bound)], enough)
+        (probe, item, distance), rank, last = _best(found, probes, count)
+        keep = rank < count if slack is None else distance <= last[probe] + slack
+        return probe[keep], item[keep], distance[keep]
+
+    def cheapest(self, points: np.ndarray, count: int, reach: float, toll: np.ndarray) -> Matches:
+        """Like `nearest`, by distance plus each item's `toll`. That sum is what is returned."""
+        probes = points.shape[1]
+        limits = np.column_stack([self.start, self.start + self.size]).ravel()
+        tolls = np.append(toll[self.order], 0.0)
+        least, most = (extreme.reduceat(tolls, limits)[::2] for extreme in (np.minimum, np.maximum))
+        bound = np.full(probes, np.inf)
+
+        def worth_opening(probe, node, near, far):
+            holds_enough = (self.size[node] >= count) & (far <= reach)
+            np.minimum.at(bound, probe[holds_enough], (far + most[node])[holds_enough])
+            return (near <= reach) & (near + least[node] <= bound[probe])
+
+        found = [
+            (probe, item, distance + toll[item])
+            for probe, item, distance in self._walk(points, worth_opening, np.full(probes, reach))
+        ]
+        matches, rank, _ = _best(self._collect(found, bound), probes, count)
+        return tuple(column[rank < count] for column in matches)
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> Matches:
+        """All items within each point's own radius, sorted by probe, distance and item."""
+        found = self._walk(points, lambda probe, _node, near, _far: near <= radius[probe], radius)
+        return _best(self._collect(list(found), radius), points.shape[1], 1)[0]
+
+    def totals_within(self, points: np.ndarray, radius: float, weights: np.ndarray) -> np.ndarray:
+        """Per point, the sums of whole-number `weights` (one row per item) within `radius`.
+
+        A node that lies wholly inside the circle is added without looking at its items.
+        """
+        running = np.cumsum(np.vstack([np.zeros_like(weights[:1]), weights[self.order]]), axis=0)
+        node_total = running[self.start + self.size] - running[self.start]
+        totals = np.zeros((points.shape[1], weights.shape[1]), dtype=np.int64)
+
+        def straddles(probe, node, near, far):
+            np.add.at(totals, probe[far <= radius], node_total[node[far <= radius]])
+            return (near <= radius) & (far > radius)
+
+        for probe, item, _ in self._walk(points, straddles, np.full(len(totals), radius)):
+            np.add.at(totals, probe, weights[item])
+        return totals
+
+    def _walk(self, points: np.ndarray, opens: Callable, bound: np.ndarray):
+        """Descend where `opens` says so, and yield the items of the leaves within `bound`."""
+        pending = [(np.arange(points.shape[1]), np.zeros(points.shape[1], dtype=np.int64))]
+        while pending:
+            probe, node = pending.pop()
+            at = points.take(probe, axis=1)
+            before, after = self.low.take(node, axis=1) - at, at - self.high.take(node, axis=1)
+            near = _length(np.maximum(np.maximum(before, after), 0.0))
+            keep = opens(probe, node, near, _length(np.minimum(before, after)))
+            probe, node = probe[keep], node[keep]
+            leaf = self.child[node] < 0
+            yield self._collect([self._measure(points, probe[leaf], node[leaf])], bound)
+            probe = np.repeat(probe[~leaf], 2)
+            node = (self.child[node[~leaf], None] + np.arange(2)).ravel()
+            for part in range(0, len(probe), _PAIRS_AT_ONCE):
+                share = slice(part, part + _PAIRS_AT_ONCE)
+                pending.append((probe[share], node[share]))
+
+    def _measure(self, points: np.ndarray, probe: np.ndarray, leaf: np.ndarray) -> Matches:
+        owner, at = _spans(self.start[leaf], self.size[leaf])
+        probe, item = probe[owner], self.order[at]
+        origin = points.take(probe, axis=1)
+        low, high = self.item_low.take(item, axis=1), self.item_high.take(item, axis=1)
+        return probe, item, _length(origin - np.clip(origin, low, high))
+
+    @staticmethod
+    def _collect(found: list[Matches], bound: np.ndarray) -> Matches:
+        probe, item, distance = (np.concatenate(parts) for parts in zip(*found))
+        keep = distance <= bound[probe]
+        return probe[keep], item[keep], distance[keep]

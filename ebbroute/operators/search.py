@@ -1,0 +1,153 @@
+"""Asking, for every source row, a question about the target points around it.
+
+No pair of a source and a distant target is ever formed. Targets that pass the broadcast check
+become one search tree that every task reads. More targets are split into spatial blocks: a
+source first visits its nearest block, and then only the blocks that could still change its answer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from ebbroute.kernels.boxtree import BoxTree
+from ebbroute.kernels.columns import matrix
+from ebbroute.operators.blocks import in_blocks
+from ebbroute.workspace import block_rows, broadcast_rows, stage
+
+_PROBES_AT_ONCE = 10_000
+
+
+class Question(NamedTuple):
+    """What to find out about the targets near a point."""
+
+    # Runs in tasks: (tree over some targets, their payload, points) -> one answer per point.
+    answer: Callable[[BoxTree, pa.Table, np.ndarray], pa.Array]
+    answer_type: str
+    # From one block's answer, the distance beyond which no other target matters.
+    radius: Callable[[Column], Column]
+    # From an array of several blocks' answers, the answer over all of them.
+    merge: Callable[[Column], Column]
+
+
+def search(
+    sources: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[Column],
+    payload: Sequence[str],
+    question: Question,
+    into: str,
+) -> DataFrame:
+    """Add the answer to each source row as column `into`; null if there are no targets at all.
+
+    `axes` are the coordinates of both frames. `payload` names the numeric target columns that the
+    question reads; a tree's items are numbered in their order.
+    """
+    if not all(isinstance(targets.schema[name].dataType, NumericType) for name in payload):
+        raise TypeError("Targets may carry numeric columns only, so that rows bound their size.")
+    names = [f"_axis{number}" for number in range(len(axes))]
+    coordinates = [axis.alias(name) for axis, name in zip(axes, names)]
+    targets, point = targets.select(*coordinates, *payload), F.struct(*coordinates)
+    answer, payload = question.answer, list(payload)
+
+    def prepare(rows: pa.Table) -> Callable[[pa.StructArray], pa.Array]:
+        rows = rows.sort_by([(name, "ascending") for name in payload])
+        tree, carried = BoxTree(matrix(rows.select(names).columns)), rows.select(payload)
+        return lambda points: answer(tree, carried, matrix(points.flatten()))
+
+    limit = broadcast_rows(sources.sparkSession)
+    few = targets.limit(limit + 1).toArrow()
+    if few.num_rows == 0:
+        return sources.withColumn(into, F.lit(None).cast(question.answer_type))
+    if few.num_rows > limit:
+        return _search_blocks(sources, point, targets, names, prepare, question, into)
+
+    ask = prepare(few)
+
+    @F.arrow_udf(question.answer_type)
+    def ask_all_targets(points: pa.Array) -> pa.Array:
+        return ask(points)
+
+    # Marked so that Spark does not repeat the search for each filter on its result.
+    return sources.withColumn(into, ask_all_targets.asNondeterministic()(point))
+
+
+def _search_blocks(
+    sources: DataFrame,
+    point: Column,
+    targets: DataFrame,
+    axes: list[str],
+    prepare: Callable,
+    question: Question,
+    into: str,
+) -> DataFrame:
+    targets, _ = in_blocks(targets, [F.col(axis) for axis in axes])
+    nearest_block, blocks_within = _block_directory(targets, axes)
+    numbered = stage(sources.withColumn("_probe", F.monotonically_increasing_id()))
+    probes = numbered.select("_probe", point.alias("_point"))
+
+    at_home = probes.withColumn("block", nearest_block("_point"))
+    first = stage(_visit(at_home, targets, prepare, question.answer_type))
+    in_range = blocks_within("_point", question.radius(F.col("_answer")))
+    abroad = first.withColumn("block", F.explode(F.array_remove(in_range, F.col("block"))))
+    second = _visit(abroad.drop("_answer"), targets, prepare, question.answer_type)
+
+    answers = first.unionByName(second).groupBy("_probe").agg(F.collect_list("_answer").alias(into))
+    merged = answers.withColumn(into, question.merge(F.col(into)))
+    return numbered.drop(into).join(merged, "_probe").drop("_probe")
+
+
+def _block_directory(targets: DataFrame, axes: list[str]) -> tuple[Callable, Callable]:
+    """Column functions over the blocks' bounding boxes, of which `in_blocks` bounds the number."""
+    corners = [*(F.min(axis) for axis in axes), *(F.max(axis) for axis in axes)]
+    boxes = targets.groupBy("block").agg(*corners).toArrow()
+    block = boxes["block"].to_numpy()
+    tree = BoxTree(*np.split(matrix(boxes.columns[1:]), 2))
+
+    @F.arrow_udf("bigint")
+    def nearest_block(points: pa.Array) -> pa.Array:
+        probe, item, _ = tree.nearest(matrix(points.flatten()))
+        chosen = np.full(len(points), block[0])
+        chosen[probe] = block[item]
+        return pa.array(chosen)
+
+    @F.arrow_udf("array<bigint>")
+    def blocks_within(points: pa.Array, radius: pa.Array) -> pa.Array:
+        probe, item, _ = tree.within(matrix(points.flatten()), radius.to_numpy())
+        return pa.ListArray.from_arrays(np.searchsorted(probe, range(len(points) + 1)), block[item])
+
+    return nearest_block, blocks_within
+
+
+def _visit(probes: DataFrame, targets: DataFrame, prepare: Callable, answer_type: str) -> DataFrame:
+    """Answer each probe from the targets of its `block`.
+
+    A block with many visitors is copied, so that no task gets more than a block's worth of them.
+    """
+    probes = stage(probes)
+    copies = F.ceil(F.count("*") / block_rows(probes.sparkSession)).alias("_copies")
+    demand = F.broadcast(probes.groupBy("block").agg(copies))
+    visitors = probes.join(demand, "block").withColumn(
+        "_copy", F.expr("pmod(xxhash64(_probe), _copies)")
+    )
+    hosts = targets.join(demand, "block").withColumn(
+        "_copy", F.expr("explode(sequence(0L, _copies - 1))")
+    )
+
+    def answer_block(visiting: pa.Table, hosting: pa.Table) -> pa.Table:
+        ask = prepare(hosting)
+        batches = visiting.combine_chunks().to_batches(_PROBES_AT_ONCE)
+        answers = pa.chunked_array([ask(batch["_point"]) for batch in batches])
+        return visiting.select(["_probe", "_point", "block"]).append_column("_answer", answers)
+
+    point_type = probes.schema["_point"].dataType.simpleString()
+    schema = f"_probe bigint, _point {point_type}, block bigint, _answer {answer_type}"
+    hosts = hosts.withColumnRenamed("block", "_host").drop("_copies")
+    pairing = visitors.groupBy("block", "_copy").cogroup(hosts.groupBy("_host", "_copy"))
+    return pairing.applyInArrow(answer_block, schema)
