@@ -13,13 +13,18 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def sql_files(*extra_folders: Path) -> dict[str, Path]:
+    """The file that defines each relation, in this package and in any `extra_folders`."""
+    folders = (Path(__file__).parent, *extra_folders)
+    return {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+
+
 def sql_definition(name: str, *extra_folders: Path) -> str:
     """One self-contained query for a relation, over the input tables under their own names.
 
     An entry `x = y` among a file's uses lets file y stand in for relation x throughout.
     """
-    folders = (Path(__file__).parent, *extra_folders)
-    files = {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+    files = sql_files(*extra_folders)
     relations: dict[str, str] = {}
 
     def add(relation: str, file_name: str) -> None:

@@ -60,6 +60,9 @@ PENTAGON_DIRECTIONS = (3, 5, 0, 1, 2)
 # these are the directions from the centre to the edges whose cell is at home there.
 HOME_EDGES = ((1, 3), (5,), (1,), (3, 5))
 
+# The faces that are home to a pentagon: the first, the ten around the equator, and the last.
+PENTAGON_HOMES = (0, *range(5, 15), 19)
+
 BASE_SPACING = (3 - math.sqrt(5)) / 2
 ODD_RESOLUTION_TWIST = math.asin(math.sqrt(3 / 28))
 MAX_RESOLUTION = 15
@@ -88,7 +91,7 @@ class GeodesicGrid:
         steps = [f"_step{level}" for level in levels]
         leading = f"coalesce({', '.join([*steps, '0'])})"
         entry = f"((_face * 5 + _i + 2) * 5 + _j + 2) * 6 + {leading}"
-        base, turns = (_pick(table.ravel(), "bigint", entry) for table in _base_cells())
+        base, turns = (_pick(table.ravel(), "bigint", entry) for table in _base_tables())
         cells = cells.withColumns({"_base": F.expr(base), "_turns": F.expr(turns)})
 
         unused_digits = 8 ** (MAX_RESOLUTION - self.resolution) - 1
@@ -160,41 +163,54 @@ def _to_parent(cells: DataFrame, level: int) -> DataFrame:
     )
 
 
-@cache
-def _base_cells() -> tuple[np.ndarray, np.ndarray]:
-    """Base cell number and sixths of a turn, indexed by face, i + 2, j + 2 and leading direction.
+def _base_point(face: int, i: int, j: int) -> np.ndarray:
+    """Where a point of a face's coarsest lattice lies on the unit sphere."""
+    point = _centre(face) + BASE_SPACING * (i * _heading(face, 0) + j * _heading(face, math.tau / 3))
+    return point / np.linalg.norm(point)
+
+
+def _direction(face: int, point: np.ndarray) -> int:
+    """Which of the six directions leads from a face's centre towards a point."""
+    return max(range(6), key=lambda way: _heading(face, way * math.tau / 6) @ point)
 
-    A face sees ten base cells: its centre, one step in each direction, and a pentagon two steps
-    towards each corner. The standard numbers them from north to south.
+
+def _base_cells() -> list[tuple[np.ndarray, int, bool]]:
+    """Centre, home face and whether it is a pentagon, for each base cell in the standard's order.
+
+    That order runs from north to south. A face is home to its centre, to the three cells towards
+    its corners, and to some on its edges. A pentagon is at home where an i axis points at it.
     """
-    offsets = [(0, 0), *((way, 1) for way in range(6)), *((way, 2) for way in (0, 2, 4))]
-    views = defaultdict(dict)
+    cells = []
     for face in range(len(FACES)):
-        for way, steps in offsets:
-            point = _centre(face) + steps * BASE_SPACING * _heading(face, way * math.pi / 3)
-            x, y, z = np.round(point / np.linalg.norm(point), 6)
-            views[z, y, x, steps][face] = way
+        steps = [(0, 0), *(STEPS[way] for way in (0, 2, 4, *HOME_EDGES[face // 5]))]
+        cells += [(_base_point(face, *step), face, False) for step in steps]
+        if face in PENTAGON_HOMES:
+            cells.append((_base_point(face, 2, 0), face, True))
+    return sorted(cells, key=lambda cell: -cell[0][2])
 
+
+@cache
+def _base_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Base cell number and sixths of a turn, by face, i + 2, j + 2 and leading direction."""
+    cells = _base_cells()
+    centres = np.array([centre for centre, _, _ in cells])
     numbers, turns = np.zeros((2, len(FACES), 5, 5, 6), dtype=int)
-    for number, ((z, y, x, steps), ways) in enumerate(sorted(views.items(), reverse=True)):
-        for face, way in ways.items():
-            entry = (face, *(2 + steps * unit for unit in STEPS[way]))
-            numbers[entry] = number
-            if len(ways) == 5:
-                turns[entry] = _pentagon_turns(np.array([x, y, z]), ways, face)
-            elif len(ways) == 2 and way not in HOME_EDGES[face // 5]:
-                home_way = sum(ways.values()) - way
-                turns[entry] = (home_way + 3 - way) % 6
+    for face, i, j in np.ndindex(numbers.shape[:3]):
+        numbers[face, i, j] = number = np.argmax(centres @ _base_point(face, i - 2, j - 2))
+        centre, home, is_pentagon = cells[number]
+        if is_pentagon:
+            turns[face, i, j] = _pentagon_turns(centre, home, face)
+        elif home != face:
+            across_edge = _direction(home, _centre(face)) + 3
+            turns[face, i, j] = (across_edge - _direction(face, _centre(home))) % 6
     return numbers, turns
 
 
-def _pentagon_turns(corner: np.ndarray, ways: dict[int, int], face: int) -> list[int]:
+def _pentagon_turns(corner: np.ndarray, home: int, face: int) -> list[int]:
     """Turns per leading direction that fold a face's view of a corner into five sectors."""
-    facing = [other for other, way in ways.items() if way == 0]
-    home = min(facing) if corner[2] > 0 else max(facing)
     start, here = (np.cross(corner, _centre(other)) for other in (home, face))
     sector = round(math.atan2(np.cross(start, here) @ corner, start @ here) * 5 / math.tau)
-    inward = ways[face] + 3
+    inward = _direction(face, corner) + 3
     return [
         (PENTAGON_DIRECTIONS[(sector + (leading - inward + 3) % 6 - 3) % 5] - leading) % 6
         for leading in range(6)

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
-_MAX_SWEEPS = 200
-_SETTLED_SHARE = 0.001
-
 
 def fill_in_order(
     place: np.ndarray, city: np.ndarray, people: np.ndarray, limit: np.ndarray
@@ -25,56 +20,3 @@ def fill_in_order(
         waiting[source] -= moved
         intake[target] += moved
     return np.array(steps, dtype=np.int64).reshape(-1, 3).T.copy()
-
-
-def balance_prices(
-    pairs: tuple[np.ndarray, np.ndarray, np.ndarray],
-    people: np.ndarray,
-    room: np.ndarray,
-    price: np.ndarray,
-    elsewhere: np.ndarray,
-    penalty: float,
-    softnesses: Sequence[float],
-) -> tuple[np.ndarray, np.ndarray]:
-    """Raise the price of overfull cities until demand fits (Sinkhorn's scaling; Cuturi, 2013).
-
-    `pairs` is (place, city, cost), sorted by place. A place spreads its people over its cities and
-    over staying, at cost `penalty`, in proportion to exp(-(cost + price) / softness). `elsewhere`
-    is other blocks' demand at the starting `price`. Returns the prices and each pair's flow.
-    """
-    place, city, cost = pairs
-    first, start = np.searchsorted(place, np.arange(len(people))), price
-    for softness in softnesses:
-        for sweep in range(_MAX_SWEEPS):
-            offer = cost + price[city]
-            best = np.minimum(np.minimum.reduceat(offer, first), penalty)
-            liking = np.exp((best[place] - offer) / softness)
-            options = np.add.reduceat(liking, first) + np.exp((best - penalty) / softness)
-            flow = liking * (people / options)[place]
-            others = elsewhere * np.exp(np.minimum((start - price) / softness, 50))
-            demand = np.bincount(city, flow, len(room)) + others
-            misfit = np.where(price > 0, np.abs(demand - room), np.maximum(demand - room, 0))
-            if misfit.sum() <= _SETTLED_SHARE * flow.sum() or sweep == _MAX_SWEEPS - 1:
-                break
-            crowding = np.log(np.maximum(demand, 1e-9) / np.maximum(room, 1e-9))
-            price = np.maximum(price + softness * crowding, 0.0)
-    return price, flow
-
-
-def whole_people(
-    place: np.ndarray, city: np.ndarray, flow: np.ndarray, people: np.ndarray, room: np.ndarray
-) -> np.ndarray:
-    """Turn fractional flows into whole numbers within every limit; larger remainders go first."""
-    demand = np.bincount(city, flow, len(room))
-    fitted = flow * np.minimum(1.0, room / np.maximum(demand, 1e-9))[city]
-    moved = np.floor(fitted).astype(np.int64)
-    waiting = people - np.bincount(place, moved, len(people)).astype(np.int64)
-    free = room - np.bincount(city, moved, len(room)).astype(np.int64)
-    order = np.argsort(moved - fitted, kind="stable")
-    for pair in order[(fitted - moved)[order] > 0.01].tolist():
-        if waiting[place[pair]] and free[city[pair]]:
-            moved[pair] += 1
-            waiting[place[pair]] -= 1
-            free[city[pair]] -= 1
-    moved[order] += fill_in_order(place[order], city[order], waiting, free[city[order]])[2]
-    return moved

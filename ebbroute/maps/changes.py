@@ -56,21 +56,25 @@ def map_snapshot_merge(
 
 def settlement_history(elements: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of each node that ever was a settlement, with the period in which it held."""
-    nodes = with_edits(elements, edits).where("type = 'node'")
-    settlements = stage(nodes.where(tag("place").isin(*SETTLEMENT_CLASSES)).select("id").distinct())
-    versions = matching(nodes, settlements, ["id"]).select(
-        "id",
-        "version",
+
+    def of_settlements(versions: DataFrame) -> DataFrame:
+        return matching(versions, stage(versions.where("is_settlement").select("id").distinct()), ["id"])
+
+    details = [
         tag("name").alias("name"),
         head_count().alias("population"),
         is_deleted().alias("deleted"),
         F.col("timestamp").alias("valid_from"),
-        "in_extract",
-    )
-    versions = latest_rows(versions, ["id", "version"], ["in_extract"]).drop("in_extract")
-    linked = with_next(in_slices(versions, "id", ["version"]), "id", "version", "valid_from", "next")
-    return linked.selectExpr(
-        *versions.columns, "next.valid_from AS valid_to", "next IS NULL AS is_latest"
+        tag("place").isin(*SETTLEMENT_CLASSES).alias("is_settlement"),
+    ]
+    nodes = with_edits(elements, edits).where("type = 'node'")
+    # Filtered twice: first to shuffle little, then because an edit that loses a tie does not count.
+    candidates = of_settlements(nodes.select("id", "version", "in_extract", *details))
+    versions = in_slices(latest_rows(candidates, ["id", "version"], ["in_extract"]), "id", ["version"])
+    return with_next(of_settlements(versions), "id", "version", "valid_from", "next").selectExpr(
+        *("id", "version", "name", "population", "deleted", "valid_from"),
+        "next.valid_from AS valid_to",
+        "next IS NULL AS is_latest",
     )
 
 

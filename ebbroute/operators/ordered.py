@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbroute.workspace import stage
+from ebbroute.workspace import block_rows, stage
 
 Columns = Sequence[str | Column]
 
-_COPIES_PER_BUNDLE = 10_000
+_MOST_TASKS = 10_000
 
 
 def top_rows(
@@ -38,14 +38,19 @@ def latest_rows(rows: DataFrame, key: Columns, newness: Sequence[str]) -> DataFr
     return top_rows(rows, key, [F.desc(column) for column in newness], 1)
 
 
-def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
-    """Write out each row as often as its positive `copies` says, spread evenly over tasks."""
-    bundles = rows.withColumn(
-        "_first", F.expr(f"explode(sequence(1L, {copies}, {_COPIES_PER_BUNDLE}L))")
-    )
-    members = f"explode(sequence(_first, least({copies}, _first + {_COPIES_PER_BUNDLE - 1})))"
-    spread = bundles.repartition(*bundles.columns)
-    return spread.withColumn("_copy", F.expr(members)).drop(copies, "_first", "_copy")
+def repeat_rows(staged: DataFrame) -> DataFrame:
+    """Write out each row of a staged frame as often as its positive `copies` says.
+
+    A row with very many copies is first cut into bundles, which are dealt out to enough tasks.
+    """
+    size = block_rows(staged.sparkSession)
+    heavy = staged.where(F.col("copies") > size)
+    if in_heavy_rows := heavy.agg(F.sum("copies")).first()[0]:
+        sizes = f"transform(sequence(0L, copies - 1, {size}L), done -> least(copies - done, {size}))"
+        tasks = min(in_heavy_rows // size, _MOST_TASKS)
+        bundles = heavy.withColumn("copies", F.explode(F.expr(sizes))).repartition(tasks)
+        staged = staged.where(F.col("copies") <= size).unionByName(bundles)
+    return staged.withColumn("copies", F.expr("explode(sequence(1L, copies))")).drop("copies")
 
 
 def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

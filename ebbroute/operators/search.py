@@ -96,7 +96,7 @@ def _search_blocks(
     first = stage(_visit(at_home, targets, prepare, question.answer_type))
     in_range = blocks_within("_point", question.radius(F.col("_answer")))
     abroad = first.withColumn("block", F.explode(F.array_remove(in_range, F.col("block"))))
-    second = _visit(abroad.drop("_answer"), targets, prepare, question.answer_type)
+    second = _visit(abroad, targets, prepare, question.answer_type)
 
     answers = first.unionByName(second).groupBy("_probe").agg(F.collect_list("_answer").alias(into))
     merged = answers.withColumn(into, question.merge(F.col(into)))
@@ -130,7 +130,8 @@ def _visit(probes: DataFrame, targets: DataFrame, prepare: Callable, answer_type
 
     A block with many visitors is copied, so that no task gets more than a block's worth of them.
     """
-    probes = stage(probes)
+    kept = ["_probe", "_point", "block"]
+    probes = stage(probes.select(*kept))
     copies = F.ceil(F.count("*") / block_rows(probes.sparkSession)).alias("_copies")
     demand = F.broadcast(probes.groupBy("block").agg(copies))
     visitors = probes.join(demand, "block").withColumn(
@@ -144,10 +145,9 @@ def _visit(probes: DataFrame, targets: DataFrame, prepare: Callable, answer_type
         ask = prepare(hosting)
         batches = visiting.combine_chunks().to_batches(_PROBES_AT_ONCE)
         answers = pa.chunked_array([ask(batch["_point"]) for batch in batches])
-        return visiting.select(["_probe", "_point", "block"]).append_column("_answer", answers)
+        return visiting.select(kept).append_column("_answer", answers)
 
-    point_type = probes.schema["_point"].dataType.simpleString()
-    schema = f"_probe bigint, _point {point_type}, block bigint, _answer {answer_type}"
+    schema = probes.select(*kept, F.lit(None).cast(answer_type).alias("_answer")).schema
     hosts = hosts.withColumnRenamed("block", "_host").drop("_copies")
     pairing = visitors.groupBy("block", "_copy").cogroup(hosts.groupBy("_host", "_copy"))
     return pairing.applyInArrow(answer_block, schema)

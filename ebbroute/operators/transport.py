@@ -9,8 +9,6 @@ Places, cities and moves have the columns described in `ebbroute.operators.alloc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,15 +16,17 @@ from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
 from ebbroute.functions.geometry import planar_distance
-from ebbroute.kernels.allocation import balance_prices, whole_people
 from ebbroute.kernels.columns import arrays
+from ebbroute.kernels.transport import Transport
 from ebbroute.operators.allocation import FIRST_CHOICES, as_moves
 from ebbroute.operators.blocks import in_blocks, position_then
 from ebbroute.operators.nearest import cheapest
 from ebbroute.workspace import stage_table
 
 _PAIR = ["id", "lat", "lon", "people", "destination_id", "room", "distance", "price"]
-_HALVINGS_AT_ONCE = 7
+
+_HALVINGS = 7
+_QUICK_PASSES = 3
 _MAX_PASSES = 300
 
 
@@ -79,83 +79,94 @@ def _is_proven(pairs: DataFrame, penalty: float, tolerance: float) -> bool:
     return cost <= (1 + tolerance) * bound + people * penalty * 1e-12
 
 
+def _hardening(penalty: float) -> list[float]:
+    """Softnesses from one that lets prices travel far to one at which choices are nearly firm."""
+    return [penalty / 4 / 2**step for step in range(_HALVINGS)]
+
+
 def _solve(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Add `moved` and update `price` until the plan is proven for the given pairs.
 
-    Choices start soft, which lets prices travel far, and harden once the blocks agree.
+    Blocks of places bid for the cities they share. Usually these are few, and a pass or two at
+    full hardness is enough. Otherwise bids start soft again, and harden only as the blocks agree.
     """
-    even_start = F.expr("double(people) AS flow")
-    state, is_split = in_blocks(pairs.select(*_PAIR, even_start), position_then("id"))
-    softness = penalty / 4
-    if is_split:
-        state = _share_cities(state, softness)
-    else:
-        state = state.selectExpr("*", "0D AS elsewhere", "room AS quota")
-
-    for _ in range(_MAX_PASSES):
-        schedule = [softness / 2**step for step in range(1 if is_split else _HALVINGS_AT_ONCE)]
-        state = stage_table(_balance_blocks(state, penalty, schedule))
-        agreed = True
-        if is_split:
-            state = stage_table(_share_cities(state, softness))
-            agreed = state.agg(F.expr("sum(abs(flow - own_flow)) <= 0.02 * sum(flow)")).first()[0]
+    opening_bid = F.expr("double(people) AS flow")
+    state, is_split = in_blocks(pairs.select(*_PAIR, opening_bid), position_then("id"))
+    schedule = _hardening(penalty)
+    if not is_split:
+        alone = state.selectExpr("*", "0D AS elsewhere", "room AS quota")
+        return stage_table(_plan_blocks(alone, penalty, schedule, tolerance))
+
+    state = _share_cities(state, schedule[0])
+    for passes in range(1, _MAX_PASSES + 1):
+        planned = stage_table(_plan_blocks(state, penalty, schedule, tolerance))
+        state = stage_table(_share_cities(planned, schedule[-1]))
         if _is_proven(state, penalty, tolerance):
             return state
-        if agreed:
-            softness = schedule[-1] / 2
+        if passes == _QUICK_PASSES:
+            schedule = schedule[:1]
+        elif passes > _QUICK_PASSES and _blocks_agree(state):
+            schedule = [schedule[0] / 2]
     raise RuntimeError(f"No plan within {tolerance:.1%} of the least cost in {_MAX_PASSES} passes.")
 
 
+def _blocks_agree(state: DataFrame) -> bool:
+    return state.agg(F.expr("sum(abs(flow - bid)) <= 0.02 * sum(flow)")).first()[0]
+
+
 def _share_cities(state: DataFrame, softness: float) -> DataFrame:
-    """Settle one `price` per city, and tell each block its `quota` and the demand `elsewhere`."""
+    """Settle one `price` per city, and tell each block its `quota` and the demand `elsewhere`.
+
+    The windows see one row per city and block, however many places want the city.
+    """
     city = Window.partitionBy("destination_id")
-    price, demand, room = F.col("price"), F.col("demand"), F.col("room")
-    claims = state.groupBy("destination_id", "block", "room", "price").agg(
-        F.greatest(F.sum("flow"), F.lit(1e-9)).alias("demand")
-    )
-    highest = F.col("highest")
+    in_turn = city.orderBy("block")
+    price, demand, room, highest = map(F.col, ("price", "demand", "room", "highest"))
     crowding = F.log(F.sum(demand * F.exp((price - highest) / softness)).over(city) / room)
     correction = F.exp((price - F.col("agreed")) / softness)
-    shared_out = F.round(room * F.sum(demand).over(city.orderBy("block")) / F.sum(demand).over(city))
+    handed_out = F.round(room * F.sum(demand).over(in_turn) / F.sum(demand).over(city))
     terms = (
-        claims.withColumn("highest", F.max(price).over(city))
+        state.groupBy("destination_id", "block", "room", "price")
+        .agg(F.greatest(F.sum("flow"), F.lit(1e-9)).alias("demand"))
+        .withColumn("highest", F.max(price).over(city))
         .withColumn("agreed", F.greatest(highest + softness * crowding, F.lit(0.0)))
         .withColumns({"correction": correction, "demand": demand * correction})
-        .withColumn("shared_out", shared_out.cast("bigint"))
+        .withColumn("handed_out", handed_out.cast("bigint"))
         .select(
             "destination_id",
             "block",
-            F.col("agreed").alias("price"),
             "correction",
+            F.col("agreed").alias("price"),
             (F.sum(demand).over(city) - demand).alias("elsewhere"),
-            (F.col("shared_out") - F.lag("shared_out", 1, 0).over(city.orderBy("block"))).alias("quota"),
+            (F.col("handed_out") - F.lag("handed_out", 1, 0).over(in_turn)).alias("quota"),
         )
     )
     joined = state.drop("price", "elsewhere", "quota").join(terms, ["destination_id", "block"])
-    flows = {"own_flow": F.col("flow"), "flow": F.expr("flow * correction")}
-    return joined.withColumns(flows).drop("correction")
+    return joined.withColumns({"bid": F.col("flow"), "flow": F.expr("flow * correction")})
 
 
-def _balance_blocks(state: DataFrame, penalty: float, schedule: Sequence[float]) -> DataFrame:
-    """In each block, update prices and fractional `flow`, and make a plan within the quotas."""
+def _plan_blocks(
+    state: DataFrame, penalty: float, schedule: list[float], tolerance: float
+) -> DataFrame:
+    """In each block, make a plan within its quotas, and bid for the shared cities with `flow`."""
+    hardening = _hardening(penalty)
 
-    def balance_block(block: pa.Table) -> pa.Table:
+    def plan_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("id", "ascending"), ("destination_id", "ascending")])
-        ids, city_ids, cost = arrays(block, "id", "destination_id", "distance")
+        ids, city_ids, cost, people = arrays(block, "id", "destination_id", "distance", "people")
         _, of_place, place = np.unique(ids, return_index=True, return_inverse=True)
         _, of_city, city = np.unique(city_ids, return_index=True, return_inverse=True)
-        people = block["people"].to_numpy()[of_place]
-        room, price, elsewhere, quota = arrays(
-            block.take(of_city), "room", "price", "elsewhere", "quota"
-        )
-        pairs = (place, city, cost)
-        price, flow = balance_prices(pairs, people, room, price, elsewhere, penalty, schedule)
-        alone = np.zeros(len(room))
-        _, own = balance_prices(pairs, people, quota, price, alone, penalty, schedule[-1:])
-        moved = whole_people(place, city, own, people, quota)
+        terms = block.take(of_city)
+        room, quota, price, elsewhere = arrays(terms, "room", "quota", "price", "elsewhere")
+        problem = Transport(place, city, cost, people[of_place], penalty)
+        own_price, moved = problem.plan(quota, price, hardening, 0.75 * tolerance)
+        if elsewhere.any():
+            price, flow = problem.balance(room, price, schedule, elsewhere)
+        else:
+            price, flow = own_price, moved.astype(float)
         columns = dict(zip(block.column_names, block.columns))
         return pa.table(columns | {"price": price[city], "flow": flow, "moved": moved})
 
     given = state.select(*_PAIR, "block", "elsewhere", "quota")
     schema = given.selectExpr("*", "0D AS flow", "0L AS moved").schema.simpleString()
-    return given.groupBy("block").applyInArrow(balance_block, schema)
+    return given.groupBy("block").applyInArrow(plan_block, schema)

@@ -149,7 +149,7 @@ def plan_legs(
 
 
 def plan_rows(legs: DataFrame) -> DataFrame:
-    """The plan as it is published: (place, num_evacuees, destination), equal rows repeated."""
+    """Staged legs as they are published: (place, num_evacuees, destination), equal rows repeated."""
     return repeat_rows(legs.select("place", "num_evacuees", "destination", "copies"))
 
 
@@ -196,7 +196,7 @@ def nearest_safe_city(
     """Find the nearest safe city for each unsafe place name, keeping ties."""
     routes = routes_to_cities(stage(places_with_elevation(spark, data_dir)), sea_level)
     unsafe, city = ("place", "num_evacuees", "lat", "lon"), ("destination", "old_population")
-    return repeat_rows(routes.select(*unsafe, *city, "distance_to_city", "copies"))
+    return repeat_rows(stage(routes.select(*unsafe, *city, "distance_to_city", "copies")))
 
 
 def harbour_decision(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
@@ -204,7 +204,7 @@ def harbour_decision(spark: SparkSession, data_dir: str, *, sea_level: int = SEA
     routes = decide_routes(stage(places_with_elevation(spark, data_dir)), sea_level)
     route = ("place", "num_evacuees", "destination", "distance_to_city", "distance_to_harbour")
     decision = ("go_to_harbour", "harbour_share", "city_share")
-    return repeat_rows(routes.select(*route, *decision, "copies"))
+    return repeat_rows(stage(routes.select(*route, *decision, "copies")))
 
 
 def plan_reconciliation(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
@@ -51,8 +51,10 @@ def approx_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Only sketches are shuffled, never positions. Their standard error is below one percent.
     """
 
-    def distinct(*columns: str):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), 14))
+    def distinct(*columns: str) -> Column:
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), 14)
+        # Only a merged sketch gives an estimate that ignores the order in which the rows came.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     samples = read_valid_samples(spark, data_dir).withColumns(square_of() | cell_of())
     return samples.groupBy(*SQUARE).agg(

@@ -79,7 +79,7 @@ class TerrainStore:
         """Let each position's latest valid reading replace its samples, and refresh their cells.
 
         A stored reading yields only to a later one, so updates may come late or twice. Returns the
-        touched cells with their `updated_positions`, `old_elevation` and new grid columns.
+        touched cells with their new grid columns and their number of `updated_positions`.
         """
         winners = latest_rows(valid_samples(updates), POSITION, ["surveyed_at", "update_id"])
         stored = self.samples.read().where("update_id IS NOT NULL")
@@ -91,9 +91,8 @@ class TerrainStore:
         touched = STANDARD_GRID.assign(compared).groupBy(*CELL).agg(positions)
         samples = STANDARD_GRID.assign(self.samples.read())
         refreshed = stage(look_up(touched, samples, CELL, build_grid))
-        before = matching(self.grid.read(), refreshed, CELL)
         self.grid.upsert(refreshed)
-        return refreshed.join(before.selectExpr(*CELL, "elevation AS old_elevation"), CELL, "left")
+        return refreshed
 
 
 def terrain_resurvey_merge(
@@ -101,11 +100,13 @@ def terrain_resurvey_merge(
 ) -> DataFrame:
     """Merge newly measured heights into the stored terrain, and report the cells they touch.
 
-    `crossed` marks a cell that has moved to the other side of the sea level.
+    `crossed` marks a cell that is now on the other side of the sea level than as first delivered.
     """
     store = TerrainStore(spark, f"{work_folder(spark, output_dir)}/terrain")
     store.create_if_missing(read_table(spark, data_dir, "elevation_samples"))
     touched = store.apply(read_table(spark, data_dir, "elevation_updates"))
+    delivered = matching(store.grid.read(as_of=0), touched, CELL)
+    touched = touched.join(delivered.selectExpr(*CELL, "elevation AS old_elevation"), CELL, "left")
     crossed = (F.col("old_elevation") <= sea_level) != (F.col("elevation") <= sea_level)
     return touched.select(
         *CELL,

@@ -1,0 +1,77 @@
+"""The search tree agrees with measuring every pair, also with many equal coordinates."""
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ebbroute.kernels.boxtree import BoxTree
+
+coordinates = st.one_of(st.integers(-4, 4).map(float), st.floats(-200, 200, width=32))
+points = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size=60).map(
+    lambda rows: np.array(rows).T
+)
+counts = st.integers(1, 12)
+reaches = st.sampled_from([0.0, 1.0, 5.0, 1000.0])
+repeatable = settings(deadline=None, derandomize=True, database=None)
+
+
+def all_distances(probes, items):
+    return np.sqrt(((probes[:, :, None] - items[:, None, :]) ** 2).sum(axis=0))
+
+
+def ranked(costs, allowed):
+    for probe, row in enumerate(costs):
+        order = np.argsort(row, kind="stable")
+        yield [(probe, item, row[item]) for item in order if allowed[probe, item]]
+
+
+@repeatable
+@given(points, points, counts, reaches)
+def test_nearest(items, probes, count, reach):
+    distances = all_distances(probes, items)
+    expected = [match for row in ranked(distances, distances <= reach) for match in row[:count]]
+    assert list(zip(*BoxTree(items, leaf_size=2).nearest(probes, count, reach))) == expected
+
+
+@repeatable
+@given(points, points, st.sampled_from([0.0, 0.5]))
+def test_nearest_with_ties(items, probes, slack):
+    distances = all_distances(probes, items)
+    tied = distances <= distances.min(axis=1, keepdims=True) + slack
+    expected = [match for row in ranked(distances, tied) for match in row]
+    assert list(zip(*BoxTree(items, leaf_size=2).nearest(probes, slack=slack))) == expected
+
+
+@repeatable
+@given(points, points)
+def test_stretched_search_stays_within_its_factor(items, probes):
+    distances = all_distances(probes, items)
+    probe, item, distance = BoxTree(items, leaf_size=2).nearest(probes, stretch=1.5)
+    assert (distance == distances[probe, item]).all()
+    assert (distance <= 1.5 * distances.min(axis=1)).all()
+
+
+@repeatable
+@given(points, points, counts, reaches)
+def test_cheapest(items, probes, count, reach):
+    toll, distances = np.arange(items.shape[1]) % 5 * 1.5, all_distances(probes, items)
+    expected = [m for row in ranked(distances + toll, distances <= reach) for m in row[:count]]
+    assert list(zip(*BoxTree(items, leaf_size=2).cheapest(probes, count, reach, toll))) == expected
+
+
+@repeatable
+@given(points, points, reaches)
+def test_totals_within(items, probes, radius):
+    weights = np.arange(2 * items.shape[1]).reshape(-1, 2)
+    totals = BoxTree(items, leaf_size=2).totals_within(probes, radius, weights)
+    assert (totals == (all_distances(probes, items) <= radius) @ weights).all()
+
+
+@repeatable
+@given(points, points, reaches)
+def test_boxes_within(low, probes, radius):
+    high = low + np.arange(low.size).reshape(low.shape) % 7
+    at = probes[:, :, None]
+    gaps = np.sqrt(((at - np.clip(at, low[:, None], high[:, None])) ** 2).sum(axis=0))
+    found = BoxTree(low, high, leaf_size=2).within(probes, np.full(probes.shape[1], radius))
+    assert list(zip(*found)) == [match for row in ranked(gaps, gaps <= radius) for match in row]
