@@ -12,7 +12,7 @@ from ebbroute.functions.geometry import is_located
 from ebbroute.functions.tags import tag
 from ebbroute.maps.elements import current, with_positions
 from ebbroute.maps.places import at_sea_level, current_places, is_settlement
-from ebbroute.operators.nearest import with_nearest
+from ebbroute.operators.nearest import nearest
 from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import read_valid_samples, with_elevation
 from ebbroute.workspace import stage
@@ -22,9 +22,9 @@ KEY_FACILITIES = ("hospital", "clinic", "pharmacy", "school", "shelter", "fire_s
 
 
 def building_positions(elements: DataFrame) -> DataFrame:
-    """(lat, lon) of each current building, which stands at its first node if that is located."""
+    """(id, lat, lon) of each current building. It stands at its first node, if that is located."""
     ways = current(elements, "way", tag("building") != "no", F.get("nds.ref", 0).alias("node"))
-    return with_positions(ways, elements).where("lat IS NOT NULL").select("lat", "lon")
+    return with_positions(ways, elements).where("lat IS NOT NULL").select("id", "lat", "lon")
 
 
 def flooded_buildings_by_place(
@@ -39,11 +39,11 @@ def flooded_buildings_by_place(
     points = settlements.unionByName(building_positions(elements), allowMissingColumns=True)
     points = stage(with_elevation(points, read_valid_samples(spark, data_dir)))
 
-    settlements = at_sea_level(points.where("id IS NOT NULL"), sea_level)
-    buildings = points.where("id IS NULL").select("lat", "lon", "elevation")
+    settlements = at_sea_level(points.where("place_class IS NOT NULL"), sea_level)
+    buildings = points.where("place_class IS NULL").select("id", "lat", "lon", "elevation")
     counts = (
-        with_nearest(buildings, settlements.select("id", "lat", "lon"))
-        .groupBy("id")
+        nearest(buildings, settlements.selectExpr("id AS settlement", "lat", "lon"))
+        .groupBy(F.col("settlement").alias("id"))
         .agg(
             F.count("*").alias("buildings"),
             F.count_if(F.col("elevation") <= sea_level).alias("flooded_buildings"),
@@ -69,5 +69,5 @@ def flooded_facility_backups(
 
     is_dry = F.col("elevation") > sea_level
     backups = facilities.where(is_dry).selectExpr("id AS backup_id", "kind", "lat", "lon")
-    found = with_nearest(facilities.where(~is_dry), backups, layer="kind")
+    found = nearest(facilities.where(~is_dry), backups, layer="kind")
     return found.select("id", "amenity", "elevation", "backup_id", "distance")

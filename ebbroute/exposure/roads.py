@@ -12,7 +12,7 @@ from ebbroute.functions.tags import tag
 from ebbroute.maps.elements import current, way_points
 from ebbroute.maps.places import is_settlement, read_register, register_on_grid
 from ebbroute.operators.graphs import connected_components, nearest_origins
-from ebbroute.operators.nearest import with_nearest
+from ebbroute.operators.nearest import nearest
 from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import (
     read_valid_samples,
@@ -52,7 +52,8 @@ def _edges(segments: DataFrame) -> DataFrame:
 def _with_entry_node(places: DataFrame, segments: DataFrame) -> DataFrame:
     """Add `entry_node`, the nearest end of any segment."""
     ends = segments.selectExpr("inline(array(struct(node, lat, lon), next))")
-    return with_nearest(places, ends.withColumnRenamed("node", "entry_node")).drop("distance")
+    entries = stage(ends.groupBy("lat", "lon").agg(F.min("node").alias("entry_node")))
+    return nearest(places, entries).drop("distance")
 
 
 def flooded_roads(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:

@@ -63,13 +63,14 @@ def snap_to_hexagon(points: DataFrame, q: str, r: str) -> DataFrame:
     return points.withColumns(whole).withColumns(snapped).drop(*whole)
 
 
-def computed_once(**columns: Column) -> Column:
-    """Select columns in such a way that later filters and joins use their values.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns worked out here instead of inside the later steps.
 
     Spark otherwise moves a condition ahead of the projections it depends on by inlining them,
-    which for a long chain of steps gives an expression of exponential size.
+    which for a long chain gives an expression of exponential size. It also generates one method
+    for the whole chain, which can be too long for the JVM to compile.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 @dataclass(frozen=True)
@@ -96,9 +97,7 @@ class HexGrid:
             "hex_q": (lon / math.sqrt(3) - lat / 3) / self.side,
             "hex_r": (2 * lat / 3) / self.side,
         }
-        return snap_to_hexagon(points.withColumns(axes), *self.key).select(
-            *points.columns, computed_once(hex_q=F.col("hex_q"), hex_r=F.col("hex_r"))
-        )
+        return computed_once(snap_to_hexagon(points.withColumns(axes), *self.key))
 
 
 STANDARD_GRID = SquareGrid()

@@ -66,6 +66,7 @@ PENTAGON_HOMES = (0, *range(5, 15), 19)
 BASE_SPACING = (3 - math.sqrt(5)) / 2
 ODD_RESOLUTION_TWIST = math.asin(math.sqrt(3 / 28))
 MAX_RESOLUTION = 15
+_LEVELS_PER_METHOD = 5
 
 # Seven times the parent's (i, j) as linear forms of the child's, at even and odd resolutions.
 PARENT_FORMS = (((2, 1), (-1, 3)), ((3, -1), (1, 2)))
@@ -87,6 +88,8 @@ class GeodesicGrid:
         cells = _on_face_lattice(points, self.resolution)
         for level in reversed(levels):
             cells = _to_parent(cells, level)
+            if level % _LEVELS_PER_METHOD == 1:
+                cells = computed_once(cells)
 
         steps = [f"_step{level}" for level in levels]
         leading = f"coalesce({', '.join([*steps, '0'])})"
@@ -100,7 +103,7 @@ class GeodesicGrid:
             digit = _pick(DIGITS, "bigint", f"({step} + _turns) % 6")
             fields.append(f"shiftleft(coalesce({digit}, 0L), {3 * (MAX_RESOLUTION - level)})")
         cell = F.when(has_finite_position(), F.expr(" | ".join(fields)))
-        return cells.select(*points.columns, computed_once(cell=cell))
+        return computed_once(cells.select(*points.columns, cell.alias("cell")))
 
 
 def _pick(values: Iterable, element_type: str, index: str) -> str:
@@ -138,14 +141,16 @@ def _on_face_lattice(points: DataFrame, resolution: int) -> DataFrame:
         terms = (f"{_pick(row, 'double', '_face')} * {axis}" for row, axis in zip(vectors.T, axes))
         return f"({' + '.join(terms)}) / _closest"
 
-    projected = (
+    facing = computed_once(
         points.withColumns(dict(zip(axes, unit_vector())))
         .withColumn("_alignments", F.expr(f"array({alignments})"))
         .withColumn("_closest", F.array_max("_alignments"))
         .withColumn("_face", F.expr("array_position(_alignments, _closest) - 1"))
-        .withColumns({"_i": F.expr(along(30)), "_minus_j": F.expr(along(-90))})
+        .drop("_alignments")
     )
-    return snap_to_hexagon(projected, "_i", "_minus_j").withColumn("_j", -F.col("_minus_j"))
+    projected = facing.withColumns({"_i": F.expr(along(30)), "_minus_j": F.expr(along(-90))})
+    snapped = snap_to_hexagon(projected, "_i", "_minus_j").withColumn("_j", -F.col("_minus_j"))
+    return computed_once(snapped.select(*points.columns, "_face", "_i", "_j"))
 
 
 def _to_parent(cells: DataFrame, level: int) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+POSITION = ["lat", "lon"]
 EARTH_RADIUS_KM = 6371.0
 
 
@@ -57,3 +58,22 @@ def unit_vector() -> list[Column]:
     """The position as x, y and z on the unit sphere."""
     lat, lon = F.radians("lat"), F.radians("lon")
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
+def with_z_order(points: DataFrame, into: str) -> DataFrame:
+    """Add how far each position lies along a Z-shaped curve that covers the map in steps of 3 cm.
+
+    Rows that are close in this order are close on the map, apart from the curve's few long jumps.
+    The number takes its bits from the two coordinates in turn.
+    """
+    steps = {
+        f"_{axis}_bits": F.expr(f"bigint((least(greatest({axis}, -256D), 255D) + 256) * {2**22})")
+        for axis in POSITION
+    }
+    spread = points.withColumns(steps)
+    for shift in (16, 8, 4, 2, 1):
+        mask = (2**64 - 1) // (2**shift + 1)
+        spread = spread.withColumns(
+            {bits: F.expr(f"({bits} | shiftleft({bits}, {shift})) & {mask}L") for bits in steps}
+        )
+    return spread.select(*points.columns, F.expr("2 * _lat_bits + _lon_bits").alias(into))

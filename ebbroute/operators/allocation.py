@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbroute.kernels.allocation import fill_in_order
 from ebbroute.kernels.columns import arrays
-from ebbroute.operators.blocks import blocks_where, in_blocks, position_then
+from ebbroute.operators.blocks import blocks_where, in_blocks
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import in_slices, with_total_before
 from ebbroute.workspace import stage, stage_table
@@ -51,13 +51,9 @@ def assign_nearest_first(
     """
     batches = []
     while True:
-        pairs = (
-            nearest(places, cities, count=choices, reach=reach)
-            .select(*places.columns, F.posexplode("nearest").alias("choice", "city"))
-            .selectExpr(*places.columns, "city.*", f"choice = {choices - 1} AS ends_list")
-        )
-        filled = _fill(pairs)
-        cut_short = filled.where("ends_list AND moved < waiting")
+        listed = nearest(places, cities, count=choices, reach=reach, rank="choice")
+        filled = _fill(listed.where("choice IS NOT NULL"))
+        cut_short = filled.where(f"choice = {choices} AND moved < waiting")
         horizon = cut_short.agg(F.min(F.struct(*PAIR_ORDER))).first()[0]
         if horizon is None:
             return reduce(DataFrame.unionByName, batches, as_moves(filled))
@@ -76,7 +72,7 @@ def _fill(pairs: DataFrame) -> DataFrame:
     of other blocks have `taken`. A block that broke the rule for lack of that knowledge runs again.
     Every pass settles at least the first wrong pair, so the passes end in the sequential outcome.
     """
-    pairs, is_split = in_blocks(pairs.withColumn("taken", F.expr("0L")), position_then("id"))
+    pairs, is_split = in_blocks(pairs.withColumn("taken", F.expr("0L")), "id")
     if not is_split:
         return stage(_fill_blocks(pairs))
 

@@ -3,51 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbroute.kernels.boxtree import BoxTree
-from ebbroute.kernels.columns import matrix
+from ebbroute.functions.geometry import with_z_order
 from ebbroute.workspace import block_rows, stage
 
-# Together these bound the collected sample at about two million positions. Past the limit,
-# blocks grow instead of multiplying.
-MAX_BLOCKS = 65_536
-SAMPLES_PER_BLOCK = 32
 
-
-def position_then(*ids: str) -> list[Column]:
-    """Axes that split by `lat` and `lon`, and by ids only among rows at the very same position."""
-    return [F.col("lat"), F.col("lon"), *(F.col(name) * 2.0**-200 for name in ids)]
-
-
-def in_blocks(rows: DataFrame, axes: Sequence[Column]) -> tuple[DataFrame, bool]:
+def in_blocks(rows: DataFrame, *ids: str) -> tuple[DataFrame, bool]:
     """Stage rows and add a `block` number; also tell whether there is more than one block.
 
-    Blocks are the leaves of a k-d tree over a sample, so crowded areas get small ones. Rows that
-    agree on all `axes` share a block.
+    Blocks are ranges of a space-filling curve, so crowded areas get small ones. Rows at the very
+    same position are split by their `ids`, and rows that agree in those too share a block.
     """
     rows = stage(rows)
-    count = rows.count()
-    blocks = min(math.ceil(count / block_rows(rows.sparkSession)), MAX_BLOCKS)
+    blocks = math.ceil(rows.count() / block_rows(rows.sparkSession))
     if blocks <= 1:
-        return rows.withColumn("block", F.lit(0).cast("bigint")), False
-
-    share = min(1.0, blocks * SAMPLES_PER_BLOCK / count)
-    sample = rows.select(*axes).sample(fraction=share, seed=0).toArrow()
-    tree = BoxTree(matrix(sample.columns), leaf_size=math.ceil(sample.num_rows / blocks))
-
-    @F.arrow_udf("bigint")
-    def block_of(point: pa.Array) -> pa.Array:
-        return pa.array(tree.leaf_of(matrix(point.flatten())))
-
-    return stage(rows.withColumn("block", block_of(F.struct(*axes)))), True
+        return rows.withColumn("block", F.expr("0L")), False
+    ranged = with_z_order(rows, "_curve").repartitionByRange(blocks, "_curve", *ids).drop("_curve")
+    return stage(ranged.withColumn("block", F.expr("bigint(spark_partition_id())"))), True
 
 
 def blocks_where(rows: DataFrame, condition: str) -> Column | None:
-    """A filter for the blocks in which any row meets `condition`; None if there is no such block."""
+    """A filter for the blocks in which any row meets `condition`; None without such a block."""
     blocks = rows.where(condition).agg(F.collect_set("block")).first()[0]
     return F.expr(f"block IN ({', '.join(map(str, blocks))})") if blocks else None

@@ -13,7 +13,7 @@ from ebbroute.functions.geometry import planar_distance
 from ebbroute.kernels.columns import matrix
 from ebbroute.kernels.kmeans import weighted_centres
 from ebbroute.operators.graphs import connected_components
-from ebbroute.operators.nearest import with_nearest
+from ebbroute.operators.nearest import nearest
 from ebbroute.operators.within import with_totals_within
 from ebbroute.workspace import stage, stage_table
 
@@ -43,17 +43,16 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
 
     nearby = [rows * stride + cols for rows in range(3) for cols in range(-2, 3)]
     onward = ", ".join(f"bin + {offset}" for offset in nearby if offset > 0)
-    probes = cores.selectExpr("a", "lat", "lon", f"explode(array({onward})) AS bin")
-    links = with_nearest(
-        probes, cores.selectExpr("a AS b", "lat", "lon", "bin"), reach=radius, layer="bin"
-    )
+    probes = cores.selectExpr("id", "a", "lat", "lon", f"explode(array({onward})) AS bin")
+    hosts = cores.selectExpr("a AS b", "lat", "lon", "bin")
+    links = nearest(probes, hosts, reach=radius, layer="bin")
     clusters = connected_components(links.where("b IS NOT NULL").dropDuplicates(["a", "b"]))
 
     labelled = cores.join(clusters.withColumnRenamed("node", "a"), "a", "left").selectExpr(
         "id AS core_id", "coalesce(component, a) AS cluster_id", "lat", "lon"
     )
     role = F.when(is_core, "core").when(F.isnull("core_id"), "alone").otherwise("border")
-    joined = with_nearest(counted, labelled, reach=radius)
+    joined = nearest(counted, stage(labelled), reach=radius)
     return joined.select("id", "neighbours", role.alias("role"), "cluster_id")
 
 

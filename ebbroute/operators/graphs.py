@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbroute.kernels.columns import arrays
 from ebbroute.kernels.graphs import lowest_connected, renumber, spread_labels
-from ebbroute.operators.blocks import blocks_where, in_blocks, position_then
+from ebbroute.operators.blocks import blocks_where, in_blocks
 from ebbroute.workspace import stage_table
 
 _LABEL = "struct<distance:double,origin:bigint>"
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         centre = {axis: [block[axis].to_numpy().mean()] * len(ids) for axis in ("lat", "lon")}
         return pa.table({"node": ids, "piece": ids[lowest_connected(len(ids), a, b)], **centre})
 
-    edges, is_split = in_blocks(edges.select("a", "b", "lat", "lon"), position_then("a", "b"))
+    edges, is_split = in_blocks(edges.select("a", "b", "lat", "lon"), "a", "b")
     schema = "node bigint, piece bigint, lat double, lon double"
     pieces = edges.groupBy("block").applyInArrow(contract, schema)
     if not is_split:
@@ -64,9 +64,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
     Blocks share their best labels at the nodes they have in common. Only a block that learns of a
     better label searches again, until none does.
     """
-    edges, is_split = in_blocks(
-        edges.select("a", "b", "length", "lat", "lon"), position_then("a", "b")
-    )
+    edges, is_split = in_blocks(edges.select("a", "b", "length", "lat", "lon"), "a", "b")
     same_node = Window.partitionBy("node")
     ends = (
         origins.unionByName(wanted.select("node", F.lit(True).alias("wanted")), True)

@@ -1,26 +1,24 @@
-"""Exact nearest-neighbour joins, however far the nearest target is.
+"""Exact nearest-neighbour joins, however far the nearest target is, as equi-joins and windows.
 
-Both frames have finite `lat` and `lon`. The other columns of the targets are numeric. They come
-back with each match and, compared in their order, break ties in favour of the lowest.
+Each source row goes down through the targets' `NestedBoxes`. At every level the first targets of
+the boxes it has reached show how near its answer must be, and the boxes beyond that are dropped. So
+it meets a few dozen rows per level, whether it lies in a crowded port or on a remote island.
+
+Both frames have finite `lat` and `lon`. Sources have an `id`, which spreads them over the tasks and
+need not be unique. The other columns of the targets are numeric. They come back with each match
+and, compared in their order, break ties in favour of the lowest. Targets are read more than once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbroute.functions.geometry import EARTH_RADIUS_KM, great_circle_km, unit_vector
-from ebbroute.kernels.boxtree import BoxTree, Matches
-from ebbroute.operators.ordered import top_rows
-from ebbroute.operators.search import Question, search
-
-# Layers are one more axis, on which they lie farther apart than any search reaches.
-_ANY_DISTANCE = 2.0**299
-_LAYER_SPACING = 2.0**300
+from ebbroute.functions.geometry import EARTH_RADIUS_KM, POSITION, great_circle_km, unit_vector
+from ebbroute.operators.boxes import NestedBoxes, extent, farthest_corner, nearest_side, open_boxes
 
 _MILLIMETRES_PER_KM = 1_000_000
 
@@ -31,119 +29,122 @@ def nearest(
     *,
     count: int = 1,
     keep_ties: bool = False,
-    reach: float = _ANY_DISTANCE,
+    reach: float = math.inf,
     layer: str | None = None,
+    toll: str | None = None,
     stretch: float = 1.0,
-    into: str = "nearest",
+    distance: str = "distance",
+    rank: str | None = None,
 ) -> DataFrame:
-    """Add to each source row an array of its nearest targets on the plane, nearest first.
-
-    An entry holds `distance` in degrees and the target's other columns. The array is null or
-    empty where nothing matches.
+    """Left-join each source row to its nearest targets on the longitude-latitude plane.
 
     :param count: how many targets to find.
-    :param keep_ties: also return the targets that are exactly as far as the last one.
+    :param keep_ties: count equally far targets as one, and return them all.
     :param reach: the greatest distance that still matches.
-    :param layer: a whole-number column of both frames in which a match must agree.
+    :param layer: a column of both frames in which a match must agree.
+    :param toll: a column of the targets that is added to their distance when comparing them.
     :param stretch: above 1, accept a target up to this many times as far as the true one.
+    :param distance: the name of the column for the distance in degrees.
+    :param rank: the name of a column that numbers each source's matches from 1, if one is wanted.
     """
-    position = [*([layer] if layer else []), "lat", "lon"]
-    axes = [F.col(name) * _LAYER_SPACING if name == layer else F.col(name) for name in position]
-    payload = [name for name in targets.columns if name not in position]
-    if not keep_ties:
-        targets = top_rows(targets, position, payload, count)
-    slack = 0.0 if keep_ties else None
-
-    def find(tree: BoxTree, _carried: pa.Table, points: np.ndarray) -> Matches:
-        return tree.nearest(points, count, reach, slack, stretch)
-
-    question = _ranking_question(find, targets, payload, count, reach, slack)
-    return search(sources, targets, axes, payload, question, into)
-
-
-def cheapest(
-    sources: DataFrame, targets: DataFrame, toll: str, *, count: int, reach: float, into: str
-) -> DataFrame:
-    """Like `nearest`, but a target's non-negative `toll` column is added to its `distance`.
-
-    `reach` still applies to the distance alone.
-    """
-    payload = [toll, *(name for name in targets.columns if name not in (toll, "lat", "lon"))]
-    targets = top_rows(targets, ["lat", "lon"], payload, count)
-
-    def find(tree: BoxTree, carried: pa.Table, points: np.ndarray) -> Matches:
-        return tree.cheapest(points, count, reach, carried[toll].to_numpy())
-
-    question = _ranking_question(find, targets, payload, count, reach, None)
-    return search(sources, targets, [F.col("lat"), F.col("lon")], payload, question, into)
-
-
-def with_nearest(
-    sources: DataFrame, targets: DataFrame, *, distance: str = "distance", **options
-) -> DataFrame:
-    """Add the nearest target's columns and its distance to each source row, or nulls.
-
-    Takes the `reach`, `layer` and `stretch` options of `nearest`.
-    """
-    found = nearest(sources, targets, into="_nearest", **options)
-    best = F.get("_nearest", 0)
-    fields = found.schema["_nearest"].dataType.elementType.fieldNames()
-    columns = {name: best[name] for name in fields[1:]} | {distance: best["distance"]}
-    return found.withColumns(columns).drop("_nearest")
-
-
-def with_nearest_on_globe(sources: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
+    if keep_ties and count > 1:
+        raise ValueError("Ties can be kept for the first place only.")
+    layers, tolls = [layer] if layer else [], [toll] if toll else []
+    payload = tolls + [name for name in targets.columns if name not in (*POSITION, layer, toll)]
+    candidates = _candidates(
+        sources,
+        targets.select(*POSITION, *layers, *payload),
+        POSITION,
+        payload,
+        layers=layers,
+        count=None if keep_ties else count,
+        reach=reach,
+        toll=toll,
+        stretch=stretch,
+    )
+    cost = f"_distance + {toll}" if toll else "_distance"
+    order = [cost] if keep_ties else [cost, *payload, "_box"]
+    best = _best(candidates, [*POSITION, *layers], order, count)
+    ranks = [f"if(_box IS NULL, NULL, _rank) AS {rank}"] if rank else []
+    return best.selectExpr(*sources.columns, *payload, f"_distance AS {distance}", *ranks)
+
+
+def nearest_on_globe(sources: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
     """Add `target_id` and `distance_km` of the nearest target over the Earth's surface.
 
     Distances that agree to the millimetre tie, and the lowest id wins. The search runs on straight
     lines through the globe, which order targets as great circles do and need no wrapping.
     """
-    sites = targets.groupBy("lat", "lon").agg(F.min(target_id).alias(target_id))
-    payload = [target_id, "lat", "lon"]
+    space = dict(zip(("_x", "_y", "_z"), unit_vector()))
+    sites = targets.select(target_id, *POSITION).withColumns(space)
+    payload = [target_id, "lat AS _lat", "lon AS _lon"]
     slack = 2 / _MILLIMETRES_PER_KM / EARTH_RADIUS_KM
-
-    def find(tree: BoxTree, _carried: pa.Table, points: np.ndarray) -> Matches:
-        return tree.nearest(points, slack=slack)
-
-    question = _ranking_question(find, sites, payload, 1, _ANY_DISTANCE, slack)
-    found = search(sources, sites, unit_vector(), payload, question, "_nearest")
-
-    def measured(site: Column) -> Column:
-        km = great_circle_km(F.col("lat"), F.col("lon"), site["lat"], site["lon"])
-        millimetres = F.floor(km * _MILLIMETRES_PER_KM + 0.5)
-        return F.struct(millimetres.alias("mm"), site[target_id].alias("id"), km.alias("km"))
-
-    best = found.withColumn("_nearest", F.array_min(F.transform("_nearest", measured)))
-    columns = {target_id: F.col("_nearest.id"), "distance_km": F.col("_nearest.km")}
-    return best.withColumns(columns).drop("_nearest")
+    candidates = _candidates(sources.withColumns(space), sites, list(space), payload, slack=slack)
+    km = F.when(F.isnotnull("_box"), great_circle_km(*map(F.col, ("lat", "lon", "_lat", "_lon"))))
+    order = [f"floor(distance_km * {_MILLIMETRES_PER_KM} + 0.5D)", target_id]
+    best = _best(candidates.withColumn("distance_km", km), POSITION, order, 1)
+    return best.select(*sources.columns, target_id, "distance_km")
 
 
-def _ranking_question(
-    find: Callable[[BoxTree, pa.Table, np.ndarray], Matches],
+def _candidates(
+    sources: DataFrame,
     targets: DataFrame,
+    axes: Sequence[str],
     payload: Sequence[str],
-    count: int,
-    reach: float,
-    slack: float | None,
-) -> Question:
-    """The best `count` matches of `find`, plus those within `slack` of the last, over all blocks."""
-
-    def answer(tree: BoxTree, carried: pa.Table, points: np.ndarray) -> pa.Array:
-        probe, item, distance = find(tree, carried, points)
-        matches = carried.take(item).add_column(0, "distance", pa.array(distance))
-        columns = [column.combine_chunks() for column in matches.columns]
-        offsets = np.searchsorted(probe, range(points.shape[1] + 1))
-        entries = pa.StructArray.from_arrays(columns, matches.column_names)
-        return pa.ListArray.from_arrays(offsets, entries)
-
-    def radius(matches: Column) -> Column:
-        return F.least(F.get(matches, count - 1)["distance"] + (slack or 0.0), F.lit(float(reach)))
-
-    def merge(answers: Column) -> Column:
-        matches = F.sort_array(F.flatten(answers))
-        if slack is None:
-            return F.slice(matches, 1, count)
-        return F.filter(matches, lambda match: match["distance"] <= radius(matches))
-
-    fields = "".join(f",{targets.schema[name].simpleString()}" for name in payload)
-    return Question(answer, f"array<struct<distance:double{fields}>>", radius, merge)
+    *,
+    layers: Sequence[str] = (),
+    count: int | None = 1,
+    reach: float = math.inf,
+    toll: str | None = None,
+    stretch: float = 1.0,
+    slack: float = 0.0,
+) -> DataFrame:
+    """Join each source row to a few targets among which its best ones are, with their `_distance`.
+
+    Without a `count` these are all that tie for first place. `slack` widens what counts as a tie.
+    Every source row also has one row of nulls.
+    """
+    measures = [*axes, toll] if toll else axes
+    boxes = NestedBoxes(targets, measures, layers, count)
+    is_first = f"_offset < {count or 1}"
+    first_targets = [*extent(measures, "_first", is_first), f"count(*) >= {count or 1} AS _enough"]
+
+    near, far = nearest_side(axes), farthest_corner(axes, "_first")
+    at_least = f"{near} + _box_min_{toll}" if toll else near
+    at_most = f"{far} + _first_max_{toll}" if toll else far
+    fits = [f"{at_least} <= _bound"]
+    fits += [f"{name} >= _box_min_{name} AND {name} <= _box_max_{name}" for name in layers]
+    proves = ["_enough", *(f"_box_min_{name} = _box_max_{name}" for name in layers)]
+    if reach < math.inf:
+        fits.append(f"{near} <= {reach}D")
+        proves.append(f"{far} <= {reach}D")
+    worth_opening = " AND ".join(fits)
+    proven = f"if({' AND '.join(proves)}, {at_most} + {slack}D, NULL)"
+
+    same_source = f"PARTITION BY {', '.join(['id', *axes, *layers])}"
+    rows = boxes.start(sources.repartition("id").withColumn("_bound", F.lit(math.inf)))
+    for level in boxes.levels(*first_targets):
+        rows = (
+            open_boxes(rows, level, worth_opening)
+            .selectExpr(
+                *sources.columns,
+                "coalesce(_box, _open) AS _open",
+                f"least(({at_least}) * {stretch}D, {proven}) AS _promise",
+                f"min(least(_bound, {proven})) OVER ({same_source}) AS _bound",
+            )
+            .where("_open < 0 OR _promise <= _bound")
+        )
+    points = open_boxes(rows, boxes.points(*payload), worth_opening)
+    return points.withColumn("_distance", F.expr(f"if(_box IS NULL, NULL, {near})"))
+
+
+def _best(
+    candidates: DataFrame, position: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """Each source's first `count` candidates. Dense ranks let sources that look alike all match."""
+    window = (
+        f"PARTITION BY {', '.join(['id', *position])} "
+        f"ORDER BY {', '.join(f'{term} NULLS LAST' for term in order)}"
+    )
+    ranked = candidates.selectExpr("*", f"dense_rank() OVER ({window}) AS _rank")
+    return ranked.where(f"_rank <= {count} AND (_rank = 1 OR _box IS NOT NULL)")

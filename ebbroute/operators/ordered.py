@@ -7,6 +7,7 @@ shuffle. Running totals and look-ahead are not, so they work on slices of each g
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ Columns = Sequence[str | Column]
 
 _MOST_TASKS = 10_000
 
+# The low bits of `monotonically_increasing_id`, which count the rows of one task.
+_OFFSET_BITS = 33
+
 
 def top_rows(
     rows: DataFrame, key: Columns, order: Columns, count: int, rank: str | None = None
@@ -53,6 +57,19 @@ def repeat_rows(staged: DataFrame) -> DataFrame:
     return staged.withColumn("copies", F.expr("explode(sequence(1L, copies))")).drop("copies")
 
 
+def numbered(rows: DataFrame, order: Columns, into: str) -> tuple[DataFrame, int]:
+    """Stage rows, numbered from 0 in the given order, and tell how many there are.
+
+    Each task of the sort numbers its own rows. Only their counts are collected, to join them up.
+    """
+    in_task = stage(rows.orderBy(*order).withColumn(into, F.monotonically_increasing_id()))
+    task, offset = f"int(shiftright({into}, {_OFFSET_BITS}))", f"{into} % {2**_OFFSET_BITS}"
+    sizes = dict(in_task.groupBy(F.expr(task)).count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    number = F.expr(f"get(array({', '.join(map(str, starts))}), {task}) + {offset}")
+    return in_task.withColumn(into, number), starts[-1]
+
+
 def in_slices(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Stage rows with a `slice` number that rises along `key` and `order`, in even shares."""
     return stage(rows.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id()))

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
-from ebbroute.functions.geometry import planar_distance
 from ebbroute.kernels.columns import arrays
 from ebbroute.kernels.transport import Transport
 from ebbroute.operators.allocation import FIRST_CHOICES, as_moves
-from ebbroute.operators.blocks import in_blocks, position_then
-from ebbroute.operators.nearest import cheapest
+from ebbroute.operators.blocks import in_blocks
+from ebbroute.operators.nearest import nearest
 from ebbroute.workspace import stage_table
 
 _PAIR = ["id", "lat", "lon", "people", "destination_id", "room", "distance", "price"]
@@ -59,10 +58,8 @@ def assign_least_travel(
 
 
 def _cheapest_pairs(places: DataFrame, cities: DataFrame, reach: float, choices: int) -> DataFrame:
-    targets = cities.selectExpr("*", "lat AS city_lat", "lon AS city_lon")
-    listed = cheapest(places, targets, "price", count=choices, reach=reach, into="cities")
-    distance = planar_distance("lat", "lon", "city_lat", "city_lon")
-    return listed.selectExpr("*", "inline(cities)").withColumn("distance", distance).select(*_PAIR)
+    listed = nearest(places, cities, count=choices, reach=reach, toll="price")
+    return listed.where("destination_id IS NOT NULL").select(*_PAIR)
 
 
 def _is_proven(pairs: DataFrame, penalty: float, tolerance: float) -> bool:
@@ -91,7 +88,7 @@ def _solve(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     full hardness is enough. Otherwise bids start soft again, and harden only as the blocks agree.
     """
     opening_bid = F.expr("double(people) AS flow")
-    state, is_split = in_blocks(pairs.select(*_PAIR, opening_bid), position_then("id"))
+    state, is_split = in_blocks(pairs.select(*_PAIR, opening_bid), "id")
     schedule = _hardening(penalty)
     if not is_split:
         alone = state.selectExpr("*", "0D AS elsewhere", "room AS quota")

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
-from ebbroute.functions.geometry import planar_distance
-from ebbroute.kernels.boxtree import BoxTree
-from ebbroute.kernels.columns import matrix
-from ebbroute.operators.search import Question, search
+from ebbroute.functions.geometry import POSITION, planar_distance
+from ebbroute.operators.boxes import CLOSED, NestedBoxes, farthest_corner, nearest_side, open_boxes
 from ebbroute.workspace import stage
 
 BUCKET = ["_bucket_row", "_bucket_col"]
@@ -25,23 +21,25 @@ PARTNERS_PER_KEY = 1_000
 def with_totals_within(sources: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
     """Add to each source row the sums of the targets' whole-number columns within `radius`.
 
-    Pairs are never listed, so the cost stays low even where thousands of points are in range.
+    Sources are distinct rows with an `id`. A box of targets that lies wholly inside the circle is
+    added without being opened, so the cost stays low even where millions of points are in range.
     """
-    weights = [name for name in targets.columns if name not in ("lat", "lon")]
-    sites = targets.groupBy("lat", "lon").agg(*(total(name).alias(name) for name in weights))
-
-    def answer(tree: BoxTree, carried: pa.Table, points: np.ndarray) -> pa.Array:
-        sums = tree.totals_within(points, radius, matrix(carried.columns).T)
-        return pa.ListArray.from_arrays(range(0, sums.size + 1, sums.shape[1]), sums.ravel())
-
-    def merge(answers: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0).cast("bigint"), len(weights))
-        return F.aggregate(answers, zeros, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-
-    question = Question(answer, "array<bigint>", lambda _: F.lit(float(radius)), merge)
-    found = search(sources, sites, [F.col("lat"), F.col("lon")], weights, question, "_totals")
-    sums = {name: F.expr(f"coalesce(_totals[{at}], 0L)") for at, name in enumerate(weights)}
-    return found.withColumns(sums).drop("_totals")
+    weights = [name for name in targets.columns if name not in POSITION]
+    boxes = NestedBoxes(targets)
+    levels = [
+        *boxes.levels(*(f"sum({name}) AS _box_{name}" for name in weights)),
+        boxes.points(*(f"{name} AS _box_{name}" for name in weights)),
+    ]
+    touches = f"{nearest_side(POSITION)} <= {radius}D"
+    straddles = f"{farthest_corner(POSITION)} > {radius}D"
+    rows = boxes.start(sources).withColumns(dict.fromkeys(weights, F.expr("0L")))
+    for level in levels:
+        rows = open_boxes(rows, level, touches).selectExpr(
+            *sources.columns,
+            f"if({straddles}, _box, {CLOSED}) AS _open",
+            *(f"if(_open < 0, {name}, _box_{name}) AS {name}" for name in weights),
+        )
+    return rows.groupBy(*sources.columns).agg(*(total(name).alias(name) for name in weights))
 
 
 def in_own_bucket(points: DataFrame, side: float) -> DataFrame:

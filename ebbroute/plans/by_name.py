@@ -44,24 +44,24 @@ def _scope(scenario: str | None) -> list[str]:
 def _measure_to_cities(
     places: DataFrame, sea_level: int | Column, scenario: str | None
 ) -> DataFrame:
-    """The distinct unsafe rows with their distance to a safe city and all `sites` at it."""
+    """The distinct unsafe rows, once for each nearest position at which a safe city lies."""
     position = [*_scope(scenario), "lat", "lon"]
     sites = places.where(is_safe_city(sea_level)).select(*position).distinct()
     unsafe = (
         places.where(is_unsafe(sea_level))
         .withColumnsRenamed({"name": "place", "population": "num_evacuees"})
         .groupBy(*position, "place", "num_evacuees")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     )
     targets = sites.selectExpr("*", "lat AS site_lat", "lon AS site_lon")
-    found = nearest(unsafe, targets, keep_ties=True, layer=scenario, into="sites")
-    return found.where("size(sites) > 0").selectExpr("*", "sites[0].distance AS distance_to_city")
+    found = nearest(unsafe, targets, keep_ties=True, layer=scenario, distance="distance_to_city")
+    return found.where("distance_to_city IS NOT NULL")
 
 
 def _name_destinations(
     routes: DataFrame, places: DataFrame, sea_level: int | Column, scenario: str | None
 ) -> DataFrame:
-    """Repeat each route for every distinct safe city at one of its `sites`."""
+    """Repeat each route for every distinct safe city at its site."""
     site = [*_scope(scenario), "site_lat", "site_lon"]
     renamed = {
         "lat": "site_lat",
@@ -75,8 +75,7 @@ def _name_destinations(
         .groupBy(*site, "destination", "old_population")
         .agg(F.count("*").alias("city_copies"))
     )
-    joined = routes.selectExpr("*", "inline(sites)").drop("sites", "distance").join(cities, site)
-    counted = joined.withColumn("copies", F.expr("copies * city_copies"))
+    counted = routes.join(cities, site).withColumn("copies", F.expr("copies * city_copies"))
     return counted.drop("site_lat", "site_lon", "city_copies")
 
 
@@ -102,18 +101,12 @@ def decide_routes(
     Without a safe city or without a harbour there are no routes.
     """
     harbours = places.where("harbour") if harbours is None else harbours
-    quays = harbours.groupBy("lat", "lon").agg(F.count("*").alias("copies"))
+    quays = harbours.groupBy("lat", "lon").agg(F.count("*").alias("quay_copies"))
     to_cities = _measure_to_cities(places, sea_level, scenario)
     measured = (
-        nearest(to_cities, quays, keep_ties=True, into="quays")
-        .where("size(quays) > 0")
-        .withColumns(
-            {
-                "distance_to_harbour": F.expr("quays[0].distance"),
-                "copies": F.expr("copies * aggregate(quays.copies, 0L, (a, b) -> a + b)"),
-            }
-        )
-        .drop("quays")
+        nearest(to_cities, quays, keep_ties=True, distance="distance_to_harbour")
+        .where("distance_to_harbour IS NOT NULL")
+        .withColumn("copies", F.expr("copies * quay_copies"))
     )
     winners = least_rows(
         measured, [*_scope(scenario), "place"], ["distance_to_city", "distance_to_harbour"]

@@ -9,7 +9,7 @@ from ebbroute.defaults import SEA_DESTINATION, SEA_LEVEL, SEA_SHARE
 from ebbroute.functions.aggregates import total
 from ebbroute.functions.cells import SQUARE, square_of
 from ebbroute.maps.places import staged_register
-from ebbroute.operators.nearest import with_nearest
+from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import top_rows
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.workspace import work_folder
@@ -31,8 +31,8 @@ def route(
     """
     scope = [scenario] if scenario else []
     harbours = register.where("harbour").selectExpr("id AS harbour_id", "lat", "lon", *scope)
-    places = with_nearest(register.where("unsafe"), safe_cities(register, *scope), layer=scenario)
-    places = with_nearest(places, harbours, distance="harbour_distance", layer=scenario)
+    places = nearest(register.where("unsafe"), safe_cities(register, *scope), layer=scenario)
+    places = nearest(places, harbours, distance="harbour_distance", layer=scenario)
 
     sails = F.expr("coalesce(harbour_distance < distance, harbour_distance IS NOT NULL)")
     modes = F.when(sails, F.expr("array(false, true)")).otherwise(F.expr("array(false)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.cells import cell_centre
 from ebbroute.maps.places import register_on_grid, staged_register
-from ebbroute.operators.nearest import nearest, with_nearest, with_nearest_on_globe
+from ebbroute.operators.nearest import nearest, nearest_on_globe
 from ebbroute.operators.within import with_totals_within
 from ebbroute.plans.corrected import safe_cities
 from ebbroute.sources.inputs import read_table
@@ -29,8 +29,8 @@ def nearest_city_great_circle(
     register = staged_register(spark, data_dir, sea_level)
     cities = safe_cities(register)
     planar_cities = cities.withColumnRenamed("destination_id", "planar_id")
-    places = with_nearest(_unsafe_positions(register), planar_cities)
-    return with_nearest_on_globe(places, cities, "destination_id").selectExpr(
+    places = nearest(_unsafe_positions(register), planar_cities)
+    return nearest_on_globe(places, cities, "destination_id").selectExpr(
         "id",
         "destination_id",
         "distance_km",
@@ -47,7 +47,7 @@ def approx_nearest_safe_city(
     from which a whole coast is almost equally far.
     """
     register = staged_register(spark, data_dir, sea_level)
-    found = with_nearest(_unsafe_positions(register), safe_cities(register), stretch=stretch)
+    found = nearest(_unsafe_positions(register), safe_cities(register), stretch=stretch)
     return found.select("id", "destination_id", "distance")
 
 
@@ -56,11 +56,8 @@ def fallback_safe_cities(
 ) -> DataFrame:
     """List the nearest safe cities of each unsafe place, as first choice and fallbacks."""
     register = staged_register(spark, data_dir, sea_level)
-    choices = (
-        nearest(_unsafe_positions(register), safe_cities(register), count=count)
-        .select("id", F.posexplode("nearest").alias("position", "city"))
-        .selectExpr("id", "position + 1 AS choice", "city.*")
-    )
+    places = _unsafe_positions(register)
+    choices = nearest(places, safe_cities(register), count=count, rank="choice")
     named = choices.join(safe_cities(register, "name AS destination"), "destination_id")
     return named.select("id", "choice", "destination_id", "destination", "distance")
 
@@ -88,4 +85,4 @@ def nearest_high_ground(
     grid = staged_grid(spark, data_dir)
     register = register_on_grid(read_table(spark, data_dir, "map_elements"), grid, sea_level)
     high_ground = grid.where(F.col("elevation") > sea_level).withColumns(cell_centre())
-    return with_nearest(_unsafe_positions(register), high_ground).drop("lat", "lon")
+    return nearest(_unsafe_positions(register), high_ground).drop("lat", "lon")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
@@ -16,6 +17,7 @@ from ebbroute.maps.elements import is_deleted
 from ebbroute.maps.places import is_registrable, register_on_grid
 from ebbroute.operators.lookup import look_up, matching
 from ebbroute.operators.nearest import nearest
+from ebbroute.operators.ordered import top_rows
 from ebbroute.plans.corrected import safe_cities
 from ebbroute.sources.inputs import read_table
 from ebbroute.sources.keyed_table import KeyedTable
@@ -39,6 +41,15 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{folder}/alerts").drop("batch")
 
 
+def _with_other_city(versions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the nearest city that is not the place itself, which is among the nearest two."""
+    is_other = F.expr("destination_id != id")
+    two = nearest(versions, cities, count=2).withColumns(
+        {name: F.when(is_other, F.col(name)) for name in ("destination_id", "distance")}
+    )
+    return top_rows(two, ["id", "version"], [F.asc_nulls_last("distance"), "destination_id"], 1)
+
+
 def follow_alerts(
     edits: DataFrame,
     folder: str,
@@ -61,11 +72,7 @@ def follow_alerts(
 
     def alert(versions: DataFrame, batch: int) -> None:
         unsafe = with_grid_elevation(versions, grid).where(F.col("elevation") <= sea_level)
-        other_city = F.expr("get(filter(nearest, city -> city.destination_id != id), 0)")
-        routed = nearest(unsafe, cities, count=2).withColumn("city", other_city)
-        alerts = routed.select(
-            "id", "version", "name", "population", "elevation", "city.destination_id", "city.distance"
-        )
+        alerts = _with_other_city(unsafe, cities).select(*StructType.fromDDL(_ALERT_SCHEMA).names)
         alerts.write.mode("overwrite").parquet(f"{folder}/alerts/batch={batch}")
 
     return resumable(settlements, folder, every).foreachBatch(alert).start()

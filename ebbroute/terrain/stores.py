@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.cells import CELL, SQUARE, STANDARD_GRID, square_of
-from ebbroute.functions.geometry import LOWLANDS, Box, is_located
+from ebbroute.functions.geometry import LOWLANDS, POSITION, Box, is_located
 from ebbroute.operators.lookup import look_up, matching
 from ebbroute.operators.ordered import latest_rows
 from ebbroute.sources.datasets import replace_dataset, replace_folders
@@ -18,8 +18,6 @@ from ebbroute.sources.keyed_table import KeyedTable
 from ebbroute.terrain.grid import GRID_SCHEMA, build_grid, valid_samples
 from ebbroute.workspace import stage, work_folder
 
-POSITION = ["lat", "lon"]
-
 
 def elevation_box_extract(
     spark: SparkSession, data_dir: str, *, box: Box = LOWLANDS, output_dir: str | None = None

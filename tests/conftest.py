@@ -47,8 +47,12 @@ def configured(spark):
 @pytest.fixture
 def in_small_blocks(configured):
     """Limits so low that small inputs take the paths meant for very large ones."""
-    keep_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with configured({BROADCAST_ROWS: 2, BLOCK_ROWS: 60} | keep_partitions):
+    settings = {
+        BROADCAST_ROWS: 2,
+        BLOCK_ROWS: 60,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with configured(settings):
         yield
 
 

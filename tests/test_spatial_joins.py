@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from ebbroute.operators import within
-from ebbroute.operators.blocks import in_blocks, position_then
-from ebbroute.operators.nearest import cheapest, nearest, with_nearest, with_nearest_on_globe
+from ebbroute.operators import boxes, within
+from ebbroute.operators.blocks import in_blocks
+from ebbroute.operators.nearest import nearest, nearest_on_globe
 from ebbroute.operators.polygons import points_in_polygons
 from ebbroute.operators.within import pairs_within, with_totals_within
 from ebbroute.workspace import stage
@@ -50,23 +50,56 @@ def same_kind(source):
     return [target for target in TARGETS if target["kind"] == source["kind"]]
 
 
-def test_several_nearest(sources, targets, either_strategy):
-    found = nearest(sources, targets.drop("kind"), count=3).select("id", "nearest").collect()
-    assert {row.id: tuples(row.nearest) for row in found} == {
-        source["id"]: by_distance(source)[:3] for source in SOURCES
-    }
+@pytest.fixture(params=["broadcast", "shuffled and deep"])
+def either_search(request, monkeypatch):
+    if request.param != "broadcast":
+        request.getfixturevalue("in_small_blocks")
+        monkeypatch.setattr(boxes, "MAX_FAN_OUT", 4)
+
 
+def test_several_nearest(sources, targets, either_search):
+    found = nearest(sources, targets.drop("kind"), count=3, rank="choice")
+    expected = [
+        (source["id"], choice, *match)
+        for source in SOURCES
+        for choice, match in enumerate(by_distance(source)[:3], start=1)
+    ]
+    assert_same_rows(found.select("id", "choice", "distance", "target"), expected)
 
-def test_nearest_with_all_ties(sources, targets, either_strategy):
+
+def test_nearest_with_all_ties(sources, targets, either_search):
     found = nearest(sources, targets.drop("kind"), keep_ties=True)
     ranked = {source["id"]: by_distance(source) for source in SOURCES}
-    expected = [(at, *match) for at, row in ranked.items() for match in row if match[0] == row[0][0]]
-    assert_same_rows(found.selectExpr("id", "inline(nearest)"), expected)
+    expected = [(at, *m) for at, matches in ranked.items() for m in matches if m[0] == matches[0][0]]
+    assert_same_rows(found.select("id", "distance", "target"), expected)
+
+
+def test_a_stretch_bounds_the_detour(sources, targets, either_search):
+    found = tuples(nearest(sources, targets.drop("kind"), stretch=1.5))
+    assert len(found) == len(SOURCES)
+    for source, *_, target, length in found:
+        assert length == distance(SOURCES[source], TARGETS[target])
+        assert length <= 1.5 * by_distance(SOURCES[source])[0][0]
+
+
+@pytest.mark.parametrize("keep_ties", [False, True])
+def test_sources_may_repeat_and_share_ids(spark, either_search, keep_ties):
+    schema = "id bigint, lat double, lon double"
+    rows = [(1, 0.0, 0.0), (1, -0.0, 0.0), (1, 9.0, 0.0), (1, 50.0, 50.0), (1, 50.0, 50.0)]
+    cities = spark.range(100).selectExpr("id AS city", "id / 10 AS lat", "0D AS lon")
+    found = nearest(spark.createDataFrame(rows, schema), cities, reach=1, keep_ties=keep_ties)
+    assert_same_rows(found.select("city"), [(0,), (0,), (90,), (None,), (None,)])
+
+
+def test_sources_stay_when_there_are_no_targets(sources, targets):
+    found = nearest(sources, targets.drop("kind").limit(0), count=2, rank="choice")
+    expected = [(source["id"], None, None, None) for source in SOURCES]
+    assert_same_rows(found.select("id", "target", "distance", "choice"), expected)
 
 
 @pytest.mark.parametrize("reach", [0.25, 1000.0])
-def test_nearest_of_the_same_kind(sources, targets, either_strategy, reach):
-    found = with_nearest(sources, targets, layer="kind", reach=reach)
+def test_nearest_of_the_same_kind(sources, targets, either_search, reach):
+    found = nearest(sources, targets, layer="kind", reach=reach)
     expected = [
         (s["id"], *next((m for m in by_distance(s, same_kind(s)) if m[0] <= reach), (None, None)))
         for s in SOURCES
@@ -74,16 +107,17 @@ def test_nearest_of_the_same_kind(sources, targets, either_strategy, reach):
     assert_same_rows(found.select("id", "distance", "target"), expected)
 
 
-def test_cheapest(sources, targets, either_strategy):
+def test_nearest_with_a_toll(sources, targets, either_search):
     tolled = targets.selectExpr("target", "lat", "lon", "kind / 2 AS toll")
-    found = cheapest(sources, tolled, "toll", count=2, reach=0.5, into="offers")
+    found = nearest(sources, tolled, toll="toll", count=2, reach=0.5)
 
     def offers(source):
         near = [(distance(source, t), t["kind"] / 2, t["id"]) for t in TARGETS]
-        return sorted((length + toll, toll, at) for length, toll, at in near if length <= 0.5)
+        in_reach = [(length + toll, toll, at) for length, toll, at in near if length <= 0.5]
+        return sorted(in_reach) or [(None, None, None)]
 
     expected = [(source["id"], *offer) for source in SOURCES for offer in offers(source)[:2]]
-    assert_same_rows(found.selectExpr("id", "inline(offers)"), expected)
+    assert_same_rows(found.selectExpr("id", "distance + toll", "toll", "target"), expected)
 
 
 def test_targets_cannot_carry_text_into_a_broadcast(sources, targets):
@@ -91,18 +125,18 @@ def test_targets_cannot_carry_text_into_a_broadcast(sources, targets):
         nearest(sources, targets.selectExpr("lat", "lon", "string(target) AS name"))
 
 
-def test_nearest_on_the_globe_wraps_and_breaks_ties_by_id(spark, either_strategy):
+def test_nearest_on_the_globe_wraps_and_breaks_ties_by_id(spark, either_search):
     schema = "id bigint, lat double, lon double"
     places = spark.createDataFrame([(1, 0.0, 179.5), (2, 89.5, 0.0), (3, 10.0, 20.3)], schema)
     cities = [(1, 0.0, -179.5), (2, 0.0, 177.0), (3, 89.5, 180.0), (4, 88.0, 0.0)]
     cities += [(6, 11.0, 20.3), (5, 9.0, 20.3)]
     cities = spark.createDataFrame(cities, schema).withColumnRenamed("id", "city")
-    found = with_nearest_on_globe(places, cities, "city").select("id", "city", "distance_km")
+    found = nearest_on_globe(places, cities, "city").select("id", "city", "distance_km")
     one_degree = 111.19492664455873
     assert_same_rows(found, [(1, 1, one_degree), (2, 3, one_degree), (3, 5, one_degree)])
 
 
-def test_totals_within(sources, targets, either_strategy):
+def test_totals_within(sources, targets, either_search):
     weights = targets.selectExpr("lat", "lon", "1 AS targets", "target AS ids")
     near = {s["id"]: [at for length, at in by_distance(s) if length <= 0.625] for s in SOURCES}
     assert_same_rows(
@@ -120,7 +154,7 @@ def test_pairs_within(sources, targets, monkeypatch, partners_per_key):
 
 
 def test_blocks_split_even_one_crowded_position(targets, in_small_blocks):
-    blocked, is_split = in_blocks(targets, position_then("target"))
+    blocked, is_split = in_blocks(targets, "target")
     sizes = [size for _, size in tuples(blocked.groupBy("block").count())]
     assert is_split and sum(sizes) == len(TARGETS) and max(sizes) <= 90
 
