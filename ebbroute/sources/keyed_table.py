@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ebbroute.operators.ordered import latest_rows
 from ebbroute.sources.datasets import is_complete, list_names
+from ebbroute.workspace import stage
 
 _COMMIT_FOLDER = re.compile(r"commit-(\d+)")
 
@@ -53,8 +54,10 @@ class KeyedTable:
             commit = max(self._live_commits(), default=-1) + 1
         removed = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         changes = rows.select(*self._columns(), removed.alias("_removed"))
-        if self._is_snapshot(commit):
-            changes = self._apply(self.read(as_of=commit - 1), changes)
+        if commit == 0:
+            changes = changes.where("NOT _removed").drop("_removed")
+        elif self._is_snapshot(commit):
+            changes = self._apply(self.read(as_of=commit - 1), stage(changes))
         self._write(changes, commit)
 
     def read(self, as_of: int | None = None) -> DataFrame:

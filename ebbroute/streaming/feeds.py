@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from ebbroute.sources.inputs import SCHEMAS, read_table
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_ROWS_PER_PARTITION = 20_000
+
 
 def read_feed(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
     """The files that arrive in `inbox`, as a stream with the schema of the table named `feed`."""
@@ -27,6 +31,20 @@ def resumable(stream: DataFrame, folder: str, every: str | None = None) -> DataS
     return stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
 
 
+@contextmanager
+def state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Start queries with no more state partitions than a feed of this size can fill.
+
+    Spark does not merge small partitions of state, and each one costs several files per batch.
+    """
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, min(int(usual), rows // _MIN_ROWS_PER_PARTITION + 2))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -42,8 +60,10 @@ def replay(
     recording, inbox = read_table(spark, data_dir, feed), f"{folder}/inbox"
     published = F.unix_micros("published_at")
     shares = [number / deliveries for number in range(deliveries)]
-    starts = recording.agg(F.percentile_approx(published, shares)).first()[0] or []
-    delivery = sum(((published > start).cast("int") for start in starts[1:]), F.lit(0))
+    rows, starts = recording.agg(F.count("*"), F.percentile_approx(published, shares)).first()
+    delivery = sum(((published > start).cast("int") for start in (starts or [])[1:]), F.lit(0))
     for number in range(deliveries):
         recording.where(delivery == number).write.mode("append").parquet(inbox)
-        follow(read_feed(spark, inbox, feed), folder).awaitTermination()
+        with state_sized_for(spark, rows):
+            query = follow(read_feed(spark, inbox, feed), folder)
+        query.awaitTermination()
