@@ -67,20 +67,22 @@ def drain(kept: np.ndarray, a: np.ndarray, b: np.ndarray, height: np.ndarray) ->
     return outlet, level, (a[first], b[first], height[first])
 
 
-def spread_labels(size: int, a: np.ndarray, b: np.ndarray, length: np.ndarray, seeds: list) -> list:
-    """Dijkstra's search over two-way edges from many (distance, origin, node) seeds at once.
+def spread_labels(
+    labels: dict, starts: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray
+) -> None:
+    """Dijkstra's search over two-way edges from many labelled `starts` at once.
 
-    Returns each node's least (distance, origin), or None where no seed reaches it.
+    Lowers each node's (distance, origin) in `labels`, and stops where that is as good already.
     """
     order = np.argsort(np.concatenate([a, b]))
-    offsets = np.searchsorted(np.concatenate([a, b])[order], np.arange(size + 1)).tolist()
+    offsets = [0, *np.bincount(np.concatenate([a, b])).cumsum().tolist()]
     ends, lengths = np.concatenate([b, a])[order].tolist(), np.tile(length, 2)[order].tolist()
-    labels, queue = [None] * size, sorted(seeds)
+    queue = sorted((*labels[node], node) for node in starts.tolist())
     while queue:
         distance, origin, node = heapq.heappop(queue)
-        if labels[node] is None:
-            labels[node] = (distance, origin)
+        if labels[node] == (distance, origin):
             for edge in range(offsets[node], offsets[node + 1]):
-                if labels[ends[edge]] is None:
-                    heapq.heappush(queue, (distance + lengths[edge], origin, ends[edge]))
-    return labels
+                end, label = ends[edge], (distance + lengths[edge], origin)
+                if end not in labels or label < labels[end]:
+                    labels[end] = label
+                    heapq.heappush(queue, (*label, end))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbroute.kernels.allocation import fill_in_order
 from ebbroute.kernels.columns import arrays
-from ebbroute.operators.blocks import blocks_where, in_blocks
+from ebbroute.operators.blocks import blocks_where, by_block, in_blocks
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import in_slices, with_total_before
 from ebbroute.workspace import stage, stage_table
@@ -72,23 +72,24 @@ def _fill(pairs: DataFrame) -> DataFrame:
     of other blocks have `taken`. A block that broke the rule for lack of that knowledge runs again.
     Every pass settles at least the first wrong pair, so the passes end in the sequential outcome.
     """
-    pairs, is_split = in_blocks(pairs.withColumn("taken", F.expr("0L")), "id")
-    if not is_split:
-        return stage(_fill_blocks(pairs))
+    pairs, blocks = in_blocks(pairs, "id")
+    pairs = pairs.drop("lat", "lon").withColumn("taken", F.expr("0L"))
+    if blocks == 1:
+        return stage(_fill_blocks(pairs, blocks))
 
     pairs = in_slices(pairs, "destination_id", ["distance", "id"])
-    filled = stage_table(_fill_blocks(pairs))
+    filled = stage_table(_fill_blocks(pairs, blocks))
     while True:
         known = with_total_before(filled, "destination_id", ["distance", "id"], "moved", "intake")
         known = stage_table(known.withColumn("taken", F.expr("intake - own_intake")))
         mistaken = blocks_where(known, "moved != least(waiting, greatest(room - intake, 0))")
         if mistaken is None:
             return filled
-        redone = _fill_blocks(known.where(mistaken).select(*pairs.columns))
+        redone = _fill_blocks(known.where(mistaken).select(*pairs.columns), blocks)
         filled = stage_table(redone.unionByName(known.where(~mistaken).drop("intake")))
 
 
-def _fill_blocks(pairs: DataFrame) -> DataFrame:
+def _fill_blocks(pairs: DataFrame, blocks: int) -> DataFrame:
     results = ("waiting", "own_intake", "moved")
 
     def fill_block(block: pa.Table) -> pa.Table:
@@ -103,4 +104,4 @@ def _fill_blocks(pairs: DataFrame) -> DataFrame:
         return block
 
     schema = pairs.selectExpr("*", *(f"0L AS {name}" for name in results)).schema.simpleString()
-    return pairs.groupBy("block").applyInArrow(fill_block, schema)
+    return by_block(pairs, blocks).applyInArrow(fill_block, schema)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import with_z_order
 from ebbroute.workspace import block_rows, stage
 
 
-def in_blocks(rows: DataFrame, *ids: str) -> tuple[DataFrame, bool]:
-    """Stage rows and add a `block` number; also tell whether there is more than one block.
+def in_blocks(rows: DataFrame, *ids: str) -> tuple[DataFrame, int]:
+    """Stage rows and add a `block` number; also tell how many blocks there are.
 
     Blocks are ranges of a space-filling curve, so crowded areas get small ones. Rows at the very
     same position are split by their `ids`, and rows that agree in those too share a block.
@@ -20,9 +20,14 @@ def in_blocks(rows: DataFrame, *ids: str) -> tuple[DataFrame, bool]:
     rows = stage(rows)
     blocks = math.ceil(rows.count() / block_rows(rows.sparkSession))
     if blocks <= 1:
-        return rows.withColumn("block", F.expr("0L")), False
+        return rows.withColumn("block", F.lit(0)), 1
     ranged = with_z_order(rows, "_curve").repartitionByRange(blocks, "_curve", *ids).drop("_curve")
-    return stage(ranged.withColumn("block", F.expr("bigint(spark_partition_id())"))), True
+    return stage(ranged.withColumn("block", F.spark_partition_id())), blocks
+
+
+def by_block(rows: DataFrame, blocks: int, column: str = "block") -> GroupedData:
+    """Group rows by block with one task for each, where hashing would pile several on one."""
+    return rows.repartitionById(blocks, column).groupBy(column)
 
 
 def blocks_where(rows: DataFrame, condition: str) -> Column | None:

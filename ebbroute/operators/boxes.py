@@ -16,12 +16,12 @@ from pyspark.sql.types import NumericType
 
 from ebbroute.functions.geometry import POSITION, with_z_order
 from ebbroute.operators.ordered import numbered, top_rows
-from ebbroute.workspace import block_rows, broadcast_rows
+from ebbroute.workspace import block_rows, broadcast_rows, busy_tasks, stage
 
-MAX_FAN_OUT = 48
+MAX_FAN_OUT = 32
 
 # The `_open` of a row that looks into no box. It varies by source, so that it is no hot join key.
-CLOSED = f"-1L - pmod(hash(id), {2**30})"
+CLOSED = "-1L - abs(bigint(_source))"
 
 
 def _length(sides: Sequence[str]) -> str:
@@ -44,12 +44,39 @@ def extent(columns: Sequence[str], box: str = "_box", where: str = "true") -> li
     return [f"{end}(if({where}, {name}, NULL)) AS {box}_{end}_{name}" for end, name in ends]
 
 
+def start_search(sources: DataFrame) -> DataFrame:
+    """Two rows per source: one that looks into the box around all targets, and one `CLOSED`.
+
+    They share a `_source` hash, by which they are dealt out to the tasks.
+    """
+    hashed = sources.withColumn("_source", F.hash("id", *POSITION))
+    dealt = hashed.repartition(busy_tasks(sources.sparkSession), "_source")
+    return dealt.selectExpr("*", f"explode(array(0L, {CLOSED})) AS _open")
+
+
 def open_boxes(rows: DataFrame, level: DataFrame, condition: str) -> DataFrame:
     """Join rows to what their open box holds and meets `condition`. Closed rows pass with nulls."""
     joined = rows.join(level, F.expr(f"_open = _within AND {condition}"), "left")
     return joined.where("_open < 0 OR _box IS NOT NULL")
 
 
+def _along_curve(
+    targets: DataFrame, layers: Sequence[str], wanted: int | None
+) -> tuple[DataFrame, int]:
+    """Stage targets with their `_number` along the curve, and tell how many there are at most."""
+    order = [*layers, "_curve", *POSITION]
+    others = [name for name in targets.columns if name not in order]
+    count = targets.count()
+    fits_task = count <= block_rows(targets.sparkSession)
+    targets = with_z_order(targets.repartition(1) if fits_task else targets, "_curve")
+    if wanted:
+        targets = top_rows(targets, order, others, wanted)
+    if not fits_task:
+        return numbered(targets, order, "_number")
+    in_order = targets.sortWithinPartitions(*order)
+    return stage(in_order.withColumn("_number", F.monotonically_increasing_id())).coalesce(1), count
+
+
 class NestedBoxes:
     """The boxes around some targets, which have `lat`, `lon` and other numeric columns only.
 
@@ -71,15 +98,7 @@ class NestedBoxes:
     ):
         if not all(isinstance(field.dataType, NumericType) for field in targets.schema):
             raise TypeError("Targets may have numeric columns only, so that rows bound their size.")
-        if targets.count() <= block_rows(targets.sparkSession):
-            # A single block is sorted without any shuffle.
-            targets = targets.coalesce(1)
-        along_curve = [*layers, "_curve", *POSITION]
-        others = [name for name in targets.columns if name not in along_curve]
-        targets = with_z_order(targets, "_curve")
-        if wanted:
-            targets = top_rows(targets, along_curve, others, wanted)
-        self._targets, self._count = numbered(targets, along_curve, "_number")
+        self._targets, self._count = _along_curve(targets, layers, wanted)
         self._measures = [*measures, *layers]
 
         steps = math.ceil(math.log(max(self._count, 2), MAX_FAN_OUT))
@@ -87,12 +106,6 @@ class NestedBoxes:
         sizes = (max(fan_out, wanted or 1) * fan_out**step for step in reversed(range(steps - 1)))
         self._sizes = [size for size in sizes if size < self._count] + [1]
 
-    def start(self, sources: DataFrame) -> DataFrame:
-        """Repeat each source row for each of the largest boxes, and once more as `CLOSED`."""
-        last = (self._count - 1) // self._sizes[0]
-        repeated = sources.selectExpr("*", f"explode(sequence(-1L, {last}L)) AS _open")
-        return repeated.withColumn("_open", F.expr(f"if(_open < 0, {CLOSED}, _open)"))
-
     def levels(self, *summaries: str) -> Iterator[DataFrame]:
         """The boxes of each size, largest first, with `_box` number, `extent` and `summaries`.
 
@@ -113,7 +126,7 @@ class NestedBoxes:
         return self._joinable(points, len(self._sizes) - 1)
 
     def _joinable(self, boxes: DataFrame, level: int) -> DataFrame:
-        siblings = self._sizes[max(level - 1, 0)] // self._sizes[level]
+        siblings = self._sizes[level - 1] // self._sizes[level] if level else self._count + 1
         boxes = boxes.withColumn("_within", F.expr(f"_box div {siblings}"))
         is_small = self._count / self._sizes[level] <= broadcast_rows(boxes.sparkSession)
         return F.broadcast(boxes) if is_small else boxes

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbroute.kernels.columns import arrays
 from ebbroute.kernels.graphs import lowest_connected, renumber, spread_labels
-from ebbroute.operators.blocks import blocks_where, in_blocks
+from ebbroute.operators.blocks import blocks_where, by_block, in_blocks
 from ebbroute.workspace import stage_table
 
 _LABEL = "struct<distance:double,origin:bigint>"
@@ -31,10 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         centre = {axis: [block[axis].to_numpy().mean()] * len(ids) for axis in ("lat", "lon")}
         return pa.table({"node": ids, "piece": ids[lowest_connected(len(ids), a, b)], **centre})
 
-    edges, is_split = in_blocks(edges.select("a", "b", "lat", "lon"), "a", "b")
+    edges, blocks = in_blocks(edges.select("a", "b", "lat", "lon"), "a", "b")
     schema = "node bigint, piece bigint, lat double, lon double"
-    pieces = edges.groupBy("block").applyInArrow(contract, schema)
-    if not is_split:
+    pieces = by_block(edges, blocks).applyInArrow(contract, schema)
+    if blocks == 1:
         return pieces.select("node", F.col("piece").alias("component"))
     pieces = stage_table(pieces)
     nodes = pieces.groupBy("node").agg(F.min("piece").alias("piece"))
@@ -49,8 +49,8 @@ def with_component(rows: DataFrame, sightings: DataFrame) -> DataFrame:
     """
     lowest = F.min("piece").over(Window.partitionBy("node"))
     ties = sightings.select(F.col("piece").alias("a"), lowest.alias("b"), "lat", "lon")
-    distinct = ties.where("a != b").groupBy("a", "b")
-    merged = connected_components(distinct.agg(F.min("lat").alias("lat"), F.min("lon").alias("lon")))
+    somewhere = (F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+    merged = connected_components(ties.where("a != b").groupBy("a", "b").agg(*somewhere))
     joined = rows.join(merged.withColumnRenamed("node", "piece"), "piece", "left")
     return joined.withColumn("component", F.coalesce("component", "piece"))
 
@@ -64,7 +64,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
     Blocks share their best labels at the nodes they have in common. Only a block that learns of a
     better label searches again, until none does.
     """
-    edges, is_split = in_blocks(edges.select("a", "b", "length", "lat", "lon"), "a", "b")
+    edges, blocks = in_blocks(edges.select("a", "b", "length", "lat", "lon"), "a", "b")
     same_node = Window.partitionBy("node")
     ends = (
         origins.unionByName(wanted.select("node", F.lit(True).alias("wanted")), True)
@@ -84,34 +84,34 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
             "origin IS NOT NULL AS improved",
         )
     )
-    if is_split:
+    if blocks > 1:
         ports = stage_table(ports)
         while (active := blocks_where(ports, "improved")) is not None:
-            searched = _search_blocks(ports.where(active), edges.where(active))
+            searched = _search_blocks(ports.where(active), edges.where(active), blocks)
             resting = ports.where(~active).drop("improved")
             best = F.min("label").over(same_node)
             news = {"improved": ~best.eqNullSafe(F.col("label")), "label": best}
             ports = stage_table(searched.unionByName(resting).withColumns(news))
     else:
-        ports = _search_blocks(ports, edges)
+        ports = _search_blocks(ports, edges, blocks)
     return ports.where("wanted AND label IS NOT NULL").select("node", "label.*").distinct()
 
 
-def _search_blocks(ports: DataFrame, edges: DataFrame) -> DataFrame:
+def _search_blocks(ports: DataFrame, edges: DataFrame, blocks: int) -> DataFrame:
     """Improve the labels of each block's ports as far as the block's own edges allow."""
 
     def search(own: pa.Table, links: pa.Table) -> pa.Table:
         ids, a, b, port = renumber(*arrays(links, "a", "b"), *arrays(own, "node"))
-        known = zip(own["label"].to_pylist(), port.tolist())
-        seeds = [(label["distance"], label["origin"], node) for label, node in known if label]
-        labels = spread_labels(len(ids), a, b, links["length"].to_numpy(), seeds)
+        known = zip(port.tolist(), own["label"].to_pylist())
+        labels = {node: (label["distance"], label["origin"]) for node, label in known if label}
+        spread_labels(labels, port[own["improved"].to_numpy()], a, b, links["length"].to_numpy())
         label_type = pa.struct({"distance": pa.float64(), "origin": pa.int64()})
-        found = pa.array([labels[node] for node in port], label_type)
+        found = pa.array([labels.get(node) for node in port.tolist()], label_type)
         return own.select(["block", "node", "wanted"]).append_column("label", found)
 
     edges = edges.selectExpr("block AS edge_block", "a", "b", "length")
-    pairing = ports.groupBy("block").cogroup(edges.groupBy("edge_block"))
-    schema = f"block bigint, node bigint, wanted boolean, label {_LABEL}"
+    pairing = by_block(ports, blocks).cogroup(by_block(edges, blocks, "edge_block"))
+    schema = f"block int, node bigint, wanted boolean, label {_LABEL}"
     return pairing.applyInArrow(search, schema)
 
 

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import EARTH_RADIUS_KM, POSITION, great_circle_km, unit_vector
-from ebbroute.operators.boxes import NestedBoxes, extent, farthest_corner, nearest_side, open_boxes
+from ebbroute.operators.boxes import (
+    NestedBoxes,
+    extent,
+    farthest_corner,
+    nearest_side,
+    open_boxes,
+    start_search,
+)
 
 _MILLIMETRES_PER_KM = 1_000_000
 
@@ -121,13 +128,16 @@ def _candidates(
     worth_opening = " AND ".join(fits)
     proven = f"if({' AND '.join(proves)}, {at_most} + {slack}D, NULL)"
 
-    same_source = f"PARTITION BY {', '.join(['id', *axes, *layers])}"
-    rows = boxes.start(sources.repartition("id").withColumn("_bound", F.lit(math.inf)))
+    same_source = f"PARTITION BY {', '.join(['_source', *axes, *layers])}"
+    # Written as a window so that rows are sorted before they multiply. Later windows reuse that.
+    unbounded = F.expr(f"min(double('inf')) OVER ({same_source})")
+    rows = start_search(sources).withColumn("_bound", unbounded)
     for level in boxes.levels(*first_targets):
         rows = (
             open_boxes(rows, level, worth_opening)
             .selectExpr(
                 *sources.columns,
+                "_source",
                 "coalesce(_box, _open) AS _open",
                 f"least(({at_least}) * {stretch}D, {proven}) AS _promise",
                 f"min(least(_bound, {proven})) OVER ({same_source}) AS _bound",
@@ -143,7 +153,7 @@ def _best(
 ) -> DataFrame:
     """Each source's first `count` candidates. Dense ranks let sources that look alike all match."""
     window = (
-        f"PARTITION BY {', '.join(['id', *position])} "
+        f"PARTITION BY {', '.join(['_source', *position])} "
         f"ORDER BY {', '.join(f'{term} NULLS LAST' for term in order)}"
     )
     ranked = candidates.selectExpr("*", f"dense_rank() OVER ({window}) AS _rank")

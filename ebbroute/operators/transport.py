@@ -18,7 +18,7 @@ from ebbroute.functions.aggregates import total
 from ebbroute.kernels.columns import arrays
 from ebbroute.kernels.transport import Transport
 from ebbroute.operators.allocation import FIRST_CHOICES, as_moves
-from ebbroute.operators.blocks import in_blocks
+from ebbroute.operators.blocks import by_block, in_blocks
 from ebbroute.operators.nearest import nearest
 from ebbroute.workspace import stage_table
 
@@ -88,15 +88,15 @@ def _solve(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     full hardness is enough. Otherwise bids start soft again, and harden only as the blocks agree.
     """
     opening_bid = F.expr("double(people) AS flow")
-    state, is_split = in_blocks(pairs.select(*_PAIR, opening_bid), "id")
+    state, blocks = in_blocks(pairs.select(*_PAIR, opening_bid), "id")
     schedule = _hardening(penalty)
-    if not is_split:
+    if blocks == 1:
         alone = state.selectExpr("*", "0D AS elsewhere", "room AS quota")
-        return stage_table(_plan_blocks(alone, penalty, schedule, tolerance))
+        return stage_table(_plan_blocks(alone, blocks, penalty, schedule, tolerance))
 
     state = _share_cities(state, schedule[0])
     for passes in range(1, _MAX_PASSES + 1):
-        planned = stage_table(_plan_blocks(state, penalty, schedule, tolerance))
+        planned = stage_table(_plan_blocks(state, blocks, penalty, schedule, tolerance))
         state = stage_table(_share_cities(planned, schedule[-1]))
         if _is_proven(state, penalty, tolerance):
             return state
@@ -143,7 +143,7 @@ def _share_cities(state: DataFrame, softness: float) -> DataFrame:
 
 
 def _plan_blocks(
-    state: DataFrame, penalty: float, schedule: list[float], tolerance: float
+    state: DataFrame, blocks: int, penalty: float, schedule: list[float], tolerance: float
 ) -> DataFrame:
     """In each block, make a plan within its quotas, and bid for the shared cities with `flow`."""
     hardening = _hardening(penalty)
@@ -166,4 +166,4 @@ def _plan_blocks(
 
     given = state.select(*_PAIR, "block", "elsewhere", "quota")
     schema = given.selectExpr("*", "0D AS flow", "0L AS moved").schema.simpleString()
-    return given.groupBy("block").applyInArrow(plan_block, schema)
+    return by_block(given, blocks).applyInArrow(plan_block, schema)

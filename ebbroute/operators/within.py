@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
 from ebbroute.functions.geometry import POSITION, planar_distance
-from ebbroute.operators.boxes import CLOSED, NestedBoxes, farthest_corner, nearest_side, open_boxes
+from ebbroute.operators.boxes import (
+    CLOSED,
+    NestedBoxes,
+    farthest_corner,
+    nearest_side,
+    open_boxes,
+    start_search,
+)
 from ebbroute.workspace import stage
 
 BUCKET = ["_bucket_row", "_bucket_col"]
@@ -25,21 +32,23 @@ def with_totals_within(sources: DataFrame, targets: DataFrame, radius: float) ->
     added without being opened, so the cost stays low even where millions of points are in range.
     """
     weights = [name for name in targets.columns if name not in POSITION]
-    boxes = NestedBoxes(targets)
+    sums = [total(name).alias(name) for name in weights]
+    boxes = NestedBoxes(targets.groupBy(*POSITION).agg(*sums))
     levels = [
         *boxes.levels(*(f"sum({name}) AS _box_{name}" for name in weights)),
         boxes.points(*(f"{name} AS _box_{name}" for name in weights)),
     ]
     touches = f"{nearest_side(POSITION)} <= {radius}D"
     straddles = f"{farthest_corner(POSITION)} > {radius}D"
-    rows = boxes.start(sources).withColumns(dict.fromkeys(weights, F.expr("0L")))
+    rows = start_search(sources).withColumns(dict.fromkeys(weights, F.expr("0L")))
     for level in levels:
         rows = open_boxes(rows, level, touches).selectExpr(
             *sources.columns,
+            "_source",
             f"if({straddles}, _box, {CLOSED}) AS _open",
             *(f"if(_open < 0, {name}, _box_{name}) AS {name}" for name in weights),
         )
-    return rows.groupBy(*sources.columns).agg(*(total(name).alias(name) for name in weights))
+    return rows.groupBy("_source", *sources.columns).agg(*sums).drop("_source")
 
 
 def in_own_bucket(points: DataFrame, side: float) -> DataFrame:

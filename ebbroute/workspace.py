@@ -26,6 +26,15 @@ def fits_broadcast(staged: DataFrame) -> bool:
     return staged.count() <= broadcast_rows(staged.sparkSession)
 
 
+def busy_tasks(spark: SparkSession) -> int:
+    """How many tasks share a step that costs far more than its bytes suggest.
+
+    Left to itself, Spark sizes tasks by their bytes, and would give such a step to one or two.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 
