@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refuges.fallback_safe_cities,
         refuges.refuges_within_reach,
         refuges.nearest_high_ground,
+        refuges.repeat_evacuations,
         capacity.capacity_limited_plan,
         capacity.least_travel_plan,
         gathering.unsafe_place_clusters,
@@ -54,6 +55,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         regional.regional_map_extract,
         map_quality.place_quality_audit,
         map_quality.duplicate_place_pairs,
+        map_quality.swapped_place_positions,
+        map_quality.broken_references,
         changes.map_snapshot_merge,
         changes.place_version_history,
         grid.cell_mean_elevation,
@@ -64,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stores.elevation_regional_store,
         stores.terrain_resurvey_merge,
         terrain_quality.elevation_tile_audit,
+        terrain_quality.borderline_places,
         terrain_quality.missing_elevation_fill,
         coverage.approx_elevation_quantiles,
         coverage.approx_cell_coverage,
@@ -72,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         flooding.flooded_area_and_volume,
         flooding.future_shoreline,
         flooding.flood_zones,
+        flooding.dry_islands,
         flooding.flood_onset_level,
         areas.flood_exposure_rollup,
         areas.district_exposure,

@@ -81,7 +81,7 @@ def run_named_job(argv: Sequence[str] | None = None) -> int:
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs listed below")
     parser.add_argument("data_dir", help="folder with the input tables")
-    parser.add_argument("output_dir", help="folder for the job's datasets and results/<job>.parquet")
+    parser.add_argument("output_dir", help="folder for its datasets and results/<job>.parquet")
     parser.add_argument(
         "options",
         nargs="*",

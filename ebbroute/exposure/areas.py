@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
+from ebbroute.functions.geometry import POSITION
 from ebbroute.functions.tags import tag, tag_is
 from ebbroute.maps.elements import current, way_points
 from ebbroute.maps.places import is_settlement, read_register
@@ -54,18 +55,25 @@ def district_outlines(elements: DataFrame) -> DataFrame:
     )
 
 
-def district_exposure(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
+def _per_position(settlements: DataFrame) -> DataFrame:
+    """The figures of the settlements at each position, so that a crowded one is tested once."""
+    return settlements.groupBy(*POSITION).agg(
+        F.count("*").alias("places"),
+        F.count_if("unsafe").alias("unsafe_places"),
+        total("population", F.col("unsafe")).alias("evacuees"),
+    )
+
+
+def district_exposure(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
     """Count the settlements and evacuees inside each district's outline, empty districts too."""
     districts = stage(district_outlines(read_table(spark, data_dir, "map_elements")))
     settlements = read_register(spark, data_dir, sea_level).where(is_settlement())
     figures = (
-        points_in_polygons(settlements.drop("name"), districts.drop("name"))
+        points_in_polygons(_per_position(settlements), districts.drop("name"))
         .groupBy("district_id")
-        .agg(
-            F.count("*").alias("places"),
-            F.count_if("unsafe").alias("unsafe_places"),
-            total("population", F.col("unsafe")).alias("evacuees"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("places", "unsafe_places", "evacuees")))
     )
     return districts.drop("ring").join(figures, "district_id", "left").fillna(0)
 
@@ -87,24 +95,26 @@ def region_tree_exposure(
     """Roll evacuees up from districts through nested regions.
 
     Districts overlap and regions share children, so sums cannot be added up the tree. Each region
-    counts its distinct settlements instead.
+    adds up its distinct parts instead. A part is all that lies in one district only, or a single
+    position that lies in several.
     """
     elements = read_table(spark, data_dir, "map_elements")
     districts = stage(district_outlines(elements).drop("name"))
-    details = (tag("name").alias("name"), F.expr("filter(members, m -> m.role = 'subarea') AS subareas"))
-    regions = current(elements, "relation", tag_is("boundary", "administrative"), *details)
+    is_region = tag_is("boundary", "administrative")
+    subareas = F.expr("filter(members, m -> m.role = 'subarea') AS subareas")
+    regions = current(elements, "relation", is_region, tag("name").alias("name"), subareas)
     regions = stage(regions.withColumnRenamed("id", "region_id"))
     covered = stage(covered_districts(regions, districts))
 
     unsafe = read_register(spark, data_dir, sea_level).where("unsafe")
-    residents = points_in_polygons(unsafe.select("id", "population", "lat", "lon"), districts)
-    people = (
-        covered.join(residents, "district_id")
-        .select("region_id", "id", "population")
-        .distinct()
-        .groupBy("region_id")
-        .agg(F.count("*").alias("unsafe_places"), total("population").alias("evacuees"))
-    )
+    is_shared = F.count("*").over(Window.partitionBy(*POSITION)) > 1
+    part = {axis: F.when(is_shared, F.col(axis)) for axis in POSITION}
+    part["only_in"] = F.when(~is_shared, F.col("district_id"))
+    sums = [F.sum(name).alias(name) for name in ("unsafe_places", "evacuees")]
+    residents = points_in_polygons(_per_position(unsafe), districts).withColumns(part)
+    parts = residents.groupBy("district_id", *part).agg(*sums)
+    own_parts = covered.join(parts, "district_id").drop("district_id").distinct()
+    people = own_parts.groupBy("region_id").agg(*sums)
     sizes = covered.groupBy("region_id").agg(F.count("*").alias("districts"))
     named = regions.select("region_id", "name")
     return named.join(sizes, "region_id", "left").join(people, "region_id", "left").fillna(0)

@@ -14,7 +14,7 @@ from ebbroute.maps.elements import current, with_positions
 from ebbroute.maps.places import at_sea_level, current_places, is_settlement
 from ebbroute.operators.nearest import nearest
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import read_valid_samples, with_elevation
+from ebbroute.terrain.grid import with_terrain
 from ebbroute.workspace import stage
 
 # Values of the `amenity` tag that an evacuated area cannot do without.
@@ -37,7 +37,7 @@ def flooded_buildings_by_place(
     elements = read_table(spark, data_dir, "map_elements")
     settlements = current_places(elements).where(is_settlement()).drop("name")
     points = settlements.unionByName(building_positions(elements), allowMissingColumns=True)
-    points = stage(with_elevation(points, read_valid_samples(spark, data_dir)))
+    points = stage(with_terrain(points, data_dir))
 
     settlements = at_sea_level(points.where("place_class IS NOT NULL"), sea_level)
     buildings = points.where("place_class IS NULL").select("id", "lat", "lon", "elevation")
@@ -64,8 +64,8 @@ def flooded_facility_backups(
     is_facility = is_located() & tag("amenity").isin(*kinds)
     details = (tag("amenity").alias("amenity"), "lat", "lon")
     facilities = current(read_table(spark, data_dir, "map_elements"), "node", is_facility, *details)
-    facilities = facilities.withColumn("kind", F.array_position(F.lit(list(kinds)), F.col("amenity")))
-    facilities = stage(with_elevation(facilities, read_valid_samples(spark, data_dir)))
+    kind = F.array_position(F.lit(list(kinds)), F.col("amenity"))
+    facilities = stage(with_terrain(facilities.withColumn("kind", kind), data_dir))
 
     is_dry = F.col("elevation") > sea_level
     backups = facilities.where(is_dry).selectExpr("id AS backup_id", "kind", "lat", "lon")

@@ -10,16 +10,12 @@ from ebbroute.functions.aggregates import total
 from ebbroute.functions.geometry import planar_distance
 from ebbroute.functions.tags import tag
 from ebbroute.maps.elements import current, way_points
-from ebbroute.maps.places import is_settlement, read_register, register_on_grid
+from ebbroute.maps.places import is_settlement, read_register
 from ebbroute.operators.graphs import connected_components, nearest_origins
+from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.nearest import nearest
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import (
-    read_valid_samples,
-    staged_grid,
-    with_elevation,
-    with_grid_elevation,
-)
+from ebbroute.terrain.grid import staged_grid, with_grid_elevation, with_terrain
 from ebbroute.workspace import stage
 
 
@@ -58,8 +54,7 @@ def _with_entry_node(places: DataFrame, segments: DataFrame) -> DataFrame:
 
 def flooded_roads(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
     """Measure how many segments of each road go under water, and how long they are in degrees."""
-    points = road_points(read_table(spark, data_dir, "map_elements"))
-    points = with_elevation(points, read_valid_samples(spark, data_dir))
+    points = with_terrain(road_points(read_table(spark, data_dir, "map_elements")), data_dir)
     flooded_length = F.when(F.col("flooded"), F.col("length"))
     return (
         with_segments(points, sea_level)
@@ -107,7 +102,7 @@ def road_cut_off_places(
     segments = stage(with_segments(points, sea_level).where("length IS NOT NULL"))
     networks = connected_components(_edges(segments.where("NOT flooded")))
 
-    register = register_on_grid(elements, grid, sea_level)
+    register = read_register(spark, data_dir, sea_level, grid)
     dry = register.where(is_settlement() & (F.col("elevation") > sea_level))
     settlements = stage(
         _with_entry_node(dry.select("id", "safe_city", "lat", "lon"), segments)
@@ -115,7 +110,7 @@ def road_cut_off_places(
         .join(networks.withColumnRenamed("node", "entry_node"), "entry_node", "left")
         .withColumn("network_id", F.coalesce("component", "entry_node"))
     )
-    cities = stage(settlements.groupBy("network_id").agg(F.count_if("safe_city").alias("safe_cities")))
-    return settlements.join(cities, "network_id").selectExpr(
+    cities = settlements.groupBy("network_id").agg(F.count_if("safe_city").alias("safe_cities"))
+    return join_summary(settlements, cities, ["network_id"]).selectExpr(
         "id", "entry_node", "network_id", "safe_cities", "safe_cities = 0 AS cut_off"
     )

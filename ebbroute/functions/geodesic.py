@@ -170,7 +170,8 @@ def _to_parent(cells: DataFrame, level: int) -> DataFrame:
 
 def _base_point(face: int, i: int, j: int) -> np.ndarray:
     """Where a point of a face's coarsest lattice lies on the unit sphere."""
-    point = _centre(face) + BASE_SPACING * (i * _heading(face, 0) + j * _heading(face, math.tau / 3))
+    offset = i * _heading(face, 0) + j * _heading(face, math.tau / 3)
+    point = _centre(face) + BASE_SPACING * offset
     return point / np.linalg.norm(point)
 
 

@@ -18,7 +18,12 @@ class Transport:
     """Pairs (`place`, `city`, `cost`) sorted by place. Staying behind costs `penalty` a person."""
 
     def __init__(
-        self, place: np.ndarray, city: np.ndarray, cost: np.ndarray, people: np.ndarray, penalty: float
+        self,
+        place: np.ndarray,
+        city: np.ndarray,
+        cost: np.ndarray,
+        people: np.ndarray,
+        penalty: float,
     ):
         self.place, self.city, self.cost = place, city, cost
         self.people, self.penalty = people, penalty

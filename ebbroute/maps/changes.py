@@ -58,7 +58,8 @@ def settlement_history(elements: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of each node that ever was a settlement, with the period in which it held."""
 
     def of_settlements(versions: DataFrame) -> DataFrame:
-        return matching(versions, stage(versions.where("is_settlement").select("id").distinct()), ["id"])
+        settlements = stage(versions.where("is_settlement").select("id").distinct())
+        return matching(versions, settlements, ["id"])
 
     details = [
         tag("name").alias("name"),
@@ -70,7 +71,8 @@ def settlement_history(elements: DataFrame, edits: DataFrame) -> DataFrame:
     nodes = with_edits(elements, edits).where("type = 'node'")
     # Filtered twice: first to shuffle little, then because an edit that loses a tie does not count.
     candidates = of_settlements(nodes.select("id", "version", "in_extract", *details))
-    versions = in_slices(latest_rows(candidates, ["id", "version"], ["in_extract"]), "id", ["version"])
+    winners = latest_rows(candidates, ["id", "version"], ["in_extract"])
+    versions = in_slices(winners, "id", ["version"])
     return with_next(of_settlements(versions), "id", "version", "valid_from", "next").selectExpr(
         *("id", "version", "name", "population", "deleted", "valid_from"),
         "next.valid_from AS valid_to",

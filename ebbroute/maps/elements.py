@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import is_located
+from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.ordered import latest_rows
-from ebbroute.workspace import stage
 
 ELEMENT = ["id", "type"]
 
@@ -21,6 +21,15 @@ def is_deleted() -> Column:
     return F.expr("visible IS FALSE")
 
 
+def references() -> Column:
+    """The (type, id) of each node that a way lists, or of each member of a relation."""
+    return F.expr(
+        "CASE type "
+        "WHEN 'way' THEN transform(nds.ref, id -> struct('node' AS type, id)) "
+        "WHEN 'relation' THEN transform(members, m -> struct(m.type AS type, m.ref AS id)) END"
+    )
+
+
 def newest_versions(elements: DataFrame) -> DataFrame:
     """The highest version of every element with all its columns, deletions included."""
     return latest_rows(elements, ELEMENT, ["version"])
@@ -60,8 +69,7 @@ def node_positions(elements: DataFrame) -> DataFrame:
 
 def with_positions(rows: DataFrame, elements: DataFrame) -> DataFrame:
     """Add `lat` and `lon` of each row's `node`; null if it is missing, deleted or has none."""
-    # Staged, because Spark does not split a skewed join that reads straight from an aggregation.
-    return rows.join(stage(node_positions(elements)), "node", "left")
+    return join_summary(rows, node_positions(elements), ["node"])
 
 
 def way_points(ways: DataFrame, elements: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from ebbroute.functions.cells import CELL
 from ebbroute.functions.tags import head_count, is_place, tag, tag_is
 from ebbroute.maps.elements import current, way_points
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import read_valid_samples, with_elevation
+from ebbroute.terrain.grid import with_terrain
 
 
 def outlined_places(elements: DataFrame) -> DataFrame:
@@ -36,4 +36,4 @@ def area_place_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     A way has no coordinates of its own, so without this step these places are in no plan.
     """
     centres = outlined_places(read_table(spark, data_dir, "map_elements"))
-    return with_elevation(centres, read_valid_samples(spark, data_dir)).drop(*CELL)
+    return with_terrain(centres, data_dir).drop(*CELL)

@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbroute.defaults import SEA_LEVEL, SETTLEMENT_CLASSES
-from ebbroute.functions.cells import STANDARD_GRID, Grid
+from ebbroute.functions.cells import CELL, STANDARD_GRID, Grid
 from ebbroute.functions.geodesic import GeodesicGrid
 from ebbroute.functions.geometry import WORLD, Box, has_finite_position, is_located
 from ebbroute.functions.tags import head_count, is_place, tag, tag_is, whole_number
 from ebbroute.maps.elements import current
-from ebbroute.sources.datasets import replace_dataset
+from ebbroute.sources.datasets import configured_dataset, replace_dataset
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import valid_samples, with_elevation, with_grid_elevation
+from ebbroute.terrain.grid import with_elevation, with_grid_elevation, with_terrain
 from ebbroute.workspace import stage, work_folder
 
-REGISTER_COLUMNS = (
-    *("id", "name", "place_class", "population", "lat", "lon"),
-    *("harbour", "elevation", "safe_city", "unsafe"),
+# Names the output of `place_register`, for later jobs to read in place of the map and the samples.
+STORED_REGISTER = "spark.ebbroute.placeRegister"
+_PLACE_SCHEMA = (
+    "id bigint, name string, place_class string, population int, lat double, lon double, "
+    "harbour boolean, elevation double"
 )
 
 
@@ -78,26 +80,25 @@ def at_sea_level(places: DataFrame, sea_level: int | Column) -> DataFrame:
     return places.withColumns(flags)
 
 
-def build_register(elements: DataFrame, samples: DataFrame, sea_level: int = SEA_LEVEL) -> DataFrame:
-    """The current places with the mean valid elevation of their cell and their flood flags."""
-    places = with_elevation(current_places(elements), valid_samples(samples))
-    return at_sea_level(places, sea_level).select(*REGISTER_COLUMNS)
-
-
-def register_on_grid(elements: DataFrame, grid: DataFrame, sea_level: int = SEA_LEVEL) -> DataFrame:
-    """The register from a cleaned grid that is already built, with each place's cell."""
-    return at_sea_level(with_grid_elevation(current_places(elements), grid), sea_level)
-
+def read_register(
+    spark: SparkSession, data_dir: str, sea_level: int = SEA_LEVEL, grid: DataFrame | None = None
+) -> DataFrame:
+    """The current places with the elevation of their cell and their flags at a sea level.
 
-def read_register(spark: SparkSession, data_dir: str, sea_level: int = SEA_LEVEL) -> DataFrame:
-    """The register of a data folder, for a job that reads it once."""
-    elements = read_table(spark, data_dir, "map_elements")
-    return build_register(elements, read_table(spark, data_dir, "elevation_samples"), sea_level)
+    They come from the stored register if the session names it, or else from a data folder. A job
+    that has the cleaned `grid` at hand passes it, so that the samples are not read again.
+    """
+    places = configured_dataset(spark, STORED_REGISTER, _PLACE_SCHEMA)
+    if places is None:
+        nodes = current_places(read_table(spark, data_dir, "map_elements"))
+        places = with_terrain(nodes, data_dir) if grid is None else with_grid_elevation(nodes, grid)
+    return at_sea_level(places.drop(*CELL), sea_level)
 
 
 def staged_register(spark: SparkSession, data_dir: str, sea_level: int = SEA_LEVEL) -> DataFrame:
-    """The register of a data folder, for a job that reads it several times."""
-    return stage(read_register(spark, data_dir, sea_level))
+    """Like `read_register`, for a job that reads the register several times."""
+    register = read_register(spark, data_dir, sea_level)
+    return register if spark.conf.get(STORED_REGISTER, None) else stage(register)
 
 
 def places_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,9 @@ def places_with_elevation(
     return with_elevation(places_extracted(spark, data_dir), samples, grid).drop(*grid.key)
 
 
-def geodesic_cell_elevation(spark: SparkSession, data_dir: str, *, resolution: int = 9) -> DataFrame:
+def geodesic_cell_elevation(
+    spark: SparkSession, data_dir: str, *, resolution: int = 9
+) -> DataFrame:
     """Give each extracted place its H3 cell, as number and as text, and that cell's mean elevation.
 
     These cells have nearly the same area everywhere, and other map tools understand their ids.
@@ -129,9 +132,13 @@ def geodesic_cell_elevation(spark: SparkSession, data_dir: str, *, resolution: i
 def place_register(
     spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the cleaned register, one row per place, that the planning jobs start from."""
+    """Write the cleaned register, one row per place, that the planning jobs start from.
+
+    They read it, at any sea level, if `spark.ebbroute.placeRegister` names its path.
+    """
+    places = with_terrain(current_places(read_table(spark, data_dir, "map_elements")), data_dir)
     path = f"{work_folder(spark, output_dir)}/place_register.parquet"
-    return replace_dataset(read_register(spark, data_dir, sea_level), path)
+    return replace_dataset(at_sea_level(places.drop(*CELL), sea_level), path)
 
 
 def frequent_place_names(

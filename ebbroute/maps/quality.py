@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbroute.defaults import SETTLEMENT_CLASSES
+from ebbroute.functions.cells import SquareGrid
 from ebbroute.functions.geometry import is_located
-from ebbroute.functions.tags import comparable_name, tag
-from ebbroute.maps.elements import ELEMENT, current, is_deleted
-from ebbroute.maps.places import current_places, is_settlement
+from ebbroute.functions.tags import comparable_name, is_place, tag
+from ebbroute.maps.elements import ELEMENT, current, is_deleted, references
+from ebbroute.maps.places import current_places, is_settlement, place_details
+from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.within import pairs_within
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_map_extract, read_table
-from ebbroute.terrain.grid import valid_samples, with_elevation
+from ebbroute.terrain.grid import read_valid_samples, with_elevation, with_terrain
 from ebbroute.workspace import stage, work_folder
 
 
@@ -32,8 +34,9 @@ def ingest_report(spark: SparkSession, path: str) -> DataFrame:
     return read_map_extract(spark, path).groupBy("type").agg(rows, ids, *other_sums, newest)
 
 
-def check_places(elements: DataFrame, samples: DataFrame) -> DataFrame:
+def check_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current elements meant as settlements or harbours, each with its array of `problems`."""
+    elements = read_table(spark, data_dir, "map_elements")
     place, harbour, population = tag("place"), tag("harbour"), tag("population")
     settlement = F.lower(F.trim(place)).isin(*SETTLEMENT_CLASSES)
     content = [name for name in elements.columns if name not in ELEMENT]
@@ -52,7 +55,7 @@ def check_places(elements: DataFrame, samples: DataFrame) -> DataFrame:
         problem("no_population", settlement & population.isNull()),
         problem("odd_population", settlement & ~population.rlike(r"\A[0-9]{1,9}\z"), population),
     )
-    measured = with_elevation(checked, valid_samples(samples))
+    measured = with_terrain(checked, data_dir)
     return measured.select(*elements.columns, F.array_compact(problems).alias("problems"))
 
 
@@ -63,8 +66,7 @@ def place_quality_audit(
 
     They are written to a quarantine folder with their problems, and the others to a clean folder.
     """
-    elements = read_table(spark, data_dir, "map_elements")
-    checked = stage(check_places(elements, read_table(spark, data_dir, "elevation_samples")))
+    checked = stage(check_places(spark, data_dir))
     folder = work_folder(spark, output_dir)
     clean = checked.where("size(problems) = 0").drop("problems")
     replace_dataset(clean, f"{folder}/clean_places.parquet")
@@ -79,7 +81,59 @@ def duplicate_place_pairs(spark: SparkSession, data_dir: str, *, reach: float =
     Their people would be evacuated twice.
     """
     settlements = current_places(read_table(spark, data_dir, "map_elements")).where(is_settlement())
-    names = stage(settlements.select("id", comparable_name(F.col("name")).alias("name"), "lat", "lon"))
-    first, second = (names.where("name != ''").withColumnRenamed("id", f"id_{side}") for side in "ab")
+    name = comparable_name(F.col("name")).alias("name")
+    named = stage(settlements.select("id", name, "lat", "lon")).where("name != ''")
+    first, second = (named.withColumnRenamed("id", f"id_{side}") for side in "ab")
     pairs = pairs_within(first, second, reach, on=["name"]).where("id_a < id_b")
     return pairs.select("id_a", "id_b", "name", "distance")
+
+
+def swapped_place_positions(
+    spark: SparkSession, data_dir: str, *, cells_per_degree: int = 16
+) -> DataFrame:
+    """Find places whose latitude and longitude look swapped, and propose their true position.
+
+    Such a place has no terrain in the coarse cell where it is mapped, but has some the other way
+    round. Until it is corrected, its people are in no plan.
+    """
+    elements = read_table(spark, data_dir, "map_elements")
+    both_ways = current(elements, "node", is_place(), *place_details()).selectExpr(
+        *("id", "name", "population"),
+        "stack(2, false, lat, lon, true, lon, lat) AS (swapped, lat, lon)",
+    )
+    samples = read_valid_samples(spark, data_dir)
+    return (
+        with_elevation(both_ways.where(is_located()), samples, SquareGrid(cells_per_degree))
+        .where("elevation IS NOT NULL")
+        .groupBy("id", "name", "population")
+        .agg(
+            F.every("swapped").alias("only_swapped"),
+            F.min("lat").alias("proposed_lat"),
+            F.min("lon").alias("proposed_lon"),
+        )
+        .where("only_swapped")
+        .drop("only_swapped")
+    )
+
+
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ways and relations that refer to elements which the extract lacks or has deleted.
+
+    Each such reference leaves a gap in a road, or drops a building or a district from the reports.
+    Missing elements point to a badly cut extract, and deleted ones to a half-applied update.
+    """
+    elements = read_table(spark, data_dir, "map_elements")
+    states = elements.groupBy(*ELEMENT).agg(F.max_by(is_deleted(), "version").alias("deleted"))
+    refs = references().alias("refs")
+    owners = current(elements.where("type != 'node'"), None, F.lit(True), refs)
+    links = owners.selectExpr("type AS owner_type", "id AS owner_id", "inline(refs) AS (type, id)")
+    return (
+        join_summary(links, states, ELEMENT)
+        .groupBy(F.col("owner_type").alias("type"), F.col("owner_id").alias("id"))
+        .agg(
+            F.count("*").alias("refs"),
+            F.count_if(F.isnull("deleted")).alias("missing_refs"),
+            F.count_if("deleted").alias("deleted_refs"),
+        )
+        .where("missing_refs + deleted_refs > 0")
+    )

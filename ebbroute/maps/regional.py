@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import LOWLANDS, Box
-from ebbroute.maps.elements import ELEMENT, current, newest_versions
+from ebbroute.maps.elements import ELEMENT, current, newest_versions, references
 from ebbroute.operators.lookup import matching
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
@@ -19,13 +19,8 @@ def select_region(elements: DataFrame, box: Box) -> DataFrame:
     These are the nodes 'inside' the box, each way that 'touches' one, each other node that
     'completes' such a way, and each relation that 'has_member' among the first two groups.
     """
-    links = F.expr(
-        "CASE type "
-        "WHEN 'way' THEN transform(array_distinct(nds.ref), id -> struct('node' AS type, id)) "
-        "WHEN 'relation' THEN transform(members, m -> struct(m.type AS type, m.ref AS id)) END"
-    )
     is_inside = (F.expr("type = 'node'") & box.contains()).eqNullSafe(True)
-    details = ("version", is_inside.alias("is_inside"), links.alias("links"))
+    details = ("version", is_inside.alias("is_inside"), references().alias("links"))
     everything = stage_table(current(elements, None, F.lit(True), *details))
 
     def linking_to(element_type: str, linked: DataFrame) -> DataFrame:

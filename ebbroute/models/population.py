@@ -12,6 +12,7 @@ from ebbroute.functions.geometry import is_located
 from ebbroute.functions.tags import head_count, tag
 from ebbroute.maps.elements import current
 from ebbroute.models.regression import fit_ridge, prediction
+from ebbroute.operators.lookup import join_summary
 from ebbroute.sources.inputs import read_table
 from ebbroute.workspace import stage, work_folder
 
@@ -59,15 +60,14 @@ def describe_settlements(elements: DataFrame) -> DataFrame:
     )
     for axis in CELL:
         counts = counts.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
-    around = stage(counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in SURROUNDINGS)))
+    around = counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in SURROUNDINGS))
 
     classes = [F.expr(f"double(place_class = '{name}')") for name in TYPICAL_POPULATION]
     densities = [
         F.log1p(total(name, F.col("scale") == scale)) for scale in SCALES for name in SURROUNDINGS
     ]
     return (
-        scaled.where("place_class IS NOT NULL")
-        .join(around, key)
+        join_summary(scaled.where("place_class IS NOT NULL"), around, key)
         .groupBy("id", "place_class", "population")
         .agg(F.array(*classes, *densities).alias("features"))
     )

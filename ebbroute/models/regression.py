@@ -20,5 +20,6 @@ def prediction(model: LinearRegressionModel | None) -> Column:
     """The model applied to the array `features` as a plain expression; 0 without a model."""
     if model is None:
         return F.lit(0.0)
-    terms = (f"{weight}D * features[{at}]" for at, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray()
+    terms = (f"{weight}D * features[{at}]" for at, weight in enumerate(weights))
     return F.expr(" + ".join(terms)) + model.intercept

@@ -20,7 +20,8 @@ def _known(names: list[str]) -> str:
 
 
 def _mean(values: list[str]) -> str:
-    return f"try_divide({' + '.join(f'coalesce({value}, 0D)' for value in values)}, {_known(values)})"
+    summed = " + ".join(f"coalesce({value}, 0D)" for value in values)
+    return f"try_divide({summed}, {_known(values)})"
 
 
 def describe_cells(known: DataFrame) -> DataFrame:

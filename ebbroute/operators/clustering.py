@@ -13,6 +13,7 @@ from ebbroute.functions.geometry import planar_distance
 from ebbroute.kernels.columns import matrix
 from ebbroute.kernels.kmeans import weighted_centres
 from ebbroute.operators.graphs import connected_components
+from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.within import with_totals_within
 from ebbroute.workspace import stage, stage_table
@@ -39,7 +40,7 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     stride = math.ceil(360 / side) + 8
     own_bin = F.floor(F.col("lat") / side) * stride + F.floor(F.col("lon") / side)
     cores = counted.where(is_core).select("id", "lat", "lon", own_bin.alias("bin"))
-    cores = stage(cores.join(stage(cores.groupBy("bin").agg(F.min("id").alias("a"))), "bin"))
+    cores = stage(join_summary(cores, cores.groupBy("bin").agg(F.min("id").alias("a")), ["bin"]))
 
     nearby = [rows * stride + cols for rows in range(3) for cols in range(-2, 3)]
     onward = ", ".join(f"bin + {offset}" for offset in nearby if offset > 0)
@@ -80,7 +81,8 @@ def with_square_centres(points: DataFrame, weight: str, count: int, precision: f
         bins = bins.sort_by([("lat", "ascending"), ("lon", "ascending")])
         positions, mass = matrix([bins["lat"], bins["lon"]]), bins["mass"].to_numpy()
         lat, lon = weighted_centres(positions, mass.astype(float), count)
-        return pa.table({name: bins[name][: len(lat)] for name in SQUARE} | {"lat": lat, "lon": lon})
+        square = {name: bins[name][: len(lat)] for name in SQUARE}
+        return pa.table(square | {"lat": lat, "lon": lon})
 
     ends = [f"{end}({axis}) AS {end}_{axis}" for axis in ("lat", "lon") for end in ("min", "max")]
     sites = (
@@ -102,6 +104,7 @@ def with_square_centres(points: DataFrame, weight: str, count: int, precision: f
             .withColumn("site", nearest_site)
             .select(*points.columns, "site.site_lat", "site.site_lon")
         )
-        sites = stage(assigned.groupBy(*SQUARE, "site_lat", "site_lon").agg(mean("lat"), mean("lon")))
+        members = assigned.groupBy(*SQUARE, "site_lat", "site_lon")
+        sites = stage(members.agg(mean("lat"), mean("lon")))
         if sites.where(planar_distance("lat", "lon", "site_lat", "site_lon") > precision).isEmpty():
             return assigned

@@ -118,12 +118,18 @@ def _search_blocks(ports: DataFrame, edges: DataFrame, blocks: int) -> DataFrame
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """All (a, b) such that one or more one-way edges lead from a to b. Loops are allowed.
 
-    Every pass joins the newly found pairs with all known ones, doubling the length covered.
+    Every pass doubles the length covered. Only the pairs at exactly that length are extended, so a
+    long chain or loop yields each pair once and not once per node in between (Ioannidis, 1986).
     """
-    known = fresh = stage_table(edges.select("a", "b").distinct())
-    while True:
-        longer = fresh.toDF("a", "via").join(known.toDF("via", "b"), "via").select("a", "b")
-        fresh = stage_table(longer.distinct().join(known, ["a", "b"], "left_anti"))
-        if fresh.isEmpty():
-            return known
-        known = known.unionByName(fresh)
+    known = fresh = stage_table(edges.selectExpr("a", "b", "1L AS steps").distinct())
+    covered = 1
+    while not (longest := fresh.where(F.col("steps") == covered)).isEmpty():
+        longer = (
+            longest.selectExpr("a", "b AS via")
+            .join(known.withColumnRenamed("a", "via"), "via")
+            .groupBy("a", "b")
+            .agg((F.min("steps") + covered).alias("steps"))
+        )
+        fresh = stage_table(longer.join(known, ["a", "b"], "left_anti"))
+        known, covered = known.unionByName(fresh), 2 * covered
+    return known.drop("steps")

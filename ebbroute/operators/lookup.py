@@ -1,4 +1,4 @@
-"""Looking up a few keys in a very large table."""
+"""Looking up keys in a very large table, whether they are few or one of them is very common."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbroute.workspace import fits_broadcast, stage, stage_table
+from ebbroute.workspace import fits_broadcast, stage
 
 
 def matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFrame:
@@ -16,6 +16,16 @@ def matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFr
     return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
+    """Left-join `rows` to an aggregation by `key`, however many of them share one key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Joining on a hash
+    of the key as well gives the summary a shuffle of its own, after the one that aggregates it.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, summary))
+    return left.join(right, ["_hash", *key], "left").drop("_hash")
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -26,10 +36,10 @@ def look_up(
 
     If `rows` are few enough, their keys are broadcast to discard the rest of `table` in its scan,
     and the summary, which then cannot be larger, is broadcast back. Otherwise the whole table is
-    summarised and staged, which lets Spark split the join on a key that many rows share.
+    summarised, and both sides are shuffled.
     """
     rows = stage(rows)
     if fits_broadcast(rows):
         matches = table.join(F.broadcast(rows.select(*key)), key, "left_semi")
         return rows.join(F.broadcast(summarise(matches)), key, "left")
-    return rows.join(stage_table(summarise(table)), key, "left")
+    return join_summary(rows, summarise(table), key)

@@ -50,7 +50,8 @@ def repeat_rows(staged: DataFrame) -> DataFrame:
     size = block_rows(staged.sparkSession)
     heavy = staged.where(F.col("copies") > size)
     if in_heavy_rows := heavy.agg(F.sum("copies")).first()[0]:
-        sizes = f"transform(sequence(0L, copies - 1, {size}L), done -> least(copies - done, {size}))"
+        starts = f"sequence(0L, copies - 1, {size}L)"
+        sizes = f"transform({starts}, done -> least(copies - done, {size}))"
         tasks = min(in_heavy_rows // size, _MOST_TASKS)
         bundles = heavy.withColumn("copies", F.explode(F.expr(sizes))).repartition(tasks)
         staged = staged.where(F.col("copies") <= size).unionByName(bundles)

@@ -20,7 +20,12 @@ from ebbroute.operators.graphs import with_component
 from ebbroute.workspace import block_rows, stage
 
 SIDES = {"north": (1, 0), "south": (-1, 0), "east": (0, 1), "west": (0, -1)}
-CORNERS = {"north_east": (1, 1), "south_west": (-1, -1), "north_west": (1, -1), "south_east": (-1, 1)}
+CORNERS = {
+    "north_east": (1, 1),
+    "south_west": (-1, -1),
+    "north_west": (1, -1),
+    "south_east": (-1, 1),
+}
 
 TILE_BITS = 7
 _TILE = ["_tile_row", "_tile_col"]
@@ -43,7 +48,7 @@ def cell_of_node(node: str) -> tuple[Column, Column]:
 
 
 def _in_tiles(cells: DataFrame, tile_bits: int, both_sides: bool = False) -> DataFrame:
-    """Put each cell in its own tile, and also in the tile before it (or after) if it borders one."""
+    """Put each cell in its own tile, and in the tile before it (or after) if it borders one."""
     for tile, axis in zip(_TILE, CELL):
         span = f"sequence(({axis} - 1) >> {tile_bits}, ({axis} + {int(both_sides)}) >> {tile_bits})"
         cells = cells.withColumn(tile, F.explode(F.expr(span)))
@@ -92,7 +97,8 @@ def with_regions(cells: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
     pieces = stage(tiled.groupBy(*_TILE).applyInArrow(label, schema))
     side = 1 << tile_bits
     overlap = pieces.where(f"cell_row % {side} = 0 OR cell_col % {side} = 0")
-    merged = with_component(pieces.where(_in_own_tile(tile_bits)), overlap.withColumns(cell_centre()))
+    own = pieces.where(_in_own_tile(tile_bits))
+    merged = with_component(own, overlap.withColumns(cell_centre()))
     return merged.select(*cells.columns, F.col("component").alias("region"))
 
 

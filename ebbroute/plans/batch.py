@@ -89,11 +89,12 @@ def _run_wave(
         layered, sea_level, scenario="scenario", harbours=places.where("harbour")
     )
     legs = stage(by_name.plan_legs(routes, scenario="scenario"))
+    plans, arrivals = by_name.plan_rows(legs), stage(by_name.destination_rows(legs, "scenario"))
 
     def publish(run: Row) -> None:
-        own_legs = legs.where(F.col("scenario") == scenarios.index(_scenario_of(run)))
-        write_plan(own_legs, output_root, run["output_name"])
-        write_destinations(own_legs, output_root, run["output_name"])
+        is_own = F.col("scenario") == scenarios.index(_scenario_of(run))
+        write_plan(plans.where(is_own).drop("scenario"), output_root, run["output_name"])
+        write_destinations(arrivals.where(is_own).drop("scenario"), output_root, run["output_name"])
 
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         named = [run for run in runs if run["output_name"]]
@@ -102,11 +103,10 @@ def _run_wave(
             write.result()
 
     totals = by_name.people_to_move(layered, sea_level, "scenario")
-    destinations = by_name.destination_rows(legs, "scenario").selectExpr("scenario", "1 AS listed")
     arguments = F.array(*(F.struct(*map(F.lit, (level, *box))) for level, box in scenarios))
     return (
         totals.unionByName(legs.select("scenario", "copies"), allowMissingColumns=True)
-        .unionByName(destinations, allowMissingColumns=True)
+        .unionByName(arrivals.selectExpr("scenario", "1 AS listed"), allowMissingColumns=True)
         .groupBy("scenario")
         .agg(
             F.max("total_evacuees").alias("total_evacuees"),

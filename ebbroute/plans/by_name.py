@@ -51,7 +51,7 @@ def _measure_to_cities(
         places.where(is_unsafe(sea_level))
         .withColumnsRenamed({"name": "place", "population": "num_evacuees"})
         .groupBy(*position, "place", "num_evacuees")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+        .agg(F.count("*").alias("copies"), F.hash("place", "num_evacuees").alias("id"))
     )
     targets = sites.selectExpr("*", "lat AS site_lat", "lon AS site_lon")
     found = nearest(unsafe, targets, keep_ties=True, layer=scenario, distance="distance_to_city")
@@ -84,7 +84,8 @@ def routes_to_cities(places: DataFrame, sea_level: int = SEA_LEVEL) -> DataFrame
 
     `places` are extracted places with their elevation. They are read several times.
     """
-    winners = least_rows(_measure_to_cities(places, sea_level, None), ["place"], ["distance_to_city"])
+    measured = _measure_to_cities(places, sea_level, None)
+    winners = least_rows(measured, ["place"], ["distance_to_city"])
     return _name_destinations(winners, places, sea_level, None)
 
 
@@ -142,8 +143,8 @@ def plan_legs(
 
 
 def plan_rows(legs: DataFrame) -> DataFrame:
-    """Staged legs as they are published: (place, num_evacuees, destination), equal rows repeated."""
-    return repeat_rows(legs.select("place", "num_evacuees", "destination", "copies"))
+    """Staged legs as published: (place, num_evacuees, destination), with equal rows repeated."""
+    return repeat_rows(legs.drop("by_sea", "old_population"))
 
 
 def destination_rows(legs: DataFrame, scenario: str | None = None) -> DataFrame:
@@ -161,7 +162,9 @@ def people_to_move(
 ) -> DataFrame:
     """The number of unsafe rows and their total population, whether or not they get a route."""
     unsafe = places.where(is_unsafe(sea_level)).groupBy(*_scope(scenario))
-    return unsafe.agg(F.count("*").alias("unsafe_rows"), F.sum("population").alias("total_evacuees"))
+    return unsafe.agg(
+        F.count("*").alias("unsafe_rows"), F.sum("population").alias("total_evacuees")
+    )
 
 
 def flood_classification(
@@ -192,7 +195,9 @@ def nearest_safe_city(
     return repeat_rows(stage(routes.select(*unsafe, *city, "distance_to_city", "copies")))
 
 
-def harbour_decision(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
+def harbour_decision(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
     """Show for each route whether a harbour beats the city, and how its evacuees are then split."""
     routes = decide_routes(stage(places_with_elevation(spark, data_dir)), sea_level)
     route = ("place", "num_evacuees", "destination", "distance_to_city", "distance_to_harbour")

@@ -15,9 +15,9 @@ REACH = 0.1
 
 
 def _places_and_cities(register: DataFrame) -> tuple[DataFrame, DataFrame]:
-    inhabited = register.where("population > 0")
-    places = inhabited.where("unsafe").selectExpr("id", "lat", "lon", "bigint(population) AS people")
-    return places, safe_cities(inhabited, "bigint(population) AS room")
+    inhabited = register.where("population > 0").withColumn("people", F.expr("bigint(population)"))
+    places = inhabited.where("unsafe").select("id", "lat", "lon", "people")
+    return places, safe_cities(inhabited, "people AS room")
 
 
 def _with_unplaced(moves: DataFrame, places: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def _with_unplaced(moves: DataFrame, places: DataFrame) -> DataFrame:
 def capacity_limited_plan(
     spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL, reach: float = REACH
 ) -> DataFrame:
-    """Fill nearby safe cities, closest pair of place and city first, and report who is left over."""
+    """Fill nearby safe cities, closest place and city first, and report who is left over."""
     places, cities = _places_and_cities(staged_register(spark, data_dir, sea_level))
     return _with_unplaced(assign_nearest_first(places, cities, reach), places)
 

@@ -43,16 +43,14 @@ class JobSettings:
     sea_destination: str = SEA_DESTINATION
 
 
-def write_plan(legs: DataFrame, output_root: str, output_name: str) -> DataFrame:
+def write_plan(plan: DataFrame, output_root: str, output_name: str) -> DataFrame:
     """Replace a run's plan, city and sea rows in one write, and return it as read back."""
-    path = f"{output_root}/{output_name}{PLAN_SUFFIX}"
-    return replace_dataset(by_name.plan_rows(legs), path, "orc")
+    return replace_dataset(plan, f"{output_root}/{output_name}{PLAN_SUFFIX}", "orc")
 
 
-def write_destinations(legs: DataFrame, output_root: str, output_name: str) -> DataFrame:
+def write_destinations(arrivals: DataFrame, output_root: str, output_name: str) -> DataFrame:
     """Replace a run's arrivals per destination in one write, and return them as read back."""
-    path = f"{output_root}/{output_name}{DESTINATIONS_SUFFIX}"
-    return replace_dataset(by_name.destination_rows(legs), path, "orc")
+    return replace_dataset(arrivals, f"{output_root}/{output_name}{DESTINATIONS_SUFFIX}", "orc")
 
 
 class EvacuationRun:
@@ -74,11 +72,13 @@ class EvacuationRun:
 
     def write_plan(self) -> DataFrame:
         """Publish who leaves which place for which destination."""
-        return write_plan(self.legs, self.settings.output_root, self.request.output_name)
+        plan = by_name.plan_rows(self.legs)
+        return write_plan(plan, self.settings.output_root, self.request.output_name)
 
     def write_destinations(self) -> DataFrame:
         """Publish how many people arrive at each destination."""
-        return write_destinations(self.legs, self.settings.output_root, self.request.output_name)
+        arrivals = by_name.destination_rows(self.legs)
+        return write_destinations(arrivals, self.settings.output_root, self.request.output_name)
 
     def publish(self) -> DataFrame:
         """Report the total and write both datasets. Returns all three, told apart by `dataset`."""
@@ -146,6 +146,6 @@ def evacuation_job_regional(
 def evacuation_job_geodesic(
     spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole job worldwide on H3 cells, which unlike squares do not shrink near the poles."""
+    """Run the whole job worldwide on H3 cells, which do not shrink near the poles as squares do."""
     settings = settings_for_tables(spark, data_dir, output_dir, GeodesicGrid())
     return _worldwide(spark, sea_level, settings).publish()

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.cells import cell_centre
-from ebbroute.maps.places import register_on_grid, staged_register
+from ebbroute.maps.places import read_register, staged_register
 from ebbroute.operators.nearest import nearest, nearest_on_globe
 from ebbroute.operators.within import with_totals_within
 from ebbroute.plans.corrected import safe_cities
-from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import staged_grid
 
 
@@ -83,6 +82,26 @@ def nearest_high_ground(
 ) -> DataFrame:
     """Find the nearest dry terrain cell for each unsafe place, as an immediate refuge."""
     grid = staged_grid(spark, data_dir)
-    register = register_on_grid(read_table(spark, data_dir, "map_elements"), grid, sea_level)
+    register = read_register(spark, data_dir, sea_level, grid)
     high_ground = grid.where(F.col("elevation") > sea_level).withColumns(cell_centre())
     return nearest(_unsafe_positions(register), high_ground).drop("lat", "lon")
+
+
+def repeat_evacuations(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL, later_level: int = 25
+) -> DataFrame:
+    """Find the unsafe places whose safe city floods in turn if the sea rises to `later_level`.
+
+    Their people would have to move twice. `lasting_id` is the nearest city that stays dry even
+    then, or null without one, and `extra_distance` is what it costs to go there at once.
+    """
+    register = staged_register(spark, data_dir, sea_level)
+    cities = safe_cities(register, "elevation AS destination_elevation")
+    lasts = F.col("destination_elevation") > later_level
+    unsafe = register.where("unsafe").select("id", "population", "lat", "lon")
+    moving_twice = nearest(unsafe, cities).where(~lasts)
+    lasting = cities.where(lasts).selectExpr("destination_id AS lasting_id", "lat", "lon")
+    return nearest(moving_twice, lasting, distance="lasting_distance").selectExpr(
+        *("id", "population", "destination_id", "destination_elevation", "lasting_id"),
+        "lasting_distance - distance AS extra_distance",
+    )

@@ -17,7 +17,7 @@ from ebbroute.operators.lookup import look_up
 from ebbroute.plans.corrected import arrivals, route, with_destination
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import read_valid_samples, with_elevation
+from ebbroute.terrain.grid import read_valid_samples, with_terrain
 from ebbroute.workspace import stage, work_folder
 
 
@@ -146,9 +146,9 @@ def plan_changes_after_edits(
         current_places(versions).withColumn("edition", F.lit(edition))
         for edition, versions in enumerate((elements, edited))
     )
-    places = with_elevation(before.unionByName(after), read_valid_samples(spark, data_dir))
+    places = with_terrain(before.unionByName(after), data_dir)
     legs = route(stage(at_sea_level(places, sea_level)), scenario="edition")
-    kind = "CASE WHEN count(*) = 2 THEN 'changed' WHEN max(edition) = 1 THEN 'added' ELSE 'removed' END"
+    kind = "if(count(*) = 2, 'changed', if(max(edition) = 1, 'added', 'removed'))"
     sides = [
         F.expr(f"max(if(edition = {edition}, {column}, NULL)) AS {age}_{name}")
         for column, name in (("destination_id", "destination_id"), ("num_evacuees", "evacuees"))

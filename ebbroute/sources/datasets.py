@@ -41,6 +41,12 @@ def read_dataset(
     return spark.read.schema(schema).format(file_format).load(path)
 
 
+def configured_dataset(spark: SparkSession, setting: str, schema: str) -> DataFrame | None:
+    """The Parquet dataset whose path a session setting names; None where it is unset."""
+    path = spark.conf.get(setting, None)
+    return read_dataset(spark, path, schema) if path else None
+
+
 def replace_dataset(
     rows: DataFrame, path: str, file_format: str = "parquet", folders: Sequence[str] = ()
 ) -> DataFrame:

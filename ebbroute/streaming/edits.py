@@ -76,7 +76,9 @@ def follow_jumps(
         .where("population > 0")
         .dropDuplicates(["id", "version"])
     )
-    before = counted.selectExpr("id", "try_add(version, 1) AS version", "population AS old_population")
+    before = counted.selectExpr(
+        "id", "try_add(version, 1) AS version", "population AS old_population"
+    )
     after = counted.withColumnsRenamed({"population": "new_population", "timestamp": "edited_at"})
     both = ("old_population", "new_population")
     is_jump = F.greatest(*both) >= F.least(*both).cast("bigint") * factor

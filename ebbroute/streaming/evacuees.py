@@ -14,7 +14,7 @@ from ebbroute.functions.aggregates import total
 from ebbroute.functions.cells import SQUARE, square_of
 from ebbroute.functions.tags import head_count, tag, tag_is
 from ebbroute.maps.elements import is_deleted
-from ebbroute.maps.places import is_registrable, register_on_grid
+from ebbroute.maps.places import is_registrable, read_register
 from ebbroute.operators.lookup import look_up, matching
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import top_rows
@@ -84,8 +84,7 @@ def stream_evacuation_alerts(
     """For each recorded edit that shows an unsafe settlement, issue an alert with its safe city."""
     folder = f"{work_folder(spark, output_dir)}/alert_stream"
     grid = staged_grid(spark, data_dir)
-    register = register_on_grid(read_table(spark, data_dir, "map_elements"), grid, sea_level)
-    cities = stage(safe_cities(register))
+    cities = stage(safe_cities(read_register(spark, data_dir, sea_level, grid)))
     follow = partial(follow_alerts, grid=grid, cities=cities, sea_level=sea_level)
     replay(spark, data_dir, "map_edits", folder, follow)
     return read_alerts(spark, folder)

@@ -14,7 +14,7 @@ from ebbroute.maps.places import read_register
 from ebbroute.sources.keyed_table import KeyedTable
 from ebbroute.streaming.feeds import replay, resumable
 from ebbroute.terrain.grid import valid_samples
-from ebbroute.workspace import stage, stage_table, work_folder
+from ebbroute.workspace import fits_broadcast, stage, stage_table, work_folder
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -87,11 +87,13 @@ def follow_warnings(
     A late reading corrects the mean of its own day, which can add a warning or withdraw one.
     """
     table = warning_table(updates.sparkSession, folder)
+    readings = STANDARD_GRID.assign(valid_samples(updates))
+    # This keeps the state small, but as a shuffle it would send a crowded cell to one task.
+    if fits_broadcast(watched):
+        readings = readings.join(F.broadcast(watched.select(*CELL)), CELL, "left_semi")
     measured = F.unix_micros("surveyed_at")
     days = (
-        STANDARD_GRID.assign(valid_samples(updates))
-        .join(watched.select(*CELL), CELL, "left_semi")
-        .dropDuplicates(["update_id"])
+        readings.dropDuplicates(["update_id"])
         .withColumn("day_start", F.timestamp_micros(measured - F.pmod(measured, _MICROS_PER_DAY)))
         .groupBy(*CELL, "day_start")
         .agg(F.count("*").alias("readings"), F.avg("elevation").alias("new_elevation"))

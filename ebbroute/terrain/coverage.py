@@ -88,7 +88,7 @@ def balanced_run_boxes(spark: SparkSession, data_dir: str, *, shares: int = 50)
     degrees = stage(_box_counts(cells, 0, range(_DEGREE_LEVEL, _DEGREE_LEVEL + 1)))
     limit = degrees.agg(total("samples")).first()[0] // shares
 
-    # Fewer than `shares` one-degree squares can be over the limit, and only those are split further.
+    # Fewer than `shares` one-degree squares can be over the limit. Only those are split further.
     heavy = degrees.where(F.col("samples") > limit).select(*CELL).toDF(*SQUARE)
     own_square = {square: F.shiftright(axis, _DEGREE_LEVEL) for square, axis in zip(SQUARE, CELL)}
     crowded = cells.withColumns(own_square).join(F.broadcast(heavy), SQUARE, "left_semi")

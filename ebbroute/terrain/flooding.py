@@ -1,4 +1,4 @@
-"""What a higher sea does to the land: area lost, new shoreline, flood zones and sheltered places."""
+"""What a higher sea does to the land: area lost, shoreline, zones, islands and sheltered places."""
 
 from __future__ import annotations
 
@@ -15,8 +15,14 @@ from ebbroute.functions.cells import (
     cell_centre,
     square_of,
 )
-from ebbroute.maps.places import current_places
-from ebbroute.operators.raster import SIDES, cell_of_node, neighbourhoods, spill_levels, with_regions
+from ebbroute.maps.places import current_places, is_settlement
+from ebbroute.operators.raster import (
+    SIDES,
+    cell_of_node,
+    neighbourhoods,
+    spill_levels,
+    with_regions,
+)
 from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import is_sea, read_grid
 from ebbroute.workspace import stage
@@ -47,14 +53,17 @@ def flooded_area_and_volume(
     )
 
 
-def future_shoreline(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
+def future_shoreline(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
     """Trace the new shoreline: the dry cells that share a side with a flooded one."""
     sides = neighbourhoods(read_grid(spark, data_dir), "elevation", SIDES)
     lowest = F.least(*SIDES)
+    flooded_sides = sum(F.when(F.col(side) <= sea_level, 1).otherwise(0) for side in SIDES)
     return sides.where((F.col("elevation") > sea_level) & (lowest <= sea_level)).select(
         *CELL,
         "elevation",
-        sum(F.when(F.col(side) <= sea_level, 1).otherwise(0) for side in SIDES).alias("flooded_sides"),
+        flooded_sides.alias("flooded_sides"),
         sum(F.isnull(side).cast("int") for side in SIDES).alias("unknown_sides"),
         lowest.alias("lowest_neighbour"),
     )
@@ -82,7 +91,41 @@ def flood_zones(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVE
     )
 
 
-def flood_onset_level(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
+def dry_islands(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
+    """Group the land that stays dry into islands, and find the inhabited ones without a refuge.
+
+    The plans leave a dry settlement alone even where the water surrounds it. Its island is
+    `stranded` if it has neither a safe city nor a harbour. Islands are named like flood zones.
+    """
+    figures = {
+        "settlements": F.count_if(is_settlement()),
+        "population": total("population", is_settlement()),
+        "safe_cities": F.expr("count_if(place_class = 'city')"),
+        "harbours": F.count_if("harbour"),
+    }
+    residents = (
+        _places_in_cells(spark, data_dir)
+        .groupBy(*CELL)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    dry = read_grid(spark, data_dir).where(F.col("elevation") > sea_level)
+    row, col = cell_of_node("region")
+    return (
+        with_regions(dry.select(*CELL, "elevation").join(residents, CELL, "left"))
+        .groupBy(row.alias("island_row"), col.alias("island_col"))
+        .agg(
+            F.count("*").alias("cells"),
+            F.max("elevation").alias("highest"),
+            *(total(name).alias(name) for name in figures),
+        )
+        .where("settlements > 0")
+        .withColumn("stranded", F.expr("safe_cities + harbours = 0"))
+    )
+
+
+def flood_onset_level(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
     """Find the sea level at which water can actually reach each place over the ground between.
 
     A place is `sheltered` if it lies at or below `sea_level` but the water cannot get there.

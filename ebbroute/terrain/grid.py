@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from ebbroute.functions.cells import CELL, STANDARD_GRID, Grid, HexGrid, cell_of
 from ebbroute.functions.geometry import WORLD, Box
 from ebbroute.operators.lookup import look_up
-from ebbroute.sources.datasets import replace_dataset
+from ebbroute.sources.datasets import configured_dataset, replace_dataset
 from ebbroute.sources.inputs import read_table
 from ebbroute.workspace import stage, work_folder
 
 # No ground lies outside this range of metres; other values are codes for a void in the data.
 LOWEST_GROUND, HIGHEST_GROUND = -500, 9000
 
+# Names the output of `terrain_grid`, for later jobs to read in place of the samples.
+STORED_GRID = "spark.ebbroute.terrainGrid"
 GRID_SCHEMA = (
     "cell_row bigint, cell_col bigint, samples bigint, elevation double, "
     "min_elevation int, max_elevation int"
@@ -67,13 +69,16 @@ def build_grid(samples: DataFrame) -> DataFrame:
 
 
 def read_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned grid of a data folder."""
+    """The cleaned grid: the stored one if the session names it, or else that of a data folder."""
+    if (stored := configured_dataset(spark, STORED_GRID, GRID_SCHEMA)) is not None:
+        return stored
     return build_grid(read_table(spark, data_dir, "elevation_samples"))
 
 
 def staged_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned grid's cells and `elevation`, for a job that reads them several times."""
-    return stage(read_grid(spark, data_dir).select(*CELL, "elevation"))
+    cells = read_grid(spark, data_dir).select(*CELL, "elevation")
+    return cells if spark.conf.get(STORED_GRID, None) else stage(cells)
 
 
 def with_elevation(points: DataFrame, samples: DataFrame, grid: Grid = STANDARD_GRID) -> DataFrame:
@@ -89,7 +94,19 @@ def with_elevation(points: DataFrame, samples: DataFrame, grid: Grid = STANDARD_
 
 def with_grid_elevation(points: DataFrame, grid: DataFrame) -> DataFrame:
     """Add each point's standard cell and its `elevation` in a built grid, null if it is missing."""
-    return look_up(STANDARD_GRID.assign(points), grid.select(*CELL, "elevation"), CELL)
+    found = look_up(STANDARD_GRID.assign(points), grid.select(*CELL, "elevation"), CELL)
+    return found.select(*points.columns, *CELL, "elevation")
+
+
+def with_terrain(points: DataFrame, data_dir: str) -> DataFrame:
+    """Add each point's standard cell and its `elevation` in the grid of `read_grid`.
+
+    Unless that grid is stored, only the cells that hold a point are worked out.
+    """
+    spark = points.sparkSession
+    if spark.conf.get(STORED_GRID, None):
+        return with_grid_elevation(points, read_grid(spark, data_dir))
+    return with_elevation(points, read_valid_samples(spark, data_dir))
 
 
 def coarser_cells(finest: int, sizes: Sequence[int]) -> Column:
@@ -158,9 +175,12 @@ def hex_cell_mean_elevation(
 
 
 def terrain_grid(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the cleaned elevation grid, which leaves out voids and impossible samples."""
+    """Write the cleaned elevation grid, which leaves out voids and impossible samples.
+
+    Later jobs read it in place of the samples if `spark.ebbroute.terrainGrid` names its path.
+    """
     path = f"{work_folder(spark, output_dir)}/terrain_grid.parquet"
-    return replace_dataset(read_grid(spark, data_dir), path)
+    return replace_dataset(build_grid(read_table(spark, data_dir, "elevation_samples")), path)
 
 
 def terrain_pyramid(

@@ -1,12 +1,15 @@
-"""Checks on elevation deliveries, and estimates where a place's cell has no sample."""
+"""Checks on elevation deliveries, and on places whose samples disagree or are missing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
-from ebbroute.maps.places import read_register
+from ebbroute.functions.cells import CELL, STANDARD_GRID
+from ebbroute.maps.places import current_places, read_register
+from ebbroute.operators.lookup import look_up
 from ebbroute.operators.within import BUCKET, in_own_bucket, in_reached_buckets, pairs_within
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
@@ -53,6 +56,34 @@ def elevation_tile_audit(
     return audit_tiles(samples)
 
 
+def borderline_places(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
+    """List the places whose cell has samples both above and under the water, to measure again.
+
+    Plans go by the cell's mean, which one roof can lift over the sea level. A place is `outvoted`
+    if most of its samples lie on the other side of that level than their mean.
+    """
+
+    def tally(samples: DataFrame) -> DataFrame:
+        return samples.groupBy(*CELL).agg(
+            F.avg("elevation").alias("elevation"),
+            F.count("*").alias("samples"),
+            F.count_if(F.col("elevation") <= sea_level).alias("flooded_samples"),
+        )
+
+    places = STANDARD_GRID.assign(current_places(read_table(spark, data_dir, "map_elements")))
+    samples = STANDARD_GRID.assign(read_valid_samples(spark, data_dir))
+    flooded, dry = F.col("flooded_samples"), F.expr("samples - flooded_samples")
+    outvoted = F.when(F.col("elevation") > sea_level, flooded > dry).otherwise(dry > flooded)
+    return (
+        look_up(places.select("id", "name", "population", *CELL), samples, CELL, tally)
+        .where((flooded > 0) & (dry > 0))
+        .withColumn("outvoted", outvoted)
+        .drop(*CELL)
+    )
+
+
 def interpolate_elevation(points: DataFrame, samples: DataFrame, reach: float) -> DataFrame:
     """For each point's `id`, the mean of the samples within `reach`, weighted by 1 / distance**2.
 

@@ -22,7 +22,7 @@ from ebbroute.workspace import stage, work_folder
 def elevation_box_extract(
     spark: SparkSession, data_dir: str, *, box: Box = LOWLANDS, output_dir: str | None = None
 ) -> DataFrame:
-    """Cut one region out of the worldwide elevation files, unchanged, and store it for later runs."""
+    """Cut one region out of the worldwide elevation files and store it unchanged for later runs."""
     region = read_heights(spark, table_path(data_dir, "elevation_samples"), box)
     return replace_dataset(region, f"{work_folder(spark, output_dir)}/regional_samples.parquet")
 
@@ -54,9 +54,9 @@ def elevation_regional_store(
     """
     store = f"{work_folder(spark, output_dir)}/samples_by_square.parquet"
     load_squares(read_table(spark, data_dir, "elevation_samples"), store)
-    extent = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in POSITION for end in ("min", "max")]
+    extent = [f"{end}({axis}) AS {end}_{axis}" for axis in POSITION for end in ("min", "max")]
     sizes = (F.count("*").alias("row_count"), F.count_distinct("tile_id").alias("tiles"))
-    return read_squares(spark, store).groupBy(*SQUARE).agg(*sizes, *extent)
+    return read_squares(spark, store).groupBy(*SQUARE).agg(*sizes, *map(F.expr, extent))
 
 
 class TerrainStore:

@@ -31,9 +31,8 @@ def thin_samples(samples: DataFrame, per_cell: int, seed: int = 0) -> DataFrame:
         for turn in range(per_cell)
     )
     times = ", ".join(accumulate(gaps, lambda earlier, gap: f"{earlier} + {gap}"))
-    entrants = STANDARD_GRID.assign(readings).selectExpr(
-        *CELL, *READING, f"explode(slice(array({times}), 1, int(least(copies, {per_cell})))) AS time"
-    )
+    time = F.expr(f"explode(slice(array({times}), 1, int(least(copies, {per_cell})))) AS time")
+    entrants = STANDARD_GRID.assign(readings).select(*CELL, *READING, time)
     drawn = top_rows(entrants, CELL, ["time", *READING], per_cell)
     weight = F.expr(f"count(*) / least(count(*), {per_cell}) AS weight")
     return drawn.join(STANDARD_GRID.assign(samples).groupBy(*CELL).agg(weight), CELL).drop("time")

@@ -58,8 +58,10 @@ def nearest_origins(edges: list[tuple], origins: Iterable[tuple]) -> dict:
     while changed:
         changed = False
         for a, b, length in both_ways:
-            if a in best and (label := (best[a][0] + length, best[a][1])) < best.get(b, (math.inf,)):
-                best[b], changed = label, True
+            if a in best:
+                label = (best[a][0] + length, best[a][1])
+                if label < best.get(b, (math.inf,)):
+                    best[b], changed = label, True
     return best
 
 

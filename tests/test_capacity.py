@@ -79,7 +79,8 @@ def test_least_travel_plan(spark, tables):
 @pytest.mark.parametrize(("choices", "block_rows"), STRATEGIES)
 def test_nearest_first_is_exact_with_any_strategy(spark, configured, choices, block_rows):
     places, cities = random_problem(seed=2, largest=50)
-    with configured({BLOCK_ROWS: block_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    settings = {BLOCK_ROWS: block_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(settings):
         moves = assign_nearest_first(*as_frames(spark, places, cities), REACH, choices)
     expected = brute_force.nearest_first(places, cities, REACH)
     assert_same_rows(moves, [move for move in expected if move[1] is not None])
@@ -87,8 +88,11 @@ def test_nearest_first_is_exact_with_any_strategy(spark, configured, choices, bl
 
 @pytest.mark.parametrize("largest", [1, 5000])
 @pytest.mark.parametrize(("choices", "block_rows"), STRATEGIES)
-def test_least_travel_is_near_optimal_with_any_strategy(spark, configured, choices, block_rows, largest):
+def test_least_travel_is_near_optimal_with_any_strategy(
+    spark, configured, choices, block_rows, largest
+):
     places, cities = random_problem(seed=3, largest=largest)
     with configured({BLOCK_ROWS: block_rows}):
-        moves = assign_least_travel(*as_frames(spark, places, cities), REACH, PENALTY, 0.05, choices)
+        frames = as_frames(spark, places, cities)
+        moves = assign_least_travel(*frames, REACH, PENALTY, 0.05, choices)
     assert_nearly_optimal(tuples(moves), places, cities)

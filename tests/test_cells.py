@@ -45,7 +45,8 @@ def evenly_spread(spark, count):
 
 @pytest.mark.parametrize("resolution", sorted({row[2] for row in KNOWN_CELLS}))
 def test_geodesic_cells_have_their_standard_ids(spark, resolution):
-    rows = [row for row in KNOWN_CELLS if row[2] == resolution] + [(math.nan, 0.0, resolution, None)]
+    rows = [row for row in KNOWN_CELLS if row[2] == resolution]
+    rows.append((math.nan, 0.0, resolution, None))
     points = spark.createDataFrame(rows, "lat double, lon double, resolution int, address string")
     for row in GeodesicGrid(resolution).assign(points).collect():
         assert (row.cell and f"{row.cell:x}") == row.address
@@ -98,6 +99,7 @@ def test_a_point_lies_in_the_hexagon_with_the_nearest_centre(spark):
 def test_whole_number(spark):
     readings = {"12": 12, " +35\t": 35, "12.7": 12, "12.": 12, "-3.9": -3, ".5": 0, ".": 0, "-.": 0}
     readings |= {"2147483647": 2**31 - 1, "-2147483648": -(2**31), "000000000007\n": 7}
-    readings |= dict.fromkeys(["", " ", "-", "1,200", "1e3", "1 2", "1.2.3", "2147483648", "３", None])
+    readings |= dict.fromkeys(["", " ", "-", "1,200", "1e3", "1 2", "1.2.3"])
+    readings |= dict.fromkeys(["2147483648", "３", None])
     texts = spark.createDataFrame([(text,) for text in readings], "text string")
     assert dict(tuples(texts.select("text", whole_number(F.col("text"))))) == readings

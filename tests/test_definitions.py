@@ -4,7 +4,11 @@ import pytest
 
 from ebbroute.catalog import JOBS
 from ebbroute.definitions import sql_definition, sql_files
+from ebbroute.maps.places import STORED_REGISTER, place_register
+from ebbroute.sources.datasets import IncompleteDataset
+from ebbroute.terrain.grid import STORED_GRID, terrain_grid
 from tests.comparing import assert_matches_sql
+from tests.worlds import odd_world, write_world
 
 DEFINED_JOBS = [name for name in JOBS if name in sql_files()]
 
@@ -26,3 +30,23 @@ def test_job_matches_its_definition(spark, tables, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_job_matches_its_definition_without_broadcasts(spark, odd_tables, in_small_blocks, name):
     assert_matches_sql(JOBS[name](spark, odd_tables), sql_definition(name), odd_tables)
+
+
+def test_jobs_start_from_the_stored_grid_and_register(
+    spark, odd_tables, empty_tables, configured, tmp_path
+):
+    """Each step runs on a data folder that lacks the tables which an earlier step has digested."""
+    only_map = write_world(tmp_path / "map", map_elements=odd_world(seed=1)["map_elements"])
+    terrain_grid(spark, odd_tables, output_dir=str(tmp_path))
+    with configured({STORED_GRID: f"{tmp_path}/terrain_grid.parquet"}):
+        place_register(spark, only_map, sea_level=150, output_dir=str(tmp_path))
+        for name in ("flooded_roads", "nearest_high_ground"):
+            assert_matches_sql(JOBS[name](spark, only_map), sql_definition(name), odd_tables)
+    with configured({STORED_REGISTER: f"{tmp_path}/place_register.parquet"}):
+        for name in ("harbour_loads", "flood_exposure_rollup"):
+            assert_matches_sql(JOBS[name](spark, empty_tables), sql_definition(name), odd_tables)
+
+
+def test_a_stored_grid_that_was_never_finished_is_refused(spark, odd_tables, configured, tmp_path):
+    with configured({STORED_GRID: str(tmp_path)}), pytest.raises(IncompleteDataset):
+        place_register(spark, odd_tables)

@@ -53,7 +53,8 @@ def test_approx_cell_coverage(spark, tables):
         rows = squares.pop((lat, lon))
         assert samples == len(rows)
         assert cells == pytest.approx(len(set(map(cell_of, rows))), rel=0.05, abs=3)
-        assert positions == pytest.approx(len({(r["lat"], r["lon"]) for r in rows}), rel=0.05, abs=3)
+        spots = {(row["lat"], row["lon"]) for row in rows}
+        assert positions == pytest.approx(len(spots), rel=0.05, abs=3)
     assert not squares
 
 
@@ -104,8 +105,10 @@ def test_staging_sites_are_centres_of_their_places(spark, tables):
     def scatter(rows, site):
         return sum(row["population"] * distance(row, site) ** 2 for row in rows)
 
-    places = {p["id"]: p for p in defined("place_register", tables) if p["unsafe"] and p["population"]}
-    result = [places.pop(r["id"]) | r for r in staging_site_clusters(spark, tables).toArrow().to_pylist()]
+    register = defined("place_register", tables)
+    places = {p["id"]: p for p in register if p["unsafe"] and p["population"]}
+    assigned = staging_site_clusters(spark, tables).toArrow().to_pylist()
+    result = [places.pop(row["id"]) | row for row in assigned]
     assert not places
     with_sites = with_one_site = 0.0
     for square, rows in grouped(result, square_of).items():
@@ -115,7 +118,8 @@ def test_staging_sites_are_centres_of_their_places(spark, tables):
         assert len(sites) <= 5
         for site, members in zip(sites, groups.values()):
             assert distance(site, centre(members)) <= 0.001
-            assert all(distance(row, site) <= distance(row, other) for row in members for other in sites)
+            for other in sites:
+                assert all(distance(row, site) <= distance(row, other) for row in members)
             with_sites += scatter(members, site)
         with_one_site += scatter(rows, centre(rows))
     assert with_sites <= 0.4 * with_one_site
@@ -143,7 +147,8 @@ def test_every_settlement_gets_a_population_estimate(spark, tables):
 
 def test_population_estimates_beat_class_averages_on_held_out_settlements(spark, large_tables):
     rows = population_estimate_model(spark, large_tables).withColumn("truth", F.log("population"))
-    averages = rows.where("split = 'train'").groupBy("place_class").agg(F.avg("truth").alias("usual"))
+    training = rows.where("split = 'train'")
+    averages = training.groupBy("place_class").agg(F.avg("truth").alias("usual"))
     held_out = rows.where("split = 'test'").join(averages, "place_class")
     errors = ("avg(abs(ln(estimate) - truth))", "avg(abs(usual - truth))")
     error, baseline = held_out.selectExpr(*errors).first()
@@ -165,7 +170,8 @@ def test_stored_population_model_ignores_held_out_populations(spark, odd_tables,
 
 @pytest.mark.parametrize("populations", [[], ["5000"], ["70", "70"]])
 def test_population_estimates_with_next_to_nothing_to_learn_from(spark, tmp_path, populations):
-    towns = [node(n, 1.0, 1.0, place="town", population=p) for n, p in enumerate([None, *populations])]
+    stated = enumerate([None, *populations])
+    towns = [node(number, 1.0, 1.0, place="town", population=text) for number, text in stated]
     result = population_estimate_model(spark, write_world(tmp_path, map_elements=towns))
     assert [0 < row.estimate < math.inf for row in result.collect()] == [True] * len(towns)
 

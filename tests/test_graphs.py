@@ -5,7 +5,14 @@ import random
 import pytest
 
 from ebbroute.operators.graphs import connected_components, nearest_origins, reachable_pairs
-from ebbroute.operators.raster import CORNERS, SIDES, cell_of_node, neighbourhoods, spill_levels, with_regions
+from ebbroute.operators.raster import (
+    CORNERS,
+    SIDES,
+    cell_of_node,
+    neighbourhoods,
+    spill_levels,
+    with_regions,
+)
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -36,7 +43,8 @@ def landscape(seed, size=20):
 def test_connected_components(spark, either_strategy):
     edges, _ = street_plan(seed=1)
     expected = brute_force.components(edge[:2] for edge in edges)
-    assert_same_rows(connected_components(spark.createDataFrame(edges, EDGE_SCHEMA)), expected.items())
+    found = connected_components(spark.createDataFrame(edges, EDGE_SCHEMA))
+    assert_same_rows(found, expected.items())
 
 
 def test_nearest_origins(spark, either_strategy):
@@ -53,11 +61,22 @@ def test_nearest_origins(spark, either_strategy):
 
 
 def test_reachable_pairs_follow_long_chains_into_loops(spark):
-    edges = spark.createDataFrame([(n, n + 1) for n in range(21)] + [(21, 15)], "a bigint, b bigint")
+    chain = [(n, n + 1) for n in range(21)]
+    edges = spark.createDataFrame([*chain, (21, 15)], "a bigint, b bigint")
     expected = [(a, b) for a in range(22) for b in range(22) if b > a or b >= 15]
     assert_same_rows(reachable_pairs(edges), expected)
 
 
+def test_reachable_pairs_in_a_graph_with_shortcuts_and_self_loops(spark):
+    chance = random.Random(7)
+    edges = [(chance.randrange(60), chance.randrange(60)) for _ in range(80)] + [(3, 3)] * 2
+    expected = set(edges)
+    for via in range(60):
+        into = [a for a, b in expected if b == via]
+        expected |= {(a, b) for start, b in expected if start == via for a in into}
+    assert_same_rows(reachable_pairs(spark.createDataFrame(edges, "a bigint, b bigint")), expected)
+
+
 def test_regions_join_up_across_tiles(spark, either_strategy):
     cells = landscape(seed=3)
     found = with_regions(spark.createDataFrame(list(cells), "cell_row bigint, cell_col bigint"), 2)

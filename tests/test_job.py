@@ -51,9 +51,11 @@ DESTINATIONS = [("Alpha", 1000, 7), ("Beta", 500, 7), ("Waterworld", 0, 4)]
 
 def hand_made(folder, without=(), **other_tables):
     rows = [row for row in PLACES_AND_HEIGHTS if row[0]["id"] not in without]
-    samples = [sample(place["lat"], place["lon"], height) for place, heights in rows for height in heights]
+    samples = [sample(p["lat"], p["lon"], height) for p, heights in rows for height in heights]
     elements = [place for place, _ in rows]
-    return write_world(folder / "in", map_elements=elements, elevation_samples=samples, **other_tables)
+    return write_world(
+        folder / "in", map_elements=elements, elevation_samples=samples, **other_tables
+    )
 
 
 @pytest.fixture
@@ -66,7 +68,9 @@ def assert_published(spark, root, name="out", plan=PLAN, destinations=DESTINATIO
     assert_same_rows(spark.read.orc(f"{root}/{name}_excellent2.orc"), destinations)
 
 
-def test_command_line_reports_the_total_and_writes_both_datasets(spark, settings, configured, caplog):
+def test_command_line_reports_the_total_and_writes_both_datasets(
+    spark, settings, configured, caplog
+):
     options = ["--input-root", settings.input_root, "--elevation", settings.elevation_path]
     with configured({"spark.ebbroute.outputRoot": settings.output_root}):
         assert evacuate([*ARGUMENTS, *options]) == 0
@@ -77,7 +81,8 @@ def test_command_line_reports_the_total_and_writes_both_datasets(spark, settings
 def test_a_sea_level_that_is_no_integer_ends_the_script_before_any_write(tmp_path):
     script = Path(__file__).parent.parent / "evacuate.py"
     roots = ["--input-root", tmp_path, "--output-root", tmp_path]
-    ended = subprocess.run([sys.executable, script, "12.5", *ARGUMENTS[1:], *roots], capture_output=True)
+    command = [sys.executable, script, "12.5", *ARGUMENTS[1:], *roots]
+    ended = subprocess.run(command, capture_output=True)
     assert ended.returncode == 1 and b"must be an integer" in ended.stderr
     assert not os.listdir(tmp_path)
 
@@ -85,7 +90,8 @@ def test_a_sea_level_that_is_no_integer_ends_the_script_before_any_write(tmp_pat
 def test_any_job_runs_by_name_with_options(spark, tmp_path):
     data_dir = hand_made(tmp_path)
     assert run_named_job(["total_evacuees", data_dir, f"{tmp_path}/out", "sea_level=3"]) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/results/total_evacuees.parquet"), [(2, 17)])
+    written = spark.read.parquet(f"{tmp_path}/out/results/total_evacuees.parquet")
+    assert_same_rows(written, [(2, 17)])
     with pytest.raises(SystemExit):
         run_named_job(["total_evacuees", data_dir, f"{tmp_path}/out", "tide=3"])
 
@@ -145,8 +151,8 @@ def test_a_batch_publishes_the_last_valid_run_of_each_name(spark, tmp_path, monk
         request(4, "12", "map_elements", "54", "49", "3", "10", "reversed"),
         request(5, "12", "elsewhere", "49", "54", "3", "10", "rejected"),
     ]
-    root = tmp_path / "published"
-    outcomes = evacuation_batch_runs(spark, hand_made(tmp_path, flood_runs=runs), output_dir=str(root))
+    data_dir, root = hand_made(tmp_path, flood_runs=runs), tmp_path / "published"
+    outcomes = evacuation_batch_runs(spark, data_dir, output_dir=str(root))
     assert_same_rows(
         outcomes.where("run_id IN (2, 3, 4)"),
         [(2, "done", 257, 8, 3), (3, "bad_sea_level", None, None, None), (4, "done", None, 0, 0)],
@@ -170,8 +176,12 @@ def test_the_corrected_plan_counts_everyone_once(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("missing", "by_sea"), [((1, 2), 62), ((6, 8), None), ((1, 2, 6, 8), None)])
-def test_without_cities_or_harbours_only_the_corrected_plan_has_rows(spark, tmp_path, missing, by_sea):
+@pytest.mark.parametrize(
+    ("missing", "by_sea"), [((1, 2), 62), ((6, 8), None), ((1, 2, 6, 8), None)]
+)
+def test_without_cities_or_harbours_only_the_corrected_plan_has_rows(
+    spark, tmp_path, missing, by_sea
+):
     data_dir = hand_made(tmp_path, without=missing)
     assert evacuation_plan(spark, data_dir).isEmpty()
     sums = ("sum(num_evacuees)", "sum(if(by_sea, num_evacuees, NULL))")

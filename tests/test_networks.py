@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 
 from ebbroute.exposure.roads import road_cut_off_places, road_evacuation_distances
-from ebbroute.terrain.flooding import flood_onset_level, flood_zones
+from ebbroute.terrain.flooding import dry_islands, flood_onset_level, flood_zones
 from tests import brute_force
 from tests.comparing import assert_same_rows, defined
 
@@ -17,10 +17,10 @@ def grid_of(tables):
 
 
 def entry_nodes(places, segments):
-    ends = {s[end]: {"lat": s[f"{end}_lat"], "lon": s[f"{end}_lon"]} for s in segments for end in "ab"}
+    ends = {s[e]: {"lat": s[f"{e}_lat"], "lon": s[f"{e}_lon"]} for s in segments for e in "ab"}
     return {
-        place["id"]: min(ends, key=lambda n: (brute_force.distance(place, ends[n]), n), default=None)
-        for place in places
+        p["id"]: min(ends, key=lambda n: (brute_force.distance(p, ends[n]), n), default=None)
+        for p in places
     }
 
 
@@ -40,14 +40,32 @@ def test_flood_zones(spark, tables):
     assert_same_rows(flood_zones(spark, tables), expected)
 
 
+def test_dry_islands(spark, tables):
+    grid = grid_of(tables)
+    island_of = brute_force.regions({cell for cell, row in grid.items() if row["elevation"] > 12})
+    heights, places = defaultdict(list), defaultdict(list)
+    for cell, island in island_of.items():
+        heights[island].append(grid[cell]["elevation"])
+    for place in defined("place_register", tables):
+        places[island_of.get(cell_of(place))].append(place)
+    expected = []
+    for island, cells in heights.items():
+        if people := [p["population"] or 0 for p in places[island] if p["place_class"] != "other"]:
+            cities = sum(p["safe_city"] for p in places[island])
+            harbours = sum(p["harbour"] for p in places[island])
+            figures = (len(people), sum(people), cities, harbours, not cities and not harbours)
+            expected.append((*island, len(cells), max(cells), *figures))
+    assert_same_rows(dry_islands(spark, tables), expected)
+
+
 def test_flood_onset_level(spark, tables):
     grid = grid_of(tables)
     sea = [cell for cell, row in grid.items() if row["min_elevation"] == row["max_elevation"] == 0]
     onset = brute_force.spill_levels({cell: row["elevation"] for cell, row in grid.items()}, sea)
     expected = [
-        (p["id"], p["elevation"], onset.get(cell_of(p)), p["elevation"] <= 12 < onset.get(cell_of(p), 13))
+        (p["id"], height, onset.get(cell_of(p)), height <= 12 < onset.get(cell_of(p), 13))
         for p in defined("place_register", tables)
-        if p["elevation"] is not None
+        if (height := p["elevation"]) is not None
     ]
     assert_same_rows(flood_onset_level(spark, tables), expected)
 

@@ -48,13 +48,15 @@ def skewed(spark, count):
 
 def test_the_box_and_the_columns_reach_the_scans(spark, small_tables, plan_of):
     heights = plan_of(read_heights(spark, table_path(small_tables, "elevation_samples"), LOWLANDS))
-    for bound in ("GreaterThan(lat,50.0)", "LessThan(lat,54.0)", "GreaterThan(lon,3.0)", "LessThan(lon,8.0)"):
-        assert bound in heights
+    assert "GreaterThan(lat,50.0)" in heights and "LessThan(lat,54.0)" in heights
+    assert "GreaterThan(lon,3.0)" in heights and "LessThan(lon,8.0)" in heights
     assert "tile_id" not in heights
     assert "members" not in plan_of(places_extracted(spark, small_tables))
 
 
-def test_samples_are_thinned_before_their_shuffle_only_while_places_are_few(spark, small_tables, plan_of, configured):
+def test_samples_are_thinned_before_their_shuffle_only_while_places_are_few(
+    spark, small_tables, plan_of, configured
+):
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(read_register(spark, small_tables)))
     with configured(NO_BROADCASTS):
         assert "Broadcast" not in plan_of(read_register(spark, small_tables))
@@ -81,14 +83,17 @@ def test_rank_filters_apply_before_the_shuffle(spark, plan_of):
 
 def test_ordered_scans_spread_a_hot_key_over_slices(spark, in_small_blocks):
     sliced = in_slices(skewed(spark, 3000), "key", ["id"])
-    scanned = with_total_before(with_next(sliced, "key", "id", "key", "next"), "key", ["id"], "id", "before")
+    linked = with_next(sliced, "key", "id", "key", "next")
+    scanned = with_total_before(linked, "key", ["id"], "id", "before")
     hot = scanned.where("key = 0")
     ids = [number for number in range(3000) if number % 3 == 0 or number % 1000 == 0]
     assert hot.select("slice").distinct().count() > 1
-    assert_same_rows(hot.select("id", "next.id", "before"), zip(ids, [*ids[1:], None], accumulate(ids, initial=0)))
+    expected = zip(ids, [*ids[1:], None], accumulate(ids, initial=0))
+    assert_same_rows(hot.select("id", "next.id", "before"), expected)
 
 
 def test_a_much_repeated_row_is_written_out_by_several_tasks(spark):
-    rows = repeat_rows(spark.createDataFrame([("many", 2_000_001), ("one", 1)], "name string, copies bigint"))
+    counted = [("many", 2_000_001), ("one", 1)]
+    rows = repeat_rows(spark.createDataFrame(counted, "name string, copies bigint"))
     assert_same_rows(rows.groupBy("name").count(), [("many", 2_000_001), ("one", 1)])
     assert max(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())) <= 400_000

@@ -70,7 +70,7 @@ def test_several_nearest(sources, targets, either_search):
 def test_nearest_with_all_ties(sources, targets, either_search):
     found = nearest(sources, targets.drop("kind"), keep_ties=True)
     ranked = {source["id"]: by_distance(source) for source in SOURCES}
-    expected = [(at, *m) for at, matches in ranked.items() for m in matches if m[0] == matches[0][0]]
+    expected = [(at, *m) for at, ranks in ranked.items() for m in ranks if m[0] == ranks[0][0]]
     assert_same_rows(found.select("id", "distance", "target"), expected)
 
 
@@ -149,14 +149,20 @@ def test_totals_within(sources, targets, either_search):
 def test_pairs_within(sources, targets, monkeypatch, partners_per_key):
     monkeypatch.setattr(within, "PARTNERS_PER_KEY", partners_per_key)
     pairs = pairs_within(sources, targets, 0.25, on=["kind"]).select("id", "distance", "target")
-    expected = [(s["id"], *m) for s in SOURCES for m in by_distance(s, same_kind(s)) if m[0] <= 0.25]
+    expected = [
+        (s["id"], *m) for s in SOURCES for m in by_distance(s, same_kind(s)) if m[0] <= 0.25
+    ]
     assert_same_rows(pairs, expected)
 
 
 def test_blocks_split_even_one_crowded_position(targets, in_small_blocks):
-    blocked, is_split = in_blocks(targets, "target")
+    blocked, blocks = in_blocks(targets, "target")
     sizes = [size for _, size in tuples(blocked.groupBy("block").count())]
-    assert is_split and sum(sizes) == len(TARGETS) and max(sizes) <= 90
+    assert blocks > 1 and sum(sizes) == len(TARGETS) and max(sizes) <= 90
+
+
+def in_degrees(spots):
+    return [(float(lat), float(lon)) for lat, lon in spots]
 
 
 def test_points_in_concave_crossing_and_flat_polygons(spark):
@@ -167,11 +173,11 @@ def test_points_in_concave_crossing_and_flat_polygons(spark):
         "one point": [(1, 2)] * 3,
     }
     polygons = spark.createDataFrame(
-        [(name, [(float(a), float(b)) for a, b in (*ring, ring[0])]) for name, ring in rings.items()],
+        [(name, in_degrees([*ring, ring[0]])) for name, ring in rings.items()],
         "name string, ring array<struct<lat:double,lon:double>>",
     )
     spots = [(1, 2), (3, 2), (2, 2), (2, 1), (0, 2), (4, 2), (2, -1), (0, 5)]
-    points = spark.createDataFrame([(float(a), float(b)) for a, b in spots], "lat double, lon double")
+    points = spark.createDataFrame(in_degrees(spots), "lat double, lon double")
     covered = {
         "notched": [(1, 2), (2, 2), (2, 1), (0, 2)],
         "bow tie": [(2, 2), (2, 1)],

@@ -76,7 +76,8 @@ def test_edits_merge_to_the_same_map_in_any_batches(spark, odd_tables, tmp_path)
     first = tuples(map_snapshot_merge(spark, odd_tables, output_dir=str(tmp_path)))
     assert_same_rows(map_snapshot_merge(spark, odd_tables, output_dir=str(tmp_path)), first)
 
-    table, edits = map_table(spark, f"{tmp_path}/batched"), read_table(spark, odd_tables, "map_edits")
+    table = map_table(spark, f"{tmp_path}/batched")
+    edits = read_table(spark, odd_tables, "map_edits")
     table.create_if_missing(newest_versions(read_table(spark, odd_tables, "map_elements")))
     for batch in ("version > 4", "version < 3", "version BETWEEN 2 AND 5"):
         merge_edits(table, edits.where(batch))
@@ -87,7 +88,8 @@ def test_readings_merge_to_the_same_terrain_late_or_twice(spark, odd_tables, tmp
     first = tuples(terrain_resurvey_merge(spark, odd_tables, output_dir=str(tmp_path)))
     assert_same_rows(terrain_resurvey_merge(spark, odd_tables, output_dir=str(tmp_path)), first)
 
-    store, updates = TerrainStore(spark, f"{tmp_path}/batched"), read_table(spark, odd_tables, "elevation_updates")
+    store = TerrainStore(spark, f"{tmp_path}/batched")
+    updates = read_table(spark, odd_tables, "elevation_updates")
     store.create_if_missing(read_table(spark, odd_tables, "elevation_samples"))
     for batch in ("update_id >= 150", "update_id < 250"):
         store.apply(updates.where(batch))
@@ -110,7 +112,9 @@ def test_a_square_is_reloaded_and_read_without_touching_the_others(spark, small_
     assert_same_rows(regional, elevation_box_extract(spark, small_tables))
 
 
-def test_rerunning_one_sea_level_replaces_only_its_folder(spark, small_tables, empty_tables, tmp_path):
+def test_rerunning_one_sea_level_replaces_only_its_folder(
+    spark, small_tables, empty_tables, tmp_path
+):
     levels = tuples(destinations_by_sea_level(spark, small_tables, output_dir=str(tmp_path)))
     destinations_by_sea_level(spark, empty_tables, sea_levels=[100], output_dir=str(tmp_path))
     stored = spark.read.orc(f"{tmp_path}/destinations_by_sea_level.orc")
@@ -121,18 +125,21 @@ def test_a_regional_extract_holds_unchanged_rows_and_cuts_to_itself(spark, odd_t
     selected = regional_map_extract(spark, odd_tables, output_dir=str(tmp_path))
     region = read_map_extract(spark, f"{tmp_path}/region.orc")
     assert region.count() == selected.count()
-    assert as_text(region).subtract(as_text(read_table(spark, odd_tables, "map_elements"))).isEmpty()
+    world = read_table(spark, odd_tables, "map_elements")
+    assert as_text(region).subtract(as_text(world)).isEmpty()
     assert_same_rows(select_region(region, LOWLANDS), selected)
 
 
 def test_audits_separate_clean_rows_from_quarantined_ones(spark, odd_tables, tmp_path):
     problems = place_quality_audit(spark, odd_tables, output_dir=str(tmp_path))
     tiles = elevation_tile_audit(spark, odd_tables, output_dir=str(tmp_path))
-    clean, places, samples = (spark.read.parquet(f"{tmp_path}/{name}") for name in sorted(os.listdir(tmp_path)))
+    folders = sorted(os.listdir(tmp_path))
+    clean, places, samples = (spark.read.parquet(f"{tmp_path}/{name}") for name in folders)
     assert_same_rows(places.select("type", "id"), problems.select("type", "id").distinct())
     assert clean.count() == clean.join(places, ["type", "id"], "left_anti").count() > 0
     nulls, invalid = tiles.agg(F.sum("null_rows"), F.sum("invalid_rows")).first()
-    assert_same_rows(samples.groupBy("reason").count(), [("null_elevation", nulls), ("out_of_range", invalid)])
+    reasons = [("null_elevation", nulls), ("out_of_range", invalid)]
+    assert_same_rows(samples.groupBy("reason").count(), reasons)
 
 
 def test_ingest_report_reads_decimal_positions_past_a_damaged_file(spark, tmp_path):

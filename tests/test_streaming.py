@@ -31,9 +31,10 @@ def town(number, version, population, where=MARSH, visible=True):
 
 @pytest.fixture(scope="module")
 def world(tmp_path_factory):
+    city = node(1, *HILL, place="city", population="900")
     return write_world(
         tmp_path_factory.mktemp("world"),
-        map_elements=[node(1, *HILL, place="city", population="900"), town(2, 3, 50), town(3, 1, 8)],
+        map_elements=[city, town(2, 3, 50), town(3, 1, 8)],
         elevation_samples=[sample(*HILL, 40), sample(*MARSH, 2), sample(*DELTA, 1)],
     )
 
@@ -57,7 +58,8 @@ def test_cells_count_each_reading_once(spark, tmp_path, deliver):
     first = reading(1, *HILL, 10, at=900)
     deliver(follow_cells, "elevation_updates", [first, reading(2, *HILL, -9999)], then_crash=True)
     deliver(follow_cells, "elevation_updates", [first, reading(3, *HILL, 20, at=1)])
-    assert_same_rows(cell_table(spark, str(tmp_path)).read(), [(384, 384, 2, 15.0, hour(900), False)])
+    cells = cell_table(spark, str(tmp_path)).read()
+    assert_same_rows(cells, [(384, 384, 2, 15.0, hour(900), False)])
 
 
 def test_a_late_reading_withdraws_a_warning(spark, world, tmp_path, deliver, configured):
@@ -79,13 +81,16 @@ def test_a_late_version_does_not_revive_a_deleted_place(spark, tmp_path, deliver
 
 
 def test_a_jump_is_found_once_whichever_version_comes_first(spark, tmp_path, deliver):
-    deliver(follow_jumps, "map_edits", [town(1, 2, 50), town(1, 3, 10), town(1, 5, 900)], then_crash=True)
+    early = [town(1, 2, 50), town(1, 3, 10), town(1, 5, 900)]
+    deliver(follow_jumps, "map_edits", early, then_crash=True)
     deliver(follow_jumps, "map_edits", [town(1, 1, 10), town(1, 2, 50), town(1, 6, 181)])
     jumps = read_jumps(spark, str(tmp_path)).select("version", "old_population", "new_population")
     assert_same_rows(jumps, [(2, 10, 50), (3, 50, 10)])
 
 
-def test_each_alert_is_issued_once_and_never_names_the_place_itself(spark, world, tmp_path, deliver):
+def test_each_alert_is_issued_once_and_never_names_the_place_itself(
+    spark, world, tmp_path, deliver
+):
     cities = stage(safe_cities(read_register(spark, world)))
     follow = partial(follow_alerts, grid=staged_grid(spark, world), cities=cities)
     deliver(follow, "map_edits", [town(5, 1, 10), town(6, 1, 10, HILL)], then_crash=True)

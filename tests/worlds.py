@@ -148,7 +148,8 @@ def odd_world(seed: int) -> dict[str, list[dict]]:
         roles = ["subarea"] * 6 + ["outer", None]
         members = [(kind, chance.randrange(limits[kind]), pick(roles)) for kind in kinds]
         members = pick([*[members] * 8, None, [*members, None, ("way", None, "subarea")]])
-        return relation(number, members, version, boundary=pick(["administrative"] * 6 + ["postal"]))
+        boundary = pick(["administrative"] * 6 + ["postal"])
+        return relation(number, members, version, boundary=boundary)
 
     def with_repeats(rows: list[dict]) -> list[dict]:
         rows = [row | {"published_at": hour(chance.randrange(600))} for row in rows + rows[::9]]
