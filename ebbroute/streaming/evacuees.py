@@ -15,7 +15,7 @@ from ebbroute.functions.cells import SQUARE, square_of
 from ebbroute.functions.tags import head_count, tag, tag_is
 from ebbroute.maps.elements import is_deleted
 from ebbroute.maps.places import is_registrable, read_register
-from ebbroute.operators.lookup import look_up, matching
+from ebbroute.operators.lookup import look_up
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import top_rows
 from ebbroute.plans.corrected import safe_cities
@@ -94,7 +94,7 @@ class EvacueeTotals:
     """Unsafe places and their people per one-degree square, kept current under map edits.
 
     A second table remembers each node's version and its `share` in the totals. An edit takes the
-    old share back and adds the new one, so a batch rewrites only the squares it touches.
+    old share back and adds the new one, so a batch never recounts the places that it leaves alone.
     """
 
     def __init__(self, folder: str, grid: DataFrame, sea_level: int = SEA_LEVEL):
@@ -121,9 +121,8 @@ class EvacueeTotals:
         compared = look_up(self._shares(edits), stored, ["id"])
         newer = stage(compared.where("old_version IS NULL OR version > old_version"))
         taken_back = newer.select("old_share.*").selectExpr(*SQUARE, "-unsafe_places", "-evacuees")
-        changes = stage(self._add_up(newer.select("share.*").union(taken_back)))
-        before = matching(self.totals.read(as_of=batch), changes, SQUARE)
-        after = self._add_up(before.unionByName(changes))
+        before = self.totals.read(as_of=batch)
+        after = self._add_up(before.union(taken_back).union(newer.select("share.*")))
         self.nodes.upsert(newer, commit=batch + 1)
         self.totals.upsert(after, commit=batch + 1, delete_if=F.expr("unsafe_places = 0"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
 from ebbroute.functions.cells import CELL, STANDARD_GRID
+from ebbroute.functions.geometry import POSITION
 from ebbroute.maps.places import current_places, read_register
-from ebbroute.operators.lookup import look_up
+from ebbroute.operators.lookup import join_summary, look_up
 from ebbroute.operators.within import BUCKET, in_own_bucket, in_reached_buckets, pairs_within
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
@@ -87,7 +88,7 @@ def borderline_places(
 def interpolate_elevation(points: DataFrame, samples: DataFrame, reach: float) -> DataFrame:
     """For each point's `id`, the mean of the samples within `reach`, weighted by 1 / distance**2.
 
-    No sample may lie exactly on a point.
+    No sample may lie exactly on a point. Both sides are paired per distinct position.
     """
     points = stage(points.select("id", "lat", "lon"))
     buckets = in_reached_buckets(points, reach).select(*BUCKET)
@@ -97,15 +98,15 @@ def interpolate_elevation(points: DataFrame, samples: DataFrame, reach: float) -
         F.count("*").alias("rows"), F.sum("elevation").alias("heights")
     )
     estimates = (
-        pairs_within(points, stage(positions), reach)
-        .groupBy("id")
+        pairs_within(points.select(*POSITION).distinct(), stage(positions), reach)
+        .groupBy(*POSITION)
         .agg(
             F.sum("rows").alias("samples"),
             F.expr("sum(heights / pow(distance, 2)) / sum(rows / pow(distance, 2)) AS elevation"),
             F.min("distance").alias("nearest_sample"),
         )
     )
-    return points.select("id").join(estimates, "id", "left").fillna(0, ["samples"])
+    return join_summary(points, estimates, POSITION).drop(*POSITION).fillna(0, ["samples"])
 
 
 def missing_elevation_fill(

@@ -15,6 +15,11 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny plans, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

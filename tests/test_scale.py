@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ebbroute.functions.geodesic import GeodesicGrid
 from ebbroute.functions.geometry import LOWLANDS
 from ebbroute.maps.places import places_extracted, read_register
+from ebbroute.operators.blocks import by_block
 from ebbroute.operators.lookup import look_up
+from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import (
     in_slices,
     least_rows,
@@ -75,6 +77,20 @@ def test_a_large_lookup_splits_its_hot_key(spark, plan_of, configured):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_search_runs_on_several_tasks_and_sorts_twice_however_deep_it_goes(spark, plan_of):
+    points = spark.range(5000).selectExpr("id", "id % 70 / 9 AS lat", "id / 700 AS lon")
+    found = nearest(points, points.withColumnRenamed("id", "target"))
+    plan = plan_of(found)
+    assert plan.count("BroadcastHashJoin") == 3 and plan.count("Sort [") == 2
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert found.where("id = target").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_each_block_gets_a_task_of_its_own(spark):
+    sizes = by_block(spark.range(900).selectExpr("int(id % 9) AS block"), 9).count()
+    assert len(set(tuples(sizes.select(F.spark_partition_id())))) == 9
+
+
 def test_rank_filters_apply_before_the_shuffle(spark, plan_of):
     rows = skewed(spark, 10)
     for ranked in (top_rows(rows, ["key"], ["id"], 3), least_rows(rows, ["key"], ["id"])):
