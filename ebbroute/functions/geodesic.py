@@ -11,7 +11,6 @@ Lattice points are written (i, j), with the j axis 120 degrees counter-clockwise
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache

@@ -13,6 +13,9 @@ from ebbroute.kernels.allocation import fill_in_order
 _MAX_SWEEPS = 100
 _SETTLED_SHARE = 0.002
 
+# Exponentials are taken per pair only this often, and per city in between. Longer could overflow.
+_SWEEPS_PER_BASE = 10
+
 
 class Transport:
     """Pairs (`place`, `city`, `cost`) sorted by place. Staying behind costs `penalty` a person."""
@@ -41,9 +44,11 @@ class Transport:
         start = price
         for softness in softnesses:
             for sweep in range(_MAX_SWEEPS):
-                offer, best = self._offers(price)
-                liking = np.exp((best[self.place] - offer) / softness)
-                staying = np.exp((best - self.penalty) / softness)
+                if sweep % _SWEEPS_PER_BASE == 0:
+                    base, (offer, best) = price, self._offers(price)
+                    at_base = np.exp((best[self.place] - offer) / softness)
+                    staying = np.exp((best - self.penalty) / softness)
+                liking = at_base * np.exp((base - price) / softness)[self.city]
                 scale = self.people / (np.add.reduceat(liking, self.first) + staying)
                 flow = liking * scale[self.place]
                 others = elsewhere * np.exp(np.minimum((start - price) / softness, 50))

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.kernels.allocation import fill_in_order
@@ -52,39 +52,49 @@ def assign_nearest_first(
     batches = []
     while True:
         listed = nearest(places, cities, count=choices, reach=reach, rank="choice")
-        filled = _fill(listed.where("choice IS NOT NULL"))
-        cut_short = filled.where(f"choice = {choices} AND moved < waiting")
-        horizon = cut_short.agg(F.min(F.struct(*PAIR_ORDER))).first()[0]
-        if horizon is None:
+        filled, is_final = _fill(listed.where("choice IS NOT NULL"), choices)
+        if is_final is None:
             return reduce(DataFrame.unionByName, batches, as_moves(filled))
 
-        last = F.struct(*(F.lit(horizon[name]).alias(name) for name in PAIR_ORDER))
-        batches.append(as_moves(filled.where(F.struct(*PAIR_ORDER) <= last)))
+        batches.append(as_moves(filled.where(is_final)))
         places = stage_table(remaining(places, "id", "people", batches[-1]))
         cities = stage_table(remaining(cities, "destination_id", "room", batches[-1]))
         choices = min(2 * choices, MOST_CHOICES)
 
 
-def _fill(pairs: DataFrame) -> DataFrame:
+def _until_a_list_ends(filled: DataFrame, choices: int) -> Column | None:
+    """A filter for the pairs up to the first full list that leaves people waiting, if any does."""
+    cut_short = filled.where(f"choice = {choices} AND moved < waiting")
+    last = cut_short.agg(F.min(F.struct(*PAIR_ORDER))).first()[0]
+    if last is None:
+        return None
+    return F.struct(*PAIR_ORDER) <= F.struct(*(F.lit(last[key]).alias(key) for key in PAIR_ORDER))
+
+
+def _fill(pairs: DataFrame, choices: int) -> tuple[DataFrame, Column | None]:
     """Apply the rule to the given pairs, adding the people `waiting` for each and those `moved`.
 
     Blocks of places work on their own, each pair knowing how much of its city's room earlier pairs
     of other blocks have `taken`. A block that broke the rule for lack of that knowledge runs again.
     Every pass settles at least the first wrong pair, so the passes end in the sequential outcome.
+    That is needed only `_until_a_list_ends`, a filter which is returned too.
     """
     pairs, blocks = in_blocks(pairs, "id")
     pairs = pairs.drop("lat", "lon").withColumn("taken", F.expr("0L"))
     if blocks == 1:
-        return stage(_fill_blocks(pairs, blocks))
+        filled = stage(_fill_blocks(pairs, blocks))
+        return filled, _until_a_list_ends(filled, choices)
 
     pairs = in_slices(pairs, "destination_id", ["distance", "id"])
     filled = stage_table(_fill_blocks(pairs, blocks))
     while True:
         known = with_total_before(filled, "destination_id", ["distance", "id"], "moved", "intake")
         known = stage_table(known.withColumn("taken", F.expr("intake - own_intake")))
-        mistaken = blocks_where(known, "moved != least(waiting, greatest(room - intake, 0))")
+        is_final = _until_a_list_ends(filled, choices)
+        needed = known if is_final is None else known.where(is_final)
+        mistaken = blocks_where(needed, "moved != least(waiting, greatest(room - intake, 0))")
         if mistaken is None:
-            return filled
+            return filled, is_final
         redone = _fill_blocks(known.where(mistaken).select(*pairs.columns), blocks)
         filled = stage_table(redone.unionByName(known.where(~mistaken).drop("intake")))
 

@@ -9,6 +9,8 @@ Places, cities and moves have the columns described in `ebbroute.operators.alloc
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,12 +22,12 @@ from ebbroute.kernels.transport import Transport
 from ebbroute.operators.allocation import FIRST_CHOICES, as_moves
 from ebbroute.operators.blocks import by_block, in_blocks
 from ebbroute.operators.nearest import nearest
+from ebbroute.operators.within import BUCKET, in_own_bucket
 from ebbroute.workspace import stage_table
 
 _PAIR = ["id", "lat", "lon", "people", "destination_id", "room", "distance", "price"]
 
 _HALVINGS = 7
-_QUICK_PASSES = 3
 _MAX_PASSES = 300
 
 
@@ -40,28 +42,48 @@ def assign_least_travel(
     """Moves of at most `reach` whose cost is within `tolerance` of the least possible.
 
     Each person costs the distance travelled, or `penalty` if left unplaced. A place starts with
-    its nearest cities only. Where more are in reach, it keeps adding the cheapest ones at the
+    its nearest cities only. Where more are in reach, it keeps adding ones that are cheap at the
     current prices until the bound holds over all of them.
     """
     pairs = _cheapest_pairs(places, cities.withColumn("price", F.lit(0.0)), reach, choices)
-    while True:
+    for attempt in count():
         solved = _solve(pairs, penalty, 0.8 * tolerance)
         if solved.groupBy("id").count().where(F.col("count") >= choices).isEmpty():
             return as_moves(solved)
         prices = solved.groupBy("destination_id").agg(F.max("price").alias("price"))
         priced = cities.join(prices, "destination_id", "left").fillna(0.0, ["price"])
-        offers = _cheapest_pairs(places, priced, reach, choices)
+        offers = _cheapest_pairs(places, priced, reach, 1)
         both = solved.select(*_PAIR, "moved").unionByName(offers, allowMissingColumns=True)
         pairs = stage_table(both.groupBy(*_PAIR).agg(total("moved").alias("moved")))
         if _is_proven(pairs, penalty, tolerance):
             return as_moves(pairs)
+        varied = _varied_pairs(places, priced, reach, choices, seed=attempt)
+        pairs = pairs.select(*_PAIR).unionByName(varied).distinct()
 
 
-def _cheapest_pairs(places: DataFrame, cities: DataFrame, reach: float, choices: int) -> DataFrame:
-    listed = nearest(places, cities, count=choices, reach=reach, toll="price")
+def _cheapest_pairs(
+    places: DataFrame, cities: DataFrame, reach: float, choices: int, layer: str | None = None
+) -> DataFrame:
+    listed = nearest(places, cities, count=choices, reach=reach, layer=layer, toll="price")
     return listed.where("destination_id IS NOT NULL").select(*_PAIR)
 
 
+def _varied_pairs(
+    places: DataFrame, cities: DataFrame, reach: float, choices: int, seed: int
+) -> DataFrame:
+    """Each place's cheapest cities within a random lot, with enough lots to cover a crowded area.
+
+    Places that lie together would otherwise all list the same few cities, pass after pass.
+    """
+    crowds = in_own_bucket(cities, 2 * reach).groupBy(*BUCKET).count()
+    lots = crowds.agg(F.ceil(F.max("count") / choices)).first()[0]
+    places, cities = (
+        rows.withColumn("lot", F.pmod(F.xxhash64(key, F.lit(seed)), lots))
+        for rows, key in ((places, "id"), (cities, "destination_id"))
+    )
+    return _cheapest_pairs(places, cities, reach, choices, layer="lot")
+
+
 def _is_proven(pairs: DataFrame, penalty: float, tolerance: float) -> bool:
     """Whether the cost of what `moved` is within `tolerance` of the bound that `price` gives."""
     unplaced = F.col("people") - F.sum("moved")
@@ -84,26 +106,25 @@ def _hardening(penalty: float) -> list[float]:
 def _solve(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Add `moved` and update `price` until the plan is proven for the given pairs.
 
-    Blocks of places bid for the cities they share. Usually these are few, and a pass or two at
-    full hardness is enough. Otherwise bids start soft again, and harden only as the blocks agree.
+    Blocks of places bid for quotas in the cities they share, and each plans within its own. What
+    the room is `worth` to those plans, averaged over the quotas, usually proves them at once.
+    Otherwise the bidding goes on, and hardens as the blocks come to agree.
     """
-    opening_bid = F.expr("double(people) AS flow")
-    state, blocks = in_blocks(pairs.select(*_PAIR, opening_bid), "id")
-    schedule = _hardening(penalty)
+    state, blocks = in_blocks(pairs.select(*_PAIR), "id")
+    softness = _hardening(penalty)[0]
     if blocks == 1:
         alone = state.selectExpr("*", "0D AS elsewhere", "room AS quota")
-        return stage_table(_plan_blocks(alone, blocks, penalty, schedule, tolerance))
-
-    state = _share_cities(state, schedule[0])
-    for passes in range(1, _MAX_PASSES + 1):
-        planned = stage_table(_plan_blocks(state, blocks, penalty, schedule, tolerance))
-        state = stage_table(_share_cities(planned, schedule[-1]))
-        if _is_proven(state, penalty, tolerance):
-            return state
-        if passes == _QUICK_PASSES:
-            schedule = schedule[:1]
-        elif passes > _QUICK_PASSES and _blocks_agree(state):
-            schedule = [schedule[0] / 2]
+        return stage_table(_plan_blocks(alone, blocks, penalty, softness, tolerance))
+
+    state = _share_cities(state.selectExpr("*", "double(people) AS flow", "0D AS worth"), softness)
+    for _ in range(_MAX_PASSES):
+        planned = stage_table(_plan_blocks(state, blocks, penalty, softness, tolerance))
+        state = stage_table(_share_cities(planned, softness))
+        for priced in (state.withColumn("price", F.col("worth")), state):
+            if _is_proven(priced, penalty, tolerance):
+                return priced
+        if _blocks_agree(state):
+            softness /= 2
     raise RuntimeError(f"No plan within {tolerance:.1%} of the least cost in {_MAX_PASSES} passes.")
 
 
@@ -123,7 +144,7 @@ def _share_cities(state: DataFrame, softness: float) -> DataFrame:
     correction = F.exp((price - F.col("agreed")) / softness)
     handed_out = F.round(room * F.sum(demand).over(in_turn) / F.sum(demand).over(city))
     terms = (
-        state.groupBy("destination_id", "block", "room", "price")
+        state.groupBy("destination_id", "block", "room", "price", "worth")
         .agg(F.greatest(F.sum("flow"), F.lit(1e-9)).alias("demand"))
         .withColumn("highest", F.max(price).over(city))
         .withColumn("agreed", F.greatest(highest + softness * crowding, F.lit(0.0)))
@@ -134,16 +155,18 @@ def _share_cities(state: DataFrame, softness: float) -> DataFrame:
             "block",
             "correction",
             F.col("agreed").alias("price"),
+            F.sum("worth").over(city).alias("worth"),
             (F.sum(demand).over(city) - demand).alias("elsewhere"),
             (F.col("handed_out") - F.lag("handed_out", 1, 0).over(in_turn)).alias("quota"),
         )
     )
-    joined = state.drop("price", "elsewhere", "quota").join(terms, ["destination_id", "block"])
+    bids = state.drop("price", "worth", "elsewhere", "quota")
+    joined = bids.join(terms, ["destination_id", "block"])
     return joined.withColumns({"bid": F.col("flow"), "flow": F.expr("flow * correction")})
 
 
 def _plan_blocks(
-    state: DataFrame, blocks: int, penalty: float, schedule: list[float], tolerance: float
+    state: DataFrame, blocks: int, penalty: float, softness: float, tolerance: float
 ) -> DataFrame:
     """In each block, make a plan within its quotas, and bid for the shared cities with `flow`."""
     hardening = _hardening(penalty)
@@ -158,12 +181,13 @@ def _plan_blocks(
         problem = Transport(place, city, cost, people[of_place], penalty)
         own_price, moved = problem.plan(quota, price, hardening, 0.75 * tolerance)
         if elsewhere.any():
-            price, flow = problem.balance(room, price, schedule, elsewhere)
+            price, flow = problem.balance(room, price, [softness], elsewhere)
         else:
             price, flow = own_price, moved.astype(float)
-        columns = dict(zip(block.column_names, block.columns))
-        return pa.table(columns | {"price": price[city], "flow": flow, "moved": moved})
+        worth = own_price * quota / room
+        results = {"price": price[city], "worth": worth[city], "flow": flow, "moved": moved}
+        return pa.table(dict(zip(block.column_names, block.columns)) | results)
 
     given = state.select(*_PAIR, "block", "elsewhere", "quota")
-    schema = given.selectExpr("*", "0D AS flow", "0L AS moved").schema.simpleString()
+    schema = given.selectExpr("*", "0D AS worth", "0D AS flow", "0L AS moved").schema.simpleString()
     return by_block(given, blocks).applyInArrow(plan_block, schema)

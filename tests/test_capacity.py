@@ -76,7 +76,7 @@ def test_least_travel_plan(spark, tables):
     assert_nearly_optimal([move for move in plan if move[1] is not None], places, cities)
 
 
-@pytest.mark.parametrize(("choices", "block_rows"), STRATEGIES)
+@pytest.mark.parametrize(("choices", "block_rows"), [*STRATEGIES, (3, 100)])
 def test_nearest_first_is_exact_with_any_strategy(spark, configured, choices, block_rows):
     places, cities = random_problem(seed=2, largest=50)
     settings = {BLOCK_ROWS: block_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -96,3 +96,10 @@ def test_least_travel_is_near_optimal_with_any_strategy(
         frames = as_frames(spark, places, cities)
         moves = assign_least_travel(*frames, REACH, PENALTY, 0.05, choices)
     assert_nearly_optimal(tuples(moves), places, cities)
+
+
+def test_least_travel_spreads_one_crowd_over_more_cities_than_a_place_lists(spark):
+    places = [{"id": n, "lat": 0.0, "lon": 0.0, "population": 10 + n % 7} for n in range(120)]
+    cities = [{"id": n, "lat": 0.01, "lon": n / 9000, "population": 30} for n in range(60)]
+    moves = assign_least_travel(*as_frames(spark, places, cities), REACH, PENALTY, 0.05, choices=6)
+    assert_nearly_optimal(tuples(moves), places, cities)
