@@ -80,6 +80,13 @@ def at_sea_level(places: DataFrame, sea_level: int | Column) -> DataFrame:
     return places.withColumns(flags)
 
 
+def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of `read_register` without elevation and flags, for which no sample is read."""
+    if (stored := configured_dataset(spark, STORED_REGISTER, _PLACE_SCHEMA)) is not None:
+        return stored.drop("elevation")
+    return current_places(read_table(spark, data_dir, "map_elements"))
+
+
 def read_register(
     spark: SparkSession, data_dir: str, sea_level: int = SEA_LEVEL, grid: DataFrame | None = None
 ) -> DataFrame:
@@ -90,7 +97,7 @@ def read_register(
     """
     places = configured_dataset(spark, STORED_REGISTER, _PLACE_SCHEMA)
     if places is None:
-        nodes = current_places(read_table(spark, data_dir, "map_elements"))
+        nodes = read_places(spark, data_dir)
         places = with_terrain(nodes, data_dir) if grid is None else with_grid_elevation(nodes, grid)
     return at_sea_level(places.drop(*CELL), sea_level)
 

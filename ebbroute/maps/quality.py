@@ -10,7 +10,7 @@ from ebbroute.functions.cells import SquareGrid
 from ebbroute.functions.geometry import is_located
 from ebbroute.functions.tags import comparable_name, is_place, tag
 from ebbroute.maps.elements import ELEMENT, current, is_deleted, references
-from ebbroute.maps.places import current_places, is_settlement, place_details
+from ebbroute.maps.places import is_settlement, place_details, read_places
 from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.within import pairs_within
 from ebbroute.sources.datasets import replace_dataset
@@ -80,7 +80,7 @@ def duplicate_place_pairs(spark: SparkSession, data_dir: str, *, reach: float =
 
     Their people would be evacuated twice.
     """
-    settlements = current_places(read_table(spark, data_dir, "map_elements")).where(is_settlement())
+    settlements = read_places(spark, data_dir).where(is_settlement())
     name = comparable_name(F.col("name")).alias("name")
     named = stage(settlements.select("id", name, "lat", "lon")).where("name != ''")
     first, second = (named.withColumnRenamed("id", f"id_{side}") for side in "ab")

@@ -26,14 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     together, which gives a far smaller graph to solve in the same way.
     """
 
-    def contract(block: pa.Table) -> pa.Table:
+    def shrink(block: pa.Table) -> pa.Table:
         ids, a, b = renumber(*arrays(block, "a", "b"))
         centre = {axis: [block[axis].to_numpy().mean()] * len(ids) for axis in ("lat", "lon")}
         return pa.table({"node": ids, "piece": ids[lowest_connected(len(ids), a, b)], **centre})
 
     edges, blocks = in_blocks(edges.select("a", "b", "lat", "lon"), "a", "b")
     schema = "node bigint, piece bigint, lat double, lon double"
-    pieces = by_block(edges, blocks).applyInArrow(contract, schema)
+    pieces = by_block(edges, blocks).applyInArrow(shrink, schema)
     if blocks == 1:
         return pieces.select("node", F.col("piece").alias("component"))
     pieces = stage_table(pieces)

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbroute.functions.aggregates import total
 from ebbroute.workspace import block_rows, stage
 
 Columns = Sequence[str | Column]
@@ -45,16 +46,16 @@ def latest_rows(rows: DataFrame, key: Columns, newness: Sequence[str]) -> DataFr
 def repeat_rows(staged: DataFrame) -> DataFrame:
     """Write out each row of a staged frame as often as its positive `copies` says.
 
-    A row with very many copies is first cut into bundles, which are dealt out to enough tasks.
+    Where that gives very many, they are first cut into bundles and dealt out to enough tasks.
     """
     size = block_rows(staged.sparkSession)
-    heavy = staged.where(F.col("copies") > size)
-    if in_heavy_rows := heavy.agg(F.sum("copies")).first()[0]:
+    repeated = staged.where("copies > 1")
+    tasks = min(repeated.agg(total("copies")).first()[0] // size, _MOST_TASKS)
+    if tasks > 1:
         starts = f"sequence(0L, copies - 1, {size}L)"
         sizes = f"transform({starts}, done -> least(copies - done, {size}))"
-        tasks = min(in_heavy_rows // size, _MOST_TASKS)
-        bundles = heavy.withColumn("copies", F.explode(F.expr(sizes))).repartition(tasks)
-        staged = staged.where(F.col("copies") <= size).unionByName(bundles)
+        bundles = repeated.withColumn("copies", F.explode(F.expr(sizes))).repartition(tasks)
+        staged = staged.where("copies = 1").unionByName(bundles)
     return staged.withColumn("copies", F.expr("explode(sequence(1L, copies))")).drop("copies")
 
 

@@ -12,7 +12,13 @@ from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
 from ebbroute.functions.cells import CELL, CELLS_PER_DEGREE, cell_of
 from ebbroute.maps.elements import with_edits
-from ebbroute.maps.places import at_sea_level, current_places, read_register, staged_register
+from ebbroute.maps.places import (
+    at_sea_level,
+    current_places,
+    read_places,
+    read_register,
+    staged_register,
+)
 from ebbroute.operators.lookup import look_up
 from ebbroute.plans.corrected import arrivals, route, with_destination
 from ebbroute.sources.datasets import replace_dataset
@@ -99,7 +105,7 @@ def cell_size_sensitivity(
 ) -> DataFrame:
     """Show how much the figures depend on the number of cells per degree.
 
-    `changed_places` counts the places that are judged differently than on the standard grid.
+    `changed_places` counts the places that are assessed differently than on the standard grid.
     """
     size = F.col("cells_per_degree")
 
@@ -109,7 +115,7 @@ def cell_size_sensitivity(
 
     key = ["cells_per_degree", *CELL]
     places = look_up(
-        in_every_grid(current_places(read_table(spark, data_dir, "map_elements")).drop("name")),
+        in_every_grid(read_places(spark, data_dir).drop("name")),
         in_every_grid(read_valid_samples(spark, data_dir)),
         key,
         lambda samples: samples.groupBy(*key).agg(F.avg("elevation").alias("elevation")),

@@ -1,4 +1,4 @@
-"""Streaming jobs that judge map edits against a fixed terrain grid."""
+"""Streaming jobs that check map edits against a fixed terrain grid."""
 
 from __future__ import annotations
 

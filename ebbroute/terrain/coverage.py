@@ -98,7 +98,7 @@ def balanced_run_boxes(spark: SparkSession, data_dir: str, *, shares: int = 50)
 
     siblings = Window.partitionBy("level", *(F.shiftright(axis, 1) for axis in CELL))
     side = F.pow(F.lit(2), "level") / CELLS_PER_DEGREE
-    judged = boxes.withColumns(
+    marked = boxes.withColumns(
         {
             "oversized": F.col("samples") > limit,
             "parent_split": F.sum("samples").over(siblings) > limit,
@@ -107,5 +107,5 @@ def balanced_run_boxes(spark: SparkSession, data_dir: str, *, shares: int = 50)
             "side": side,
         }
     )
-    final = judged.where(f"(parent_split OR level = {_TOP_LEVEL}) AND (level = 0 OR NOT oversized)")
+    final = marked.where(f"(parent_split OR level = {_TOP_LEVEL}) AND (level = 0 OR NOT oversized)")
     return final.select("lat_min", "lon_min", "side", "samples", "oversized")

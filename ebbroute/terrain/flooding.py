@@ -15,7 +15,7 @@ from ebbroute.functions.cells import (
     cell_centre,
     square_of,
 )
-from ebbroute.maps.places import current_places, is_settlement
+from ebbroute.maps.places import is_settlement, read_places
 from ebbroute.operators.raster import (
     SIDES,
     cell_of_node,
@@ -23,7 +23,6 @@ from ebbroute.operators.raster import (
     spill_levels,
     with_regions,
 )
-from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import is_sea, read_grid
 from ebbroute.workspace import stage
 
@@ -31,7 +30,7 @@ KM_PER_DEGREE = 111.195
 
 
 def _places_in_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return STANDARD_GRID.assign(current_places(read_table(spark, data_dir, "map_elements")))
+    return STANDARD_GRID.assign(read_places(spark, data_dir))
 
 
 def flooded_area_and_volume(

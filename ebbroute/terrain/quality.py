@@ -9,7 +9,7 @@ from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
 from ebbroute.functions.cells import CELL, STANDARD_GRID
 from ebbroute.functions.geometry import POSITION
-from ebbroute.maps.places import current_places, read_register
+from ebbroute.maps.places import read_places, read_register
 from ebbroute.operators.lookup import join_summary, look_up
 from ebbroute.operators.within import BUCKET, in_own_bucket, in_reached_buckets, pairs_within
 from ebbroute.sources.datasets import replace_dataset
@@ -73,7 +73,7 @@ def borderline_places(
             F.count_if(F.col("elevation") <= sea_level).alias("flooded_samples"),
         )
 
-    places = STANDARD_GRID.assign(current_places(read_table(spark, data_dir, "map_elements")))
+    places = STANDARD_GRID.assign(read_places(spark, data_dir))
     samples = STANDARD_GRID.assign(read_valid_samples(spark, data_dir))
     flooded, dry = F.col("flooded_samples"), F.expr("samples - flooded_samples")
     outvoted = F.when(F.col("elevation") > sea_level, flooded > dry).otherwise(dry > flooded)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
         if(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND elevation BETWEEN -500 AND 9000,
             elevation, NULL) AS valid,
@@ -12,5 +12,5 @@ SELECT tile_id, count(*) AS row_count,
     count(*) - count(DISTINCT (lat, lon, elevation)) AS repeated_rows,
     count(DISTINCT (lat, lon)) FILTER (heights > 1) AS conflicting_positions,
     min(valid) AS min_elevation, max(valid) AS max_elevation
-FROM judged
+FROM assessed
 GROUP BY tile_id

@@ -43,7 +43,7 @@ def test_jobs_start_from_the_stored_grid_and_register(
         for name in ("flooded_roads", "nearest_high_ground"):
             assert_matches_sql(JOBS[name](spark, only_map), sql_definition(name), odd_tables)
     with configured({STORED_REGISTER: f"{tmp_path}/place_register.parquet"}):
-        for name in ("harbour_loads", "flood_exposure_rollup"):
+        for name in ("harbour_loads", "flood_exposure_rollup", "duplicate_place_pairs"):
             assert_matches_sql(JOBS[name](spark, empty_tables), sql_definition(name), odd_tables)
 
 

@@ -113,3 +113,9 @@ def test_a_much_repeated_row_is_written_out_by_several_tasks(spark):
     rows = repeat_rows(spark.createDataFrame(counted, "name string, copies bigint"))
     assert_same_rows(rows.groupBy("name").count(), [("many", 2_000_001), ("one", 1)])
     assert max(size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())) <= 400_000
+
+
+def test_many_somewhat_repeated_rows_are_written_out_by_several_tasks(spark):
+    rows = repeat_rows(spark.range(2000, numPartitions=1).selectExpr("id", "1000L AS copies"))
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2_000_000 and max(sizes) <= 400_000
