@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_ROWS = "spark.ebbroute.broadcastRows"
 BLOCK_ROWS = "spark.ebbroute.blockRows"
 
+_staged_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most fixed-width rows that may be copied to every executor."""
@@ -72,4 +77,31 @@ def stage_table(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = work_folder(spark)
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    staged = spark.read.schema(frame.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def discard(*frames: DataFrame | None) -> None:
+    """Delete the files of superseded frames that `stage_table` returned. Others are left alone."""
+    for frame in frames:
+        if frame is not None and (folder := _staged_folders.pop(frame, None)):
+            spark = frame.sparkSession
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
