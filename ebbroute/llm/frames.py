@@ -15,6 +15,8 @@ from ebbroute.workspace import broadcast_rows, session_settings, stage_table
 
 LAST_ID = 2**63 - 1
 
+_ROW_BYTES = 64
+
 _WHILE_STAGING = {
     # Nothing reads the shuffle files again once the table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -35,13 +37,16 @@ def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
     return materialise(frame.withColumn(name, F.monotonically_increasing_id()))
 
 
-def join_side(staged: DataFrame, items: str | None = None) -> DataFrame:
-    """A staged frame, marked for broadcast if a count shows that it is small enough.
+def join_side(staged: DataFrame, varying_bytes: Column | None = None) -> DataFrame:
+    """A staged frame, marked for broadcast if measuring it shows that it is small enough.
 
-    Rows must be of bounded width, apart from an array column `items`, whose items then count too.
-    A larger frame is shuffled, and Spark splits the join's hot keys.
+    Rows whose width is not fixed must state their `varying_bytes`. A larger frame is shuffled, and
+    Spark splits the join's hot keys.
     """
-    size = staged.agg(F.sum(F.size(items) + 1)).first()[0] or 0 if items else staged.count()
+    if varying_bytes is None:
+        size = staged.count()
+    else:
+        size = staged.agg(F.sum(1 + varying_bytes / _ROW_BYTES)).first()[0] or 0
     return F.broadcast(staged) if size <= broadcast_rows(staged.sparkSession) else staged
 
 

@@ -218,7 +218,8 @@ def judge_quality(
     if references is None:
         references = language_references(docs, rules)
     language, reference, measures = (spare_name(docs, s) for s in ("lang", "reference", "measures"))
-    known = join_side(materialise(references), "common_words").select(
+    width = F.octet_length(F.array_join("common_words", " "))
+    known = join_side(materialise(references), width).select(
         F.xxhash64("lang").alias(language),
         F.struct("char_histogram", "common_words", "word_histogram").alias(reference),
     )

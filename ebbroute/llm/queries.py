@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbroute.llm.bpe import encode_texts
+from ebbroute.llm.embeddings import link_vectors
 from ebbroute.llm.html_text import extract_text
+from ebbroute.llm.near_duplicates import classify_documents
 from ebbroute.llm.packing import pack_documents
+from ebbroute.llm.pii import replace_personal_data
 from ebbroute.llm.quality import judge_quality
+from ebbroute.llm.scoring import score_documents
+from ebbroute.llm.substrings import remove_repeats
 from ebbroute.llm.tables import read_corpus
 from ebbroute.llm.urls import judge_urls
 from ebbroute.llm.vocabulary import tokenizer_file
@@ -16,6 +23,7 @@ from ebbroute.llm.vocabulary import tokenizer_file
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SURROGATE_SECRET = "spark.ebbroute.surrogateSecret"
 
 # The crawl's rules as host, path and verdict.
 URL_RULES = (
@@ -31,6 +39,21 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents", "doc_id", "text", *more)
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key for surrogates, from the session's settings. Without one, the key is empty."""
+    secret = spark.conf.get(SURROGATE_SECRET, "")
+    if not secret:
+        logging.getLogger(__name__).warning(
+            "%s is not set, so anyone can test guesses against the surrogates.", SURROGATE_SECRET
+        )
+    return secret.encode()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under models of the corpus, a tenth of which is held out."""
+    return score_documents(_documents(spark, data_dir))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules: tuple = URL_RULES) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
@@ -52,6 +75,13 @@ def bpe_round_trip(
     )
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, and where they stand."""
+    replaced = replace_personal_data(_documents(spark, data_dir), surrogate_key(spark))
+    count = F.size("surrogates").cast("long").alias("n_replaced")
+    return replaced.select("doc_id", "text", count, "surrogates")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document reads like prose in its language, with the measures that decide it."""
     return judge_quality(_documents(spark, data_dir, "lang")).select(
@@ -60,6 +90,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return classify_documents(_documents(spark, data_dir))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies under its label, and whether it is the one to keep."""
+    return link_vectors(read_corpus(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))
+
+
 def piece_places(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of documents in sequences of 4,096 tokens, with a checksum and then the ids."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
@@ -77,6 +117,14 @@ def packed_pieces(
     return piece_places(_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, with a digest of those it keeps."""
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, laid out as a reader would see it."""
     return extract_text(read_corpus(spark, data_dir, "pages", "page_id", "url", "html"))

@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.llm.frames import fingerprint, join_side, materialise, spare_name
-from ebbroute.workspace import broadcast_rows, discard
+from ebbroute.workspace import discard
 
 VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_ROW_BYTES = 64
 
 
 def _lower(host: Column) -> Column:
@@ -33,12 +32,6 @@ def _short(digest: str) -> Column:
     return F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("long")
 
 
-def _rule_side(staged: DataFrame) -> DataFrame:
-    """Rows that carry the text of a rule, marked for broadcast if their bytes are few enough."""
-    size = staged.agg(F.sum(1 + F.octet_length("rule") / _ROW_BYTES)).first()[0] or 0
-    return F.broadcast(staged) if size <= broadcast_rows(staged.sparkSession) else staged
-
-
 def _hashed_rules(rules: DataFrame) -> DataFrame:
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(*VERDICTS))
@@ -69,7 +62,8 @@ def _winning_rules(targets: DataFrame, rules: DataFrame, labels: list, lengths:
         .withColumn("short", _short("digest"))
     )
     hits = expressions.join(join_side(rules.select("short")), "short", "left_semi")
-    confirmed = hits.join(_rule_side(rules), F.col("digest") == F.col("rule_digest"))
+    same_digest = F.col("digest") == F.col("rule_digest")
+    confirmed = hits.join(join_side(rules, F.octet_length("rule")), same_digest)
     precedence = F.struct(F.length("rule"), F.col("verdict") == "block", "labels")
     winner = F.max_by(F.struct("rule", "verdict"), precedence).alias("winner")
     return confirmed.groupBy("target").agg(winner).select("target", "winner.*")
@@ -108,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     discard(rules)
 
     target = spare_name(pages, "target")
-    found = _rule_side(winners).withColumnRenamed("target", target)
+    found = join_side(winners, F.octet_length("rule")).withColumnRenamed("target", target)
     same_target = fingerprint(host, path) == F.col(target)
     judged = pages.drop("rule", "verdict").join(found, same_target, "left").drop(target)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
