@@ -11,47 +11,30 @@ three true encodings.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.llm.arrays import bounds_of, byte_rows, chunks, list_rows, text_bytes
 from ebbroute.llm.frames import with_batch_columns
 from ebbroute.llm.tiles import whole_groups
-from ebbroute.llm.vocabulary import WordEncoder, read_tokenizer
+from ebbroute.llm.vocabulary import WordEncoder, byte_alphabet, read_tokenizer
 
 # How many bytes to either side can decide where the split pattern starts a new word.
 _PATTERN_REACH = 16
 
 
-def _byte_alphabet() -> dict[int, int]:
-    """The byte behind each character of a byte-level vocabulary."""
-    printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
-    others = sorted(set(range(256)) - set(printable))
-    return {byte: byte for byte in printable} | dict(enumerate(others, 256))
-
-
 class ByteLevelCodec(WordEncoder):
     """A byte-level tokenizer that can also decode, and join the encodings of adjacent texts."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: dict):
         super().__init__(definition)
-        alphabet, added = _byte_alphabet(), self.tokenizer.get_added_tokens_decoder()
-        spelled = {
-            number: token.encode() if number in added else token.translate(alphabet).encode("latin1")
-            for token, number in self.tokenizer.get_vocab().items()
-        }
-        self._unknown = max(spelled) + 1
-        spellings = [spelled.get(number, b"") for number in range(self._unknown + 1)]
-        self._bytes = pa.array(spellings, pa.large_binary())
-        self._sizes = pc.binary_length(self._bytes).to_numpy()
-        self._margin = _PATTERN_REACH + max((len(spelled[number]) for number in added), default=0)
+        self._bytes, self._margin = definition["spellings"], definition["margin"]
+        self._sizes, self._unknown = pc.binary_length(self._bytes).to_numpy(), len(self._bytes) - 1
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -99,13 +82,22 @@ class ByteLevelCodec(WordEncoder):
             reach *= 2
 
 
-def _shared_definition(frame: DataFrame, tokenizer_path: str) -> Broadcast:
+def read_codec(tokenizer_path: str) -> dict:
+    """The definition of a `ByteLevelCodec`: that of the tokenizer, and the bytes of each id."""
     definition = read_tokenizer(tokenizer_path)
-    settings = json.loads(definition)
-    steps = [(settings[step] or {}).get("type") for step in ("normalizer", "pre_tokenizer", "decoder")]
-    if steps != [None, "ByteLevel", "ByteLevel"]:
-        raise ValueError(f"{tokenizer_path} is not a plain byte-level tokenizer.")
-    return frame.sparkSession.sparkContext.broadcast(definition)
+    if definition["normalises"] or definition["marks_word_ends"]:
+        raise ValueError(f"The tokens of {tokenizer_path} do not spell out their text.")
+    tokenizer = WordEncoder(definition).tokenizer
+    byte_of = {ord(char): byte for byte, char in enumerate(byte_alphabet())}
+    added = {n: token.content.encode() for n, token in tokenizer.get_added_tokens_decoder().items()}
+    spelled = {
+        number: added.get(number) or token.translate(byte_of).encode("latin1")
+        for token, number in tokenizer.get_vocab().items()
+    }
+    return definition | {
+        "spellings": pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)], "large_binary"),
+        "margin": _PATTERN_REACH + max(map(len, added.values()), default=0),
+    }
 
 
 def _leaves(docs: DataFrame, leaf_bytes: int) -> DataFrame:
@@ -140,7 +132,7 @@ def encode_texts(
     A null or empty text has no ids. Every row gives one row, also with a null or repeated id, and
     an empty table gives none. Other columns are ignored.
     """
-    definition = _shared_definition(docs, tokenizer_path)
+    definition = docs.sparkSession.sparkContext.broadcast(read_codec(tokenizer_path))
     outputs = "ids array<int>" + ", decoded string" * round_trip
 
     def results(codec: ByteLevelCodec, ids: pa.ListArray) -> dict[str, pa.Array]:
@@ -189,7 +181,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD, as in the `tokenizers` library.
     """
-    definition = _shared_definition(encoded, tokenizer_path)
+    definition = encoded.sparkSession.sparkContext.broadcast(read_codec(tokenizer_path))
 
     def prepare() -> Callable:
         codec = ByteLevelCodec(definition.value)

@@ -1,21 +1,31 @@
-"""Encoding batches of texts with a `tokenizers` file, each distinct word only once."""
+"""Encoding batches of texts with a byte-level BPE file of the `tokenizers` library.
+
+A batch is cut where the tokenizer would start a new word anyway, and each distinct word is encoded
+once. Plain words, which are nearly all, are merged side by side in arrays. The library encodes the
+rest, so its normaliser, split pattern and special tokens need no second implementation.
+"""
 
 from __future__ import annotations
 
 import json
 import os
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ebbroute.llm.arrays import bounds_of, byte_rows, is_space, list_rows, portions, text_bytes
 
-_CACHE_BYTES = 24 << 20
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]{1,48}$"
+_PUNCTUATION = '!"#$%&()*,.:;?'
+_PROBE = "It's 1234567 o'clock.\n\n  Naïve CAFÉ,\tand  so on! \r\nEnd (of)\nprobe"
+
 _CALL_BYTES = 16 << 10
-_PROBE = "It's 1234567 o'clock.\n\n  Naïve café,\tand  so on! \r\nEnd"
+_NEVER = 2**31 - 1
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,13 +33,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_tokenizer(path: str) -> str:
-    """A tokenizer's definition, without padding or truncation, for tasks to build it from.
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    stand_ins = map(chr, range(256, 512))
+    characters = map(chr, range(256))
+    return [char if char > " " and char.isprintable() else next(stand_ins) for char in characters]
+
 
-    Tokenizers whose tokens reach from a word into the white space after it are refused.
+def read_tokenizer(path: str) -> dict:
+    """A tokenizer without padding or truncation, as plain values for tasks to build it from.
+
+    Tokenizers that split or normalise a test sentence in another way than expected are refused.
     """
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
-    definition = json.dumps(settings | {"padding": None, "truncation": None})
+    ids, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+    special = "".join(token["content"] for token in settings["added_tokens"])
+    definition = {
+        "json": json.dumps(settings | {"padding": None, "truncation": None}),
+        "merges": np.array([(ids[a] << 32 | ids[b], ids[a + b]) for a, b in pairs]).T.copy(),
+        "bytes": np.array([[ids[char + end] for char in byte_alphabet()] for end in ("", suffix)]),
+        "marks_word_ends": bool(suffix),
+        "normalises": settings["normalizer"] is not None,
+        "punctuation": "".join(char for char in _PUNCTUATION if char not in special),
+    }
     encoder = WordEncoder(definition)
     whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
     if encoder.encode(pa.array([_PROBE]))[0].tolist() != whole:
@@ -37,50 +64,79 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
-def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where texts start, and where white space follows a character that certainly is none."""
-    solid = data - np.uint8(0x21) < 0x5E
-    solid[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = solid[:-1] & is_space(data[1:])
-    cut[bounds] = True
-    return np.flatnonzero(cut)
-
-
 class WordEncoder:
-    """Gives the library's ids, and remembers those of a bounded number of words."""
+    """Gives the same ids as the library, many times faster."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, definition: dict):
+        self.tokenizer, self._definition = Tokenizer.from_str(definition["json"]), definition
+        self._pairs, self._merged = pd.Index(definition["merges"][0]), definition["merges"][1]
+        self._is_letter, self._is_mark = (
+            np.isin(np.arange(256), list(chars.encode()))
+            for chars in (ascii_letters, definition["punctuation"])
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and their bounds."""
         data, bounds = text_bytes(texts)
-        cuts = _word_bounds(data, bounds)
-        words = pc.dictionary_encode(byte_rows(data, cuts))
-        entries = self._look_up(words.dictionary)
-        ids = self._ids.take(entries).take(words.indices)
+        cuts = self._word_bounds(data, bounds)
+        coded = pc.dictionary_encode(byte_rows(data, cuts))
+        words = coded.dictionary.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        found = [(plain[which], ids) for which, ids in self._merge(words.take(plain))]
+        for call in portions(pc.binary_length(words).to_numpy()[others], _CALL_BYTES):
+            found.append((others[call], self._ask_library(words.take(others[call]))))
+        rows, ids = zip(*found)
+        ids = pa.concat_arrays(ids).take(np.argsort(np.concatenate(rows))).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            # Common words were met first, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        entries = np.full(len(words), -1)
-        entries[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        calls = portions(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode_each(new[c]) for c in calls)])
-        self._words = pa.concat_arrays([self._words, new])
-        return entries
-
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where texts start, where letters meet punctuation, and around certain white space."""
+        solid = data - np.uint8(0x21) < 0x5E
+        solid[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = solid[:-1] & is_space(data[1:])
+
+        marks = 2 + np.flatnonzero(data[2:] - np.uint8(0x21) < 0x1F)
+        last, before = data[marks - 1], data[marks - 2]
+        accented = (before == 0xC3) & (last & 0x1F != 0x17)
+        cut[marks] = self._is_mark[data[marks]] & (self._is_letter[last] | accented)
+        breaks = np.flatnonzero(data[:-1] == ord("\n"))
+        cut[breaks + 1] |= cut[breaks] & (solid[breaks + 1] | (data[breaks + 1] == 0xC3))
+        cut[bounds] = True
+        return np.flatnonzero(cut)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer(left << 32 | right) & _NEVER
+
+    def _merge(self, words: pa.Array) -> list[tuple[np.ndarray, pa.ListArray]]:
+        """Merge the best pair of every word at once, until none has any; gives rows and their ids."""
+        if self._definition["normalises"]:
+            words = pc.utf8_lower(words)
+        if self._definition["marks_word_ends"]:
+            words = pc.ascii_ltrim(words, " ")
+        (data, bounds), (inner, final) = text_bytes(words), self._definition["bytes"]
+        symbols = inner.take(data)
+        symbols[bounds[1:] - 1] = final.take(data[bounds[1:] - 1])
+        symbols, sizes = np.insert(symbols, bounds[1:], _NEVER), np.diff(bounds) + 1
+        ranks, rows, finished = self._ranks(symbols, np.roll(symbols, -1)), np.arange(len(words)), []
+        while len(rows) or not finished:
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds_of(sizes)[:-1])
+            going = best >> 32 != _NEVER
+            at = best[going] & _NEVER
+            symbols[at] = self._merged[ranks[at]]
+            ranks[at - 1] = self._ranks(symbols[at - 1], symbols[at])
+            ranks[at] = self._ranks(symbols[at], symbols[at + 2])
+            staying = np.repeat(going, sizes)
+            ids = symbols[~staying & (symbols != _NEVER)].astype(np.int32)
+            finished.append((rows[~going], list_rows(ids, bounds_of(sizes[~going] - 1))))
+            staying[at + 1] = False
+            kept = np.flatnonzero(staying)
+            symbols, ranks, rows, sizes = symbols[kept], ranks[kept], rows[going], sizes[going] - 1
+        return finished
+
+    def _ask_library(self, words: pa.Array) -> pa.ListArray:
+        strings = words.to_numpy(zero_copy_only=False).tolist()
         found = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
         return list_rows(pa.array(found.ids, pa.int32()), bounds_of(counts))
