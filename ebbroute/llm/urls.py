@@ -49,7 +49,7 @@ def _winning_rules(targets: DataFrame, rules: DataFrame, labels: list, lengths:
     """The rule that decides each distinct (`host`, `path`), by the fingerprint `target` of both."""
     suffixes = F.transform(
         F.lit(labels).cast("array<int>"),
-        lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), count),
+        lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count),
     )
     prefixes = F.transform(F.lit(lengths).cast("array<int>"), lambda size: F.left("path", size))
     expressions = (
@@ -95,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow") ->
     )
 
     # URLs that agree as far as any rule reaches are looked up once, however hot their host is.
-    host = F.substring_index("host", ".", max(labels, default=0))
+    host = F.substring_index("host", ".", -max(labels, default=0))
     path = F.substring("path", 1, max(lengths, default=0))
     targets = pages.select(host.alias("host"), path.alias("path")).distinct()
     winners = materialise(_winning_rules(targets, rules, sorted(labels), sorted(lengths)))
