@@ -1,22 +1,76 @@
-"""Moving people along the pairs of one block. `place` and `city` number each pair's two ends."""
+"""Filling the cities around one block of places, nearest pair first."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+_PLACES_AT_ONCE = 128
+
+
+def distances(
+    places: np.ndarray, cities: np.ndarray, reach: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For a few places at a time: their slice, the cities around them, and the distances there.
+
+    A site is a row of latitude and longitude. Two more columns make it a box with those half sides,
+    measured to its far corner. Distances beyond `reach` are infinite.
+    """
+    for start in range(0, len(places), _PLACES_AT_ONCE):
+        some = places[start : start + _PLACES_AT_ONCE]
+        gaps = np.maximum(some[:, :2].min(0) - cities[:, :2], cities[:, :2] - some[:, :2].max(0))
+        if len(around := np.flatnonzero((gaps <= reach).all(axis=1))):
+            sides = [some[:, axis, None] - cities[around, axis] for axis in (0, 1)]
+            if some[:, 2:].any() or cities[around, 2:].any():
+                sides = [abs(sides[a]) + some[:, 2 + a, None] + cities[around, 2 + a] for a in (0, 1)]
+            lengths = np.sqrt(sides[0] * sides[0] + sides[1] * sides[1])
+            lengths[lengths > reach] = np.inf
+            yield slice(start, start + len(some)), around, lengths
+
 
-def fill_in_order(
-    place: np.ndarray, city: np.ndarray, people: np.ndarray, limit: np.ndarray
-) -> np.ndarray:
-    """Let each pair in turn move all it can while its city's intake stays within its `limit`.
+def admit(city: np.ndarray, amount: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each claim get in, and which claims take a city's last room.
 
-    Returns three rows: the people waiting and the city's intake before each pair, and its move.
+    Claims are sorted by city, and then by their right to it.
     """
-    waiting, intake = people.tolist(), [0] * (city.max(initial=0) + 1)
-    steps = []
-    for source, target, most in zip(place.tolist(), city.tolist(), limit.tolist()):
-        moved = max(0, min(waiting[source], most - intake[target]))
-        steps.append((waiting[source], intake[target], moved))
-        waiting[source] -= moved
-        intake[target] += moved
-    return np.array(steps, dtype=np.int64).reshape(-1, 3).T.copy()
+    before = np.cumsum(amount) - amount
+    free = room[city] - (before - before[np.searchsorted(city, city)])
+    return free.clip(0, amount), (free > 0) & (free <= amount)
+
+
+def settle_nearest_first(
+    places: dict[str, np.ndarray],
+    cities: dict[str, np.ndarray],
+    claims: list[np.ndarray],
+    reach: float,
+) -> list[np.ndarray]:
+    """Extend `claims` (place, city, distance, amount) until nobody can get in anywhere.
+
+    Places have a `site`, an `id` and `people`. Cities, sorted by id, have a `site`, `room` and a
+    cut-off (`last_distance`, `last_id`) from which on they refuse. People claim the nearest city
+    that does not refuse them, and an overfull city turns away its farthest claims.
+    """
+    ids, room = places["id"], cities["room"]
+    last_distance, last_id = cities["last_distance"].copy(), cities["last_id"].copy()
+    waiting = places["people"].copy()
+    np.subtract.at(waiting, claims[0], claims[3])
+    while len(active := np.flatnonzero(waiting)):
+        best, length = np.zeros(len(active), np.int64), np.full(len(active), np.inf)
+        for rows, around, lengths in distances(places["site"][active], cities["site"], reach):
+            ties = (lengths == last_distance[around]) & (ids[active[rows], None] >= last_id[around])
+            lengths[ties | (lengths > last_distance[around])] = np.inf
+            best[rows], length[rows] = around[lengths.argmin(axis=1)], lengths.min(axis=1)
+        new = (column[length < np.inf] for column in (active, best, length, waiting[active]))
+        claims = place, city, distance, amount = [*map(np.append, claims, new)]
+        waiting[active] = 0
+
+        order = np.flatnonzero(np.isin(city, best))
+        order = order[np.lexsort((ids[place[order]], distance[order], city[order]))]
+        admitted, is_last = admit(city[order], amount[order], room)
+        last = order[is_last]
+        last_distance[city[last]], last_id[city[last]] = distance[last], ids[place[last]]
+        np.add.at(waiting, place[order], amount[order] - admitted)
+        amount[order] = admitted
+        claims = [column[amount > 0] for column in claims]
+    return claims

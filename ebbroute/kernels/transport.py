@@ -1,147 +1,99 @@
-"""The transport problem of one block: moving people to cities of limited room at least cost."""
+"""The transport problem of one tile, by an auction for the cities' room (Bertsekas, 1989).
 
-from __future__ import annotations
+All waiting people bid at once for the city that is cheapest in distance plus price. An overfull
+city keeps its highest bids, and the lowest of them becomes its price. Bids go in whole steps, so
+everyone ends within two steps of their best option. Finer and finer steps then close the gap.
+"""
 
-import heapq
-import math
-from collections.abc import Sequence
+from __future__ import annotations
 
 import numpy as np
 
-from ebbroute.kernels.allocation import fill_in_order
+from ebbroute.kernels.allocation import admit, distances
 
-_MAX_SWEEPS = 100
-_SETTLED_SHARE = 0.002
+_FIRST_STEPS = 32
+_REFINEMENT = 4
 
-# Exponentials are taken per pair only this often, and per city in between. Longer could overflow.
-_SWEEPS_PER_BASE = 10
+# Costs closer than this share of the penalty are equal, which lets a plan that costs nothing pass.
+RESOLUTION = 1e-12
 
 
-class Transport:
-    """Pairs (`place`, `city`, `cost`) sorted by place. Staying behind costs `penalty` a person."""
+class Auction:
+    """Sites as `distances` takes them. Staying behind costs `penalty` a person."""
 
     def __init__(
         self,
-        place: np.ndarray,
-        city: np.ndarray,
-        cost: np.ndarray,
+        places: np.ndarray,
         people: np.ndarray,
+        cities: np.ndarray,
+        room: np.ndarray,
+        reach: float,
         penalty: float,
     ):
-        self.place, self.city, self.cost = place, city, cost
-        self.people, self.penalty = people, penalty
-        self.first = np.searchsorted(place, np.arange(len(people)))
-
-    def balance(
-        self, room: np.ndarray, price: np.ndarray, softnesses: Sequence[float], elsewhere=0.0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Raise the price of overfull cities until demand fits (Sinkhorn scaling; Cuturi, 2013).
-
-        A place spreads its people over its options in proportion to exp(-offer / softness).
-        `elsewhere` is other blocks' demand at the starting `price`. Returns the prices and each
-        pair's fractional flow.
-        """
-        start = price
-        for softness in softnesses:
-            for sweep in range(_MAX_SWEEPS):
-                if sweep % _SWEEPS_PER_BASE == 0:
-                    base, (offer, best) = price, self._offers(price)
-                    at_base = np.exp((best[self.place] - offer) / softness)
-                    staying = np.exp((best - self.penalty) / softness)
-                liking = at_base * np.exp((base - price) / softness)[self.city]
-                scale = self.people / (np.add.reduceat(liking, self.first) + staying)
-                flow = liking * scale[self.place]
-                others = elsewhere * np.exp(np.minimum((start - price) / softness, 50))
-                demand = np.bincount(self.city, flow, len(room)) + others
-                misfit = np.where(price > 0, np.abs(demand - room), np.maximum(demand - room, 0))
-                if misfit.sum() <= _SETTLED_SHARE * flow.sum() or sweep == _MAX_SWEEPS - 1:
-                    break
-                crowding = np.log(np.maximum(demand, 1e-9) / np.maximum(room, 1e-9))
-                price = np.maximum(price + softness * crowding, 0.0)
-        return price, flow
-
-    def plan(
-        self, room: np.ndarray, price: np.ndarray, softnesses: Sequence[float], tolerance: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Prices, and whole-number moves that they prove to be within `tolerance` of the best.
-
-        Rounding the balanced flows almost always does. If not, the slower exact method takes over.
-        """
-        price, flow = self.balance(room, price, softnesses)
-        moved = self._whole_people(flow, room)
-        cost = moved @ self.cost + (self.people.sum() - moved.sum()) * self.penalty
-        bound = self.people @ self._offers(price)[1] - room @ price
-        return (price, moved) if cost <= (1 + tolerance) * bound else self._exact(room)
-
-    def _offers(self, price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's cost with its city's price, and each place's cheapest option."""
-        offer = self.cost + price[self.city]
-        return offer, np.minimum(np.minimum.reduceat(offer, self.first), self.penalty)
-
-    def _whole_people(self, flow: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """Make flows whole numbers within every limit. Larger remainders are topped up first."""
-        place, city = self.place, self.city
-        demand = np.bincount(city, flow, len(room))
-        fitted = flow * np.minimum(1.0, room / np.maximum(demand, 1e-9))[city]
-        moved = np.floor(fitted).astype(np.int64)
-        waiting = self.people - np.add.reduceat(moved, self.first)
-        free = room - np.bincount(city, moved, len(room)).astype(np.int64)
-        order = np.argsort(moved - fitted, kind="stable")
-        for pair in order[(fitted - moved)[order] > 0.01].tolist():
-            if waiting[place[pair]] and free[city[pair]]:
-                moved[pair] += 1
-                waiting[place[pair]] -= 1
-                free[city[pair]] -= 1
-        moved[order] += fill_in_order(place[order], city[order], waiting, free[city[order]])[2]
-        return moved
-
-    def _exact(self, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Successive shortest paths: each place displaces others along the cheapest chain."""
-        pairs, places = len(self.cost), range(len(self.people))
-        # Staying behind is one more pair per place, to a city without limit.
-        place = [*self.place.tolist(), *places]
-        city = self.city.tolist() + [len(room)] * len(places)
-        cost = self.cost.tolist() + [self.penalty] * len(places)
-        ends = [*self.first.tolist(), pairs]
-        options = [[*range(ends[at], ends[at + 1]), pairs + at] for at in places]
-        free, moved = [*room.tolist(), math.inf], [0] * len(cost)
-        price, in_use = [0.0] * len(free), [set() for _ in free]
-
-        def cheapest_chain(source: int) -> tuple[list[int], list[int]]:
-            queue = sorted((cost[pair] + price[city[pair]], pair, -1) for pair in options[source])
-            reached = {}
-            while True:
-                length, pair, given_up = step = heapq.heappop(queue)
-                if reached.setdefault(city[pair], step) is not step:
-                    continue
-                if free[city[pair]]:
-                    break
-                for guest in in_use[city[pair]]:
-                    base = length - cost[guest] - price[city[guest]]
-                    for other in options[place[guest]]:
-                        if city[other] not in reached:
-                            offer = cost[other] + price[city[other]]
-                            heapq.heappush(queue, (base + offer, other, guest))
-            for host, (earlier, _, _) in reached.items():
-                price[host] += max(length - earlier, 0.0)
-            gains, losses = [pair], []
-            while given_up >= 0:
-                losses.append(given_up)
-                _, pair, given_up = reached[city[given_up]]
-                gains.append(pair)
-            return gains, losses
-
-        for source, waiting in enumerate(self.people.tolist()):
-            while waiting:
-                gains, losses = cheapest_chain(source)
-                amount = min(waiting, free[city[gains[0]]], *(moved[pair] for pair in losses))
-                for pair in gains:
-                    moved[pair] += amount
-                    in_use[city[pair]].add(pair)
-                for pair in losses:
-                    moved[pair] -= amount
-                    if not moved[pair]:
-                        in_use[city[pair]].remove(pair)
-                free[city[gains[0]]] -= amount
-                waiting -= amount
-        return np.array(price[:-1]), np.array(moved[:pairs])
+        self.places, self.people, self.cities, self.room = places, people, cities, room
+        self.reach, self.penalty = reach, penalty
+
+    def solve(self, tolerance: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Prices, and moves (place, city, distance, amount) that they prove within `tolerance`."""
+        everyone, population = np.arange(len(self.people)), self.people.sum()
+        price, step, discount = np.zeros(len(self.room)), self.penalty / _FIRST_STEPS, 0.0
+        while True:
+            price, moves = self._bid(np.floor((price - discount).clip(0) / step), step)
+            price, (_, city, distance, amount) = price * step, moves
+            cost = amount @ distance + (population - amount.sum()) * self.penalty
+            bound = self.people @ self._options(everyone, price, 1.0)[2] - self.room @ price
+            if cost <= (1 + tolerance) * bound or step < RESOLUTION * self.penalty / 8:
+                return price, moves
+            # Prices only rise, so a city that started too dear stays empty until it starts cheaper.
+            unsold = price @ (self.room - np.bincount(city, amount, len(price)))
+            if unsold > 2 * step * population:
+                discount *= 2
+            else:
+                step, discount = step / _REFINEMENT, 2 * step
+
+    def _options(self, places: np.ndarray, price: np.ndarray, step: float) -> tuple:
+        """Each place's best city, its distance, and the two lowest costs, staying included."""
+        best, length = np.zeros(len(places), np.int64), np.zeros(len(places))
+        first, second = np.full((2, len(places)), np.inf)
+        for rows, around, lengths in distances(self.places[places], self.cities, self.reach):
+            costs = lengths / step + price[around]
+            chosen = np.arange(len(costs)), costs.argmin(axis=1)
+            best[rows], length[rows], first[rows] = around[chosen[1]], lengths[chosen], costs[chosen]
+            costs[chosen] = np.inf
+            second[rows] = costs.min(axis=1)
+        return best, length, *np.minimum([first, second], self.penalty / step)
+
+    def _bid(self, price: np.ndarray, step: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Bid from these prices, counted in steps, until those still waiting no longer matter."""
+        waiting, bidder = self.people.copy(), np.full(len(self.people), -1)
+        claims = [np.zeros(0, kind) for kind in (int, int, float, int, float)]
+        while waiting.sum() * self.penalty > step * self.people.sum():
+            active = np.flatnonzero(waiting)
+            best, length, first, second = self._options(active, price, step)
+            moving = first < self.penalty / step
+
+            # A bidder renews its standing claims too, and merges the one on its best city.
+            place, city, distance, amount, bid = claims
+            bidder[active] = np.arange(len(active))
+            own = np.flatnonzero(bidder[place] >= 0)
+            by = bidder[place[own]]
+            again = (city[own] == best[by]) & moving[by]
+            bid[own] = np.maximum(np.ceil(first[by]) - np.ceil(distance[own] / step) + 1, bid[own])
+            waiting[place[own[again]]] += amount[own[again]]
+            amount[own[again]] = 0
+            offer = np.ceil(second) - np.ceil(length / step)
+            new = [column[moving] for column in (active, best, length, waiting[active], offer)]
+            new[-1] = np.maximum(new[-1], price[best[moving]]) + 1
+            standing = (column[amount > 0] for column in claims)
+            claims = place, city, distance, amount, bid = [*map(np.append, standing, new)]
+            waiting[active], bidder[active] = 0, -1
+
+            wanted = np.zeros(len(price), bool)
+            wanted[best[moving]] = True
+            order = np.flatnonzero(wanted[city])
+            order = order[np.lexsort((-bid[order], city[order]))]
+            admitted, is_last = admit(city[order], amount[order], self.room)
+            price[city[order[is_last]]] = bid[order[is_last]]
+            np.add.at(waiting, place[order], amount[order] - admitted)
+            amount[order] = admitted
+        return price, [column[claims[3] > 0] for column in claims[:4]]

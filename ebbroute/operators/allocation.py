@@ -2,29 +2,29 @@
 
 Places are (id, lat, lon, people) and cities are (destination_id, lat, lon, room). Moves are
 (id, destination_id, num_evacuees, distance).
+
+Taking pairs in order has the same outcome as deferred acceptance (Gale and Shapley, 1962): people
+claim the nearest city that has not refused them, and a full city refuses its farthest claims. A
+refusal is final whichever claims it was based on, so blocks of places can work on their own. Only
+the claims that stand are ever stored, about one for each place and city, however crowded an area.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbroute.kernels.allocation import fill_in_order
+from ebbroute.kernels.allocation import settle_nearest_first
 from ebbroute.kernels.columns import arrays
 from ebbroute.operators.blocks import blocks_where, by_block, in_blocks
-from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import in_slices, with_total_before
-from ebbroute.workspace import stage, stage_table
+from ebbroute.workspace import discard, stage_table
 
-PAIR_ORDER = ["distance", "id", "destination_id"]
+MOVE = ["id", "destination_id", "num_evacuees", "distance"]
 
-# How many cities a place lists at first, and at most, in one pass. Lists that turn out too short
-# are continued in the next pass, so these affect the running time and never the result.
-FIRST_CHOICES, MOST_CHOICES = 64, 1024
+_CLAIMS = "block int, id bigint, destination_id bigint, num_evacuees bigint, distance double"
 
 
 def remaining(rows: DataFrame, key: str, amount: str, moves: DataFrame) -> DataFrame:
@@ -34,84 +34,76 @@ def remaining(rows: DataFrame, key: str, amount: str, moves: DataFrame) -> DataF
     return left.where(F.col(amount) > 0).drop("_used")
 
 
-def as_moves(pairs: DataFrame) -> DataFrame:
-    """The pairs along which anyone `moved`."""
-    used = pairs.where("moved > 0")
-    return used.selectExpr("id", "destination_id", "moved AS num_evacuees", "distance")
-
-
-def assign_nearest_first(
-    places: DataFrame, cities: DataFrame, reach: float, choices: int = FIRST_CHOICES
-) -> DataFrame:
-    """The moves made when all pairs within `reach`, in `PAIR_ORDER`, each move as many as they can.
+def assign_nearest_first(places: DataFrame, cities: DataFrame, reach: float) -> DataFrame:
+    """The moves made when all pairs within `reach`, by distance and ids, each move all they can.
 
-    Listing all pairs would be quadratic in a crowded area, so a place lists only its nearest
-    cities. The outcome is then right up to the first pair at which a place's list ends with people
-    still waiting. Those moves are kept, and the places and cities not yet used up go on from there.
+    After each pass, a city that several blocks have overfilled together sets its cut-off. Only the
+    blocks whose claims that refuses take part in the next pass.
     """
-    batches = []
+    places, blocks = in_blocks(places, "id")
+    cities = cities.selectExpr("*", "double('inf') AS last_distance", "0L AS last_id")
+    claims = stage_table(_claim(places, None, cities, blocks, reach))
     while True:
-        listed = nearest(places, cities, count=choices, reach=reach, rank="choice")
-        filled, is_final = _fill(listed.where("choice IS NOT NULL"), choices)
-        if is_final is None:
-            return reduce(DataFrame.unionByName, batches, as_moves(filled))
-
-        batches.append(as_moves(filled.where(is_final)))
-        places = stage_table(remaining(places, "id", "people", batches[-1]))
-        cities = stage_table(remaining(cities, "destination_id", "room", batches[-1]))
-        choices = min(2 * choices, MOST_CHOICES)
-
-
-def _until_a_list_ends(filled: DataFrame, choices: int) -> Column | None:
-    """A filter for the pairs up to the first full list that leaves people waiting, if any does."""
-    cut_short = filled.where(f"choice = {choices} AND moved < waiting")
-    last = cut_short.agg(F.min(F.struct(*PAIR_ORDER))).first()[0]
-    if last is None:
-        return None
-    return F.struct(*PAIR_ORDER) <= F.struct(*(F.lit(last[key]).alias(key) for key in PAIR_ORDER))
-
-
-def _fill(pairs: DataFrame, choices: int) -> tuple[DataFrame, Column | None]:
-    """Apply the rule to the given pairs, adding the people `waiting` for each and those `moved`.
-
-    Blocks of places work on their own, each pair knowing how much of its city's room earlier pairs
-    of other blocks have `taken`. A block that broke the rule for lack of that knowledge runs again.
-    Every pass settles at least the first wrong pair, so the passes end in the sequential outcome.
-    That is needed only `_until_a_list_ends`, a filter which is returned too.
-    """
-    pairs, blocks = in_blocks(pairs, "id")
-    pairs = pairs.drop("lat", "lon").withColumn("taken", F.expr("0L"))
-    if blocks == 1:
-        filled = stage(_fill_blocks(pairs, blocks))
-        return filled, _until_a_list_ends(filled, choices)
-
-    pairs = in_slices(pairs, "destination_id", ["distance", "id"])
-    filled = stage_table(_fill_blocks(pairs, blocks))
-    while True:
-        known = with_total_before(filled, "destination_id", ["distance", "id"], "moved", "intake")
-        known = stage_table(known.withColumn("taken", F.expr("intake - own_intake")))
-        is_final = _until_a_list_ends(filled, choices)
-        needed = known if is_final is None else known.where(is_final)
-        mistaken = blocks_where(needed, "moved != least(waiting, greatest(room - intake, 0))")
-        if mistaken is None:
-            return filled, is_final
-        redone = _fill_blocks(known.where(mistaken).select(*pairs.columns), blocks)
-        filled = stage_table(redone.unionByName(known.where(~mistaken).drop("intake")))
-
-
-def _fill_blocks(pairs: DataFrame, blocks: int) -> DataFrame:
-    results = ("waiting", "own_intake", "moved")
-
-    def fill_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in PAIR_ORDER])
-        ids, city_ids, people, room, taken = arrays(
-            block, "id", "destination_id", "people", "room", "taken"
+        intake = claims.groupBy("destination_id").agg(F.sum("num_evacuees").alias("intake"))
+        full = intake.join(cities, "destination_id").where("intake >= room")
+        if full.where("intake > room").isEmpty():
+            return claims.select(*MOVE)
+
+        sliced = in_slices(claims, "destination_id", ["distance", "id"])
+        queued = with_total_before(sliced, "destination_id", ["distance", "id"], MOVE[2], "before")
+        judged = stage_table(
+            queued.join(cities, "destination_id").selectExpr(*claims.columns, "room - before AS free")
+        )
+        cut_offs = judged.where("free BETWEEN 1 AND num_evacuees").select(MOVE[1], "distance", "id")
+        tightened = {f"last_{name}": F.coalesce(name, f"last_{name}") for name in ("distance", "id")}
+        superseded = claims, cities, judged
+        cities = stage_table(
+            cities.join(cut_offs, "destination_id", "left").withColumns(tightened)[cities.columns]
         )
-        _, first, place = np.unique(ids, return_index=True, return_inverse=True)
-        city = np.unique(city_ids, return_inverse=True)[1]
-        for name, values in zip(results, fill_in_order(place, city, people[first], room - taken)):
-            block = block.append_column(name, pa.array(values))
-        return block
-
-    schema = pairs.selectExpr("*", *(f"0L AS {name}" for name in results)).schema.simpleString()
-    return by_block(pairs, blocks).applyInArrow(fill_block, schema)
+        refused = blocks_where(judged, "free < num_evacuees")
+        standing = judged.withColumn("num_evacuees", F.least("num_evacuees", "free")).where("free > 0")
+        renewed = _claim(places.where(refused), standing.where(refused), cities, blocks, reach)
+        claims = stage_table(claims.where(~refused).unionByName(renewed))
+        discard(*superseded)
+
+
+def _cities_around(places: DataFrame, cities: DataFrame, reach: float) -> DataFrame:
+    """Each city once for every block, its `visitor`, that may have a place within reach of it."""
+    side = max(1.001 * reach, 1e-9)
+    row, col = F.floor(F.col("lat") / side).alias("row"), F.floor(F.col("lon") / side).alias("col")
+    cells = places.select(F.col("block").alias("visitor"), row, col).distinct()
+    for axis in ("row", "col"):
+        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    around = cities.select("*", row, col).join(cells.distinct(), ["row", "col"]).drop("row", "col")
+    # Named anew, because places and cities may be two selections from one table.
+    return around.toDF(*around.columns)
+
+
+def _claim(
+    places: DataFrame, standing: DataFrame | None, cities: DataFrame, blocks: int, reach: float
+) -> DataFrame:
+    """The claims of each block once all its people have tried, starting from the `standing` ones."""
+
+    def columns(table: pa.Table, *names: str) -> dict[str, np.ndarray]:
+        site = np.column_stack(arrays(table, "lat", "lon"))
+        return dict(zip(names, arrays(table, *names)), site=site)
+
+    def claim(rows: pa.Table, around: pa.Table) -> pa.Table:
+        own = columns(rows.filter(rows["people"].is_valid()).sort_by("lat"), "id", "people")
+        around = around.sort_by("destination_id")
+        hosts = columns(around, "destination_id", "room", "last_distance", "last_id")
+        ids, city_ids, amount, distance = arrays(rows.filter(rows["people"].is_null()), *MOVE)
+        by_id = np.argsort(own["id"])
+        place = by_id[np.searchsorted(own["id"], ids, sorter=by_id)]
+        held = [place, np.searchsorted(hosts["destination_id"], city_ids), distance, amount]
+        place, city, distance, amount = settle_nearest_first(own, hosts, held, reach)
+        moves = pa.table([own["id"][place], hosts["destination_id"][city], amount, distance], MOVE)
+        moves = moves.group_by(["id", "destination_id", "distance"]).aggregate([(MOVE[2], "sum")])
+        moves = moves.rename_columns({"num_evacuees_sum": "num_evacuees"})
+        return moves.append_column("block", pa.repeat(rows["block"][0], len(moves)))
+
+    if standing is None:
+        standing = places.sparkSession.createDataFrame([], _CLAIMS).limit(0)
+    rows = places.unionByName(standing, allowMissingColumns=True)
+    around = by_block(_cities_around(places, cities, reach), blocks, "visitor")
+    return by_block(rows, blocks).cogroup(around).applyInArrow(claim, _CLAIMS)

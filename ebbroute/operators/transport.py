@@ -1,193 +1,169 @@
 """Assigning people to cities of limited room at nearly the least total distance.
 
-Cities get prices that rise until their demand fits. Any prices also prove a lower bound on the
-cost of every possible plan: what all people would pay for their cheapest option, less what all
-room would earn. The search ends only when its plan is provably close to that bound.
+Sites that lie too close together to matter are pooled, so a crowd costs little more than a single
+place. The map is cut into tiles a few reaches wide. Each is solved with a margin of its neighbours'
+pools around it, and answers for the moves of its own places and the prices of its own cities.
+
+Any prices prove a lower bound on the cost of every possible plan: what all people would pay for
+their cheapest option, less what all room would earn. A plan is returned only once it is provably
+close to that bound, at its true distances. Otherwise pools shrink and tiles grow, which ends, at
+the latest, in the problem as it was given.
 
 Places, cities and moves have the columns described in `ebbroute.operators.allocation`.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
+from ebbroute.functions.geometry import POSITION
 from ebbroute.kernels.columns import arrays
-from ebbroute.kernels.transport import Transport
-from ebbroute.operators.allocation import FIRST_CHOICES, as_moves
-from ebbroute.operators.blocks import by_block, in_blocks
+from ebbroute.kernels.transport import RESOLUTION, Auction
+from ebbroute.operators.allocation import MOVE
+from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.nearest import nearest
-from ebbroute.operators.within import BUCKET, in_own_bucket
-from ebbroute.workspace import stage_table
+from ebbroute.workspace import busy_tasks, discard, stage_table
 
-_PAIR = ["id", "lat", "lon", "people", "destination_id", "room", "distance", "price"]
+_TILE_REACHES = 8
+_MARGIN_SHARE = 3 / 8
+_POOL_ROWS = 1000
 
-_HALVINGS = 7
-_MAX_PASSES = 300
+# Tile edges lie a third of the way along a tile, so that no edge survives when tiles double.
+_TILE_SHIFT = 1 / 3
+
+_ANSWERS = "source bigint, target bigint, amount bigint, length double, price double"
 
 
 def assign_least_travel(
-    places: DataFrame,
-    cities: DataFrame,
-    reach: float,
-    penalty: float,
-    tolerance: float,
-    choices: int = FIRST_CHOICES,
+    places: DataFrame, cities: DataFrame, reach: float, penalty: float, tolerance: float
 ) -> DataFrame:
     """Moves of at most `reach` whose cost is within `tolerance` of the least possible.
 
-    Each person costs the distance travelled, or `penalty` if left unplaced. A place starts with
-    its nearest cities only. Where more are in reach, it keeps adding ones that are cheap at the
-    current prices until the bound holds over all of them.
+    Each person costs the distance travelled, or `penalty` if left unplaced. The plan depends on
+    these arguments alone, and on no setting of the session.
     """
-    pairs = _cheapest_pairs(places, cities.withColumn("price", F.lit(0.0)), reach, choices)
-    for attempt in count():
-        solved = _solve(pairs, penalty, 0.8 * tolerance)
-        if solved.groupBy("id").count().where(F.col("count") >= choices).isEmpty():
-            return as_moves(solved)
-        prices = solved.groupBy("destination_id").agg(F.max("price").alias("price"))
-        priced = cities.join(prices, "destination_id", "left").fillna(0.0, ["price"])
-        offers = _cheapest_pairs(places, priced, reach, 1)
-        both = solved.select(*_PAIR, "moved").unionByName(offers, allowMissingColumns=True)
-        pairs = stage_table(both.groupBy(*_PAIR).agg(total("moved").alias("moved")))
-        if _is_proven(pairs, penalty, tolerance):
-            return as_moves(pairs)
-        varied = _varied_pairs(places, priced, reach, choices, seed=attempt)
-        pairs = pairs.select(*_PAIR).unionByName(varied).distinct()
-
-
-def _cheapest_pairs(
-    places: DataFrame, cities: DataFrame, reach: float, choices: int, layer: str | None = None
-) -> DataFrame:
-    listed = nearest(places, cities, count=choices, reach=reach, layer=layer, toll="price")
-    return listed.where("destination_id IS NOT NULL").select(*_PAIR)
+    if min(reach, penalty, tolerance) <= 0:
+        raise ValueError("Reach, penalty and tolerance must be positive.")
+    sites = places.selectExpr("false AS is_city", "id", *POSITION, "people AS amount").union(
+        cities.selectExpr("true", "destination_id", *POSITION, "room")
+    )
+    pool_side, tile_side = tolerance * reach / 8, _TILE_REACHES * reach
+    while True:
+        members = stage_table(_in_pools(sites, pool_side))
+        answers = stage_table(_solve_tiles(members, tile_side, reach, penalty, tolerance / 2))
+        moves = stage_table(_hand_out(answers, members).where(F.col("distance") <= reach))
+        prices = answers.where("price IS NOT NULL").selectExpr("target AS pool", "price")
+        priced = stage_table(members.join(prices, "pool").select(*POSITION, "amount", "price"))
+        cost, bound, people = _cost_and_bound(places, moves, priced, reach, penalty)
+        discard(members, answers, priced)
+        if cost <= (1 + tolerance) * bound + people * penalty * RESOLUTION:
+            return moves
+        discard(moves)
+        pool_side, tile_side = min(pool_side / 4, tolerance * cost / people / 8), 2 * tile_side
+
+
+def _sum_before(amount: str, window: Window) -> Column:
+    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(running) - F.col(amount)
+
+
+def _in_pools(sites: DataFrame, side: float) -> DataFrame:
+    """Add each site's `pool`, and the `start` of its share when the pool's amounts are lined up."""
+    cell = F.xxhash64("is_city", *(F.rint(F.col(axis) / side) for axis in POSITION))
+    sites = sites.withColumn("cell", cell)
+    share = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / _POOL_ROWS))
+    return (
+        join_summary(sites, sites.groupBy("cell").count(), ["cell"])
+        .withColumn("pool", F.xxhash64("cell", share))
+        .withColumn("start", _sum_before("amount", Window.partitionBy("pool").orderBy("id")))
+        .drop("cell", "count")
+    )
 
 
-def _varied_pairs(
-    places: DataFrame, cities: DataFrame, reach: float, choices: int, seed: int
+def _solve_tiles(
+    members: DataFrame, side: float, reach: float, penalty: float, tolerance: float
 ) -> DataFrame:
-    """Each place's cheapest cities within a random lot, with enough lots to cover a crowded area.
-
-    Places that lie together would otherwise all list the same few cities, pass after pass.
-    """
-    crowds = in_own_bucket(cities, 2 * reach).groupBy(*BUCKET).count()
-    lots = crowds.agg(F.ceil(F.max("count") / choices)).first()[0]
-    places, cities = (
-        rows.withColumn("lot", F.pmod(F.xxhash64(key, F.lit(seed)), lots))
-        for rows, key in ((places, "id"), (cities, "destination_id"))
+    """The `amount` moved from each `source` pool to each `target`, and each target's `price`."""
+
+    def solve(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("lat", "ascending"), ("pool", "ascending")])
+        sides = tile.filter(pc.invert(tile["is_city"])), tile.filter(tile["is_city"])
+        places, cities = (np.column_stack(arrays(s, *POSITION, "half_lat", "half_lon")) for s in sides)
+        (source, people, own_place), (target, room, own_city) = (
+            arrays(pools, "pool", "amount", "is_own") for pools in sides
+        )
+        price, moves = Auction(places, people, cities, room, reach, penalty).solve(tolerance)
+        place, city, length, amount = (column[own_place[moves[0]]] for column in moves)
+        flows = {"source": source[place], "target": target[city], "amount": amount, "length": length}
+        prices = {"target": target[own_city], "price": price[own_city]}
+        return pa.concat_tables(map(pa.table, (flows, prices)), promote_options="default")
+
+    def tile_of(axis: str, margins: int = 0) -> Column:
+        return F.floor(F.col(axis) / side + _TILE_SHIFT + margins * _MARGIN_SHARE)
+
+    pools = members.groupBy("pool", "is_city").agg(
+        F.sum("amount").alias("amount"),
+        *(F.expr(f"(max({axis}) + min({axis})) / 2").alias(axis) for axis in POSITION),
+        *(F.expr(f"(max({axis}) - min({axis})) / 2").alias(f"half_{axis}") for axis in POSITION),
     )
-    return _cheapest_pairs(places, cities, reach, choices, layer="lot")
-
-
-def _is_proven(pairs: DataFrame, penalty: float, tolerance: float) -> bool:
-    """Whether the cost of what `moved` is within `tolerance` of the bound that `price` gives."""
-    unplaced = F.col("people") - F.sum("moved")
-    best_option = F.least(F.expr("min(distance + price)"), F.lit(penalty))
-    paid = pairs.groupBy("id", "people").agg(
-        (F.expr("sum(moved * distance)") + unplaced * penalty).alias("cost"),
-        (F.col("people") * best_option).alias("bound"),
+    return (
+        pools.withColumn("row", F.explode(F.sequence(tile_of("lat", -1), tile_of("lat", 1))))
+        .withColumn("col", F.explode(F.sequence(tile_of("lon", -1), tile_of("lon", 1))))
+        .withColumn("is_own", (F.col("row") == tile_of("lat")) & (F.col("col") == tile_of("lon")))
+        .repartition(busy_tasks(members.sparkSession), "row", "col")
+        .groupBy("row", "col")
+        .applyInArrow(solve, _ANSWERS)
     )
-    earned = pairs.groupBy("destination_id").agg(F.expr("-max(room * price) AS bound"))
-    terms = paid.unionByName(earned, allowMissingColumns=True)
-    cost, bound, people = terms.agg(total("cost"), total("bound"), total("people")).first()
-    return cost <= (1 + tolerance) * bound + people * penalty * 1e-12
-
-
-def _hardening(penalty: float) -> list[float]:
-    """Softnesses from one that lets prices travel far to one at which choices are nearly firm."""
-    return [penalty / 4 / 2**step for step in range(_HALVINGS)]
 
 
-def _solve(pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Add `moved` and update `price` until the plan is proven for the given pairs.
+def _hand_out(answers: DataFrame, members: DataFrame) -> DataFrame:
+    """Moves between sites from flows between pools, less what overfills a pool of cities.
 
-    Blocks of places bid for quotas in the cities they share, and each plans within its own. What
-    the room is `worth` to those plans, averaged over the quotas, usually proves them at once.
-    Otherwise the bidding goes on, and hardens as the blocks come to agree.
+    The flows of a pool are lined up beside its members. A move is where a flow overlaps both a
+    place and a city.
     """
-    state, blocks = in_blocks(pairs.select(*_PAIR), "id")
-    softness = _hardening(penalty)[0]
-    if blocks == 1:
-        alone = state.selectExpr("*", "0D AS elsewhere", "room AS quota")
-        return stage_table(_plan_blocks(alone, blocks, penalty, softness, tolerance))
-
-    state = _share_cities(state.selectExpr("*", "double(people) AS flow", "0D AS worth"), softness)
-    for _ in range(_MAX_PASSES):
-        planned = stage_table(_plan_blocks(state, blocks, penalty, softness, tolerance))
-        state = stage_table(_share_cities(planned, softness))
-        for priced in (state.withColumn("price", F.col("worth")), state):
-            if _is_proven(priced, penalty, tolerance):
-                return priced
-        if _blocks_agree(state):
-            softness /= 2
-    raise RuntimeError(f"No plan within {tolerance:.1%} of the least cost in {_MAX_PASSES} passes.")
-
-
-def _blocks_agree(state: DataFrame) -> bool:
-    return state.agg(F.expr("sum(abs(flow - bid)) <= 0.02 * sum(flow)")).first()[0]
-
-
-def _share_cities(state: DataFrame, softness: float) -> DataFrame:
-    """Settle one `price` per city, and tell each block its `quota` and the demand `elsewhere`.
-
-    The windows see one row per city and block, however many places want the city.
-    """
-    city = Window.partitionBy("destination_id")
-    in_turn = city.orderBy("block")
-    price, demand, room, highest = map(F.col, ("price", "demand", "room", "highest"))
-    crowding = F.log(F.sum(demand * F.exp((price - highest) / softness)).over(city) / room)
-    correction = F.exp((price - F.col("agreed")) / softness)
-    handed_out = F.round(room * F.sum(demand).over(in_turn) / F.sum(demand).over(city))
-    terms = (
-        state.groupBy("destination_id", "block", "room", "price", "worth")
-        .agg(F.greatest(F.sum("flow"), F.lit(1e-9)).alias("demand"))
-        .withColumn("highest", F.max(price).over(city))
-        .withColumn("agreed", F.greatest(highest + softness * crowding, F.lit(0.0)))
-        .withColumns({"correction": correction, "demand": demand * correction})
-        .withColumn("handed_out", handed_out.cast("bigint"))
-        .select(
-            "destination_id",
-            "block",
-            "correction",
-            F.col("agreed").alias("price"),
-            F.sum("worth").over(city).alias("worth"),
-            (F.sum(demand).over(city) - demand).alias("elsewhere"),
-            (F.col("handed_out") - F.lag("handed_out", 1, 0).over(in_turn)).alias("quota"),
-        )
+    flows = answers.where("amount IS NOT NULL").withColumns(
+        {
+            "sent": _sum_before("amount", Window.partitionBy("source").orderBy("length", "target")),
+            "taken": _sum_before("amount", Window.partitionBy("target").orderBy("length", "source")),
+        }
+    )
+    places = members.where("NOT is_city").selectExpr(
+        "pool AS source", "id", *POSITION, "start", "amount AS people"
+    )
+    cities = members.where("is_city").selectExpr(
+        "pool AS target", "id AS destination_id", "struct(lat, lon, start, amount AS room) AS city"
+    )
+    first = "greatest(0, start - sent, city.start - taken)"
+    last = "least(amount, start + people - sent, city.start + city.room - taken)"
+    rise, run = "(lat - city.lat)", "(lon - city.lon)"
+    return (
+        flows.join(places, "source")
+        .where("start < sent + amount AND sent < start + people")
+        .join(cities, "target")
+        .withColumn("num_evacuees", F.expr(f"{last} - {first}"))
+        .withColumn("distance", F.expr(f"sqrt({rise} * {rise} + {run} * {run})"))
+        .where("num_evacuees > 0")
+        .select(*MOVE)
     )
-    bids = state.drop("price", "worth", "elsewhere", "quota")
-    joined = bids.join(terms, ["destination_id", "block"])
-    return joined.withColumns({"bid": F.col("flow"), "flow": F.expr("flow * correction")})
 
 
-def _plan_blocks(
-    state: DataFrame, blocks: int, penalty: float, softness: float, tolerance: float
-) -> DataFrame:
-    """In each block, make a plan within its quotas, and bid for the shared cities with `flow`."""
-    hardening = _hardening(penalty)
-
-    def plan_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("id", "ascending"), ("destination_id", "ascending")])
-        ids, city_ids, cost, people = arrays(block, "id", "destination_id", "distance", "people")
-        _, of_place, place = np.unique(ids, return_index=True, return_inverse=True)
-        _, of_city, city = np.unique(city_ids, return_index=True, return_inverse=True)
-        terms = block.take(of_city)
-        room, quota, price, elsewhere = arrays(terms, "room", "quota", "price", "elsewhere")
-        problem = Transport(place, city, cost, people[of_place], penalty)
-        own_price, moved = problem.plan(quota, price, hardening, 0.75 * tolerance)
-        if elsewhere.any():
-            price, flow = problem.balance(room, price, [softness], elsewhere)
-        else:
-            price, flow = own_price, moved.astype(float)
-        worth = own_price * quota / room
-        results = {"price": price[city], "worth": worth[city], "flow": flow, "moved": moved}
-        return pa.table(dict(zip(block.column_names, block.columns)) | results)
-
-    given = state.select(*_PAIR, "block", "elsewhere", "quota")
-    schema = given.selectExpr("*", "0D AS worth", "0D AS flow", "0L AS moved").schema.simpleString()
-    return by_block(given, blocks).applyInArrow(plan_block, schema)
+def _cost_and_bound(
+    places: DataFrame, moves: DataFrame, priced: DataFrame, reach: float, penalty: float
+) -> tuple[float, float, int]:
+    """What the moves cost, what the prices prove that any plan costs, and how many people."""
+    cheapest = nearest(places, priced.drop("amount"), reach=reach, toll="price")
+    paid = cheapest.select(
+        "people",
+        (F.col("people") * penalty).alias("cost"),
+        (F.col("people") * F.least(F.expr("distance + price"), F.lit(penalty))).alias("bound"),
+    )
+    saved = moves.select((F.col("num_evacuees") * (F.col("distance") - penalty)).alias("cost"))
+    earned = priced.selectExpr("-amount * price AS bound")
+    terms = paid.unionByName(saved, True).unionByName(earned, True)
+    return tuple(terms.agg(total("cost"), total("bound"), total("people")).first())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,12 @@ def fits_broadcast(staged: DataFrame) -> bool:
 
 
 def busy_tasks(spark: SparkSession) -> int:
-    """How many tasks share a step that costs far more than its bytes suggest.
+    """How many tasks share a step that costs far more than its bytes suggest: all, or one per core.
 
     Left to itself, Spark sizes tasks by their bytes, and would give such a step to one or two.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, 2 * spark.sparkContext.defaultParallelism)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,15 +68,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage_table(frame: DataFrame) -> DataFrame:
+def stage_table(frame: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Like `stage`, but as Parquet, for large frames and for the state of a loop.
 
     A checkpoint inherits the size estimate of its plan, which every join in a loop multiplies
-    until planning stalls. A written table starts again from its true size.
+    until planning stalls. A written table starts again from its true size. `folders` names columns
+    that get one subfolder per value, so that a filter on them opens no other.
     """
     spark = frame.sparkSession
     folder = work_folder(spark)
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*folders).parquet(folder)
     staged = spark.read.schema(frame.schema).parquet(folder)
     _staged_folders[staged] = folder
     return staged

@@ -1,12 +1,12 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from ebbroute.session import build_session
-from ebbroute.workspace import BLOCK_ROWS, BROADCAST_ROWS
+from ebbroute.workspace import BLOCK_ROWS, BROADCAST_ROWS, session_settings
 from tests.worlds import odd_world, write_world
 
 
@@ -31,22 +31,7 @@ def spark():
 @pytest.fixture(scope="session")
 def configured(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def change(settings: dict):
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return change
+    return partial(session_settings, spark)
 
 
 @pytest.fixture
@@ -68,18 +53,25 @@ def either_strategy(request):
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_root) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_tables(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_tables(data_root) -> str:
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -2,9 +2,13 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
+from ebbroute.kernels.transport import Auction
+from ebbroute.operators import allocation
 from ebbroute.operators.allocation import assign_nearest_first
 from ebbroute.operators.transport import assign_least_travel
 from ebbroute.plans.capacity import capacity_limited_plan, least_travel_plan
@@ -14,8 +18,8 @@ from tests.comparing import assert_same_rows, defined, tuples
 
 REACH, PENALTY = 0.1, 0.2
 
-# (cities listed per place, pairs per block): one pass, lists that fall short, and many blocks.
-STRATEGIES = [(64, 100_000), (2, 100_000), (64, 150)]
+# Places per block: all in one, and a few in each.
+BLOCK_SIZES = [100_000, 40, 12]
 
 
 def places_and_cities(tables):
@@ -23,12 +27,12 @@ def places_and_cities(tables):
     return [p for p in inhabited if p["unsafe"]], [p for p in inhabited if p["safe_city"]]
 
 
-def random_problem(seed, largest):
+def random_problem(seed, largest, width=24):
     """Places and cities on a lattice, so that many distances tie, with about room for all."""
     chance = random.Random(seed)
 
     def scatter(count, most):
-        spots = [(chance.randrange(12) / 64, chance.randrange(24) / 64) for _ in range(count)]
+        spots = [(chance.randrange(12) / 64, chance.randrange(width) / 64) for _ in range(count)]
         return [
             {"id": number, "lat": lat, "lon": lon, "population": chance.randint(1, most)}
             for number, (lat, lon) in enumerate(spots)
@@ -37,6 +41,18 @@ def random_problem(seed, largest):
     return scatter(90, largest), scatter(30, 3 * largest + 2)
 
 
+def crowded_problem():
+    """6,000 places and 400 cities in two adjacent cells, with exactly room for all."""
+    chance = random.Random(4)
+    return (
+        [
+            {"id": n, "lat": chance.random() / 256, "lon": chance.random() / 128, "population": size}
+            for n in range(count)
+        ]
+        for count, size in ((6000, 100), (400, 1500))
+    )
+
+
 def as_frames(spark, places, cities):
     return (
         spark.createDataFrame([tuple(row.values()) for row in rows], schema)
@@ -76,30 +92,69 @@ def test_least_travel_plan(spark, tables):
     assert_nearly_optimal([move for move in plan if move[1] is not None], places, cities)
 
 
-@pytest.mark.parametrize(("choices", "block_rows"), [*STRATEGIES, (3, 100)])
-def test_nearest_first_is_exact_with_any_strategy(spark, configured, choices, block_rows):
+@pytest.mark.parametrize("block_rows", BLOCK_SIZES)
+def test_nearest_first_is_exact_in_any_blocks(spark, configured, block_rows):
     places, cities = random_problem(seed=2, largest=50)
     settings = {BLOCK_ROWS: block_rows, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with configured(settings):
-        moves = assign_nearest_first(*as_frames(spark, places, cities), REACH, choices)
+        moves = assign_nearest_first(*as_frames(spark, places, cities), REACH)
     expected = brute_force.nearest_first(places, cities, REACH)
     assert_same_rows(moves, [move for move in expected if move[1] is not None])
 
 
-@pytest.mark.parametrize("largest", [1, 5000])
-@pytest.mark.parametrize(("choices", "block_rows"), STRATEGIES)
-def test_least_travel_is_near_optimal_with_any_strategy(
-    spark, configured, choices, block_rows, largest
+def test_nearest_first_settles_a_crowd_in_few_passes(spark, configured, monkeypatch):
+    places, cities = crowded_problem()
+    expected = brute_force.nearest_first(places, cities, REACH)
+    for block_rows, most_passes in ((200_000, 1), (1500, 30)):
+        monkeypatch.setattr(allocation, "_claim", passes := Mock(wraps=allocation._claim))
+        with configured({BLOCK_ROWS: block_rows}):
+            assert_same_rows(assign_nearest_first(*as_frames(spark, places, cities), REACH), expected)
+        assert passes.call_count <= most_passes
+
+
+@pytest.mark.parametrize(("largest", "width"), [(1, 24), (5000, 24), (50, 120)])
+def test_least_travel_is_near_optimal_and_the_same_with_any_settings(
+    spark, configured, largest, width
 ):
-    places, cities = random_problem(seed=3, largest=largest)
-    with configured({BLOCK_ROWS: block_rows}):
-        frames = as_frames(spark, places, cities)
-        moves = assign_least_travel(*frames, REACH, PENALTY, 0.05, choices)
+    places, cities = random_problem(seed=3, largest=largest, width=width)
+    moves = assign_least_travel(*as_frames(spark, places, cities), REACH, PENALTY, 0.05)
     assert_nearly_optimal(tuples(moves), places, cities)
+    with configured({BLOCK_ROWS: 12, "spark.sql.shuffle.partitions": 3}):
+        reversed_rows = as_frames(spark, places[::-1], cities[::-1])
+        assert_same_rows(assign_least_travel(*reversed_rows, REACH, PENALTY, 0.05), moves)
+
+
+def test_least_travel_finds_room_for_a_crowd(spark):
+    places, cities = crowded_problem()
+    moves = tuples(assign_least_travel(*as_frames(spark, places, cities), REACH, PENALTY, 0.05))
+    ids, city_ids, people, lengths = map(np.array, zip(*moves))
+    assert np.bincount(ids, people).max() == 100 and np.bincount(city_ids, people).max() == 1500
+    cost = people @ lengths + (600_000 - people.sum()) * PENALTY
+
+    # Whatever prices are taken, no plan can cost less than this bound.
+    here, there = (np.array([[row["lat"], row["lon"]] for row in rows]) for rows in (places, cities))
+    price, _ = Auction(here, np.full(6000, 100), there, np.full(400, 1500), REACH, PENALTY).solve(0.02)
+    offers = np.linalg.norm(here[:, None] - there, axis=2) + price
+    assert price.min() >= 0
+    assert cost <= 1.05 * (100 * offers.min(axis=1).clip(max=PENALTY).sum() - 1500 * price.sum())
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_auction_comes_as_close_to_the_optimum_as_asked(seed):
+    places, cities = random_problem(seed, largest=[1, 9, 5000][seed % 3], width=[3, 24][seed % 2])
+    places, cities = places[:30], cities[: 1 + 2 * seed]
+    columns = (
+        (np.array([[row["lat"], row["lon"]] for row in rows]), np.array([r["population"] for r in rows]))
+        for rows in (places, cities)
+    )
+    (here, people), (there, room) = columns
+    _, (_, _, length, amount) = Auction(here, people, there, room, REACH, PENALTY).solve(1e-3)
+    cost = amount @ length + (people.sum() - amount.sum()) * PENALTY
+    assert cost == pytest.approx(brute_force.least_cost(places, cities, REACH, PENALTY), rel=1e-3)
 
 
-def test_least_travel_spreads_one_crowd_over_more_cities_than_a_place_lists(spark):
+def test_least_travel_spreads_one_position_over_many_cities(spark):
     places = [{"id": n, "lat": 0.0, "lon": 0.0, "population": 10 + n % 7} for n in range(120)]
     cities = [{"id": n, "lat": 0.01, "lon": n / 9000, "population": 30} for n in range(60)]
-    moves = assign_least_travel(*as_frames(spark, places, cities), REACH, PENALTY, 0.05, choices=6)
+    moves = assign_least_travel(*as_frames(spark, places, cities), REACH, PENALTY, 0.05)
     assert_nearly_optimal(tuples(moves), places, cities)
