@@ -12,13 +12,13 @@ from ebbroute.operators.lookup import look_up, matching
 from ebbroute.operators.ordered import in_slices, latest_rows, with_next
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import MAP_ELEMENTS, read_table
-from ebbroute.sources.keyed_table import KeyedTable
+from ebbroute.sources.keyed_table import BY_ID, KeyedTable
 from ebbroute.workspace import stage, work_folder
 
 
 def map_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored map: the highest version of each element, with deletions kept as markers."""
-    return KeyedTable(spark, path, MAP_ELEMENTS, ELEMENT)
+    return KeyedTable(spark, path, MAP_ELEMENTS, ELEMENT, BY_ID)
 
 
 def merge_edits(table: KeyedTable, edits: DataFrame) -> None:
@@ -26,7 +26,7 @@ def merge_edits(table: KeyedTable, edits: DataFrame) -> None:
 
     The outcome does not depend on how the edits are batched, ordered or repeated.
     """
-    stored = table.read().selectExpr(*ELEMENT, "version AS stored_version")
+    stored = table.read(near=edits).selectExpr(*ELEMENT, "version AS stored_version")
     compared = look_up(newest_versions(edits), stored, ELEMENT)
     table.upsert(compared.where("stored_version IS NULL OR version > stored_version"))
 
@@ -36,13 +36,16 @@ def map_snapshot_merge(
 ) -> DataFrame:
     """Bring the stored map up to date with the edit feed, and report each element's outcome.
 
-    The extract is stored first unless `output_dir` already holds it.
+    The extract is stored first unless `output_dir` already holds it. Outcomes compare with the map
+    as it was before this feed, also when the same feed is merged again.
     """
     table = map_table(spark, f"{work_folder(spark, output_dir)}/map")
     table.create_if_missing(newest_versions(read_table(spark, data_dir, "map_elements")))
-    merge_edits(table, read_table(spark, data_dir, "map_edits"))
+    edits = read_table(spark, data_dir, "map_edits")
+    before = table.commit_before(edits.select(*ELEMENT, "version"))
+    merge_edits(table, edits)
 
-    extract = table.read(as_of=0).selectExpr(*ELEMENT, "version AS first_version")
+    extract = table.read(as_of=before).selectExpr(*ELEMENT, "version AS first_version")
     outcome = (
         F.when(F.isnull("first_version"), "inserted")
         .when(F.expr("version = first_version"), "kept")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_SUCCESS"
@@ -32,6 +33,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, unless it exists."""
+    file_system, folder = _locate(spark, path)
+    file_system.mkdirs(folder)
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name that is the same for the same rows in any order, and differs for others."""
+    checksum = F.sum(F.shiftrightunsigned(F.xxhash64(*rows.columns), 1).cast("decimal(28)"))
+    return f"{int(rows.agg(checksum).first()[0] or 0):x}"
+
+
 def read_dataset(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -10,19 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbroute.functions.cells import CELLS_PER_DEGREE
 from ebbroute.operators.ordered import latest_rows
-from ebbroute.sources.datasets import is_complete, list_names
+from ebbroute.sources.datasets import content_name, is_complete, list_names, make_folder
 from ebbroute.workspace import stage
 
-_COMMIT_FOLDER = re.compile(r"commit-(\d+)")
+# Ways to divide a table into shards: by one-degree square, or by runs of some millions of ids.
+BY_POSITION = "floor(lat) * 1000 + floor(lon)"
+BY_CELL = f"floor(cell_row / {CELLS_PER_DEGREE}) * 1000 + floor(cell_col / {CELLS_PER_DEGREE})"
+BY_ID = "pmod(shiftright(id, 22), 16384)"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table kept as a snapshot followed by numbered commits that hold only changed rows.
+    """A table kept in one folder per `shard`, followed by numbered commits of changed rows.
 
-    An upsert therefore costs as much as the change, not as the table. Every `snapshot_every`-th
-    commit is a full snapshot again, which keeps reads short; older folders are never touched.
+    An upsert therefore costs as much as the change, and a look-up as much as the shards of its
+    keys. Every `snapshot_every`-th commit folds the changes into new folders for the shards they
+    touch, which keeps reads short; older folders are never changed.
     A commit counts once its write has finished, and writing the same number again replaces it,
     so a writer can repeat whatever it was doing when it stopped. Use one writer at a time.
     """
@@ -31,6 +36,7 @@ class KeyedTable:
     path: str
     schema: str
     key: list[str]
+    shard: str = "0"
 
     snapshot_every = 16
 
@@ -38,10 +44,18 @@ class KeyedTable:
         """The number of the newest finished commit; None for a table never written."""
         return max(self._live_commits(), default=None)
 
+    def commit_before(self, delivery: DataFrame) -> int:
+        """The commit that was the last when a delivery of these very rows was first announced."""
+        name = f"delivery-{content_name(delivery)}-after"
+        if not (noted := self._numbers(self.path, f"{name}-")):
+            noted = [self.last_commit()]
+            make_folder(self.spark, f"{self.path}/{name}-{noted[0]}")
+        return noted[0]
+
     def create_if_missing(self, rows: DataFrame) -> None:
         """Write these rows as commit 0, unless the table exists. Keys may repeat among them."""
         if self.last_commit() is None:
-            self._write(rows.select(*self._columns()), 0)
+            self.upsert(rows, commit=0)
 
     def upsert(
         self, rows: DataFrame, commit: int | None = None, delete_if: Column | None = None
@@ -53,51 +67,76 @@ class KeyedTable:
         if commit is None:
             commit = max(self._live_commits(), default=-1) + 1
         removed = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        changes = rows.select(*self._columns(), removed.alias("_removed"))
-        if commit == 0:
-            changes = changes.where("NOT _removed").drop("_removed")
-        elif self._is_snapshot(commit):
-            changes = self._apply(self.read(as_of=commit - 1), stage(changes))
-        self._write(changes, commit)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after commit `as_of`; none if unwritten."""
+        changes = rows.select(*StructType.fromDDL(self.schema).names, removed.alias("_removed"))
+        if not self._is_snapshot(commit):
+            changes.write.mode("overwrite").parquet(self._folder(commit))
+            return
+        if earlier := self._live_commits(commit - 1):
+            changes = stage(self._latest([changes, *self._changes(earlier)]))
+            changes = self._apply(self._shards(earlier, self._shards_of(changes)), changes)
+        sharded = changes.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
+        sharded.write.mode("overwrite").partitionBy("shard").parquet(self._folder(commit))
+
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after commit `as_of`; none if unwritten.
+
+        With `near`, only the shards that hold the keys of that frame are opened and returned.
+        """
         commits = self._live_commits(as_of)
-        snapshots = [self._folder(commit) for commit in commits if self._is_snapshot(commit)]
-        rows = self.spark.read.schema(self.schema).parquet(*snapshots)
-        reader = self.spark.read.schema(f"{self.schema}, _removed boolean")
-        changes = [
-            reader.parquet(self._folder(commit)).withColumn("_commit", F.lit(commit))
-            for commit in commits
-            if not self._is_snapshot(commit)
-        ]
-        if len(changes) > 1:
-            changes = [latest_rows(reduce(DataFrame.unionByName, changes), self.key, ["_commit"])]
-        return self._apply(rows, changes[0]) if changes else rows
+        wanted = None if near is None else self._shards_of(near)
+        rows, changes = self._shards(commits, wanted), self._changes(commits)
+        if wanted is not None:
+            is_near = f"{self.shard} IN ({', '.join(map(str, wanted)) or 'NULL'})"
+            changes = [changed.where(is_near) for changed in changes]
+        if changes:
+            rows = self._apply(rows, self._latest(changes))
+        return rows.where("NOT _removed").drop("_removed")
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
-        return untouched.unionByName(changes.where("NOT _removed").select(*rows.columns))
+        untouched = rows.where("NOT _removed").join(changes, self.key, "left_anti")
+        return untouched.select(*rows.columns).unionByName(changes)
+
+    def _latest(self, newest_first: list[DataFrame]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        aged = (rows.withColumn("_order", F.lit(-age)) for age, rows in enumerate(newest_first))
+        return latest_rows(reduce(DataFrame.unionByName, aged), self.key, ["_order"]).drop("_order")
+
+    def _changes(self, commits: list[int]) -> list[DataFrame]:
+        return [self._load(self._folder(n)) for n in commits if not self._is_snapshot(n)]
+
+    def _shards(self, commits: list[int], wanted: set[int] | None) -> DataFrame:
+        """The newest folder of each wanted shard. Removed keys are marked, so none is ever empty."""
+        newest = {
+            shard: f"{self._folder(commit)}/shard={shard}"
+            for commit in filter(self._is_snapshot, reversed(commits))
+            for shard in self._numbers(self._folder(commit), "shard=")
+            if wanted is None or shard in wanted
+        }
+        return self._load(*newest.values())
+
+    def _shards_of(self, keys: DataFrame) -> set[int]:
+        return set(keys.agg(F.collect_set(F.expr(self.shard))).first()[0])
 
     def _live_commits(self, as_of: int | None = None) -> list[int]:
-        """Finished commits from the newest back to the snapshot they build on."""
-        matches = map(_COMMIT_FOLDER.fullmatch, list_names(self.spark, self.path))
-        live = []
-        for commit in sorted((int(match[1]) for match in matches if match), reverse=True):
-            if (as_of is None or commit <= as_of) and is_complete(self.spark, self._folder(commit)):
+        """From new to old, the finished snapshots and the finished commits since the newest."""
+        live, folded = [], False
+        for commit in sorted(self._numbers(self.path, "commit-"), reverse=True):
+            needed = (as_of is None or commit <= as_of) and (self._is_snapshot(commit) or not folded)
+            if needed and is_complete(self.spark, self._folder(commit)):
                 live.append(commit)
-                if self._is_snapshot(commit):
-                    break
+                folded |= self._is_snapshot(commit)
         return live
 
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        matches = (re.fullmatch(rf"{prefix}(-?\d+)", name) for name in list_names(self.spark, folder))
+        return [int(match[1]) for match in matches if match]
+
     def _is_snapshot(self, commit: int) -> bool:
         return commit % self.snapshot_every == 0
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
     def _folder(self, commit: int) -> str:
         return f"{self.path}/commit-{commit:08d}"
 
-    def _write(self, rows: DataFrame, commit: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(commit))
+    def _load(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _removed boolean").parquet(*folders)

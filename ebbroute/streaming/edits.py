@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbroute.functions.tags import head_count
 from ebbroute.maps.elements import is_deleted
 from ebbroute.maps.places import is_registrable, place_details
-from ebbroute.sources.keyed_table import KeyedTable
+from ebbroute.sources.keyed_table import BY_ID, KeyedTable
 from ebbroute.streaming.feeds import replay, resumable
 from ebbroute.workspace import work_folder
 
@@ -25,7 +25,7 @@ def place_table(spark: SparkSession, folder: str) -> KeyedTable:
         "id bigint, version bigint, name string, place_class string, population int, "
         "lat double, lon double, harbour boolean, edited_at timestamp"
     )
-    return KeyedTable(spark, f"{folder}/places", schema, ["id"])
+    return KeyedTable(spark, f"{folder}/places", schema, ["id"], BY_ID)
 
 
 def follow_places(edits: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

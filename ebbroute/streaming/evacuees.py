@@ -11,18 +11,19 @@ from pyspark.sql.types import StructType
 
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.aggregates import total
-from ebbroute.functions.cells import SQUARE, square_of
+from ebbroute.functions.cells import CELL, SQUARE, STANDARD_GRID, square_of
 from ebbroute.functions.tags import head_count, tag, tag_is
 from ebbroute.maps.elements import is_deleted
 from ebbroute.maps.places import is_registrable, read_register
-from ebbroute.operators.lookup import look_up
+from ebbroute.operators.boxes import NestedBoxes
+from ebbroute.operators.lookup import matching
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import top_rows
 from ebbroute.plans.corrected import safe_cities
 from ebbroute.sources.inputs import read_table
-from ebbroute.sources.keyed_table import KeyedTable
+from ebbroute.sources.keyed_table import BY_CELL, BY_ID, KeyedTable
 from ebbroute.streaming.feeds import replay, resumable
-from ebbroute.terrain.grid import staged_grid, with_grid_elevation
+from ebbroute.terrain.grid import read_grid, staged_grid, with_grid_elevation
 from ebbroute.workspace import stage, work_folder
 
 _ALERT_SCHEMA = (
@@ -41,10 +42,23 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ALERT_SCHEMA).parquet(f"{folder}/alerts").drop("batch")
 
 
-def _with_other_city(versions: DataFrame, cities: DataFrame) -> DataFrame:
+def _stored_grid(grid: DataFrame, folder: str) -> KeyedTable:
+    """A stream's own copy of the grid, by square, which is written at its first start."""
+    schema = "cell_row bigint, cell_col bigint, elevation double"
+    table = KeyedTable(grid.sparkSession, f"{folder}/grid", schema, CELL, BY_CELL)
+    table.create_if_missing(grid)
+    return table
+
+
+def _with_elevation(staged: DataFrame, grid: KeyedTable) -> DataFrame:
+    """Add the `elevation` of each point's cell, opening only the squares that have a point."""
+    return with_grid_elevation(staged, grid.read(near=STANDARD_GRID.assign(staged)))
+
+
+def _with_other_city(versions: DataFrame, cities: DataFrame, boxes: NestedBoxes) -> DataFrame:
     """Add the nearest city that is not the place itself, which is among the nearest two."""
     is_other = F.expr("destination_id != id")
-    two = nearest(versions, cities, count=2).withColumns(
+    two = nearest(versions, cities, count=2, boxes=boxes).withColumns(
         {name: F.when(is_other, F.col(name)) for name in ("destination_id", "distance")}
     )
     return top_rows(two, ["id", "version"], [F.asc_nulls_last("distance"), "destination_id"], 1)
@@ -60,9 +74,10 @@ def follow_alerts(
 ) -> StreamingQuery:
     """Append one alert per version that shows an unsafe settlement, naming another safe city.
 
-    `grid` and `cities` are fixed and read in every batch. Each batch has its own subfolder, so one
+    `grid` and `cities` are fixed, and are prepared once. Each batch has its own subfolder, so one
     that is run again after a failure replaces its alerts instead of doubling them.
     """
+    terrain, boxes = _stored_grid(grid, folder), NestedBoxes(cities, wanted=2)
     details = (tag("name").alias("name"), head_count().alias("population"), "lat", "lon")
     settlements = (
         edits.where(F.expr("type = 'node'") & _may_be_unsafe())
@@ -71,8 +86,8 @@ def follow_alerts(
     )
 
     def alert(versions: DataFrame, batch: int) -> None:
-        unsafe = with_grid_elevation(versions, grid).where(F.col("elevation") <= sea_level)
-        alerts = _with_other_city(unsafe, cities).select(*StructType.fromDDL(_ALERT_SCHEMA).names)
+        unsafe = _with_elevation(stage(versions), terrain).where(F.col("elevation") <= sea_level)
+        alerts = _with_other_city(unsafe, cities, boxes)[StructType.fromDDL(_ALERT_SCHEMA).names]
         alerts.write.mode("overwrite").parquet(f"{folder}/alerts/batch={batch}")
 
     return resumable(settlements, folder, every).foreachBatch(alert).start()
@@ -95,15 +110,16 @@ class EvacueeTotals:
 
     A second table remembers each node's version and its `share` in the totals. An edit takes the
     old share back and adds the new one, so a batch never recounts the places that it leaves alone.
+    It opens only the id ranges of the nodes, and the squares of the grid, that its edits fall in.
     """
 
     def __init__(self, folder: str, grid: DataFrame, sea_level: int = SEA_LEVEL):
         spark = grid.sparkSession
-        self.grid, self.sea_level = grid, sea_level
+        self.grid, self.sea_level = _stored_grid(grid, folder), sea_level
         figures = "square_lat int, square_lon int, unsafe_places bigint, evacuees bigint"
         self.totals = KeyedTable(spark, f"{folder}/totals", figures, SQUARE)
         nodes = f"id bigint, version bigint, share struct<{figures}>"
-        self.nodes = KeyedTable(spark, f"{folder}/nodes", nodes, ["id"])
+        self.nodes = KeyedTable(spark, f"{folder}/nodes", nodes, ["id"], BY_ID)
 
     def start_from(self, elements: DataFrame) -> None:
         """Fill both tables from a map extract, unless they exist."""
@@ -117,8 +133,9 @@ class EvacueeTotals:
 
     def apply(self, edits: DataFrame, batch: int) -> None:
         """Apply one batch to the tables as the batch before left them, so that it can be redone."""
-        stored = self.nodes.read(as_of=batch).toDF("id", "old_version", "old_share")
-        compared = look_up(self._shares(edits), stored, ["id"])
+        shares = stage(self._shares(edits))
+        stored = self.nodes.read(as_of=batch, near=shares).toDF("id", "old_version", "old_share")
+        compared = shares.join(matching(stored, shares, ["id"]), "id", "left")
         newer = stage(compared.where("old_version IS NULL OR version > old_version"))
         taken_back = newer.select("old_share.*").selectExpr(*SQUARE, "-unsafe_places", "-evacuees")
         before = self.totals.read(as_of=batch)
@@ -141,7 +158,7 @@ class EvacueeTotals:
             F.expr("1L AS unsafe_places"),
             F.expr("coalesce(population, 0L) AS evacuees"),
         )
-        places = with_grid_elevation(newest.where("lat IS NOT NULL"), self.grid).select(
+        places = _with_elevation(newest.where("lat IS NOT NULL"), self.grid).select(
             "id", "version", F.when(F.col("elevation") <= self.sea_level, share).alias("share")
         )
         others = newest.where("lat IS NULL").select("id", "version")
@@ -158,8 +175,7 @@ def stream_evacuee_totals(
 ) -> DataFrame:
     """Keep the population that must move current per square while the recorded edits stream in."""
     folder = f"{work_folder(spark, output_dir)}/evacuee_stream"
-    grid = staged_grid(spark, data_dir)
-    evacuees = EvacueeTotals(folder, grid, sea_level)
+    evacuees = EvacueeTotals(folder, read_grid(spark, data_dir), sea_level)
     evacuees.start_from(read_table(spark, data_dir, "map_elements"))
     replay(spark, data_dir, "map_edits", folder, evacuees.follow)
     return evacuees.totals.read()

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ebbroute.sources.datasets import is_complete
 from ebbroute.sources.inputs import SCHEMAS, read_table
 
 DELIVERIES = 3
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_ROWS_PER_PARTITION = 20_000
-
 
 def read_feed(spark: SparkSession, inbox: str, feed: str) -> DataFrame:
     """The files that arrive in `inbox`, as a stream with the schema of the table named `feed`."""
-    return spark.readStream.schema(SCHEMAS[feed]).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[feed]).parquet(inbox, recursiveFileLookup=True)
 
 
 def resumable(stream: DataFrame, folder: str, every: str | None = None) -> DataStreamWriter:
@@ -31,20 +28,6 @@ def resumable(stream: DataFrame, folder: str, every: str | None = None) -> DataS
     return stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
 
 
-@contextmanager
-def state_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Start queries with no more state partitions than a feed of this size can fill.
-
-    Spark does not merge small partitions of state, and each one costs several files per batch.
-    """
-    usual = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(usual), rows // _MIN_ROWS_PER_PARTITION + 2))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
-
-
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -53,17 +36,19 @@ def replay(
     follow: Callable[[DataFrame, str], StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Backfill from a recorded feed, in about equal deliveries in the order of publication.
+    """Backfill from a recorded feed, in deliveries that each cover an equal span of publication.
 
     After each delivery the query is started with `follow(stream, folder)`, catches up and stops.
+    A delivery has a fixed folder in the inbox, so a backfill that is run again skips the finished.
     """
     recording, inbox = read_table(spark, data_dir, feed), f"{folder}/inbox"
-    published = F.unix_micros("published_at")
-    shares = [number / deliveries for number in range(deliveries)]
-    rows, starts = recording.agg(F.count("*"), F.percentile_approx(published, shares)).first()
-    delivery = sum(((published > start).cast("int") for start in (starts or [])[1:]), F.lit(0))
+    published = F.zeroifnull(F.unix_micros("published_at"))
+    extent = recording.agg(F.count("*"), F.min(published), F.max(published)).first()
+    rows, first, last = (value or 0 for value in extent)
+    delivery = F.floor((published - first) / ((last - first) // deliveries + 1))
     for number in range(deliveries):
-        recording.where(delivery == number).write.mode("append").parquet(inbox)
-        with state_sized_for(spark, rows):
-            query = follow(read_feed(spark, inbox, feed), folder)
-        query.awaitTermination()
+        path = f"{inbox}/{first}-{last}-{rows}-{number}"
+        if is_new := not is_complete(spark, path):
+            recording.where(delivery == number).write.mode("overwrite").parquet(path)
+        if is_new or number == deliveries - 1:
+            follow(read_feed(spark, inbox, feed), folder).awaitTermination()

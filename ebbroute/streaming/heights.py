@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.cells import CELL, STANDARD_GRID
 from ebbroute.maps.places import read_register
-from ebbroute.sources.keyed_table import KeyedTable
+from ebbroute.sources.keyed_table import BY_CELL, BY_ID, KeyedTable
 from ebbroute.streaming.feeds import replay, resumable
 from ebbroute.terrain.grid import valid_samples
 from ebbroute.workspace import fits_broadcast, stage, stage_table, work_folder
@@ -25,7 +25,7 @@ def cell_table(spark: SparkSession, folder: str) -> KeyedTable:
         "cell_row bigint, cell_col bigint, readings bigint, elevation double, "
         "last_surveyed timestamp, flooded boolean"
     )
-    return KeyedTable(spark, f"{folder}/cells", schema, CELL)
+    return KeyedTable(spark, f"{folder}/cells", schema, CELL, BY_CELL)
 
 
 def follow_cells(
@@ -66,7 +66,7 @@ def warning_table(spark: SparkSession, folder: str) -> KeyedTable:
         "id bigint, day_start timestamp, safe_city boolean, old_elevation double, "
         "readings bigint, new_elevation double"
     )
-    return KeyedTable(spark, f"{folder}/warnings", schema, ["id", "day_start"])
+    return KeyedTable(spark, f"{folder}/warnings", schema, ["id", "day_start"], BY_ID)
 
 
 def dry_places(register: DataFrame, sea_level: int = SEA_LEVEL) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.cells import CELL, SQUARE, STANDARD_GRID, square_of
 from ebbroute.functions.geometry import LOWLANDS, POSITION, Box, is_located
-from ebbroute.operators.lookup import look_up, matching
+from ebbroute.operators.lookup import matching
 from ebbroute.operators.ordered import latest_rows
 from ebbroute.sources.datasets import replace_dataset, replace_folders
 from ebbroute.sources.inputs import ELEVATION_SAMPLES, read_heights, read_table, table_path
-from ebbroute.sources.keyed_table import KeyedTable
+from ebbroute.sources.keyed_table import BY_CELL, BY_POSITION, KeyedTable
 from ebbroute.terrain.grid import GRID_SCHEMA, build_grid, valid_samples
-from ebbroute.workspace import stage, work_folder
+from ebbroute.workspace import discard, stage, stage_table, work_folder
 
 
 def elevation_box_extract(
@@ -64,8 +64,8 @@ class TerrainStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         readings = f"{ELEVATION_SAMPLES}, surveyed_at timestamp, update_id bigint"
-        self.samples = KeyedTable(spark, f"{folder}/samples", readings, POSITION)
-        self.grid = KeyedTable(spark, f"{folder}/grid", GRID_SCHEMA, CELL)
+        self.samples = KeyedTable(spark, f"{folder}/samples", readings, POSITION, BY_POSITION)
+        self.grid = KeyedTable(spark, f"{folder}/grid", GRID_SCHEMA, CELL, BY_CELL)
 
     def create_if_missing(self, samples: DataFrame) -> None:
         """Fill both tables from delivered samples, unless they exist."""
@@ -76,20 +76,24 @@ class TerrainStore:
     def apply(self, updates: DataFrame) -> DataFrame:
         """Let each position's latest valid reading replace its samples, and refresh their cells.
 
-        A stored reading yields only to a later one, so updates may come late or twice. Returns the
-        touched cells with their new grid columns and their number of `updated_positions`.
+        A stored reading yields only to a later one, so updates may come late or twice. Only the
+        squares with a reading are opened. Returns the touched cells with their new grid columns
+        and their number of `updated_positions`.
         """
-        winners = latest_rows(valid_samples(updates), POSITION, ["surveyed_at", "update_id"])
-        stored = self.samples.read().where("update_id IS NOT NULL")
-        stamps = stored.select(*POSITION, F.struct("surveyed_at", "update_id").alias("stored"))
-        compared = stage(look_up(winners, stamps, POSITION))
-        self.samples.upsert(compared.where("stored IS NULL OR (surveyed_at, update_id) > stored"))
-
-        positions = F.count("*").alias("updated_positions")
-        touched = STANDARD_GRID.assign(compared).groupBy(*CELL).agg(positions)
-        samples = STANDARD_GRID.assign(self.samples.read())
-        refreshed = stage(look_up(touched, samples, CELL, build_grid))
+        newness = ["surveyed_at", "update_id"]
+        winners = stage(STANDARD_GRID.assign(latest_rows(valid_samples(updates), POSITION, newness)))
+        nearby = STANDARD_GRID.assign(self.samples.read(near=winners))
+        stored = stage_table(matching(nearby, winners, CELL))
+        stamps = stored.where("update_id IS NOT NULL").select(*POSITION, F.struct(*newness).alias("old"))
+        compared = winners.join(stamps, POSITION, "left")
+        newer = stage(compared.where("old IS NULL OR (surveyed_at, update_id) > old"))
+        self.samples.upsert(newer)
+
+        samples = stored.join(newer, POSITION, "left_anti").unionByName(newer[stored.columns])
+        touched = winners.groupBy(*CELL).agg(F.count("*").alias("updated_positions"))
+        refreshed = stage(touched.join(build_grid(samples), CELL))
         self.grid.upsert(refreshed)
+        discard(stored)
         return refreshed
 
 
@@ -98,12 +102,15 @@ def terrain_resurvey_merge(
 ) -> DataFrame:
     """Merge newly measured heights into the stored terrain, and report the cells they touch.
 
-    `crossed` marks a cell that is now on the other side of the sea level than as first delivered.
+    `crossed` marks a cell that is now on the other side of the sea level than before these
+    readings. Merging the same readings again gives the same report.
     """
     store = TerrainStore(spark, f"{work_folder(spark, output_dir)}/terrain")
     store.create_if_missing(read_table(spark, data_dir, "elevation_samples"))
-    touched = store.apply(read_table(spark, data_dir, "elevation_updates"))
-    delivered = matching(store.grid.read(as_of=0), touched, CELL)
+    updates = read_table(spark, data_dir, "elevation_updates")
+    before = store.grid.commit_before(updates)
+    touched = store.apply(updates)
+    delivered = matching(store.grid.read(as_of=before, near=touched), touched, CELL)
     touched = touched.join(delivered.selectExpr(*CELL, "elevation AS old_elevation"), CELL, "left")
     crossed = (F.col("old_elevation") <= sea_level) != (F.col("elevation") <= sea_level)
     return touched.select(

@@ -24,9 +24,9 @@ from ebbroute.terrain.stores import (
     read_squares,
     terrain_resurvey_merge,
 )
-from ebbroute.workspace import shared_folder, stage_table, work_folder
+from ebbroute.workspace import discard, shared_folder, stage_table, work_folder
 from tests.comparing import assert_same_rows, tuples
-from tests.worlds import hour, node, way, write_world
+from tests.worlds import hour, node, reading, sample, way, write_world
 
 
 def as_text(rows):
@@ -46,6 +46,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in stage_table(spark.range(3)).inputFiles())
 
 
+def test_only_a_staged_table_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    staged, given = stage_table(spark.range(3)), spark.read.parquet(f"{tmp_path}/given")
+    files = [file.removeprefix("file:") for file in staged.inputFiles()]
+    discard(staged, given, None)
+    assert given.count() == 3 and not any(map(os.path.exists, files))
+
+
 def test_a_failed_write_does_not_pass_for_a_dataset(spark, tmp_path):
     path, schema = f"{tmp_path}/plan.orc", "id bigint, note string"
     replace_dataset(spark.createDataFrame([(1, "old")], schema), path, "orc")
@@ -55,9 +63,12 @@ def test_a_failed_write_does_not_pass_for_a_dataset(spark, tmp_path):
         read_dataset(spark, path, schema, "orc")
 
 
-def test_keyed_table_applies_commits_across_snapshots_and_failures(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("shard", ["0", "id"])
+def test_keyed_table_applies_commits_across_snapshots_and_failures(
+    spark, tmp_path, monkeypatch, shard
+):
     monkeypatch.setattr(KeyedTable, "snapshot_every", 3)
-    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", ["id"])
+    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", ["id"], shard)
     assert table.read().isEmpty()
     commits = [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {1: None, 3: "e"}, {4: "f", 2: None}, {1: "g"}]
     states = [{}]
@@ -72,6 +83,34 @@ def test_keyed_table_applies_commits_across_snapshots_and_failures(spark, tmp_pa
         assert_same_rows(table.read(as_of=commit), state.items())
 
 
+def test_a_snapshot_rewrites_only_the_shards_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, note string", ["id"], "id DIV 10")
+    table.create_if_missing(spark.range(50).selectExpr("id", "'old' AS note"))
+    for number in (11, 32):
+        table.upsert(spark.createDataFrame([(number, "new")], table.schema))
+    rewritten = sorted(path.name for path in tmp_path.glob("commit-*2/shard=*"))
+    assert rewritten == ["shard=1", "shard=3"]
+    assert_same_rows(table.read().groupBy("note").count(), [("old", 48), ("new", 2)])
+    assert_same_rows(table.read(near=spark.range(40, 41)), [(n, "old") for n in range(40, 50)])
+
+
+def test_each_delivery_is_compared_with_the_state_before_it(spark, tmp_path):
+    def deliver(number, height):
+        data_dir = write_world(
+            tmp_path / f"delivery-{number}",
+            elevation_samples=[sample(0.0, 0.0, 40)],
+            elevation_updates=[reading(number, 0.0, 0.0, height, at=number)],
+            map_edits=[node(1, 0.0, 0.0, version=number)],
+        )
+        cells = terrain_resurvey_merge(spark, data_dir, output_dir=str(tmp_path))
+        outcome = map_snapshot_merge(spark, data_dir, output_dir=str(tmp_path)).first()["outcome"]
+        return *tuples(cells.select("old_elevation", "new_elevation", "crossed")), outcome
+
+    assert deliver(1, 5) == ((40, 5, True), "inserted")
+    assert deliver(2, 30) == deliver(2, 30) == ((5, 30, True), "replaced")
+
+
 def test_edits_merge_to_the_same_map_in_any_batches(spark, odd_tables, tmp_path):
     first = tuples(map_snapshot_merge(spark, odd_tables, output_dir=str(tmp_path)))
     assert_same_rows(map_snapshot_merge(spark, odd_tables, output_dir=str(tmp_path)), first)

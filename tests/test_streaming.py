@@ -9,7 +9,7 @@ from ebbroute.plans.corrected import safe_cities
 from ebbroute.sources.inputs import read_table
 from ebbroute.streaming.edits import follow_jumps, follow_places, place_table, read_jumps
 from ebbroute.streaming.evacuees import EvacueeTotals, follow_alerts, read_alerts
-from ebbroute.streaming.feeds import read_feed
+from ebbroute.streaming.feeds import read_feed, replay
 from ebbroute.streaming.heights import (
     cell_table,
     dry_places,
@@ -107,3 +107,30 @@ def test_totals_follow_moves_and_deletions(spark, world, tmp_path, deliver):
     assert_same_rows(evacuees.totals.read(), [(2, 1, 1, 50), (4, 1, 1, 9)])
     deliver(evacuees.follow, "map_edits", [town(2, 5, 50, visible=False), town(3, 1, 7)])
     assert_same_rows(evacuees.totals.read(), [(4, 1, 1, 9)])
+
+
+def test_a_batch_opens_no_other_square_or_id_range(spark, tmp_path, deliver):
+    data_dir = write_world(
+        tmp_path / "in",
+        map_elements=[town(2, 1, 50), town(2**30, 1, 8, DELTA)],
+        elevation_samples=[sample(*MARSH, 2), sample(*DELTA, 1)],
+    )
+    evacuees = EvacueeTotals(str(tmp_path), staged_grid(spark, data_dir))
+    evacuees.start_from(read_table(spark, data_dir, "map_elements"))
+    for shard in ("grid/*/shard=4001", "nodes/*/shard=256"):
+        # Made-up bytes that would fail any read of this folder.
+        (next(tmp_path.glob(shard)) / "damaged.parquet").write_bytes(b"not Parquet")
+    deliver(evacuees.follow, "map_edits", [town(2, 2, 60)])
+    assert_same_rows(evacuees.totals.read(), [(2, 1, 1, 60), (4, 1, 1, 8)])
+
+
+def test_a_repeated_backfill_leaves_the_inbox_and_the_state_partitions_alone(spark, tmp_path):
+    readings = [reading(number, *HILL, 10, at=number) for number in range(6)]
+    data_dir, inboxes = write_world(tmp_path / "in", elevation_updates=readings), []
+    for _ in range(2):
+        replay(spark, data_dir, "elevation_updates", str(tmp_path), follow_cells)
+        inboxes.append(sorted(tmp_path.glob("inbox/*/*")))
+    assert inboxes[0] == inboxes[1] != []
+    assert_same_rows(cell_table(spark, str(tmp_path)).read(), [(384, 384, 6, 10.0, hour(5), True)])
+    partitions = list(tmp_path.glob("progress/state/0/[0-9]*"))
+    assert len(partitions) == int(spark.conf.get("spark.sql.shuffle.partitions"))
