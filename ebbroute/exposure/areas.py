@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbroute.defaults import SEA_LEVEL
@@ -11,7 +11,7 @@ from ebbroute.functions.geometry import POSITION
 from ebbroute.functions.tags import tag, tag_is
 from ebbroute.maps.elements import current, way_points
 from ebbroute.maps.places import is_settlement, read_register
-from ebbroute.operators.graphs import reachable_pairs
+from ebbroute.operators.hierarchy import reachable_totals
 from ebbroute.operators.polygons import points_in_polygons
 from ebbroute.sources.inputs import read_table
 from ebbroute.workspace import stage
@@ -78,15 +78,9 @@ def district_exposure(
     return districts.drop("ring").join(figures, "district_id", "left").fillna(0)
 
 
-def covered_districts(regions: DataFrame, districts: DataFrame) -> DataFrame:
-    """The distinct (region_id, district_id) linked by `subareas` at any depth, loops included."""
-    children = regions.selectExpr("region_id", "inline(subareas)")
-    nested = children.where("type = 'relation'").selectExpr("region_id AS a", "ref AS b")
-    itself = regions.selectExpr("region_id AS a", "region_id AS b")
-    below = reachable_pairs(nested.join(itself, "b", "left_semi")).unionByName(itself)
-    own = children.where("type = 'way'").selectExpr("region_id AS b", "ref AS district_id")
-    own = own.join(districts, "district_id", "left_semi")
-    return below.join(own, "b").selectExpr("a AS region_id", "district_id").distinct()
+def _node(kind: Column | str, number: str) -> Column:
+    """A region, district or part as a node of the hierarchy. Their ids overlap."""
+    return F.struct(F.lit(kind).alias("kind"), F.col(number).alias("id"))
 
 
 def region_tree_exposure(
@@ -94,9 +88,8 @@ def region_tree_exposure(
 ) -> DataFrame:
     """Roll evacuees up from districts through nested regions.
 
-    Districts overlap and regions share children, so sums cannot be added up the tree. Each region
-    adds up its distinct parts instead. A part is all that lies in one district only, or a single
-    position that lies in several.
+    Districts overlap and regions share children, so sums cannot simply be added up. Below the
+    districts the hierarchy gets one more level, of the parts that lie in the same set of them.
     """
     elements = read_table(spark, data_dir, "map_elements")
     districts = stage(district_outlines(elements).drop("name"))
@@ -104,17 +97,24 @@ def region_tree_exposure(
     subareas = F.expr("filter(members, m -> m.role = 'subarea') AS subareas")
     regions = current(elements, "relation", is_region, tag("name").alias("name"), subareas)
     regions = stage(regions.withColumnRenamed("id", "region_id"))
-    covered = stage(covered_districts(regions, districts))
 
     unsafe = read_register(spark, data_dir, sea_level).where("unsafe")
-    is_shared = F.count("*").over(Window.partitionBy(*POSITION)) > 1
-    part = {axis: F.when(is_shared, F.col(axis)) for axis in POSITION}
-    part["only_in"] = F.when(~is_shared, F.col("district_id"))
+    part = F.bit_xor(F.xxhash64("district_id")).over(Window.partitionBy(*POSITION))
     sums = [F.sum(name).alias(name) for name in ("unsafe_places", "evacuees")]
-    residents = points_in_polygons(_per_position(unsafe), districts).withColumns(part)
-    parts = residents.groupBy("district_id", *part).agg(*sums)
-    own_parts = covered.join(parts, "district_id").drop("district_id").distinct()
-    people = own_parts.groupBy("region_id").agg(*sums)
-    sizes = covered.groupBy("region_id").agg(F.count("*").alias("districts"))
-    named = regions.select("region_id", "name")
-    return named.join(sizes, "region_id", "left").join(people, "region_id", "left").fillna(0)
+    residents = points_in_polygons(_per_position(unsafe), districts).withColumn("part", part)
+    parts = stage(residents.groupBy("district_id", "part").agg(*sums))
+
+    region, district = _node("relation", "region_id"), _node("way", "district_id")
+    areas = regions.select(region.alias("node"), F.lit(0).alias("districts")).union(
+        districts.select(district, F.lit(1))
+    )
+    figures = parts.select(_node("part", "part").alias("node"), "unsafe_places", "evacuees")
+    children = regions.select(region.alias("a"), F.inline("subareas"))
+    edges = (
+        children.select("a", _node(F.col("type"), "ref").alias("b"))
+        .join(areas, F.col("b") == F.col("node"), "left_semi")
+        .union(parts.select(district, _node("part", "part")))
+    )
+    totals = reachable_totals(areas.unionByName(figures.distinct(), True), edges)
+    named = regions.select("region_id", "name", region.alias("node"))
+    return named.join(totals, "node").drop("node").fillna(0)

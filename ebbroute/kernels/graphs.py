@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 
 
@@ -68,21 +66,22 @@ def drain(kept: np.ndarray, a: np.ndarray, b: np.ndarray, height: np.ndarray) ->
 
 
 def spread_labels(
-    labels: dict, starts: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray
-) -> None:
-    """Dijkstra's search over two-way edges from many labelled `starts` at once.
+    labels: np.ndarray, is_start: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray
+) -> np.ndarray:
+    """Each node's lowest label once those of the starts have spread over all two-way edges.
 
-    Lowers each node's (distance, origin) in `labels`, and stops where that is as good already.
+    A label is a complex number of distance and origin, which NumPy orders by one and then the
+    other. All nodes whose label has just fallen pass it on together.
     """
-    order = np.argsort(np.concatenate([a, b]))
-    offsets = [0, *np.bincount(np.concatenate([a, b])).cumsum().tolist()]
-    ends, lengths = np.concatenate([b, a])[order].tolist(), np.tile(length, 2)[order].tolist()
-    queue = sorted((*labels[node], node) for node in starts.tolist())
-    while queue:
-        distance, origin, node = heapq.heappop(queue)
-        if labels[node] == (distance, origin):
-            for edge in range(offsets[node], offsets[node + 1]):
-                end, label = ends[edge], (distance + lengths[edge], origin)
-                if end not in labels or label < labels[end]:
-                    labels[end] = label
-                    heapq.heappush(queue, (*label, end))
+    tails = np.concatenate([a, b])
+    order, degrees = np.argsort(tails), np.bincount(tails, minlength=len(labels))
+    heads, lengths, stops = np.concatenate([b, a])[order], np.tile(length, 2)[order], degrees.cumsum()
+    labels, front = labels.copy(), np.flatnonzero(is_start)
+    while len(front):
+        counts = degrees[front]
+        edges = np.arange(counts.sum()) + np.repeat(stops[front] - counts.cumsum(), counts)
+        offers, reached = np.repeat(labels[front], counts) + lengths[edges], heads[edges]
+        better = offers < labels[reached]
+        np.minimum.at(labels, reached[better], offers[better])
+        front = np.unique(reached[better])
+    return labels

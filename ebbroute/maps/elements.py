@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbroute.functions.geometry import is_located
 from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.ordered import latest_rows
+from ebbroute.workspace import fits_broadcast, stage
 
 ELEMENT = ["id", "type"]
 
@@ -42,23 +43,30 @@ def with_edits(elements: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def current(
-    elements: DataFrame, element_type: str | None, keep: Column, *columns: str | Column
+    elements: DataFrame,
+    element_type: str | None,
+    keep: Column,
+    *columns: str | Column,
+    rare: bool = False,
 ) -> DataFrame:
     """`id` and `columns` of the elements whose highest version is undeleted and satisfies `keep`.
 
     Without an `element_type`, all types are returned, with their `type`. A version that fails
     `keep` must still supersede older ones, but it is shuffled as a bare id and version number.
+    Where elements that ever satisfy it are `rare`, their ids are found first. If they can be
+    broadcast, no other element is shuffled at all.
     """
     key = ["id"] if element_type else ELEMENT
     if element_type:
         elements = elements.where(F.col("type") == element_type)
     newness = F.struct("version", "in_extract") if "in_extract" in elements.columns else "version"
     content = F.when(~is_deleted() & keep, F.struct(*columns))
-    newest = (
-        elements.withColumn("_content", content)
-        .groupBy(*key)
-        .agg(F.max_by("_content", newness).alias("_content"))
-    )
+    versions = elements.withColumn("_content", content)
+    if rare:
+        candidates = stage(versions.where("_content IS NOT NULL").select(*key).distinct())
+        if fits_broadcast(candidates):
+            versions = versions.join(F.broadcast(candidates), key, "left_semi")
+    newest = versions.groupBy(*key).agg(F.max_by("_content", newness).alias("_content"))
     return newest.where("_content IS NOT NULL").select(*key, "_content.*")
 
 

@@ -68,7 +68,7 @@ def is_settlement() -> Column:
 
 def current_places(elements: DataFrame) -> DataFrame:
     """One row per node that, in its current version, is a settlement or a harbour."""
-    return current(elements, "node", is_registrable(), *place_details())
+    return current(elements, "node", is_registrable(), *place_details(), rare=True)
 
 
 def at_sea_level(places: DataFrame, sea_level: int | Column) -> DataFrame:

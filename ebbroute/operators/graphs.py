@@ -7,6 +7,9 @@ blocks a path crosses and not on how many edges it has.
 
 from __future__ import annotations
 
+from itertools import count
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +17,9 @@ from pyspark.sql import functions as F
 from ebbroute.kernels.columns import arrays
 from ebbroute.kernels.graphs import lowest_connected, renumber, spread_labels
 from ebbroute.operators.blocks import blocks_where, by_block, in_blocks
-from ebbroute.workspace import stage_table
+from ebbroute.workspace import discard, stage, stage_table, work_folder
 
-_LABEL = "struct<distance:double,origin:bigint>"
+_POST = "block int, node bigint, distance double, origin bigint, fresh boolean"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,58 +64,68 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
     `origins` gives the `node` at which each `origin` id lies. Returns (node, distance, origin)
     for the wanted nodes that can reach one; ties go to the lowest origin.
 
-    Blocks share their best labels at the nodes they have in common. Only a block that learns of a
-    better label searches again, until none does.
+    A port is a node that several blocks share, or where a way starts or ends. A block that finds a
+    better label for a port posts it to every block that has the port. A pass opens only the folders
+    of the blocks with fresh post, and writes only the labels that it improves.
     """
+    spark = edges.sparkSession
     edges, blocks = in_blocks(edges.select("a", "b", "length", "lat", "lon"), "a", "b")
-    same_node = Window.partitionBy("node")
     ends = (
         origins.unionByName(wanted.select("node", F.lit(True).alias("wanted")), True)
         .groupBy("node")
         .agg(F.min("origin").alias("origin"), F.max("wanted").isNotNull().alias("wanted"))
     )
-    members = edges.selectExpr("block", "explode(array(a, b)) AS node").distinct()
-    ports = (
-        members.withColumn("blocks", F.count("*").over(same_node))
+    ports = stage(
+        edges.selectExpr("block", "explode(array(a, b)) AS node")
+        .groupBy("node")
+        .agg(F.collect_set("block").alias("holders"))
         .join(ends, "node", "left")
-        .where("blocks > 1 OR wanted IS NOT NULL")
-        .selectExpr(
-            "block",
-            "node",
-            "wanted",
-            "if(origin IS NULL, NULL, struct(0D AS distance, origin)) AS label",
-            "origin IS NOT NULL AS improved",
-        )
+        .where("size(holders) > 1 OR wanted IS NOT NULL")
+        .withColumn("block", F.explode("holders"))
     )
-    if blocks > 1:
-        ports = stage_table(ports)
-        while (active := blocks_where(ports, "improved")) is not None:
-            searched = _search_blocks(ports.where(active), edges.where(active), blocks)
-            resting = ports.where(~active).drop("improved")
-            best = F.min("label").over(same_node)
-            news = {"improved": ~best.eqNullSafe(F.col("label")), "label": best}
-            ports = stage_table(searched.unionByName(resting).withColumns(news))
-    else:
-        ports = _search_blocks(ports, edges, blocks)
-    return ports.where("wanted AND label IS NOT NULL").select("node", "label.*").distinct()
-
-
-def _search_blocks(ports: DataFrame, edges: DataFrame, blocks: int) -> DataFrame:
-    """Improve the labels of each block's ports as far as the block's own edges allow."""
-
-    def search(own: pa.Table, links: pa.Table) -> pa.Table:
-        ids, a, b, port = renumber(*arrays(links, "a", "b"), *arrays(own, "node"))
-        known = zip(port.tolist(), own["label"].to_pylist())
-        labels = {node: (label["distance"], label["origin"]) for node, label in known if label}
-        spread_labels(labels, port[own["improved"].to_numpy()], a, b, links["length"].to_numpy())
-        label_type = pa.struct({"distance": pa.float64(), "origin": pa.int64()})
-        found = pa.array([labels.get(node) for node in port.tolist()], label_type)
-        return own.select(["block", "node", "wanted"]).append_column("label", found)
-
-    edges = edges.selectExpr("block AS edge_block", "a", "b", "length")
-    pairing = by_block(ports, blocks).cogroup(by_block(edges, blocks, "edge_block"))
-    schema = f"block int, node bigint, wanted boolean, label {_LABEL}"
-    return pairing.applyInArrow(search, schema)
+    layout = edges.drop("lat", "lon").unionByName(ports.select("block", "node", "holders"), True)
+    layout = stage_table(layout.repartitionById(blocks, "block"), folders=["block"])
+
+    starts = ports.where("origin IS NOT NULL")
+    post = starts.selectExpr("block", "node", "0D AS distance", "origin", "true AS fresh")
+    reader, folder = spark.read.schema(_POST).option("recursiveFileLookup", True), work_folder(spark)
+    for number in count():
+        post.sortWithinPartitions("block").write.parquet(latest := f"{folder}/pass-{number}")
+        posted = reader.parquet(folder)
+        if (active := blocks_where(reader.parquet(latest), "fresh")) is None:
+            break
+        post = _search_blocks(layout.where(active), posted.where(active), blocks)
+    discard(layout)
+    labels = posted.join(ports.where("wanted"), "node", "left_semi").groupBy("node")
+    return labels.agg(F.expr("min(struct(distance, origin)) AS best")).select("node", "best.*")
+
+
+def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int) -> DataFrame:
+    """The post of the blocks once they have followed up theirs. To itself, a block's is not fresh."""
+
+    def search(rows: pa.Table, post: pa.Table) -> pa.Table:
+        links, ports = (rows.filter(rows[name].is_valid()) for name in ("a", "node"))
+        ids, a, b, port, addressed = renumber(
+            *arrays(links, "a", "b"), *arrays(ports, "node"), *arrays(post, "node")
+        )
+        distance, origin, fresh = arrays(post, "distance", "origin", "fresh")
+        origins, rank = renumber(origin)
+        followed, offered = np.full((2, len(ids)), complex(np.inf))
+        np.minimum.at(followed, addressed[~fresh], (distance + 1j * rank)[~fresh])
+        np.minimum.at(offered, addressed, distance + 1j * rank)
+        labels = spread_labels(offered, offered < followed, a, b, links["length"].to_numpy())
+
+        holders = ports["holders"].combine_chunks()
+        block, row = holders.flatten().to_numpy(), holders.value_parent_indices().to_numpy()
+        at, is_other = port[row], block != rows["block"][0].as_py()
+        news = labels[at] < np.where(is_other, offered[at], followed[at])
+        label = labels[at[news]]
+        columns = (block[news], ports["node"].take(row[news]), label.real)
+        return pa.table([*columns, origins[label.imag.astype(int)], is_other[news]], post_columns)
+
+    post_columns = posted.columns
+    addressed_post = by_block(posted.withColumnRenamed("block", "addressee"), blocks, "addressee")
+    return by_block(layout, blocks).cogroup(addressed_post).applyInArrow(search, _POST)
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ def nearest(
     stretch: float = 1.0,
     distance: str = "distance",
     rank: str | None = None,
+    boxes: NestedBoxes | None = None,
 ) -> DataFrame:
     """Left-join each source row to its nearest targets on the longitude-latitude plane.
 
@@ -53,6 +54,7 @@ def nearest(
     :param stretch: above 1, accept a target up to this many times as far as the true one.
     :param distance: the name of the column for the distance in degrees.
     :param rank: the name of a column that numbers each source's matches from 1, if one is wanted.
+    :param boxes: the targets' boxes for this `count`, `layer` and `toll`, if they are at hand.
     """
     if keep_ties and count > 1:
         raise ValueError("Ties can be kept for the first place only.")
@@ -68,6 +70,7 @@ def nearest(
         reach=reach,
         toll=toll,
         stretch=stretch,
+        boxes=boxes,
     )
     cost = f"_distance + {toll}" if toll else "_distance"
     order = [cost] if keep_ties else [cost, *payload, "_box"]
@@ -105,6 +108,7 @@ def _candidates(
     toll: str | None = None,
     stretch: float = 1.0,
     slack: float = 0.0,
+    boxes: NestedBoxes | None = None,
 ) -> DataFrame:
     """Join each source row to a few targets among which its best ones are, with their `_distance`.
 
@@ -112,7 +116,7 @@ def _candidates(
     Every source row also has one row of nulls.
     """
     measures = [*axes, toll] if toll else axes
-    boxes = NestedBoxes(targets, measures, layers, count)
+    boxes = boxes or NestedBoxes(targets, measures, layers, count)
     is_first = f"_offset < {count or 1}"
     first_targets = [*extent(measures, "_first", is_first), f"count(*) >= {count or 1} AS _enough"]
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbroute.workspace import stage
+from ebbroute.workspace import busy_tasks, fits_broadcast, stage
 
 # Tiles have a side of 2 ** -zoom degrees.
 _MIN_ZOOM, _MAX_ZOOM = -8, 20
+_TILE = ["_zoom", "_row", "_col"]
+_LOT_POINTS = 500
 
 _EDGES = """
     transform(slice(ring, 2, size(ring) - 1), (stop, at) -> if(
@@ -41,7 +43,7 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     carried = [name for name in polygons.columns if name != "ring"]
     fitting = f"2 * floor(log2(2 * sqrt(size(ring)) / greatest({_EXTENT}, 1e-9D)) / 2)"
     zoom = F.expr(f"least(greatest({fitting}, {_MIN_ZOOM}), {_MAX_ZOOM})")
-    polygons = stage(polygons.withColumn("_zoom", zoom))
+    points, polygons = stage(points), stage(polygons.withColumn("_zoom", zoom))
     zooms = [row["_zoom"] for row in polygons.select("_zoom").distinct().collect()]
 
     def tile(degrees: str) -> str:
@@ -60,5 +62,19 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
     probes = points.withColumn("_zoom", F.explode(F.lit(zooms).cast("array<bigint>"))).withColumns(
         {"_row": F.expr(tile("lat")), "_col": F.expr(tile("lon"))}
     )
-    candidates = probes.join(tiles, ["_zoom", "_row", "_col"])
+    candidates = _salted_join(probes, tiles)
     return candidates.where(_COVERED).select(*points.columns, *carried)
+
+
+def _salted_join(probes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Join by tile. The points of a crowded tile are dealt into lots, which each get its polygons."""
+    lots = stage(probes.groupBy(*_TILE).agg(F.ceil(F.count("*") / _LOT_POINTS).alias("_lots")))
+    if fits_broadcast(lots):
+        lots = F.broadcast(lots)
+    sides = (
+        probes.join(lots, _TILE).withColumn("_lot", F.expr("pmod(xxhash64(lat, lon), _lots)")),
+        tiles.join(lots, _TILE).withColumn("_lot", F.expr("explode(sequence(0L, _lots - 1))")),
+    )
+    tasks, key = busy_tasks(probes.sparkSession), [*_TILE, "_lot"]
+    probes, tiles = (side.drop("_lots").repartition(tasks, *key) for side in sides)
+    return probes.join(tiles, key)

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from ebbroute.operators import hierarchy
 from ebbroute.operators.graphs import connected_components, nearest_origins, reachable_pairs
+from ebbroute.operators.hierarchy import reachable_totals
 from ebbroute.operators.raster import (
     CORNERS,
     SIDES,
@@ -13,6 +15,7 @@ from ebbroute.operators.raster import (
     spill_levels,
     with_regions,
 )
+from ebbroute.workspace import stage_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -60,6 +63,47 @@ def test_nearest_origins(spark, either_strategy):
     assert_same_rows(found, [(node, *best[node]) for node in on_a_road & set(wanted) & set(best)])
 
 
+def test_a_long_road_is_followed_across_many_blocks(spark, in_small_blocks):
+    edges = [(n, n + 1, 1 + n % 3 / 4, 0.0, n / 64) for n in range(600)]
+    origins = [(8, 600), (7, 0)]
+    found = nearest_origins(
+        spark.createDataFrame(edges, EDGE_SCHEMA),
+        spark.createDataFrame(origins, "origin bigint, node bigint"),
+        spark.range(0, 601, 7).toDF("node"),
+    )
+    best = brute_force.nearest_origins([edge[:3] for edge in edges], origins)
+    assert_same_rows(found, [(node, *best[node]) for node in range(0, 601, 7)])
+
+
+def test_totals_over_a_long_chain_and_a_long_loop_take_few_rows(spark, monkeypatch):
+    size, written = 20_000, []
+
+    def counted(frame):
+        written.append((staged := stage_table(frame)).count())
+        return staged
+
+    monkeypatch.setattr(hierarchy, "stage_table", counted)
+    nodes = spark.range(2 * size).selectExpr("id AS node", "1 AS weight")
+    chain = spark.range(size - 1).selectExpr("id AS a", "id + 1 AS b")
+    loop = spark.range(size, 2 * size).selectExpr("id", f"{size} + (id + 1) % {size}")
+    expected = [(node, size - node if node < size else size) for node in range(2 * size)]
+    assert_same_rows(reachable_totals(nodes, chain.union(loop)), expected)
+    assert max(written) <= 3 * size
+
+
+@pytest.mark.parametrize("count", [45, 80])
+def test_totals_count_a_shared_or_looping_node_once(spark, count):
+    chance = random.Random(count)
+    edges = [(chance.randrange(60), chance.randrange(54)) for _ in range(count)]
+    edges += [(3, 3), (54, 55), (55, 56), (56, 54), (56, 57), (57, 58), (57, 58)]
+    below = {node: {node} for node in range(60)}
+    for a, b in edges * 60:
+        below[a] |= below[b]
+    nodes = spark.range(60).selectExpr("id AS node", "shiftleft(1L, int(id)) AS bit")
+    totals = reachable_totals(nodes, spark.createDataFrame(edges, "a bigint, b bigint"))
+    assert_same_rows(totals, [(node, sum(1 << n for n in own)) for node, own in below.items()])
+
+
 def test_reachable_pairs_follow_long_chains_into_loops(spark):
     chain = [(n, n + 1) for n in range(21)]
     edges = spark.createDataFrame([*chain, (21, 15)], "a bigint, b bigint")

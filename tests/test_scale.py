@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbroute.functions.geodesic import GeodesicGrid
 from ebbroute.functions.geometry import LOWLANDS
-from ebbroute.maps.places import places_extracted, read_register
+from ebbroute.maps.places import places_extracted, read_places, read_register
 from ebbroute.operators.blocks import by_block
 from ebbroute.operators.lookup import look_up
 from ebbroute.operators.nearest import nearest
@@ -20,6 +20,7 @@ from ebbroute.operators.ordered import (
     with_next,
     with_total_before,
 )
+from ebbroute.operators.polygons import points_in_polygons
 from ebbroute.sources.inputs import read_heights, read_table, table_path
 from ebbroute.terrain.grid import cell_means
 from ebbroute.workspace import BROADCAST_ROWS
@@ -64,6 +65,20 @@ def test_samples_are_thinned_before_their_shuffle_only_while_places_are_few(
         assert "Broadcast" not in plan_of(read_register(spark, small_tables))
 
 
+def test_only_nodes_that_ever_were_places_are_shuffled(spark, small_tables, plan_of):
+    plan = plan_of(read_places(spark, small_tables))
+    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi", plan, re.DOTALL)
+
+
+def test_a_crowded_tile_meets_its_polygons_in_several_tasks(spark):
+    points = spark.range(20_000).selectExpr("0.3 + id * 1e-9D AS lat", "0.3D AS lon")
+    ring = [(0.0, 0.0), (0.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
+    polygons = spark.createDataFrame([(1, ring)], "area int, ring array<struct<lat:double,lon:double>>")
+    inside = points_in_polygons(points, polygons).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tuples(inside)]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
 def test_geodesic_cells_need_no_python(spark, small_tables, plan_of):
     plan = plan_of(cell_means(read_table(spark, small_tables, "elevation_samples"), GeodesicGrid()))
     assert "Python" not in plan and plan.count("Exchange") == 1
