@@ -31,6 +31,15 @@ RUN_ARGUMENTS = {
     "output_name": "start of the names of the two datasets written to OUTPUT_ROOT",
 }
 
+# No argument on a command line can hold this character.
+_VALUE_MARK = "\0"
+
+
+def _as_value(word: str) -> str:
+    """Keep the parser from taking an argument such as -5m or -1e1 for an option."""
+    is_option = word == "-h" or word.startswith("--") and word[2:3].isalpha()
+    return _VALUE_MARK + word if word.startswith("-") and not is_option else word
+
 
 def _report_on_stdout() -> None:
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
@@ -46,9 +55,10 @@ def evacuate(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--output-root", help="default: the setting spark.ebbroute.outputRoot")
     parser.add_argument("--elevation", help="default: INPUT_ROOT/elevation_samples.parquet")
     parser.add_argument("--grid", choices=GRIDS, default="square", help="cells to average over")
-    given = parser.parse_args(argv)
+    given = parser.parse_args(map(_as_value, sys.argv[1:] if argv is None else argv))
     try:
-        request = RunRequest.parse([getattr(given, name) for name in RUN_ARGUMENTS])
+        typed = [getattr(given, name).removeprefix(_VALUE_MARK) for name in RUN_ARGUMENTS]
+        request = RunRequest.parse(typed)
     except BadRequest as problem:
         print(problem, file=sys.stderr)
         return 1
@@ -67,6 +77,8 @@ def evacuate(argv: Sequence[str] | None = None) -> int:
 
 def _job_option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
+    if name == "grid":
+        return name, GRIDS[value]
     return name, Box(*json.loads(value)) if name == "box" else json.loads(value)
 
 
@@ -87,7 +99,7 @@ def run_named_job(argv: Sequence[str] | None = None) -> int:
         nargs="*",
         type=_job_option,
         metavar="name=value",
-        help="keyword arguments of the job as JSON, such as sea_level=20 or box=[50,54,3,8]",
+        help="keyword arguments of the job, such as sea_level=20, box=[50,54,3,8] or grid=geodesic",
     )
     given = parser.parse_args(argv)
     job, options = JOBS[given.job], dict(given.options)

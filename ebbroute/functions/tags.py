@@ -48,4 +48,5 @@ def comparable_name(name: Column) -> Column:
     def composed(names: pd.Series) -> pd.Series:
         return names.astype("string").str.normalize("NFC")
 
-    return F.lower(F.trim(composed(name)))
+    # Under the default collation, lower case would follow the locale of the JVM.
+    return F.collate(F.lower(F.collate(F.trim(composed(name)), "UNICODE")), "UTF8_BINARY")

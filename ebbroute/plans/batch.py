@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbroute.functions.aggregates import total
-from ebbroute.functions.cells import CELL, cell_of
+from ebbroute.functions.cells import STANDARD_GRID, Grid
 from ebbroute.functions.geometry import Box
-from ebbroute.maps.places import places_extracted
+from ebbroute.maps.places import extract_places
 from ebbroute.operators.lookup import look_up
 from ebbroute.operators.ordered import latest_rows
 from ebbroute.plans import by_name
-from ebbroute.plans.job import MAP_DATASET, write_destinations, write_plan
+from ebbroute.plans.job import MAP_DATASET, JobSettings, write_destinations, write_plan
 from ebbroute.plans.requests import validate_requests
-from ebbroute.sources.inputs import read_heights, read_table, table_path
+from ebbroute.sources.inputs import read_heights, read_map_extract, read_table, table_path
 from ebbroute.workspace import stage, work_folder
 
 SCENARIO = ["sea_level", *Box._fields]
@@ -34,17 +37,19 @@ _SCENARIO_SCHEMA = "sea_level int, lat_min double, lat_max double, lon_min doubl
 
 def run_requests(
     requests: DataFrame,
-    places: DataFrame,
-    elevation_path: str,
-    output_root: str,
+    settings: JobSettings,
     dataset: str = MAP_DATASET,
+    elements: DataFrame | None = None,
 ) -> DataFrame:
-    """Plan and publish every valid request for `dataset`, whose extracted `places` are given.
+    """Plan and publish every valid request for `dataset`: the ORC extract, or the `elements` given.
 
     Returns one row per request with its status and figures. Requests with the same sea level and
     box are planned once. Of those with the same output name, the highest `run_id` is published.
     """
     spark = requests.sparkSession
+    if elements is None:
+        elements = read_map_extract(spark, f"{settings.input_root}/{dataset}.orc")
+    places = stage(extract_places(elements, settings.classes))
     requests = validate_requests(requests, [dataset])
     valid = requests.where("problem IS NULL")
     published = latest_rows(valid, ["output_name"], ["run_id"]).select(*SCENARIO, "output_name")
@@ -53,7 +58,7 @@ def run_requests(
 
     figures = spark.createDataFrame([], f"{_SCENARIO_SCHEMA}, {_FIGURES}")
     for wave in batched(runs.orderBy(*Box._fields).toLocalIterator(), RUNS_PER_WAVE):
-        figures = figures.unionByName(_run_wave(wave, places, elevation_path, output_root))
+        figures = figures.unionByName(_run_wave(wave, places, settings))
 
     outcomes = requests.join(figures.dropDuplicates(SCENARIO), SCENARIO, "left")
     return outcomes.selectExpr(
@@ -69,14 +74,12 @@ def _scenario_of(run: Row) -> tuple[int, Box]:
     return run["sea_level"], Box(*(run[bound] for bound in Box._fields))
 
 
-def _run_wave(
-    runs: Sequence[Row], places: DataFrame, elevation_path: str, output_root: str
-) -> DataFrame:
+def _run_wave(runs: Sequence[Row], places: DataFrame, settings: JobSettings) -> DataFrame:
     """Plan some runs as layers of one job, publish them and return the figures per scenario."""
-    spark = places.sparkSession
+    spark, output_root = places.sparkSession, settings.output_root
     scenarios = list(dict.fromkeys(map(_scenario_of, runs)))
     boxes = list(dict.fromkeys(box for _, box in scenarios))
-    places = stage(_with_elevation_per_box(places, elevation_path, boxes))
+    places = stage(_with_elevation_per_box(places, settings, boxes))
 
     layers = ", ".join(
         f"struct({number} AS scenario, int({sea_level}) AS sea_level, "
@@ -84,11 +87,11 @@ def _run_wave(
         for number, (sea_level, box) in enumerate(scenarios)
     )
     layered = places.selectExpr("*", f"inline(array({layers}))")
-    sea_level = F.col("sea_level")
+    sea_level, harbours = F.col("sea_level"), places.where("harbour")
     routes = by_name.decide_routes(
-        layered, sea_level, scenario="scenario", harbours=places.where("harbour")
+        layered, sea_level, settings.sea_share, scenario="scenario", harbours=harbours
     )
-    legs = stage(by_name.plan_legs(routes, scenario="scenario"))
+    legs = stage(by_name.plan_legs(routes, settings.sea_destination, scenario="scenario"))
     plans, arrivals = by_name.plan_rows(legs), stage(by_name.destination_rows(legs, "scenario"))
 
     def publish(run: Row) -> None:
@@ -118,30 +121,33 @@ def _run_wave(
     )
 
 
-def _with_elevation_per_box(places: DataFrame, elevation_path: str, boxes: list[Box]) -> DataFrame:
-    """Add one column `elevation_<n>` per box, from a single scan of the area around all boxes."""
-    lat_mins, lat_maxes, lon_mins, lon_maxes = zip(*boxes)
-    envelope = Box(min(lat_mins), max(lat_maxes), min(lon_mins), max(lon_maxes))
-    samples = read_heights(places.sparkSession, elevation_path, envelope).withColumns(cell_of())
+def _with_elevation_per_box(places: DataFrame, settings: JobSettings, boxes: list[Box]) -> DataFrame:
+    """Add one column `elevation_<n>` per box, from a single scan of the samples in any of them."""
+    grid, in_any_box = settings.grid, reduce(or_, (box.contains() for box in boxes))
+    everywhere = Box(-math.inf, math.inf, -math.inf, math.inf)
+    samples = read_heights(places.sparkSession, settings.elevation_path, everywhere)
     means = [
         F.avg(F.when(box.contains(), F.col("elevation"))).alias(f"elevation_{number}")
         for number, box in enumerate(boxes)
     ]
     return look_up(
-        places.withColumns(cell_of()), samples, CELL, lambda rows: rows.groupBy(*CELL).agg(*means)
+        grid.assign(places),
+        grid.assign(samples.where(in_any_box)),
+        grid.key,
+        lambda rows: rows.groupBy(*grid.key).agg(*means),
     )
 
 
 def evacuation_batch_runs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, grid: Grid = STANDARD_GRID, output_dir: str | None = None
 ) -> DataFrame:
     """Validate the table of run requests and run the classic job for each valid one.
 
     A rejected request writes nothing and does not hold up the others.
     """
+    elevation_path = table_path(data_dir, "elevation_samples")
     return run_requests(
         read_table(spark, data_dir, "flood_runs"),
-        places_extracted(spark, data_dir),
-        table_path(data_dir, "elevation_samples"),
-        work_folder(spark, output_dir),
+        JobSettings(data_dir, elevation_path, work_folder(spark, output_dir), grid),
+        elements=read_table(spark, data_dir, MAP_DATASET),
     )

@@ -85,7 +85,9 @@ class EvacuationRun:
         log.info("Sea level rise: %s m", self.request.sea_level)
         log.info("People who must move: %s", self.total.first()["total_evacuees"])
         plan = self.write_plan().withColumn("dataset", F.lit("plan"))
+        log.info("Wrote %s%s", self.request.output_name, PLAN_SUFFIX)
         destinations = self.write_destinations().withColumn("dataset", F.lit("destinations"))
+        log.info("Wrote %s%s", self.request.output_name, DESTINATIONS_SUFFIX)
         total = self.total.selectExpr("total_evacuees AS num_evacuees", "'total' AS dataset")
         columns = ("place", "num_evacuees", "destination", "old_population", "new_population")
         return (

@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ebbroute.cli import evacuate, run_named_job
 from ebbroute.functions.cells import HexGrid
-from ebbroute.plans.batch import evacuation_batch_runs
+from ebbroute.functions.geodesic import GeodesicGrid
+from ebbroute.plans.batch import evacuation_batch_runs, run_requests
 from ebbroute.plans.corrected import destination_population_corrected, evacuation_plan_corrected
 from ebbroute.plans.job import (
     EvacuationRun,
@@ -73,7 +75,8 @@ def test_command_line_reports_the_total_and_writes_both_datasets(
 ):
     options = ["--input-root", settings.input_root, "--elevation", settings.elevation_path]
     with configured({"spark.ebbroute.outputRoot": settings.output_root}):
-        assert evacuate([*ARGUMENTS, *options]) == 0
+        assert evacuate([*ARGUMENTS[:2], "-1e1", *ARGUMENTS[3:], *options]) == 0
+    assert "Wrote out_excellent1.orc" in caplog.text and "Wrote out_excellent2.orc" in caplog.text
     assert "Sea level rise: 12 m" in caplog.text and "People who must move: 257" in caplog.text
     assert_published(spark, settings.output_root)
 
@@ -87,6 +90,12 @@ def test_a_sea_level_that_is_no_integer_ends_the_script_before_any_write(tmp_pat
     assert not os.listdir(tmp_path)
 
 
+@pytest.mark.parametrize("sea_level", ["-5m", "-1e1", "-x", "--5"])
+def test_a_bad_sea_level_that_looks_like_an_option_ends_with_status_1(sea_level, capsys):
+    assert evacuate([sea_level, *ARGUMENTS[1:]]) == 1
+    assert f"must be an integer, not {sea_level!r}" in capsys.readouterr().err
+
+
 def test_any_job_runs_by_name_with_options(spark, tmp_path):
     data_dir = hand_made(tmp_path)
     assert run_named_job(["total_evacuees", data_dir, f"{tmp_path}/out", "sea_level=3"]) == 0
@@ -162,6 +171,14 @@ def test_a_batch_publishes_the_last_valid_run_of_each_name(spark, tmp_path, monk
     assert len(os.listdir(root)) == 4
 
 
+def test_a_batch_runs_on_an_orc_extract_and_geodesic_cells(spark, settings, tmp_path):
+    requests = write_world(tmp_path / "runs", flood_runs=[request(1, *ARGUMENTS)])
+    on_globe = replace(settings, grid=GeodesicGrid())
+    outcomes = run_requests(read_table(spark, requests, "flood_runs"), on_globe)
+    assert_same_rows(outcomes, [(1, "done", 257, 8, 3)])
+    assert_published(spark, settings.output_root)
+
+
 def test_the_corrected_plan_counts_everyone_once(spark, tmp_path):
     data_dir = hand_made(tmp_path)
     ashore = {3: (100, 1), 4: (7, 2), 5: (8, 1), 7: (50, 1), 8: (None, 2), 12: (40, 2)}
