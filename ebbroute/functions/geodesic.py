@@ -82,6 +82,11 @@ class GeodesicGrid:
         if not 0 <= self.resolution <= MAX_RESOLUTION:
             raise ValueError(f"The resolution must be between 0 and {MAX_RESOLUTION}.")
 
+    @property
+    def width_km(self) -> float:
+        """More than the distance between any two positions in one cell."""
+        return 3000 / 7 ** (self.resolution / 2)
+
     def assign(self, points: DataFrame) -> DataFrame:
         levels = range(1, self.resolution + 1)
         cells = _on_face_lattice(points, self.resolution)

@@ -39,7 +39,7 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     side = radius / 1.5
     stride = math.ceil(360 / side) + 8
     own_bin = F.floor(F.col("lat") / side) * stride + F.floor(F.col("lon") / side)
-    cores = counted.where(is_core).select("id", "lat", "lon", own_bin.alias("bin"))
+    cores = counted.where(is_core).select("id", "lat", "lon", "neighbours", own_bin.alias("bin"))
     cores = stage(join_summary(cores, cores.groupBy("bin").agg(F.min("id").alias("a")), ["bin"]))
 
     nearby = [rows * stride + cols for rows in range(3) for cols in range(-2, 3)]
@@ -49,12 +49,15 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     links = nearest(probes, hosts, reach=radius, layer="bin")
     clusters = connected_components(links.where("b IS NOT NULL").dropDuplicates(["a", "b"]))
 
-    labelled = cores.join(clusters.withColumnRenamed("node", "a"), "a", "left").selectExpr(
-        "id AS core_id", "coalesce(component, a) AS cluster_id", "lat", "lon"
+    labelled = stage(
+        cores.join(clusters.withColumnRenamed("node", "a"), "a", "left").selectExpr(
+            "id AS core_id", "coalesce(component, a) AS cluster_id", "lat", "lon", "neighbours"
+        )
     )
-    role = F.when(is_core, "core").when(F.isnull("core_id"), "alone").otherwise("border")
-    joined = nearest(counted, stage(labelled), reach=radius)
-    return joined.select("id", "neighbours", role.alias("role"), "cluster_id")
+    others = nearest(counted.where(~is_core), labelled.drop("neighbours"), reach=radius)
+    return others.selectExpr(
+        "id", "neighbours", "if(core_id IS NULL, 'alone', 'border') AS role", "cluster_id"
+    ).union(labelled.selectExpr("core_id", "neighbours", "'core'", "cluster_id"))
 
 
 def with_square_centres(points: DataFrame, weight: str, count: int, precision: float) -> DataFrame:

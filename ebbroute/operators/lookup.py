@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbroute.functions.geometry import EARTH_RADIUS_KM, unit_vector
 from ebbroute.workspace import fits_broadcast, stage
 
 
@@ -16,6 +18,20 @@ def matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFr
     return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
 
 
+def roughly_within(table: DataFrame, staged_points: DataFrame, km: float) -> DataFrame:
+    """At least the rows of `table` within `km` of a point, and few others if the points are few.
+
+    Positions are compared by cubes in space, which know no pole and no date line.
+    """
+    if not fits_broadcast(staged_points):
+        return table
+    axes = [axis * (EARTH_RADIUS_KM / (2 * km)) for axis in unit_vector()]
+    corners = product(*((F.floor(axis - 0.5), F.floor(axis + 0.5)) for axis in axes))
+    cubes = F.explode(F.array(*(F.hash(*corner) for corner in corners))).alias("_cube")
+    is_near = F.hash(*map(F.floor, axes)) == F.col("_cube")
+    return table.join(F.broadcast(staged_points.select(cubes)), is_near, "left_semi")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
     """Left-join `rows` to an aggregation by `key`, however many of them share one key.
 

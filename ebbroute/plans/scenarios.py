@@ -23,7 +23,7 @@ from ebbroute.operators.lookup import look_up
 from ebbroute.plans.corrected import arrivals, route, with_destination
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import read_valid_samples, with_terrain
+from ebbroute.terrain.grid import coarser_cells, read_valid_samples, with_terrain
 from ebbroute.workspace import stage, work_folder
 
 
@@ -106,19 +106,20 @@ def cell_size_sensitivity(
     """Show how much the figures depend on the number of cells per degree.
 
     `changed_places` counts the places that are assessed differently than on the standard grid.
+    Sizes are powers of two, so samples are summed once, in the finest cells, and rolled up.
     """
-    size = F.col("cells_per_degree")
-
-    def in_every_grid(points: DataFrame) -> DataFrame:
-        every_size = F.explode(F.lit(sorted({*sizes, CELLS_PER_DEGREE})))
-        return points.withColumn("cells_per_degree", every_size).withColumns(cell_of(size))
+    size, all_sizes = F.col("cells_per_degree"), sorted({*sizes, CELLS_PER_DEGREE})
+    finest, in_every_grid = cell_of(all_sizes[-1]), coarser_cells(all_sizes[-1], all_sizes)
+    sums = F.sum("elevation").alias("heights"), F.count("*").alias("samples")
+    cells = read_valid_samples(spark, data_dir).withColumns(finest).groupBy(*CELL).agg(*sums)
+    places = read_places(spark, data_dir).drop("name")
 
     key = ["cells_per_degree", *CELL]
     places = look_up(
-        in_every_grid(read_places(spark, data_dir).drop("name")),
-        in_every_grid(read_valid_samples(spark, data_dir)),
+        places.withColumns(finest).select(*places.columns, in_every_grid),
+        cells.select("heights", "samples", in_every_grid),
         key,
-        lambda samples: samples.groupBy(*key).agg(F.avg("elevation").alias("elevation")),
+        lambda parts: parts.groupBy(*key).agg(F.expr("sum(heights) / sum(samples) AS elevation")),
     )
     verdict = F.struct("safe_city", "unsafe")
     standard = F.max(F.when(size == CELLS_PER_DEGREE, verdict)).over(Window.partitionBy("id"))

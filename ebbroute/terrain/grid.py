@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbroute.functions.cells import CELL, STANDARD_GRID, Grid, HexGrid, cell_of
+from ebbroute.functions.geodesic import GeodesicGrid
 from ebbroute.functions.geometry import WORLD, Box
-from ebbroute.operators.lookup import look_up
+from ebbroute.operators.lookup import look_up, roughly_within
 from ebbroute.sources.datasets import configured_dataset, replace_dataset
 from ebbroute.sources.inputs import read_table
 from ebbroute.workspace import stage, work_folder
@@ -87,8 +88,12 @@ def with_elevation(points: DataFrame, samples: DataFrame, grid: Grid = STANDARD_
     def mean(matches: DataFrame) -> DataFrame:
         return matches.groupBy(*grid.key).agg(F.avg("elevation").alias("elevation"))
 
-    heights = grid.assign(samples.select("lat", "lon", "elevation"))
-    found = look_up(grid.assign(points), heights, grid.key, mean)
+    heights = samples.select("lat", "lon", "elevation")
+    if isinstance(grid, GeodesicGrid):
+        # These cells are costly to work out, so samples far from every point are dropped first.
+        points = stage(points)
+        heights = roughly_within(heights, points, grid.width_km)
+    found = look_up(grid.assign(points), grid.assign(heights), grid.key, mean)
     return found.select(*points.columns, *grid.key, "elevation")
 
 

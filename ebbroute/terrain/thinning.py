@@ -11,7 +11,7 @@ from ebbroute.functions.cells import CELL, STANDARD_GRID
 from ebbroute.operators.ordered import top_rows
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.terrain.grid import read_valid_samples
-from ebbroute.workspace import work_folder
+from ebbroute.workspace import stage_table, work_folder
 
 READING = ["lat", "lon", "elevation"]
 
@@ -25,6 +25,7 @@ def thin_samples(samples: DataFrame, per_cell: int, seed: int = 0) -> DataFrame:
     not depend on the order or partitioning of the input, or on retried tasks.
     """
     readings = samples.groupBy(*READING).agg(F.count("*").alias("copies"))
+    readings = stage_table(STANDARD_GRID.assign(readings))
     gaps = (
         f"-ln((shiftrightunsigned(xxhash64(lat, lon, elevation, {turn}, {seed}), 12) + 0.5D) "
         f"/ {2**52}) / greatest(copies - {turn}, 1)"
@@ -32,10 +33,10 @@ def thin_samples(samples: DataFrame, per_cell: int, seed: int = 0) -> DataFrame:
     )
     times = ", ".join(accumulate(gaps, lambda earlier, gap: f"{earlier} + {gap}"))
     time = F.expr(f"explode(slice(array({times}), 1, int(least(copies, {per_cell})))) AS time")
-    entrants = STANDARD_GRID.assign(readings).select(*CELL, *READING, time)
+    entrants = readings.select(*CELL, *READING, time)
     drawn = top_rows(entrants, CELL, ["time", *READING], per_cell)
-    weight = F.expr(f"count(*) / least(count(*), {per_cell}) AS weight")
-    return drawn.join(STANDARD_GRID.assign(samples).groupBy(*CELL).agg(weight), CELL).drop("time")
+    weight = F.expr(f"sum(copies) / least(sum(copies), {per_cell}) AS weight")
+    return drawn.join(readings.groupBy(*CELL).agg(weight), CELL).drop("time")
 
 
 def elevation_thinning(

@@ -10,7 +10,7 @@ from ebbroute.functions.geodesic import GeodesicGrid
 from ebbroute.functions.geometry import LOWLANDS
 from ebbroute.maps.places import places_extracted, read_places, read_register
 from ebbroute.operators.blocks import by_block
-from ebbroute.operators.lookup import look_up
+from ebbroute.operators.lookup import look_up, roughly_within
 from ebbroute.operators.nearest import nearest
 from ebbroute.operators.ordered import (
     in_slices,
@@ -22,7 +22,7 @@ from ebbroute.operators.ordered import (
 )
 from ebbroute.operators.polygons import points_in_polygons
 from ebbroute.sources.inputs import read_heights, read_table, table_path
-from ebbroute.terrain.grid import cell_means
+from ebbroute.terrain.grid import cell_means, with_elevation
 from ebbroute.workspace import BROADCAST_ROWS
 from tests.comparing import assert_same_rows, tuples
 
@@ -84,6 +84,21 @@ def test_geodesic_cells_need_no_python(spark, small_tables, plan_of):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_far_samples_are_dropped_without_changing_a_geodesic_mean(spark):
+    """Samples lie around both poles, across the date line, and on an ordinary coast."""
+    north, east = "(id * 37 % 1009) / 1009D", "(id * 101 % 997) / 997D"
+    samples = spark.range(8000).selectExpr(
+        "id",
+        f"array(90 - {north} / 40, {north} / 40 - 90, {north} / 20, 52 + {north} / 20)[id % 4] AS lat",
+        f"pmod(array(360, 360, 0.05D, 0.05D)[id % 4] * ({east} - 0.5D) + id % 4 DIV 3 * 184, 360) - 180 AS lon",
+        "int(id) AS elevation",
+    )
+    points, grid = samples.where("id % 401 < 1").drop("elevation"), GeodesicGrid()
+    expected = grid.assign(points).join(cell_means(samples, grid), "cell")["id", "elevation"]
+    assert_same_rows(with_elevation(points, samples, grid)["id", "elevation"], expected)
+    assert roughly_within(samples, points, grid.width_km).count() < 6000
+
+
 def test_a_large_lookup_splits_its_hot_key(spark, plan_of, configured):
     with configured(NO_BROADCASTS | SMALL_SKEW_COUNTS):
         rows = skewed(spark, 200_000)
