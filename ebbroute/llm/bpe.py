@@ -70,7 +70,9 @@ class ByteLevelCodec(WordEncoder):
             stops, seam = old_bounds[old_at + 1], old_bounds[len(left) - first]
             same = both[first + old_at] == new[new_at]
             before, after = (
-                np.flatnonzero(same & (starts >= low + self._margin) & (stops <= high - self._margin))
+                np.flatnonzero(
+                    same & (starts >= low + self._margin) & (stops <= high - self._margin)
+                )
                 for low, high in ((0, seam), (seam, len(data)))
             )
             if (len(before) or first == 0) and (len(after) or last == len(both)):
@@ -95,7 +97,9 @@ def read_codec(tokenizer_path: str) -> dict:
         for token, number in tokenizer.get_vocab().items()
     }
     return definition | {
-        "spellings": pa.array([spelled.get(n, b"") for n in range(max(spelled) + 2)], "large_binary"),
+        "spellings": pa.array(
+            [spelled.get(n, b"") for n in range(max(spelled) + 2)], "large_binary"
+        ),
         "margin": _PATTERN_REACH + max(map(len, added.values()), default=0),
     }
 

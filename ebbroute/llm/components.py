@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     if edges.count() <= block_rows(edges.sparkSession):
         found = edges.coalesce(1).mapInArrow(_solve, "node long, component long")
     else:
-        lowest = F.least(*(F.struct(F.xxhash64(F.lit(level), e), F.col(e).alias("id")) for e in "ab"))
+        lowest = F.least(
+            *(F.struct(F.xxhash64(F.lit(level), e), F.col(e).alias("id")) for e in "ab")
+        )
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("offer"))
         hooks = materialise(offers.groupBy("node").agg(F.min("offer")["id"].alias("hook")))
         moved = edges.join(hooks.toDF("a", "new_a"), "a").join(hooks.toDF("b", "new_b"), "b")
@@ -101,7 +103,9 @@ def link_within_groups(
 
     crowded = with_components(crowded, components)
     loads = crowded.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    cores = materialise(loads.groupBy("group").agg(F.max(F.struct("load", "component")).alias("core")))
+    cores = materialise(
+        loads.groupBy("group").agg(F.max(F.struct("load", "component")).alias("core"))
+    )
     outside = parts_for(F.col("total") - F.col("core.load"), capacity)
     inside = parts_for(F.col("core.load"), capacity)
     in_core = F.col("component") == F.col("core.component")

@@ -36,7 +36,9 @@ class DartBoard:
         self.volley = math.ceil(coordinates * (math.log(coordinates) + 1))
         self._darts_in_region = _poisson_table().astype(np.uint8)
 
-    def signatures(self, elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def signatures(
+        self, elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """One row for each set of distinct element hashes with positive weights."""
         sets = len(bounds) - 1
         widths = np.ceil(weights).astype(np.int64)
@@ -75,4 +77,6 @@ class DartBoard:
             coordinate = (darts >> _RANK_BITS) * np.uint64(self.coordinates) >> 64 - _RANK_BITS
             place = owner[strip[sown]] * self.coordinates + coordinate.view(np.int64)
             fraction = darts & (np.uint64(1) << _RANK_BITS) - np.uint64(1)
-            np.minimum.at(earliest.ravel(), place, rank[sown].view(np.uint64) << _RANK_BITS | fraction)
+            np.minimum.at(
+                earliest.ravel(), place, rank[sown].view(np.uint64) << _RANK_BITS | fraction
+            )

@@ -2,7 +2,9 @@
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
-_PLACED_WORDS = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs"
+_PLACED_WORDS = (
+    "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs"
+)
 _ONWARD = "PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND"
 
 URL_VERDICTS_SQL = f"""

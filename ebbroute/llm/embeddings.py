@@ -169,7 +169,9 @@ def link_vectors(
         "node",
     )
     pivots = _choose_pivots(nodes, threshold, index)
-    described = materialise(_with_permutations(nodes.drop("key", "first_id"), pivots, index.described))
+    described = materialise(
+        _with_permutations(nodes.drop("key", "first_id"), pivots, index.described)
+    )
     found = _search_lists(described, threshold, index)
     components = connected_components(found.selectExpr("node AS a", "root AS b"))
 
@@ -181,7 +183,9 @@ def link_vectors(
         .where("n_links > 0")
     )
     heads = materialise(linked.groupBy("component").agg(F.min("first_id").alias("head")))
-    results = materialise(linked.join(join_side(heads), "component").select("key", "n_links", "head"))
+    results = materialise(
+        linked.join(join_side(heads), "component").select("key", "n_links", "head")
+    )
     discard(nodes, described, found, components, linked, heads)
     return rows.join(join_side(results), "key", "left").selectExpr(
         "vec_id",

@@ -72,7 +72,7 @@ _IDENTIFIERS = rf"""
 
 
 class Mention(NamedTuple):
-    """Where an entity stands in a text. Mentions with equal `kind` and `value` are of one entity."""
+    """Where an entity stands in a text. Equal `kind` and `value` mean the same entity."""
 
     start: int
     stop: int

@@ -18,7 +18,9 @@ BLOCKS = PARAGRAPHS | frozenset(
 CELLS = frozenset("td th".split())
 ROW_GROUPS = frozenset("thead tbody tfoot".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
-_VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed frame hr img input link meta param source track wbr".split()
+)
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _UNSEEN = _RAW_TEXT - PREFORMATTED | frozenset(
     "audio canvas datalist defs desc metadata rp template video".split()
@@ -76,7 +78,7 @@ class Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -89,7 +91,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
         if tag := tag.lower():
             yield ("end", tag, "") if slash else ("start", tag, attributes)
         if tag in _RAW_TEXT and not slash:
-            end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII).search(html, at).start()
+            closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII)
+            end = closing.search(html, at).start()
             yield "text", "", _decoded(html[at:end]) if tag == "textarea" else html[at:end]
             at = end
     yield "text", "", _decoded(html[at:])
@@ -133,17 +136,17 @@ class _Builder:
             self.open.pop()
 
     def end(self, tag: str) -> None:
-        if tag in _TABLE_PARTS or tag == "table":
-            self.close({tag}, {"table", "template"})
-        elif not self.close(HEADINGS if tag in HEADINGS else {tag}, () if tag in _UNSEEN else _SCOPE):
-            if tag in ("br", "p") and not self.open[-1].hidden:
-                self.attach(Element(tag))
+        in_table = tag in _TABLE_PARTS or tag == "table"
+        scope = {"table", "template"} if in_table else () if tag in _UNSEEN else _SCOPE
+        was_open = self.close(HEADINGS if tag in HEADINGS else {tag}, scope)
+        if not was_open and tag in ("br", "p") and not self.open[-1].hidden:
+            self.attach(Element(tag))
 
 
 def visible_tree(html: str) -> Element:
     """The body of a page. All that a head may hold is unseen, so it needs no element of its own."""
     builder = _Builder()
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     for kind, tag, content in _tokens(html):
         if kind == "text":
             parent = builder.open[-1]

@@ -168,7 +168,7 @@ def _by_text(search: NearDuplicateSearch) -> Linker:
 
 
 def _in_shared_groups(members: DataFrame) -> DataFrame:
-    """Stage the members (`group`, `node`, `load`) that are not alone, with their group's `total`."""
+    """Stage the members (`group`, `node`, `load`) that are not alone, with the group's `total`."""
     totals = members.groupBy("group").agg(F.sum("load").alias("total"), F.count("*").alias("size"))
     totals = materialise(totals.where("size > 1").drop("size"))
     shared = materialise(members.join(join_side(totals), "group"))
@@ -178,7 +178,9 @@ def _in_shared_groups(members: DataFrame) -> DataFrame:
 
 def _neighbourhoods(nodes: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     bands = (
-        F.xxhash64(F.lit(band), F.substring("sketch", band * search.band_rows + 1, search.band_rows))
+        F.xxhash64(
+            F.lit(band), F.substring("sketch", band * search.band_rows + 1, search.band_rows)
+        )
         for band in range(search.bands)
     )
     members = _in_shared_groups(

@@ -56,7 +56,7 @@ def _cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int
 
 
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
-    """For each length in each pattern, which ranks of that length go there, `each` to a sequence."""
+    """For each length in each pattern, which of its ranks go there, `each` to a sequence."""
     rows, ranked, sequence = [], Counter(), 0
     for pattern, times in sorted(plan.items()):
         offset = 0

@@ -120,4 +120,6 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     edits = join_side(edits, F.col("bytes")).drop("bytes").toDF(text_key, "surrogates")
     marked = docs.drop("surrogates").join(edits, fingerprint("text") == F.col(text_key), "left")
     results = "text string, surrogates array<struct<start:long,stop:long,kind:string>>"
-    return with_batch_columns(marked.drop(text_key), ["text", "surrogates"], results, lambda: _apply)
+    return with_batch_columns(
+        marked.drop(text_key), ["text", "surrogates"], results, lambda: _apply
+    )

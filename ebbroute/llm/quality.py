@@ -245,13 +245,17 @@ def judge_quality(
 
     measured = docs.join(known, F.xxhash64("lang") == F.col(language), "left").withColumn(
         measures,
-        _once(_bind(_words(_text()), lambda w: _bind(_characters(_text()), lambda c: measure(w, c)))),
+        _once(
+            _bind(_words(_text()), lambda w: _bind(_characters(_text()), lambda c: measure(w, c)))
+        ),
     )
     names = measured.schema[measures].dataType.names
     short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     odd_chars = _too_far("char_distance", rules.max_char_distance, _CLASSES, "word_chars")
-    odd_words = _too_far("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
+    odd_words = _too_far(
+        "word_distance", rules.max_word_distance, rules.common_words + 1, "n_words"
+    )
     reason = (
         F.when(short, "too short")
         .when(repetitive, "repetitive")

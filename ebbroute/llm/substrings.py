@@ -52,7 +52,9 @@ def _covered_spans(level: DataFrame, length: int) -> DataFrame:
             stops = block.positions[np.append(apart, True)] + length
             ids, keys, origins = block.owners(starts)
             runs = run_bounds(origins)
-            spans = pa.StructArray.from_arrays([starts - origins, stops - origins], ["start", "stop"])
+            spans = pa.StructArray.from_arrays(
+                [starts - origins, stops - origins], ["start", "stop"]
+            )
             columns = [ids[runs[:-1]], keys[runs[:-1]], list_rows(spans, runs)]
             yield pa.record_batch(columns, ["doc_id", "text_key", "spans"])
 
@@ -76,7 +78,8 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> list[pa.Array]:
     stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     lost_bytes, lost_words = (
-        np.bincount(owner, lost, len(texts)).astype(np.int64) for lost in (end - begin, stops - starts)
+        np.bincount(owner, lost, len(texts)).astype(np.int64)
+        for lost in (end - begin, stops - starts)
     )
     remains = byte_rows(kept, bounds - bounds_of(lost_bytes)).cast(pa.string())
     remains = remains.take(pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(False)))
@@ -138,5 +141,5 @@ def repeat_profile(docs: DataFrame, shortest: int = 5, block_bytes: int = CHUNK_
             return reduce(DataFrame.union, found).selectExpr(
                 f"nullif(doc_id, {LAST_ID}) AS doc_id",
                 "length",
-                "aggregate(spans, 0L, (words, span) -> words + span.stop - span.start) AS n_repeated",
+                "aggregate(spans, 0L, (n, span) -> n + span.stop - span.start) AS n_repeated",
             )

@@ -34,6 +34,8 @@ _ENDINGS = {
 }
 _FEMININE_SURNAMES = {"CYRILLIC": (("а", "я"), "нова"), "GREEK": (("α", "ά", "η", "ου"), "νάκη")}
 
+_OCTETS_BY_LENGTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
+
 # After so many collisions a format counts as used up, and stand-ins grow by a character.
 _ATTEMPTS_PER_LENGTH = 8
 
@@ -78,10 +80,11 @@ def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         mailbox, _, domain = value.rpartition("@")
         host, _, top_level = domain.rpartition(".")
-        return f"{_scrambled(mailbox, draw)}{extra}@{_scrambled(host, generator(domain))}.{top_level}"
+        host = _scrambled(host, generator(domain))
+        return f"{_scrambled(mailbox, draw)}{extra}@{host}.{top_level}"
     if kind == "ipv4":
-        lows = {1: (1, 10), 2: (10, 100), 3: (100, 256)}
-        return ".".join(str(draw.randrange(*lows[len(octet)])) for octet in value.split(".")) + extra
+        octets = (draw.choice(_OCTETS_BY_LENGTH[len(octet)]) for octet in value.split("."))
+        return ".".join(map(str, octets)) + extra
     if kind == "card":
         body = value[0] + _scrambled(value[1:-1], draw) + extra
         return f"{body}{-luhn_remainder(body + '0') % 10}"

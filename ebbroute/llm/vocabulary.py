@@ -47,7 +47,9 @@ def read_tokenizer(path: str) -> dict:
     """
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     ids, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+    pairs = (
+        pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"]
+    )
     special = "".join(token["content"] for token in settings["added_tokens"])
     definition = {
         "json": json.dumps(settings | {"padding": None, "truncation": None}),
@@ -110,7 +112,7 @@ class WordEncoder:
         return self._pairs.get_indexer(left << 32 | right) & _NEVER
 
     def _merge(self, words: pa.Array) -> list[tuple[np.ndarray, pa.ListArray]]:
-        """Merge the best pair of every word at once, until none has any; gives rows and their ids."""
+        """Merge the best pair of every word at once, until none has any; gives rows and ids."""
         if self._definition["normalises"]:
             words = pc.utf8_lower(words)
         if self._definition["marks_word_ends"]:
@@ -119,7 +121,8 @@ class WordEncoder:
         symbols = inner.take(data)
         symbols[bounds[1:] - 1] = final.take(data[bounds[1:] - 1])
         symbols, sizes = np.insert(symbols, bounds[1:], _NEVER), np.diff(bounds) + 1
-        ranks, rows, finished = self._ranks(symbols, np.roll(symbols, -1)), np.arange(len(words)), []
+        ranks = self._ranks(symbols, np.roll(symbols, -1))
+        rows, finished = np.arange(len(words)), []
         while len(rows) or not finished:
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds_of(sizes)[:-1])
             going = best >> 32 != _NEVER

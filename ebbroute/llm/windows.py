@@ -144,9 +144,7 @@ def _gather(letters: pa.Table) -> pa.Table:
     )
 
 
-def _survivors(
-    rows: DataFrame, blocks: Callable, buckets: float, spare_first: bool
-) -> DataFrame:
+def _survivors(rows: DataFrame, blocks: Callable, buckets: float, spare_first: bool) -> DataFrame:
     buckets = 1 << int(buckets).bit_length()
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,9 @@ FRAGMENTS = [
     *"aaeéÉ×ßİΣ漢😀10.,!'|<(=-  \n\n\t\r\x00\x1c\x85\xa0\u2003\u0301",
     *("'s", "'ll", " the", "tion", "<|endoftext|>", "<|startoftext|>", "<|end"),
 ]
-RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 1, 2, 3, 70, 301]))
+RUNS = st.builds(
+    str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 1, 2, 3, 70, 301])
+)
 TEXTS = st.lists(RUNS, max_size=40).map("".join)
 
 

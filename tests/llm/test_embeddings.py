@@ -12,7 +12,9 @@ from tests.llm.corpus import table_rows, with_clashes
 
 
 def vectors(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    return with_clashes(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    )
 
 
 def turned(chance, vector, cosine):
@@ -23,7 +25,9 @@ def turned(chance, vector, cosine):
 
 
 def test_the_links_of_the_table_are_all_found(spark, large_tables):
-    exact = brute_force.vector_links(table_rows(large_tables, "embeddings", "vec_id", "embedding", "label"))
+    exact = brute_force.vector_links(
+        table_rows(large_tables, "embeddings", "vec_id", "embedding", "label")
+    )
     expected = [(vec_id, links, head, vec_id == head) for vec_id, (links, head) in exact.items()]
     assert_same_rows(embedding_components(spark, large_tables), expected)
 
@@ -35,16 +39,21 @@ def test_recall_just_above_the_threshold_and_no_link_just_under_it(spark):
         vector /= np.linalg.norm(vector)
         twin = 7 * turned(chance, vector, 0.930001 if pair % 2 else 0.929999)
         rows += [(2 * pair, vector.tolist(), 0), (2 * pair + 1, twin.tolist(), 0)]
-    linked = [vec_id // 2 for vec_id, links, *_ in tuples(link_vectors(vectors(spark, rows))) if links]
+    linked = [
+        vec_id // 2 for vec_id, links, *_ in tuples(link_vectors(vectors(spark, rows))) if links
+    ]
     assert all(pair % 2 for pair in linked) and len(linked) >= 0.97 * 3000
 
 
 def test_a_crowd_in_split_lists_counts_each_link_once(spark, in_small_blocks):
     chance, centre = np.random.default_rng(2), np.eye(32)[0]
-    points = [turned(chance, centre, 0.99) for _ in range(150)] + list(chance.normal(size=(300, 32)))
+    points = [turned(chance, centre, 0.99) for _ in range(150)]
+    points += list(chance.normal(size=(300, 32)))
     rows = [(n, point.tolist(), n % 2) for n, point in enumerate(points + points[:20])]
     found = link_vectors(vectors(spark, rows), index=PivotIndex(part_rows=16))
-    assert_same_rows(found.drop("kept"), [(n, *own) for n, own in brute_force.vector_links(rows).items()])
+    assert_same_rows(
+        found.drop("kept"), [(n, *own) for n, own in brute_force.vector_links(rows).items()]
+    )
 
 
 def test_odd_rows(spark):

@@ -7,7 +7,11 @@ import pytest
 
 from ebbroute.llm.components import connected_components
 from ebbroute.llm.darts import DartBoard
-from ebbroute.llm.near_duplicates import NearDuplicateSearch, classify_documents, drop_near_duplicates
+from ebbroute.llm.near_duplicates import (
+    NearDuplicateSearch,
+    classify_documents,
+    drop_near_duplicates,
+)
 from ebbroute.llm.queries import near_duplicate_classes
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -28,7 +32,8 @@ def families(seed):
 @pytest.mark.parametrize(("size", "scale"), [(1, 0.7), (8, 40.0), (30_000, 2.0)])
 def test_signatures_agree_as_often_as_the_weighted_sets_overlap(size, scale):
     chance = np.random.default_rng(size)
-    elements, weights = chance.integers(2**63, size=size, dtype=np.uint64), scale * chance.random((2, size))
+    elements = chance.integers(2**63, size=size, dtype=np.uint64)
+    weights = scale * chance.random((2, size))
     bounds = np.array([0, size, 2 * size])
     a, b = DartBoard(2048).signatures(np.tile(elements, 2), weights.ravel(), bounds)
     assert np.mean(a == b) == pytest.approx(weights.min(0).sum() / weights.max(0).sum(), abs=0.04)
@@ -36,14 +41,18 @@ def test_signatures_agree_as_often_as_the_weighted_sets_overlap(size, scale):
 
 def test_the_classes_of_the_table_are_exact(spark, small_tables):
     texts = dict(table_rows(small_tables, "documents", "doc_id", "text"))
-    expected = [(n, head, n == head) for n, head in brute_force.near_duplicate_classes(texts).items()]
+    expected = [
+        (n, head, n == head) for n, head in brute_force.near_duplicate_classes(texts).items()
+    ]
     assert_same_rows(near_duplicate_classes(spark, small_tables).drop("class_size"), expected)
 
 
 def test_no_link_is_lost_when_buckets_are_split(spark, in_small_blocks):
     texts, search = families(1), NearDuplicateSearch(part_rows=12, part_bytes=6000)
     classes = classify_documents(documents(spark, texts.items()), search)
-    assert_same_rows(classes["doc_id", "class_id"], brute_force.near_duplicate_classes(texts).items())
+    assert_same_rows(
+        classes["doc_id", "class_id"], brute_force.near_duplicate_classes(texts).items()
+    )
 
 
 def test_odd_rows(spark):

@@ -36,7 +36,9 @@ def assert_tightly_packed(pieces, capacity):
 
 
 def test_the_report_places_every_piece(spark, small_tables):
-    pieces, rows = packed_pieces(spark, small_tables), table_rows(small_tables, "documents", "doc_id", "text")
+    pieces, rows = packed_pieces(spark, small_tables), table_rows(
+        small_tables, "documents", "doc_id", "text"
+    )
     assert_same_rows(pieces.drop("sequence_id", "offset"), expected_pieces(rows, 4096))
     assert_tightly_packed(pieces, 4096)
 
@@ -44,7 +46,9 @@ def test_the_report_places_every_piece(spark, small_tables):
 def test_odd_rows_and_a_hot_length(spark, either_strategy):
     rows = [(1, None), (2, ""), (None, "a " * 63), (3, "a " * 64), (4, prose(4, 4000))]
     rows += [(5, "a b c")] * 90 + [(n, prose(n, n % 19)) for n in range(10, 200)]
-    pieces = pack_documents(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), end_id=1, capacity=64)
+    pieces = pack_documents(
+        documents(spark, rows), tokenizer_file(WORD_TOKENIZER), end_id=1, capacity=64
+    )
     found = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids)")
     assert_same_rows(found, expected_pieces(rows, 64))
     assert_tightly_packed(pieces, 64)
@@ -54,7 +58,9 @@ def test_odd_rows_and_a_hot_length(spark, either_strategy):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.sampled_from([0, 0, 1, 3, 50, 10**11]), min_size=1, max_size=40), st.integers(1, 8))
+@given(
+    st.lists(st.sampled_from([0, 0, 1, 3, 50, 10**11]), min_size=1, max_size=40), st.integers(1, 8)
+)
 def test_a_plan_holds_exactly_the_histogram(counts, depth):
     planned = Counter()
     for pattern, times in plan_sequences(np.array([0, *counts]), depth).items():

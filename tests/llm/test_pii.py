@@ -100,7 +100,9 @@ def test_surrogates_stay_distinct_where_most_proposals_collide(spark):
 
 
 def test_the_table_loses_its_personal_data_and_nothing_else(spark, medium_tables):
-    personal = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) [\d-]{8}|\d+(?:\.\d+){3}|(?=\w*\d)[\da-f]{16,}", re.I)
+    personal = re.compile(
+        r"[\w.]+@[\w.]+\w|\(\d{3}\) [\d-]{8}|\d+(?:\.\d+){3}|(?=\w*\d)[\da-f]{16,}", re.I
+    )
     texts = dict(tuples(surrogate_texts(spark, medium_tables)["doc_id", "text"]))
     rows = table_rows(medium_tables, "documents", "doc_id", "text")
     assert len(texts) == len(rows) and any(texts[doc_id] != text for doc_id, text in rows)

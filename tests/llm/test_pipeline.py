@@ -12,7 +12,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     passage, address = " ".join(texts[1].split()[:60]), "made.up7@example.com"
     texts |= {10: texts[0].upper(), 11: None, 12: texts[0] + " more"}
     texts |= {13: f"{passage} then {prose(13, 100)}", 14: f"{prose(14, 100)} {address}"}
-    rows = [(n, text, "en", None, text and len(text)) for n, text in [*texts.items(), (2, texts[2])]]
+    rows = [
+        (n, text, "en", None, text and len(text)) for n, text in [*texts.items(), (2, texts[2])]
+    ]
     docs, seen = with_clashes(spark.createDataFrame(rows, SCHEMA)), {}
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

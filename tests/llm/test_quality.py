@@ -19,13 +19,16 @@ ODD_TEXTS = [
 ]
 
 
-def test_measures_match_their_definition_and_need_no_python(spark, small_tables, tmp_path, plans_until):
+def test_measures_match_their_definition_and_need_no_python(
+    spark, small_tables, tmp_path, plans_until
+):
     odd = [
         {"doc_id": -1 - number, "text": text, "lang": [None, "en"][number % 2]}
         for number, text in enumerate(ODD_TEXTS * 2)
     ]
     docs = with_more_rows(small_tables, "documents", odd, tmp_path)
-    expected, verdicts = run_sql(TEXT_MEASURES_SQL, documents=docs), quality_verdicts(spark, str(tmp_path))
+    expected = run_sql(TEXT_MEASURES_SQL, documents=docs)
+    verdicts = quality_verdicts(spark, str(tmp_path))
     found = verdicts.toArrow()
     assert_same_rows(found.select(expected.column_names), expected)
     assert (True, True) not in tuples(found.select(["base_failed", "kept"]))
@@ -33,7 +36,9 @@ def test_measures_match_their_definition_and_need_no_python(spark, small_tables,
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_tables):
-    kept = dict(tuples(quality_verdicts(spark, medium_tables).where("n_words >= 50")["doc_id", "kept"]))
+    kept = dict(
+        tuples(quality_verdicts(spark, medium_tables).where("n_words >= 50")["doc_id", "kept"])
+    )
     labels = table_rows(medium_tables, "labels", "doc_id", "quality")
     for quality in (0, 1):
         verdicts = [kept[doc_id] for doc_id, label in labels if label == quality and doc_id in kept]
@@ -41,7 +46,8 @@ def test_verdicts_agree_with_the_labels(spark, medium_tables):
 
 
 def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark, either_strategy):
-    corpus = documents(spark, ((n, prose(n, 300)) for n in range(8))).withColumn("lang", F.lit("en"))
+    corpus = documents(spark, ((n, prose(n, 300)) for n in range(8)))
+    corpus = corpus.withColumn("lang", F.lit("en"))
     clean = prose(99, 200)
     # Deliberately corrupted versions of one made-up text.
     cases = [
@@ -61,9 +67,13 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark, either_strategy
 
 
 def test_the_distance_is_that_of_the_textbook(spark):
-    pairs = [([1, 1], [5, 5]), ([3, 0], [0, 2]), ([2, 0, 0], [1, 1, 0]), ([0, 0], [1, 1]), ([1], None)]
+    pairs = [
+        ([1, 1], [5, 5]), ([3, 0], [0, 2]), ([2, 0, 0], [1, 1, 0]), ([0, 0], [1, 1]), ([1], None)
+    ]
     rows = spark.createDataFrame(pairs, "p array<int>, q array<int>")
-    found = [row[0] for row in rows.select(jensen_shannon_distance(F.col("p"), F.col("q"))).collect()]
+    found = [
+        row[0] for row in rows.select(jensen_shannon_distance(F.col("p"), F.col("q"))).collect()
+    ]
     assert found == [0, 1, pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3))), None, None]
 
 

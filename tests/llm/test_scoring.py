@@ -62,17 +62,23 @@ def test_the_chances_of_the_next_byte_add_up_to_one(bits_for, length):
 
 def test_the_model_adapts_within_a_text_and_not_across_texts(bits_for):
     strange, familiar = "qz9#", prose(101, 300)
-    short, long, prose_bits, again = bits_for([strange * 32, strange * 3200, familiar, strange * 32])
+    short, long, prose_bits, again = bits_for(
+        [strange * 32, strange * 3200, familiar, strange * 32]
+    )
     assert prose_bits / len(familiar) < 2.5 < long / 12_800 < 0.9 * short / 128
     assert short == pytest.approx(again) == bits_for([strange * 32])[0]
 
 
 def test_odd_rows(spark, either_strategy):
     rows = [(n, prose(n, 40).title()) for n in range(30)] + [(2, prose(2, 40).title())] * 2
-    rows += [(31, None), (32, ""), (None, "the É é\xa0x"), (33, "\tÉ </s>\x0b"), (34, prose(0, 90_000))]
+    rows += [
+        (31, None), (32, ""), (None, "the É é\xa0x"), (33, "\tÉ </s>\x0b"), (34, prose(0, 90_000))
+    ]
     scores = score_documents(documents(spark, rows), table_bits=14)
     assert_same_rows(scores.drop("score", "bits_per_byte"), unigram_rows(rows))
-    assert all(-math.inf < score < 0 < bits for score, bits in tuples(scores["score", "bits_per_byte"]))
+    assert all(
+        -math.inf < score < 0 < bits for score, bits in tuples(scores["score", "bits_per_byte"])
+    )
 
 
 def test_nothing_to_learn_from(spark):

@@ -32,7 +32,9 @@ def test_the_report_matches_its_definition(spark, small_tables, tmp_path):
     texts = [None, "", " \n", PASSAGE, "\t" + PASSAGE.replace(" ", "\r\n") + " \xa0 ", "x " * 21]
     odd = [{"doc_id": 10**6 + number, "text": text} for number, text in enumerate(texts)]
     docs = with_more_rows(small_tables, "documents", odd, tmp_path)
-    assert_same_rows(repeat_removal(spark, str(tmp_path)), run_sql(REPEAT_REMOVAL_SQL, documents=docs))
+    assert_same_rows(
+        repeat_removal(spark, str(tmp_path)), run_sql(REPEAT_REMOVAL_SQL, documents=docs)
+    )
 
 
 @pytest.mark.parametrize(("window", "block_bytes"), [(20, 10**6), (20, 400), (3, 900), (27, 900)])
@@ -51,7 +53,10 @@ def test_odd_rows_keep_their_layout(spark, either_strategy):
         (None, PASSAGE, "", 20),
         (3, None, None, 0),
         (4, f"{long} {long}", f"{long} ", 50_000),
-        *((5 + n, " ".join(half), " ".join(half), 0) for n, half in enumerate((halves[:10], halves[10:]))),
+        *(
+            (5 + n, " ".join(half), " ".join(half), 0)
+            for n, half in enumerate((halves[:10], halves[10:]))
+        ),
     ]
     cut = remove_repeats(documents(spark, (row[:2] for row in rows)))
     expected = [(doc_id, text, lost, "extra") for doc_id, _, text, lost in rows]

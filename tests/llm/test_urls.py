@@ -12,11 +12,18 @@ RULES = "host string, path string, verdict string"
 ODD_URLS = [
     *(None, "", "example.org/es/", "://", "http://org", "http://org/", "x://.org/", "x://borg/"),
     *("HTTP://WWW.Example.ORG/en/12?x#y", "http://example.org/ES/", "http://example.org?/es/"),
-    *("http://İ.com/de/x://y", "http://a.com:80/de/", "http://com/fr", "a://b.com/de/\n" + "x" * 10**5),
+    *(
+        "http://İ.com/de/x://y",
+        "http://a.com:80/de/",
+        "http://com/fr",
+        "a://b.com/de/\n" + "x" * 10**5,
+    ),
 ]
 
 
-def test_verdicts_match_their_definition_and_need_no_python(spark, small_tables, tmp_path, plans_until):
+def test_verdicts_match_their_definition_and_need_no_python(
+    spark, small_tables, tmp_path, plans_until
+):
     odd = [{"page_id": None, "url": url} for url in ODD_URLS * 2]
     expected = run_sql(URL_VERDICTS_SQL, pages=with_more_rows(small_tables, "pages", odd, tmp_path))
     verdicts = url_verdicts(spark, str(tmp_path))
@@ -28,7 +35,12 @@ def test_verdicts_match_their_definition_and_need_no_python(spark, small_tables,
 def test_the_longest_rule_wins_and_a_block_breaks_ties(spark, either_strategy):
     rules = [
         *(("A.net", None, "allow"), ("net", "/x", "block"), ("b.a.net", "/", "allow")),
-        *(("c.net", "/", "allow"), ("c.net", "/", "block"), (None, "/", "allow"), ("org", "/", None)),
+        *(
+            ("c.net", "/", "allow"),
+            ("c.net", "/", "block"),
+            (None, "/", "allow"),
+            ("org", "/", None),
+        ),
     ]
     expected = [
         ("http://a.net", "a.net", "allow"),
@@ -44,12 +56,17 @@ def test_the_longest_rule_wins_and_a_block_breaks_ties(spark, either_strategy):
 
 def test_a_shared_hash_prefix_is_not_a_match(spark):
     """The SHA-256 digests of these two expressions begin with the same four bytes."""
-    pages = spark.createDataFrame([("http://h52226.test/",), ("http://h70865.test/",)], "url string")
+    pages = spark.createDataFrame(
+        [("http://h52226.test/",), ("http://h70865.test/",)], "url string"
+    )
     judged = judge_urls(pages, spark.createDataFrame([("h52226.test", "/", "block")], RULES))
-    assert_same_rows(judged["host", "verdict"], [("h52226.test", "block"), ("h70865.test", "allow")])
+    assert_same_rows(
+        judged["host", "verdict"], [("h52226.test", "block"), ("h70865.test", "allow")]
+    )
 
 
 def test_no_rules_or_no_pages(spark):
-    pages, rules = spark.createDataFrame([("a://b/",)], "url string"), spark.createDataFrame([], RULES)
+    pages = spark.createDataFrame([("a://b/",)], "url string")
+    rules = spark.createDataFrame([], RULES)
     assert_same_rows(judge_urls(pages, rules), [("a://b/", "b", "/", None, "allow")])
     assert judge_urls(pages.limit(0), rules).isEmpty()
