@@ -75,7 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser = argparse.ArgumentParser(
+        description="Turn raw documents into packed training sequences."
+    )
     parser.add_argument("data_dir", help="folder with documents.parquet")
     parser.add_argument("output_dir", help="new folder for the packed pieces")
     given = parser.parse_args()
