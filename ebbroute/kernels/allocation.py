@@ -23,7 +23,9 @@ def distances(
         if len(around := np.flatnonzero((gaps <= reach).all(axis=1))):
             sides = [some[:, axis, None] - cities[around, axis] for axis in (0, 1)]
             if some[:, 2:].any() or cities[around, 2:].any():
-                sides = [abs(sides[a]) + some[:, 2 + a, None] + cities[around, 2 + a] for a in (0, 1)]
+                sides = [
+                    abs(sides[a]) + some[:, 2 + a, None] + cities[around, 2 + a] for a in (0, 1)
+                ]
             lengths = np.sqrt(sides[0] * sides[0] + sides[1] * sides[1])
             lengths[lengths > reach] = np.inf
             yield slice(start, start + len(some)), around, lengths

@@ -75,8 +75,8 @@ def spread_labels(
     """
     tails = np.concatenate([a, b])
     order, degrees = np.argsort(tails), np.bincount(tails, minlength=len(labels))
-    heads, lengths, stops = np.concatenate([b, a])[order], np.tile(length, 2)[order], degrees.cumsum()
-    labels, front = labels.copy(), np.flatnonzero(is_start)
+    heads, lengths = np.concatenate([b, a])[order], np.tile(length, 2)[order]
+    stops, labels, front = degrees.cumsum(), labels.copy(), np.flatnonzero(is_start)
     while len(front):
         counts = degrees[front]
         edges = np.arange(counts.sum()) + np.repeat(stops[front] - counts.cumsum(), counts)

@@ -58,8 +58,8 @@ class Auction:
         for rows, around, lengths in distances(self.places[places], self.cities, self.reach):
             costs = lengths / step + price[around]
             chosen = np.arange(len(costs)), costs.argmin(axis=1)
-            best[rows], length[rows], first[rows] = around[chosen[1]], lengths[chosen], costs[chosen]
-            costs[chosen] = np.inf
+            best[rows], length[rows] = around[chosen[1]], lengths[chosen]
+            first[rows], costs[chosen] = costs[chosen], np.inf
             second[rows] = costs.min(axis=1)
         return best, length, *np.minimum([first, second], self.penalty / step)
 

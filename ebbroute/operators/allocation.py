@@ -24,6 +24,7 @@ from ebbroute.workspace import discard, stage_table
 
 MOVE = ["id", "destination_id", "num_evacuees", "distance"]
 
+_PRECEDENCE = ["distance", "id"]
 _CLAIMS = "block int, id bigint, destination_id bigint, num_evacuees bigint, distance double"
 
 
@@ -49,20 +50,23 @@ def assign_nearest_first(places: DataFrame, cities: DataFrame, reach: float) ->
         if full.where("intake > room").isEmpty():
             return claims.select(*MOVE)
 
-        sliced = in_slices(claims, "destination_id", ["distance", "id"])
-        queued = with_total_before(sliced, "destination_id", ["distance", "id"], MOVE[2], "before")
+        sliced = in_slices(claims, "destination_id", _PRECEDENCE)
+        queued = with_total_before(sliced, "destination_id", _PRECEDENCE, "num_evacuees", "before")
         judged = stage_table(
-            queued.join(cities, "destination_id").selectExpr(*claims.columns, "room - before AS free")
+            queued.join(cities, "destination_id").selectExpr(
+                *claims.columns, "room - before AS free"
+            )
         )
-        cut_offs = judged.where("free BETWEEN 1 AND num_evacuees").select(MOVE[1], "distance", "id")
-        tightened = {f"last_{name}": F.coalesce(name, f"last_{name}") for name in ("distance", "id")}
+        cut_offs = judged.where("free BETWEEN 1 AND num_evacuees")
+        tightened = {f"last_{name}": F.coalesce(name, f"last_{name}") for name in _PRECEDENCE}
         superseded = claims, cities, judged
         cities = stage_table(
             cities.join(cut_offs, "destination_id", "left").withColumns(tightened)[cities.columns]
         )
         refused = blocks_where(judged, "free < num_evacuees")
-        standing = judged.withColumn("num_evacuees", F.least("num_evacuees", "free")).where("free > 0")
-        renewed = _claim(places.where(refused), standing.where(refused), cities, blocks, reach)
+        standing = judged.where(refused & (F.col("free") > 0))
+        standing = standing.withColumn("num_evacuees", F.least("num_evacuees", "free"))
+        renewed = _claim(places.where(refused), standing, cities, blocks, reach)
         claims = stage_table(claims.where(~refused).unionByName(renewed))
         discard(*superseded)
 
@@ -82,7 +86,7 @@ def _cities_around(places: DataFrame, cities: DataFrame, reach: float) -> DataFr
 def _claim(
     places: DataFrame, standing: DataFrame | None, cities: DataFrame, blocks: int, reach: float
 ) -> DataFrame:
-    """The claims of each block once all its people have tried, starting from the `standing` ones."""
+    """The claims of each block once all its people have tried, given its `standing` ones."""
 
     def columns(table: pa.Table, *names: str) -> dict[str, np.ndarray]:
         site = np.column_stack(arrays(table, "lat", "lon"))
@@ -98,7 +102,8 @@ def _claim(
         held = [place, np.searchsorted(hosts["destination_id"], city_ids), distance, amount]
         place, city, distance, amount = settle_nearest_first(own, hosts, held, reach)
         moves = pa.table([own["id"][place], hosts["destination_id"][city], amount, distance], MOVE)
-        moves = moves.group_by(["id", "destination_id", "distance"]).aggregate([(MOVE[2], "sum")])
+        pairs = moves.group_by(["id", "destination_id", "distance"])
+        moves = pairs.aggregate([("num_evacuees", "sum")])
         moves = moves.rename_columns({"num_evacuees_sum": "num_evacuees"})
         return moves.append_column("block", pa.repeat(rows["block"][0], len(moves)))
 

@@ -88,7 +88,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
 
     starts = ports.where("origin IS NOT NULL")
     post = starts.selectExpr("block", "node", "0D AS distance", "origin", "true AS fresh")
-    reader, folder = spark.read.schema(_POST).option("recursiveFileLookup", True), work_folder(spark)
+    folder, reader = work_folder(spark), spark.read.schema(_POST).options(recursiveFileLookup=True)
     for number in count():
         post.sortWithinPartitions("block").write.parquet(latest := f"{folder}/pass-{number}")
         posted = reader.parquet(folder)
@@ -101,7 +101,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
 
 
 def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int) -> DataFrame:
-    """The post of the blocks once they have followed up theirs. To itself, a block's is not fresh."""
+    """What blocks post after following up their own post. A note to itself is not fresh."""
 
     def search(rows: pa.Table, post: pa.Table) -> pa.Table:
         links, ports = (rows.filter(rows[name].is_valid()) for name in ("a", "node"))

@@ -40,9 +40,11 @@ def reachable_totals(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     figures = [name for name in nodes.columns if name != "node"]
     sums = [F.sum(name).alias(name) for name in figures]
     edges = stage_table(edges.where("a != b").distinct())
-    inward = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("up"), F.count("a").alias("n"))
-    single = stage_table(inward.where("n = 1").drop("n"))
-    jumps = stage_table(single.join(_loop_heads(single), "node", "left_anti").selectExpr("*", "true AS full"))
+    inward = edges.groupBy("b").agg(F.min("a").alias("up"), F.count("a").alias("parents"))
+    single = stage_table(inward.where("parents = 1").selectExpr("b AS node", "up"))
+    jumps = stage_table(
+        single.join(_loop_heads(single), "node", "left_anti").selectExpr("*", "true AS full")
+    )
     crossing = edges.join(jumps.selectExpr("node AS b"), "b", "left_anti")
     held = stage_table(nodes.unionByName(crossing.selectExpr("a AS node", "b AS hub"), True))
     discard(edges, single)

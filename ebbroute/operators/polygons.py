@@ -67,7 +67,7 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
 
 
 def _salted_join(probes: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Join by tile. The points of a crowded tile are dealt into lots, which each get its polygons."""
+    """Join by tile. A crowded tile's points are dealt into lots, and each lot gets its polygons."""
     lots = stage(probes.groupBy(*_TILE).agg(F.ceil(F.count("*") / _LOT_POINTS).alias("_lots")))
     if fits_broadcast(lots):
         lots = F.broadcast(lots)

@@ -93,13 +93,17 @@ def _solve_tiles(
     def solve(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("lat", "ascending"), ("pool", "ascending")])
         sides = tile.filter(pc.invert(tile["is_city"])), tile.filter(tile["is_city"])
-        places, cities = (np.column_stack(arrays(s, *POSITION, "half_lat", "half_lon")) for s in sides)
+        places, cities = (
+            np.column_stack(arrays(s, *POSITION, "half_lat", "half_lon")) for s in sides
+        )
         (source, people, own_place), (target, room, own_city) = (
             arrays(pools, "pool", "amount", "is_own") for pools in sides
         )
         price, moves = Auction(places, people, cities, room, reach, penalty).solve(tolerance)
         place, city, length, amount = (column[own_place[moves[0]]] for column in moves)
-        flows = {"source": source[place], "target": target[city], "amount": amount, "length": length}
+        flows = {
+            "source": source[place], "target": target[city], "amount": amount, "length": length
+        }
         prices = {"target": target[own_city], "price": price[own_city]}
         return pa.concat_tables(map(pa.table, (flows, prices)), promote_options="default")
 
@@ -130,7 +134,9 @@ def _hand_out(answers: DataFrame, members: DataFrame) -> DataFrame:
     flows = answers.where("amount IS NOT NULL").withColumns(
         {
             "sent": _sum_before("amount", Window.partitionBy("source").orderBy("length", "target")),
-            "taken": _sum_before("amount", Window.partitionBy("target").orderBy("length", "source")),
+            "taken": _sum_before(
+                "amount", Window.partitionBy("target").orderBy("length", "source")
+            ),
         }
     )
     places = members.where("NOT is_city").selectExpr(

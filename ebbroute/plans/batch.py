@@ -22,6 +22,7 @@ from ebbroute.operators.ordered import latest_rows
 from ebbroute.plans import by_name
 from ebbroute.plans.job import MAP_DATASET, JobSettings, write_destinations, write_plan
 from ebbroute.plans.requests import validate_requests
+from ebbroute.sources.datasets import make_folder
 from ebbroute.sources.inputs import read_heights, read_map_extract, read_table, table_path
 from ebbroute.workspace import stage, work_folder
 
@@ -56,9 +57,11 @@ def run_requests(
     unpublished = valid.select(*SCENARIO).distinct().join(published, SCENARIO, "left_anti")
     runs = published.unionByName(unpublished, allowMissingColumns=True)
 
-    figures = spark.createDataFrame([], f"{_SCENARIO_SCHEMA}, {_FIGURES}")
+    folder = work_folder(spark)
+    make_folder(spark, folder)
     for wave in batched(runs.orderBy(*Box._fields).toLocalIterator(), RUNS_PER_WAVE):
-        figures = figures.unionByName(_run_wave(wave, places, settings))
+        _run_wave(wave, places, settings).write.mode("append").parquet(folder)
+    figures = spark.read.schema(f"{_SCENARIO_SCHEMA}, {_FIGURES}").parquet(folder)
 
     outcomes = requests.join(figures.dropDuplicates(SCENARIO), SCENARIO, "left")
     return outcomes.selectExpr(
@@ -121,7 +124,9 @@ def _run_wave(runs: Sequence[Row], places: DataFrame, settings: JobSettings) ->
     )
 
 
-def _with_elevation_per_box(places: DataFrame, settings: JobSettings, boxes: list[Box]) -> DataFrame:
+def _with_elevation_per_box(
+    places: DataFrame, settings: JobSettings, boxes: list[Box]
+) -> DataFrame:
     """Add one column `elevation_<n>` per box, from a single scan of the samples in any of them."""
     grid, in_any_box = settings.grid, reduce(or_, (box.contains() for box in boxes))
     everywhere = Box(-math.inf, math.inf, -math.inf, math.inf)

@@ -10,6 +10,8 @@ SETTINGS = {
     # Split a skewed join even where a later step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps the memory of Python workers small where rows are long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Loops and micro-batches repeat more plan fragments than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates short jobs.

@@ -106,7 +106,7 @@ class KeyedTable:
         return [self._load(self._folder(n)) for n in commits if not self._is_snapshot(n)]
 
     def _shards(self, commits: list[int], wanted: set[int] | None) -> DataFrame:
-        """The newest folder of each wanted shard. Removed keys are marked, so none is ever empty."""
+        """The newest folder of each wanted shard. Removed keys are marked, so none is empty."""
         newest = {
             shard: f"{self._folder(commit)}/shard={shard}"
             for commit in filter(self._is_snapshot, reversed(commits))
@@ -122,14 +122,17 @@ class KeyedTable:
         """From new to old, the finished snapshots and the finished commits since the newest."""
         live, folded = [], False
         for commit in sorted(self._numbers(self.path, "commit-"), reverse=True):
-            needed = (as_of is None or commit <= as_of) and (self._is_snapshot(commit) or not folded)
-            if needed and is_complete(self.spark, self._folder(commit)):
+            in_time = as_of is None or commit <= as_of
+            needed = self._is_snapshot(commit) or not folded
+            if in_time and needed and is_complete(self.spark, self._folder(commit)):
                 live.append(commit)
                 folded |= self._is_snapshot(commit)
         return live
 
     def _numbers(self, folder: str, prefix: str) -> list[int]:
-        matches = (re.fullmatch(rf"{prefix}(-?\d+)", name) for name in list_names(self.spark, folder))
+        matches = (
+            re.fullmatch(rf"{prefix}(-?\d+)", name) for name in list_names(self.spark, folder)
+        )
         return [int(match[1]) for match in matches if match]
 
     def _is_snapshot(self, commit: int) -> bool:

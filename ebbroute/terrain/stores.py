@@ -81,10 +81,13 @@ class TerrainStore:
         and their number of `updated_positions`.
         """
         newness = ["surveyed_at", "update_id"]
-        winners = stage(STANDARD_GRID.assign(latest_rows(valid_samples(updates), POSITION, newness)))
+        winners = stage(
+            STANDARD_GRID.assign(latest_rows(valid_samples(updates), POSITION, newness))
+        )
         nearby = STANDARD_GRID.assign(self.samples.read(near=winners))
         stored = stage_table(matching(nearby, winners, CELL))
-        stamps = stored.where("update_id IS NOT NULL").select(*POSITION, F.struct(*newness).alias("old"))
+        resurveyed = stored.where("update_id IS NOT NULL")
+        stamps = resurveyed.select(*POSITION, F.struct(*newness).alias("old"))
         compared = winners.join(stamps, POSITION, "left")
         newer = stage(compared.where("old IS NULL OR (surveyed_at, update_id) > old"))
         self.samples.upsert(newer)

@@ -42,7 +42,7 @@ def test_borderline_places(spark, tmp_path):
 
 
 def test_swapped_place_positions(spark, tmp_path):
-    """Town 3 has terrain both ways, and town 4 lies just over the edge of the cell that has some."""
+    """Town 3 has terrain both ways, and town 4 lies just past the edge of a cell that has some."""
     positions = {1: (4, 52), 2: (120, 10), 3: (1, 2), 4: (4, 52.0625), 5: (None, 52), 6: (52, 4)}
     data_dir = write_world(
         tmp_path,
@@ -107,7 +107,9 @@ def test_balanced_run_boxes(spark, tmp_path):
     positions = [*[(-1, -1)] * 3, (64, 0), (70, 10), (1, 1), (31, 31), (32, 0)]
     samples = [*(sample(*at, 5) for at in positions), sample(1, 1, None)]
     boxes = balanced_run_boxes(spark, write_world(tmp_path, elevation_samples=samples), shares=4)
-    expected = [(64.0, 0.0, 64.0, 2, False), (0.0, 0.0, 32.0, 2, False), (32.0, 0.0, 32.0, 1, False)]
+    expected = [
+        (64.0, 0.0, 64.0, 2, False), (0.0, 0.0, 32.0, 2, False), (32.0, 0.0, 32.0, 1, False)
+    ]
     assert_same_rows(boxes, [*expected, (-1.0, -1.0, 1 / 256, 3, True)])
 
 
@@ -128,7 +130,9 @@ def test_region_tree_exposure(spark, tmp_path):
     ]
     samples = [sample(place["lat"], place["lon"], 12) for place in towns]
     data_dir = write_world(tmp_path, map_elements=elements + towns, elevation_samples=samples)
-    expected = [(1, "West", 1, 2, 11), (2, None, 1, 2, 10), (3, None, 2, 3, 11), (4, None, 2, 3, 11)]
+    expected = [
+        (1, "West", 1, 2, 11), (2, None, 1, 2, 10), (3, None, 2, 3, 11), (4, None, 2, 3, 11)
+    ]
     assert_same_rows(region_tree_exposure(spark, data_dir), [*expected, (5, None, 0, 0, 0)])
 
 

@@ -46,7 +46,12 @@ def crowded_problem():
     chance = random.Random(4)
     return (
         [
-            {"id": n, "lat": chance.random() / 256, "lon": chance.random() / 128, "population": size}
+            {
+                "id": n,
+                "lat": chance.random() / 256,
+                "lon": chance.random() / 128,
+                "population": size,
+            }
             for n in range(count)
         ]
         for count, size in ((6000, 100), (400, 1500))
@@ -108,7 +113,9 @@ def test_nearest_first_settles_a_crowd_in_few_passes(spark, configured, monkeypa
     for block_rows, most_passes in ((200_000, 1), (1500, 30)):
         monkeypatch.setattr(allocation, "_claim", passes := Mock(wraps=allocation._claim))
         with configured({BLOCK_ROWS: block_rows}):
-            assert_same_rows(assign_nearest_first(*as_frames(spark, places, cities), REACH), expected)
+            assert_same_rows(
+                assign_nearest_first(*as_frames(spark, places, cities), REACH), expected
+            )
         assert passes.call_count <= most_passes
 
 
@@ -132,8 +139,12 @@ def test_least_travel_finds_room_for_a_crowd(spark):
     cost = people @ lengths + (600_000 - people.sum()) * PENALTY
 
     # Whatever prices are taken, no plan can cost less than this bound.
-    here, there = (np.array([[row["lat"], row["lon"]] for row in rows]) for rows in (places, cities))
-    price, _ = Auction(here, np.full(6000, 100), there, np.full(400, 1500), REACH, PENALTY).solve(0.02)
+    here, there = (
+        np.array([[row["lat"], row["lon"]] for row in rows]) for rows in (places, cities)
+    )
+    price, _ = Auction(
+        here, np.full(6000, 100), there, np.full(400, 1500), REACH, PENALTY
+    ).solve(0.02)
     offers = np.linalg.norm(here[:, None] - there, axis=2) + price
     assert price.min() >= 0
     assert cost <= 1.05 * (100 * offers.min(axis=1).clip(max=PENALTY).sum() - 1500 * price.sum())
@@ -144,7 +155,10 @@ def test_the_auction_comes_as_close_to_the_optimum_as_asked(seed):
     places, cities = random_problem(seed, largest=[1, 9, 5000][seed % 3], width=[3, 24][seed % 2])
     places, cities = places[:30], cities[: 1 + 2 * seed]
     columns = (
-        (np.array([[row["lat"], row["lon"]] for row in rows]), np.array([r["population"] for r in rows]))
+        (
+            np.array([[row["lat"], row["lon"]] for row in rows]),
+            np.array([r["population"] for r in rows]),
+        )
         for rows in (places, cities)
     )
     (here, people), (there, room) = columns

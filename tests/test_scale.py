@@ -73,7 +73,9 @@ def test_only_nodes_that_ever_were_places_are_shuffled(spark, small_tables, plan
 def test_a_crowded_tile_meets_its_polygons_in_several_tasks(spark):
     points = spark.range(20_000).selectExpr("0.3 + id * 1e-9D AS lat", "0.3D AS lon")
     ring = [(0.0, 0.0), (0.0, 1.0), (1.0, 0.0), (0.0, 0.0)]
-    polygons = spark.createDataFrame([(1, ring)], "area int, ring array<struct<lat:double,lon:double>>")
+    polygons = spark.createDataFrame(
+        [(1, ring)], "area int, ring array<struct<lat:double,lon:double>>"
+    )
     inside = points_in_polygons(points, polygons).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tuples(inside)]
     assert sum(sizes) == 20_000 and max(sizes) < 10_000
@@ -86,14 +88,14 @@ def test_geodesic_cells_need_no_python(spark, small_tables, plan_of):
 
 def test_far_samples_are_dropped_without_changing_a_geodesic_mean(spark):
     """Samples lie around both poles, across the date line, and on an ordinary coast."""
-    north, east = "(id * 37 % 1009) / 1009D", "(id * 101 % 997) / 997D"
-    samples = spark.range(8000).selectExpr(
-        "id",
-        f"array(90 - {north} / 40, {north} / 40 - 90, {north} / 20, 52 + {north} / 20)[id % 4] AS lat",
-        f"pmod(array(360, 360, 0.05D, 0.05D)[id % 4] * ({east} - 0.5D) + id % 4 DIV 3 * 184, 360) - 180 AS lon",
-        "int(id) AS elevation",
+    north, east = F.col("id") * 37 % 1009 / 20_000, F.col("id") * 101 % 997 / 997 - 0.5
+    lats = F.array(90 - north / 2, north / 2 - 90, north, 52 + north)
+    lons = F.array(360 * east, 360 * east, F.pmod(east / 20, F.lit(360)) - 180, 4 + east / 20)
+    area = F.col("id") % 4
+    samples = spark.range(8000).withColumns(
+        {"lat": lats[area], "lon": lons[area], "elevation": F.col("id").cast("int")}
     )
-    points, grid = samples.where("id % 401 < 1").drop("elevation"), GeodesicGrid()
+    points, grid = samples.where("id % 401 = 0").drop("elevation"), GeodesicGrid()
     expected = grid.assign(points).join(cell_means(samples, grid), "cell")["id", "elevation"]
     assert_same_rows(with_elevation(points, samples, grid)["id", "elevation"], expected)
     assert roughly_within(samples, points, grid.width_km).count() < 6000
