@@ -18,6 +18,8 @@ LAST_ID = 2**63 - 1
 _ROW_BYTES = 64
 
 _WHILE_STAGING = {
+    # Texts vary so much in length that a number of rows is no bound on the memory of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
     # Nothing reads the shuffle files again once the table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # If a repeated task batches its rows differently, all that read its first attempt rerun too.
