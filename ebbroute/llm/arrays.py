@@ -7,6 +7,7 @@ there are rows, and row i is `flat[bounds[i]:bounds[i + 1]]`.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +21,9 @@ CHUNK_BYTES = 4 << 20
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of rows with the given sizes."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    np.add.accumulate(sizes, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
@@ -32,7 +35,7 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """The bounds of the runs in which no column changes."""
     edge = np.ones(len(columns[0]) + 1, bool)
-    edge[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    edge[1:-1] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
     return np.flatnonzero(edge)
 
 
@@ -119,7 +122,7 @@ def pack(*columns: np.ndarray) -> bytes:
     Bytes of equal significance are stored together, so those that hardly vary take no room.
     """
     planes = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T for c in columns]
-    return zstandard.compress(b"".join(plane.tobytes() for plane in planes), 1)
+    return zstandard.compress(b"".join(plane.copy().tobytes() for plane in planes), 1)
 
 
 def unpack(packed: bytes, columns: int, dtype: type = np.int64) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ebbroute.llm.arrays import text_bytes
-from ebbroute.llm.mixing import Predictors, code_lengths, fit_mixer, table_cells
+from ebbroute.llm.mixing import Predictors, byte_pairs, code_lengths, fit_mixer, table_cells
 from ebbroute.llm.queries import language_model_scores
 from ebbroute.llm.scoring import score_documents
 from tests.comparing import assert_same_rows, tuples
@@ -37,7 +37,7 @@ def unigram_rows(rows):
 @pytest.fixture(scope="module")
 def bits_for():
     data, bounds = text_bytes(pa.array([prose(seed, 400) for seed in range(60)]))
-    predictors = Predictors(np.bincount(data, minlength=256), table_bits=18)
+    predictors = Predictors(np.bincount(byte_pairs(data, bounds), minlength=2**16), table_bits=18)
     counts = np.zeros(2 * predictors.size, np.uint32)
     predictors.count(counts, data, bounds)
     table, unseen = table_cells(counts), pa.array([prose(seed, 400) for seed in range(60, 99)])
