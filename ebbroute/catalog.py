@@ -10,9 +10,20 @@ from ebbroute.exposure import areas, buildings, roads
 from ebbroute.maps import changes, outlines, places, regional
 from ebbroute.maps import quality as map_quality
 from ebbroute.models import population, terrain
-from ebbroute.plans import batch, by_name, capacity, corrected, gathering, job, refuges, scenarios
+from ebbroute.plans import (
+    batch,
+    box_audit,
+    by_name,
+    capacity,
+    corrected,
+    gathering,
+    job,
+    refuges,
+    releases,
+    scenarios,
+)
 from ebbroute.streaming import edits, evacuees, heights
-from ebbroute.terrain import coverage, flooding, grid, stores, thinning
+from ebbroute.terrain import coverage, flood_map, flooding, grid, spikes, stores, thinning
 from ebbroute.terrain import quality as terrain_quality
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -23,6 +34,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         job.evacuation_job_regional,
         job.evacuation_job_geodesic,
         batch.evacuation_batch_runs,
+        box_audit.evacuation_box_audit,
+        releases.evacuation_order_history,
         by_name.total_evacuees,
         by_name.flood_classification,
         by_name.nearest_safe_city,
@@ -73,6 +86,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         coverage.approx_cell_coverage,
         coverage.balanced_run_boxes,
         thinning.elevation_thinning,
+        spikes.elevation_spike_removal,
+        flood_map.flood_map_polygons,
         flooding.flooded_area_and_volume,
         flooding.future_shoreline,
         flooding.flood_zones,
@@ -83,6 +98,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         areas.region_tree_exposure,
         roads.flooded_roads,
         roads.road_evacuation_distances,
+        roads.road_segment_loads,
+        roads.road_closing_levels,
         roads.road_cut_off_places,
         buildings.flooded_buildings_by_place,
         buildings.flooded_facility_backups,

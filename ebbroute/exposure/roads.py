@@ -1,7 +1,9 @@
-"""The road network: what floods, how far the cities are, and who is cut off."""
+"""The road network: what floods, where people travel, and who is cut off and when."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ from ebbroute.functions.geometry import planar_distance
 from ebbroute.functions.tags import tag
 from ebbroute.maps.elements import current, way_points
 from ebbroute.maps.places import is_settlement, read_register
-from ebbroute.operators.graphs import connected_components, nearest_origins
+from ebbroute.operators.graphs import (
+    BY_LONGEST_EDGE,
+    connected_components,
+    nearest_origins,
+    shortest_way_forest,
+)
+from ebbroute.operators.hierarchy import subtree_totals
 from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.nearest import nearest
 from ebbroute.sources.inputs import read_table
@@ -52,6 +60,20 @@ def _with_entry_node(places: DataFrame, segments: DataFrame) -> DataFrame:
     return nearest(places, entries).drop("distance")
 
 
+def _read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = road_points(read_table(spark, data_dir, "map_elements")).drop("highway")
+    return stage(with_segments(points).where("length IS NOT NULL"))
+
+
+def _journey_ends(register: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unsafe places with their `entry_node`, and the safe cities as origins of a search."""
+    ends = register.where("unsafe OR safe_city")
+    ends = ends.select("id", "unsafe", "population", "elevation", "lat", "lon")
+    places = stage(_with_entry_node(ends, segments))
+    cities = places.where("NOT unsafe").selectExpr("entry_node AS node", "id AS origin")
+    return places.where("unsafe"), cities
+
+
 def flooded_roads(spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL) -> DataFrame:
     """Measure how many segments of each road go under water, and how long they are in degrees."""
     points = with_terrain(road_points(read_table(spark, data_dir, "map_elements")), data_dir)
@@ -75,13 +97,8 @@ def road_evacuation_distances(
 
     One search spreads from all cities at once, so its cost does not grow with their number.
     """
-    points = road_points(read_table(spark, data_dir, "map_elements")).drop("highway")
-    segments = stage(with_segments(points).where("length IS NOT NULL"))
-    places = read_register(spark, data_dir, sea_level).where("unsafe OR safe_city")
-    places = stage(_with_entry_node(places.select("id", "unsafe", "lat", "lon"), segments))
-
-    unsafe = places.where("unsafe")
-    cities = places.where("NOT unsafe").selectExpr("entry_node AS node", "id AS origin")
+    segments = _read_segments(spark, data_dir)
+    unsafe, cities = _journey_ends(read_register(spark, data_dir, sea_level), segments)
     ways_out = nearest_origins(_edges(segments), cities, unsafe.selectExpr("entry_node AS node"))
     ways_out = ways_out.selectExpr(
         "node AS entry_node", "origin AS destination_id", "distance AS road_distance"
@@ -89,6 +106,66 @@ def road_evacuation_distances(
     return unsafe.join(ways_out, "entry_node", "left").select("id", *ways_out.columns)
 
 
+def road_segment_loads(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
+    """Count the places and evacuees that pass over each road segment on their shortest way out.
+
+    The ways form trees around the safe cities, so loads are sums over subtrees and no path is
+    listed. Segments between the same two nodes count as one, of the road with the lowest id.
+    """
+    segments = _read_segments(spark, data_dir)
+    unsafe, cities = _journey_ends(read_register(spark, data_dir, sea_level), segments)
+    forest = stage(shortest_way_forest(_edges(segments), cities))
+    departures = unsafe.selectExpr(
+        "entry_node AS node", "1 AS places", "coalesce(population, 0) AS evacuees"
+    )
+    both_ways = "inline(array(struct(node, next.node AS up), struct(next.node, node AS up)))"
+    roads = (
+        segments.selectExpr(both_ways, "id", "length")
+        .groupBy("node", "up")
+        .agg(F.min("id").alias("road_id"), F.min("length").alias("length"))
+    )
+    loaded = subtree_totals(departures, forest).join(forest, "node").join(roads, ["node", "up"])
+    return loaded.selectExpr(
+        "node AS from_node", "up AS to_node", "road_id", "length", "places", "evacuees"
+    )
+
+
+def road_closing_levels(
+    spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
+) -> DataFrame:
+    """Find the sea level at which each unsafe place loses its last road to a safe city.
+
+    A way closes at its lowest node, and a node without a height never floods. `closing_level` is
+    null without a way out, or if one never closes. A place must `leave_early` if its roads close
+    before it floods itself.
+    """
+    grid = staged_grid(spark, data_dir)
+    points = road_points(read_table(spark, data_dir, "map_elements")).drop("highway")
+    points = with_grid_elevation(points, grid).fillna(math.inf, ["elevation"])
+    ahead = F.lead("elevation").over(Window.partitionBy("id").orderBy("step"))
+    segments = stage(with_segments(points).withColumn("ahead", ahead).where("length IS NOT NULL"))
+    unsafe, cities = _journey_ends(read_register(spark, data_dir, sea_level, grid), segments)
+
+    depths = _edges(segments.withColumn("length", -F.least("elevation", "ahead")))
+    entries = unsafe.selectExpr("entry_node AS node")
+    any_city = cities.selectExpr("node", "0L AS origin")
+    ends = segments.selectExpr("stack(2, node, elevation, next.node, ahead) AS (node, height)")
+    ways_out = (
+        nearest_origins(depths, any_city, entries, BY_LONGEST_EDGE)
+        .join(ends, "node")
+        .groupBy(F.col("node").alias("entry_node"))
+        .agg(F.expr("min(least(-distance, height)) AS level"))
+    )
+    return join_summary(unsafe, ways_out, ["entry_node"]).select(
+        *("id", "elevation", "entry_node"),
+        F.isnotnull("level").alias("reachable"),
+        F.nullif("level", F.lit(math.inf)).alias("closing_level"),
+        F.expr("(level < elevation) IS TRUE AS leave_early"),
+    )
+
+
 def road_cut_off_places(
     spark: SparkSession, data_dir: str, *, sea_level: int = SEA_LEVEL
 ) -> DataFrame:

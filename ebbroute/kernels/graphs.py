@@ -66,21 +66,22 @@ def drain(kept: np.ndarray, a: np.ndarray, b: np.ndarray, height: np.ndarray) ->
 
 
 def spread_labels(
-    labels: np.ndarray, is_start: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray
+    labels: np.ndarray, is_start: np.ndarray, arcs: tuple[np.ndarray, ...], extend: np.ufunc
 ) -> np.ndarray:
-    """Each node's lowest label once those of the starts have spread over all two-way edges.
+    """Each node's lowest label once those of the starts have spread over all one-way `arcs`.
 
+    Arcs are tails, heads and lengths, and `extend` makes a distance from the last and a length.
     A label is a complex number of distance and origin, which NumPy orders by one and then the
     other. All nodes whose label has just fallen pass it on together.
     """
-    tails = np.concatenate([a, b])
+    tails, heads, lengths = arcs
     order, degrees = np.argsort(tails), np.bincount(tails, minlength=len(labels))
-    heads, lengths = np.concatenate([b, a])[order], np.tile(length, 2)[order]
+    heads, lengths = heads[order], lengths[order]
     stops, labels, front = degrees.cumsum(), labels.copy(), np.flatnonzero(is_start)
     while len(front):
         counts = degrees[front]
         edges = np.arange(counts.sum()) + np.repeat(stops[front] - counts.cumsum(), counts)
-        offers, reached = np.repeat(labels[front], counts) + lengths[edges], heads[edges]
+        offers, reached = extend(np.repeat(labels[front], counts), lengths[edges]), heads[edges]
         better = offers < labels[reached]
         np.minimum.at(labels, reached[better], offers[better])
         front = np.unique(reached[better])

@@ -7,7 +7,9 @@ blocks a path crosses and not on how many edges it has.
 
 from __future__ import annotations
 
+import math
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,17 @@ from ebbroute.workspace import discard, stage, stage_table, work_folder
 _POST = "block int, node bigint, distance double, origin bigint, fresh boolean"
 
 
+class Travel(NamedTuple):
+    """How a way is measured: its distance at the `start`, and how each edge's length extends it."""
+
+    start: float = 0.0
+    extend: np.ufunc = np.add
+    two_way: bool = True
+
+
+BY_LONGEST_EDGE = Travel(-math.inf, np.maximum)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` of an edge, with the lowest node it is connected to as `component`.
 
@@ -58,8 +71,10 @@ def with_component(rows: DataFrame, sightings: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "piece"))
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shortest way from each `wanted` node to any origin, over two-way edges with a `length`.
+def nearest_origins(
+    edges: DataFrame, origins: DataFrame, wanted: DataFrame, travel: Travel = Travel()
+) -> DataFrame:
+    """The shortest way from any origin to each `wanted` node, over edges with a `length`.
 
     `origins` gives the `node` at which each `origin` id lies. Returns (node, distance, origin)
     for the wanted nodes that can reach one; ties go to the lowest origin.
@@ -86,21 +101,21 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, wanted: DataFrame) ->
     layout = edges.drop("lat", "lon").unionByName(ports.select("block", "node", "holders"), True)
     layout = stage_table(layout.repartitionById(blocks, "block"), folders=["block"])
 
-    starts = ports.where("origin IS NOT NULL")
-    post = starts.selectExpr("block", "node", "0D AS distance", "origin", "true AS fresh")
+    starts = ports.where("origin IS NOT NULL").withColumn("distance", F.lit(travel.start))
+    post = starts.selectExpr("block", "node", "distance", "origin", "true AS fresh")
     folder, reader = work_folder(spark), spark.read.schema(_POST).options(recursiveFileLookup=True)
     for number in count():
         post.sortWithinPartitions("block").write.parquet(latest := f"{folder}/pass-{number}")
         posted = reader.parquet(folder)
         if (active := blocks_where(reader.parquet(latest), "fresh")) is None:
             break
-        post = _search_blocks(layout.where(active), posted.where(active), blocks)
+        post = _search_blocks(layout.where(active), posted.where(active), blocks, travel)
     discard(layout)
     labels = posted.join(ports.where("wanted"), "node", "left_semi").groupBy("node")
     return labels.agg(F.expr("min(struct(distance, origin)) AS best")).select("node", "best.*")
 
 
-def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int) -> DataFrame:
+def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int, travel: Travel) -> DataFrame:
     """What blocks post after following up their own post. A note to itself is not fresh."""
 
     def search(rows: pa.Table, post: pa.Table) -> pa.Table:
@@ -113,7 +128,10 @@ def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int) -> DataFra
         followed, offered = np.full((2, len(ids)), complex(np.inf))
         np.minimum.at(followed, addressed[~fresh], (distance + 1j * rank)[~fresh])
         np.minimum.at(offered, addressed, distance + 1j * rank)
-        labels = spread_labels(offered, offered < followed, a, b, links["length"].to_numpy())
+        length = links["length"].to_numpy()
+        if travel.two_way:
+            a, b, length = np.append(a, b), np.append(b, a), np.tile(length, 2)
+        labels = spread_labels(offered, offered < followed, (a, b, length), travel.extend)
 
         holders = ports["holders"].combine_chunks()
         block, row = holders.flatten().to_numpy(), holders.value_parent_indices().to_numpy()
@@ -128,6 +146,33 @@ def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int) -> DataFra
     return by_block(layout, blocks).cogroup(addressed_post).applyInArrow(search, _POST)
 
 
+def shortest_way_forest(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """The next node, `up`, on the shortest way from each `node` to its nearest origin.
+
+    Of equally short ways the one with fewest edges is taken, and then the lowest next node. One
+    search finds the edges that lie on any shortest way, and a second counts steps along those.
+    """
+    arcs = edges.unionByName(edges.selectExpr("b AS a", "a AS b", "length", "lat", "lon"))
+    labels = stage_table(nearest_origins(edges, origins, arcs.selectExpr("a AS node")))
+    outward = stage_table(
+        arcs.join(labels.selectExpr("node AS a", "distance AS before", "origin"), "a")
+        .join(labels.selectExpr("node AS b", "distance"), "b")
+        .where("before + length = distance")
+        .withColumn("nearest", F.min("origin").over(Window.partitionBy("b")))
+        .where("origin = nearest")
+        .selectExpr("a", "b", "1D AS length", "lat", "lon")
+    )
+    discard(labels)
+    inner = outward.selectExpr("a AS node")
+    steps = nearest_origins(outward, origins, inner, Travel(two_way=False))
+    return (
+        outward.join(steps.selectExpr("node AS a", "distance"), "a")
+        .groupBy(F.col("b").alias("node"))
+        .agg(F.expr("min(struct(distance, a)).a AS up"))
+        .join(origins, "node", "left_anti")
+    )
+
+
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """All (a, b) such that one or more one-way edges lead from a to b. Loops are allowed.
 

@@ -72,3 +72,20 @@ def reachable_totals(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     looping = reached.join(roots, ["node", "hub"], "left_semi")
     shared = reached.join(own.withColumnRenamed("node", "hub"), "hub").drop("hub")
     return own.join(looping, "node", "left_anti").unionByName(shared).groupBy("node").agg(*sums)
+
+
+def subtree_totals(loads: DataFrame, parents: DataFrame) -> DataFrame:
+    """Sum the other columns of `loads` over each `node` and all below it, where there are any.
+
+    `parents` must be a forest, with the node `up` from each `node`. Pointers double in each pass.
+    """
+    sums = [F.sum(name).alias(name) for name in loads.columns if name != "node"]
+    held, jumps = stage_table(loads.groupBy("node").agg(*sums)), parents.select("node", "up")
+    while not jumps.isEmpty():
+        lifted = held.join(jumps, "node").drop("node").withColumnRenamed("up", "node")
+        doubled = jumps.join(jumps.toDF("up", "further"), "up").selectExpr("node", "further AS up")
+        superseded = held, jumps
+        held = stage_table(held.unionByName(lifted).groupBy("node").agg(*sums))
+        jumps = stage_table(doubled)
+        discard(*superseded)
+    return held

@@ -53,12 +53,12 @@ def arrivals(legs: DataFrame, *scope: str) -> DataFrame:
     )
 
 
-def with_destination(rows: DataFrame, register: DataFrame) -> DataFrame:
+def with_destination(rows: DataFrame, register: DataFrame, *scope: str) -> DataFrame:
     """Add the `destination` name and `old_population` for `destination_id` and `by_sea`."""
     cities = register.where("place_class = 'city'").selectExpr(
-        "id AS destination_id", "name AS destination", "population AS old_population"
+        "id AS destination_id", "name AS destination", "population AS old_population", *scope
     )
-    return rows.join(cities, "destination_id", "left").withColumns(
+    return rows.join(cities, ["destination_id", *scope], "left").withColumns(
         {
             "destination": F.when(F.col("by_sea"), SEA_DESTINATION).otherwise(F.col("destination")),
             "old_population": F.expr("if(by_sea, 0, old_population)"),

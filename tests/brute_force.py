@@ -65,6 +65,22 @@ def nearest_origins(edges: list[tuple], origins: Iterable[tuple]) -> dict:
     return best
 
 
+def shortest_ways(edges: list[tuple], origins: Iterable[tuple]) -> dict:
+    """Each node's way to an origin that is least in distance, origin, steps and node ids."""
+    links, ways = defaultdict(list), {}
+    for a, b, length in edges:
+        links[a].append((b, length))
+        links[b].append((a, length))
+    front = sorted((0.0, origin, 0, (node,)) for origin, node in origins)
+    while front:
+        far, origin, steps, way = heapq.heappop(front)
+        if way[0] not in ways:
+            ways[way[0]] = way
+            for node, length in links[way[0]]:
+                heapq.heappush(front, (far + length, origin, steps + 1, (node, *way)))
+    return ways
+
+
 def pairs_in_reach(places: list[dict], cities: list[dict], reach: float) -> list[tuple]:
     pairs = ((distance(p, c), p["id"], c["id"]) for p in places for c in cities)
     return sorted(pair for pair in pairs if pair[0] <= reach)

@@ -5,7 +5,12 @@ import random
 import pytest
 
 from ebbroute.operators import hierarchy
-from ebbroute.operators.graphs import connected_components, nearest_origins, reachable_pairs
+from ebbroute.operators.graphs import (
+    connected_components,
+    nearest_origins,
+    reachable_pairs,
+    shortest_way_forest,
+)
 from ebbroute.operators.hierarchy import reachable_totals
 from ebbroute.operators.raster import (
     CORNERS,
@@ -50,6 +55,18 @@ def test_connected_components(spark, either_strategy):
     assert_same_rows(found, expected.items())
 
 
+def test_shortest_way_forest_breaks_ties_by_steps_and_ids(spark, either_strategy):
+    edges, nodes = street_plan(seed=3)
+    edges += [(a, b, 1.0, 0.0, 0.0) for a, b in zip(nodes[:90], nodes[17:])]
+    origins = list(enumerate(nodes[::90]))
+    found = shortest_way_forest(
+        spark.createDataFrame(edges, EDGE_SCHEMA),
+        spark.createDataFrame(origins, "origin bigint, node bigint"),
+    )
+    ways = brute_force.shortest_ways([edge[:3] for edge in edges], origins)
+    assert_same_rows(found, [way[:2] for way in ways.values() if len(way) > 1])
+
+
 def test_nearest_origins(spark, either_strategy):
     edges, nodes = street_plan(seed=2)
     origins, wanted = list(enumerate([*nodes[::40], nodes[40]])), [*nodes[::2], 1003, 2000, 9999]

@@ -1,8 +1,15 @@
 """Jobs on connected terrain and on the road network, against single-machine searches."""
 
+import math
 from collections import Counter, defaultdict
-
-from ebbroute.exposure.roads import road_cut_off_places, road_evacuation_distances
+from itertools import pairwise
+
+from ebbroute.exposure.roads import (
+    road_closing_levels,
+    road_cut_off_places,
+    road_evacuation_distances,
+    road_segment_loads,
+)
 from ebbroute.terrain.flooding import dry_islands, flood_onset_level, flood_zones
 from tests import brute_force
 from tests.comparing import assert_same_rows, defined
@@ -96,3 +103,44 @@ def test_road_cut_off_places(spark, tables):
     cities = Counter(network[p["id"]] for p in dry if p["safe_city"])
     expected = [(p, entry[p], net, cities[net], cities[net] == 0) for p, net in network.items()]
     assert_same_rows(road_cut_off_places(spark, tables), expected)
+
+
+def test_road_segment_loads(spark, tables):
+    segments = defined("road_segments", tables)
+    places = [p for p in defined("place_register", tables) if p["unsafe"] or p["safe_city"]]
+    entry = entry_nodes(places, segments)
+    ways = brute_force.shortest_ways(
+        [(s["a"], s["b"], s["length"]) for s in segments],
+        [(p["id"], entry[p["id"]]) for p in places if p["safe_city"]],
+    )
+    roads, people = defaultdict(list), defaultdict(list)
+    for s in segments:
+        roads[frozenset((s["a"], s["b"]))].append((s["id"], s["length"]))
+    for place in places:
+        for step in pairwise(ways.get(entry[place["id"]], ())):
+            people[step].append(place["population"] or 0)
+    expected = [(*s, *min(roads[frozenset(s)]), len(own), sum(own)) for s, own in people.items()]
+    assert_same_rows(road_segment_loads(spark, tables), expected)
+
+
+def test_road_closing_levels(spark, tables):
+    segments, grid = defined("road_segments", tables), grid_of(tables)
+    places = [p for p in defined("place_register", tables) if p["unsafe"] or p["safe_city"]]
+    entry, height, links = entry_nodes(places, segments), {}, defaultdict(list)
+    for s in segments:
+        for end, other in ("ab", "ba"):
+            cell = cell_of({"lat": s[f"{end}_lat"], "lon": s[f"{end}_lon"]})
+            height[s[end]] = grid[cell]["elevation"] if cell in grid else math.inf
+            links[s[end]].append(s[other])
+    best, offers = {}, [(entry[p["id"]], math.inf) for p in places if p["safe_city"]]
+    for node, offer in offers:
+        if (level := min(offer, height[node])) > best.get(node, -math.inf):
+            best[node] = level
+            offers += [(other, level) for other in links[node]]
+    expected = []
+    for place in (p for p in places if p["unsafe"]):
+        level = best.get(node := entry[place["id"]], math.inf)
+        closing = None if level == math.inf else level
+        own = place["elevation"]
+        expected.append((place["id"], own, node, node in best, closing, level < own))
+    assert_same_rows(road_closing_levels(spark, tables), expected)
