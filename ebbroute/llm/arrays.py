@@ -54,6 +54,9 @@ def chunks(
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for rows in portions(measure(values).fill_null(0).to_numpy(), limit):
             yield batch[rows]
+    # Workers outlive their tasks, and would each keep the most memory that they ever needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
