@@ -9,7 +9,14 @@ import pyarrow as pa
 import pytest
 
 from ebbroute.llm.arrays import text_bytes
-from ebbroute.llm.mixing import Predictors, byte_pairs, code_lengths, fit_mixer, table_cells
+from ebbroute.llm.mixing import (
+    Predictors,
+    byte_pairs,
+    code_lengths,
+    fit_mixer,
+    table_cells,
+    tally_events,
+)
 from ebbroute.llm.queries import language_model_scores
 from ebbroute.llm.scoring import score_documents
 from tests.comparing import assert_same_rows, tuples
@@ -34,15 +41,58 @@ def unigram_rows(rows):
         yield doc_id, held_out, len(tokens), known, total, sum(map(math.log10, chances))
 
 
+def learn(training):
+    """Predictors, and a function that gives the tables, bytes and bounds of other texts."""
+    data, bounds = text_bytes(pa.array(training))
+    predictors = Predictors(np.bincount(byte_pairs(data, bounds), minlength=2**16))
+    learned = [*tally_events(data, bounds, np.ones(len(training), bool))]
+
+    def looked_up(texts):
+        spelled = text_bytes(pa.array(texts))
+        tallies = [*learned, *tally_events(*spelled, np.zeros(len(texts), bool))]
+        return [*predictors.look_up(tallies, [False] * len(tallies))][len(learned) :], *spelled
+
+    return predictors, looked_up
+
+
 @pytest.fixture(scope="module")
 def bits_for():
-    data, bounds = text_bytes(pa.array([prose(seed, 400) for seed in range(60)]))
-    predictors = Predictors(np.bincount(byte_pairs(data, bounds), minlength=2**16), table_bits=18)
-    counts = np.zeros(2 * predictors.size, np.uint32)
-    predictors.count(counts, data, bounds)
-    table, unseen = table_cells(counts), pa.array([prose(seed, 400) for seed in range(60, 99)])
-    fitted = fit_mixer(predictors, table, *text_bytes(unseen))
-    return lambda texts: code_lengths(predictors, table, fitted, *text_bytes(pa.array(texts)))
+    predictors, looked_up = learn([prose(seed, 400) for seed in range(60)])
+    fitted = fit_mixer(predictors, *looked_up([prose(seed, 400) for seed in range(60, 99)]))
+
+    def bits(texts):
+        tables, *spelled = looked_up(texts)
+        return code_lengths(predictors, tables, fitted, *spelled)
+
+    return bits
+
+
+def test_every_context_has_the_counts_of_plain_counting():
+    training = [prose(seed, 150) for seed in range(8)] + ["x" * 70 + "abc"]
+    unseen = prose(9, 150) + " " + "x" * 70 + "bac"
+    predictors, looked_up = learn(training)
+
+    def decisions(text):
+        for at, byte in enumerate(text):
+            seen = text[:at]
+            *_, before, word = b"", *seen.split(b" ")
+            contexts = [*enumerate([seen[-1:], seen[-2:], seen[-4:], word, (before, word)])]
+            _, *path = predictors.decisions(np.array([(seen or b" ")[-1] << 8 | byte]))
+            yield from ((c, node, outcome) for node, outcome in zip(*path) for c in contexts)
+
+    counts = Counter(decision for text in training for decision in decisions(text.encode()))
+    wanted = [counts[c, node, side] for c, node, _ in decisions(unseen.encode()) for side in (0, 1)]
+    (table,), data, bounds = looked_up([unseen])
+    slots, pairs = predictors.slots(data, bounds), byte_pairs(data, bounds)
+    found = predictors.read(table, slots, pairs, np.arange(len(data))).cells
+    assert np.array_equal(found.T.ravel(), table_cells(np.array(wanted)))
+
+
+def test_a_corpus_that_outgrows_one_page_of_counts_scores_the_same(spark):
+    docs = documents(spark, [(n, prose(n, 300)) for n in range(60)])
+    whole = dict(tuples(score_documents(docs.coalesce(1))["doc_id", "score"]))
+    paged = dict(tuples(score_documents(docs.repartition(3), table_bits=10)["doc_id", "score"]))
+    assert paged == pytest.approx(whole)
 
 
 def test_held_out_text_is_predicted_better_than_by_unigrams(spark, medium_tables):
