@@ -47,7 +47,11 @@ def _width(line: str) -> int:
 
 
 class _Box:
-    """The lines of a page, list item, quotation or cell, filled from top to bottom."""
+    """The lines of a page, list item, quotation or cell, filled from top to bottom.
+
+    Methods that descend into an element yield that step for `render_page` to finish first, so that
+    nesting is not limited by Python's call stack.
+    """
 
     def __init__(self, in_item: bool = False):
         self.lines: list[str] = []
@@ -87,23 +91,22 @@ class _Box:
             self.lines += lines
             self.wants_gap = False
 
-    def filled_with(self, element: Element, literal: bool) -> list[str]:
-        self.flow(element, literal)
+    def fill(self, element: Element, literal: bool) -> Iterator[Iterator]:
+        yield self.flow(element, literal)
         self.end_line()
         while self.lines and not self.lines[-1]:
             self.lines.pop()
-        return self.lines
 
-    def flow(self, parent: Element, literal: bool) -> None:
+    def flow(self, parent: Element, literal: bool) -> Iterator[Iterator]:
         for number, child in enumerate(parent.children):
             if not isinstance(child, str):
-                self.place(child, literal)
+                yield self.place(child, literal)
             elif number == 0 and parent.tag in PREFORMATTED:
                 self.write(child.removeprefix("\n"), literal)
             else:
                 self.write(child, literal)
 
-    def place(self, element: Element, literal: bool) -> None:
+    def place(self, element: Element, literal: bool) -> Iterator[Iterator]:
         tag, display = element.tag, element.style.get("display", "")
         literal |= tag in PREFORMATTED or element.style.get("white-space", "").startswith("pre")
         is_block = not display.startswith(("inline", "contents")) if display else tag in BLOCKS
@@ -113,25 +116,29 @@ class _Box:
             self.end_line(forced=True)
         elif tag == "table":
             outer, self.rows = self.rows, []
-            self.flow(element, literal)
+            yield self.flow(element, literal)
             self.end_line()
             self.add(list(_table_lines(self.rows)))
             self.rows = outer
         elif tag in CELLS and self.rows:
-            self.rows[-1].append((element, _Box().filled_with(element, literal)))
+            cell = _Box()
+            yield cell.fill(element, literal)
+            self.rows[-1].append((element, cell.lines))
         elif is_block and (tag == "li" or tag in _INDENTED):
             marker = _INDENTED.get(tag) or self.next_marker(element)
-            first, *others = _Box(tag == "li").filled_with(element, literal) or [None]
+            item = _Box(tag == "li")
+            yield item.fill(element, literal)
+            first, *others = item.lines or [None]
             if first is not None:
                 self.add([marker + first, *(line and " " * len(marker) + line for line in others)])
         elif tag in LISTS:
             self.counters.append(_counter(element))
-            self.flow(element, literal)
+            yield self.flow(element, literal)
             self.counters.pop()
         else:
             if tag == "tr" and self.rows is not None:
                 self.rows.append([])
-            self.flow(element, literal)
+            yield self.flow(element, literal)
         self.separate(tag, is_block, gap)
 
     def separate(self, tag: str, is_block: bool, gap: bool) -> None:
@@ -181,6 +188,11 @@ def _table_lines(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[str]:
     for row in grid:
         depth = 0
         while row := [cell for cell in row if len(cell[1]) > depth]:
+            span, lines, shift = row[0]
+            if len(row) == 1 and not shift:
+                indent = " " * edges[span.start]
+                yield from [line and indent + line for line in lines[depth:]]
+                break
             parts, used = [], 0
             for span, lines, shift in row:
                 if line := lines[depth]:
@@ -194,7 +206,14 @@ def _table_lines(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[str]:
 
 def render_page(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_Box().filled_with(visible_tree(html), literal=False))
+    page = _Box()
+    steps = [page.fill(visible_tree(html), literal=False)]
+    while steps:
+        if inner := next(steps[-1], None):
+            steps.append(inner)
+        else:
+            steps.pop()
+    return "\n".join(page.lines)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

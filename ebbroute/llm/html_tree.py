@@ -50,9 +50,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# Browsers, too, flatten what is nested deeper than some limit.
-_DEEPEST = 120
-
 
 class Element:
     """A tag with its visible children, which are elements and strings."""
@@ -99,24 +96,30 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
 
 
 class _Builder:
+    """The open elements, and for each of their tags the depths at which it is open."""
+
     def __init__(self) -> None:
         self.open = [Element("body")]
+        self.depths: dict[str, list[int]] = {}
 
     def attach(self, child: Element | str) -> None:
-        self.open[min(len(self.open) - 1, _DEEPEST)].children.append(child)
+        self.open[-1].children.append(child)
+
+    def innermost(self, tags) -> int:
+        return max((depths[-1] for depths in map(self.depths.get, tags) if depths), default=0)
 
     def find(self, tags, scope) -> int:
         """The depth of the innermost open element among `tags` within `scope`, or else 0."""
-        for depth in range(len(self.open) - 1, max(len(self.open) - _DEEPEST, 0), -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in scope:
-                break
-        return 0
+        depth = self.innermost(tags)
+        return depth if depth and depth >= self.innermost(scope) else 0
+
+    def pop(self) -> None:
+        self.depths[self.open.pop().tag].pop()
 
     def close(self, tags, scope) -> bool:
-        if depth := self.find(tags, scope):
-            del self.open[depth:]
+        depth = self.find(tags, scope)
+        while 0 < depth < len(self.open):
+            self.pop()
         return depth > 0
 
     def start(self, tag: str, attributes: str = "") -> None:
@@ -131,9 +134,10 @@ class _Builder:
         element = Element(tag, attributes, self.open[-1])
         if not element.hidden:
             self.attach(element)
+        self.depths.setdefault(tag, []).append(len(self.open))
         self.open.append(element)
         if tag in _VOID or attributes.endswith("/") and self.find({"svg", "math"}, ()):
-            self.open.pop()
+            self.pop()
 
     def end(self, tag: str) -> None:
         in_table = tag in _TABLE_PARTS or tag == "table"

@@ -58,6 +58,21 @@ def test_deep_nesting_keeps_all_text(opening):
     assert render_page(f"{opening}x " * 3000 + "<i hidden>y").split() == ["x"] * 3000
 
 
+@pytest.mark.parametrize("depth", [119, 5000])
+def test_text_after_a_deeply_nested_hidden_block_is_seen(depth):
+    assert render_page(f"<p>a<div hidden>{'<span>' * depth}b</div><p>c") == "a\n\nc"
+
+
+@pytest.mark.parametrize(("html", "text"), PAGES.items())
+def test_layout_is_the_same_at_any_depth(html, text):
+    assert render_page("<div>" * 2000 + html) == text
+
+
+def test_every_level_of_a_deep_list_has_its_marker_and_indent():
+    lines = render_page("<ul><li>x" * 400).split("\n")
+    assert lines == ["  " * level + "* x" for level in range(400)]
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None),
