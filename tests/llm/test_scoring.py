@@ -18,7 +18,7 @@ from ebbroute.llm.mixing import (
     tally_events,
 )
 from ebbroute.llm.queries import language_model_scores
-from ebbroute.llm.scoring import score_documents
+from ebbroute.llm.scoring import _sample, score_documents
 from tests.comparing import assert_same_rows, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, table_rows
@@ -119,6 +119,19 @@ def test_the_model_adapts_within_a_text_and_not_across_texts(bits_for):
     assert short == pytest.approx(again) == bits_for([strange * 32])[0]
 
 
+def test_what_the_mixer_learned_lasts_to_the_end_of_a_long_text(bits_for):
+    opening, ending = "qz9#" * 2**17, "qz9#" * 32
+    alone, before, after = bits_for([ending, opening, opening + ending])
+    assert 0 < after - before < 0.9 * alone
+
+
+def test_the_mixer_sample_draws_on_all_parts_of_long_texts(spark):
+    texts = [prose(seed, 9000) for seed in range(4)]
+    drawn = [text for (text,) in tuples(_sample(documents(spark, [*enumerate(texts)]), 4, 10))]
+    assert len(set(drawn)) == 10 and sum(map(len, drawn)) <= 10 * 8192
+    assert all(any(excerpt.strip("\ufffd") in text for text in texts) for excerpt in drawn)
+
+
 def test_odd_rows(spark, either_strategy):
     rows = [(n, prose(n, 40).title()) for n in range(30)] + [(2, prose(2, 40).title())] * 2
     rows += [
