@@ -8,17 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbroute.llm.arrays import text_bytes
+from ebbroute.llm import scoring
+from ebbroute.llm.arrays import pack_counts, text_bytes, unpack_counts
 from ebbroute.llm.mixing import (
+    GATE_SHIFT,
     Predictors,
     byte_pairs,
     code_lengths,
+    count_situations,
+    fit_gate,
     fit_mixer,
     table_cells,
     tally_events,
 )
 from ebbroute.llm.queries import language_model_scores
-from ebbroute.llm.scoring import _sample, score_documents
+from ebbroute.llm.scoring import score_documents
 from tests.comparing import assert_same_rows, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, table_rows
@@ -42,7 +46,7 @@ def unigram_rows(rows):
 
 
 def learn(training):
-    """Predictors, and a function that gives the tables, bytes and bounds of other texts."""
+    """Predictors, and a function that gives the counts, bytes and bounds of other texts."""
     data, bounds = text_bytes(pa.array(training))
     predictors = Predictors(np.bincount(byte_pairs(data, bounds), minlength=2**16))
     learned = [*tally_events(data, bounds, np.ones(len(training), bool))]
@@ -50,15 +54,18 @@ def learn(training):
     def looked_up(texts):
         spelled = text_bytes(pa.array(texts))
         tallies = [*learned, *tally_events(*spelled, np.zeros(len(texts), bool))]
-        return [*predictors.look_up(tallies, [False] * len(tallies))][len(learned) :], *spelled
+        return [*predictors.look_up(tallies)][len(learned) :], *spelled
 
     return predictors, looked_up
 
 
 @pytest.fixture(scope="module")
 def bits_for():
-    predictors, looked_up = learn([prose(seed, 400) for seed in range(60)])
-    fitted = fit_mixer(predictors, *looked_up([prose(seed, 400) for seed in range(60, 99)]))
+    training = [prose(seed, 400) for seed in range(60)]
+    predictors, looked_up = learn(training)
+    ((situations, times),) = count_situations(predictors, *looked_up(training), np.ones(60, bool))
+    gates = [situations >> GATE_SHIFT == gate for gate in np.unique(situations >> GATE_SHIFT)]
+    fitted = fit_mixer(fit_gate(situations[own], times[own]) for own in gates)
 
     def bits(texts):
         tables, *spelled = looked_up(texts)
@@ -82,8 +89,8 @@ def test_every_context_has_the_counts_of_plain_counting():
 
     counts = Counter(decision for text in training for decision in decisions(text.encode()))
     wanted = [counts[c, node, side] for c, node, _ in decisions(unseen.encode()) for side in (0, 1)]
-    (table,), data, bounds = looked_up([unseen])
-    slots, pairs = predictors.slots(data, bounds), byte_pairs(data, bounds)
+    (answer,), data, bounds = looked_up([unseen])
+    (table, slots), pairs = predictors.table(answer, data, bounds), byte_pairs(data, bounds)
     found = predictors.read(table, slots, pairs, np.arange(len(data))).cells
     assert np.array_equal(found.T.ravel(), table_cells(np.array(wanted)))
 
@@ -125,11 +132,39 @@ def test_what_the_mixer_learned_lasts_to_the_end_of_a_long_text(bits_for):
     assert 0 < after - before < 0.9 * alone
 
 
-def test_the_mixer_sample_draws_on_all_parts_of_long_texts(spark):
+def test_the_mixer_sample_draws_on_all_parts_of_long_texts():
     texts = [prose(seed, 9000) for seed in range(4)]
-    drawn = [text for (text,) in tuples(_sample(documents(spark, [*enumerate(texts)]), 4, 10))]
-    assert len(set(drawn)) == 10 and sum(map(len, drawn)) <= 10 * 8192
-    assert all(any(excerpt.strip("\ufffd") in text for text in texts) for excerpt in drawn)
+    predictors, looked_up = learn(texts)
+    counts, data, bounds = looked_up([*texts, prose(4, 9000)])
+    ((situations, times),) = count_situations(predictors, counts, data, bounds, np.arange(5) < 4)
+    *_, outcomes = predictors.decisions(byte_pairs(data, bounds)[: bounds[4]].astype(np.int64))
+    assert len(set(situations)) == len(situations)
+    assert np.array_equal(np.bincount(situations & 1, times), np.bincount(outcomes))
+
+
+def test_the_mixer_is_fitted_on_all_training_texts_whatever_their_ids(spark, monkeypatch):
+    ids = [n for n in range(3000) if zlib.crc32(str(n).encode()) % 10]
+    texts = [prose(seed, 12) for seed in range(1200)]
+
+    def held_out_score(numbers):
+        docs = documents(spark, [*zip(numbers, texts), (None, prose(2000, 200))])
+        return score_documents(docs.repartition(3)).where("held_out").first()["score"]
+
+    expected = held_out_score(ids)
+    monkeypatch.setattr(scoring, "_TALLIES_AT_ONCE", 2)
+    assert held_out_score(reversed(ids)) == pytest.approx(expected)
+
+
+def test_a_decision_that_is_left_out_is_no_evidence_for_itself():
+    predictors, looked_up = learn(["abcdefg"])
+    (counts,), *spelled = looked_up(["abcdefg"])
+    assert predictors.table(counts, *spelled)[0].all()
+    assert not predictors.table(counts, *spelled, leave_out=True)[0].any()
+
+
+@pytest.mark.parametrize("counts", [[0, 1, 254], [255], [3, 2**40, 0, 255, 256]])
+def test_packed_counts_come_back_exactly(counts):
+    assert unpack_counts(pack_counts(np.array(counts))).tolist() == counts
 
 
 def test_odd_rows(spark, either_strategy):
