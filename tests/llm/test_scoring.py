@@ -102,6 +102,22 @@ def test_a_corpus_that_outgrows_one_page_of_counts_scores_the_same(spark):
     assert paged == pytest.approx(whole)
 
 
+def test_waves_shuffle_a_share_of_the_pages_each_and_change_no_score(spark, monkeypatch):
+    docs, shares = documents(spark, [(n, prose(n, 300)) for n in range(60)]).repartition(4), []
+    expected, look_up = tuples(score_documents(docs)), scoring._look_up
+
+    def noting_pages(*arguments):
+        answers = look_up(*arguments)
+        shares.append({page for (page,) in tuples(answers.select("page"))})
+        return answers
+
+    monkeypatch.setattr(scoring, "_look_up", noting_pages)
+    monkeypatch.setattr(scoring, "_LEAST_PER_WAVE", 1)
+    assert_same_rows(score_documents(docs, table_bits=12), expected)
+    pages = len(set().union(*shares))
+    assert sum(map(len, shares)) == pages and max(map(len, shares)) <= pages / 3
+
+
 def test_held_out_text_is_predicted_better_than_by_unigrams(spark, medium_tables):
     scores = language_model_scores(spark, medium_tables)
     rows = table_rows(medium_tables, "documents", "doc_id", "text")
