@@ -9,13 +9,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import EARTH_RADIUS_KM, unit_vector
-from ebbroute.workspace import fits_broadcast, stage
+from ebbroute.workspace import broadcast_rows, fits_broadcast, stage
+
+
+def possibly_matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of `table` whose key is among `staged_keys`, and all rows of a few other keys.
+
+    The table is not shuffled, so a crowded key does no harm. The keys are broadcast as a Bloom
+    filter, in which each sets three bits of one word. The filter has a bounded size, and lets more
+    other keys pass as it fills up.
+    """
+    words = min(staged_keys.count() // 4 + 1, broadcast_rows(table.sparkSession))
+    if not words:
+        return table
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    mark = F.expr(" | ".join(bits))
+    # Equal numbers of different types have different hashes.
+    alike = (F.col(name).try_cast(table.schema[name].dataType).alias(name) for name in key)
+    marks = staged_keys.select(*alike).groupBy(word.alias("_word"))
+    marks = marks.agg(F.bit_or(mark).alias("_marks"))
+    is_marked = (word == F.col("_word")) & (mark.bitwiseAND(F.bitwise_not("_marks")) == 0)
+    return table.join(F.broadcast(marks), is_marked, "left_semi")
 
 
 def matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFrame:
     """The rows of `table` whose key is among distinct `staged_keys`, broadcast if few enough."""
     keys = staged_keys.select(*key)
-    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return possibly_matching(table, keys, key).join(keys, key, "left_semi")
 
 
 def roughly_within(table: DataFrame, staged_points: DataFrame, km: float) -> DataFrame:

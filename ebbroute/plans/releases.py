@@ -1,7 +1,7 @@
 """Reissuing the corrected plan every week from the feeds of map edits and height readings.
 
 Edition 0 is the plan without feeds, and edition n that of the nth release. All editions are planned
-together, so the samples are read once however many weeks there are.
+together, so the samples are read twice however many weeks there are.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from ebbroute.functions.cells import CELL, STANDARD_GRID
 from ebbroute.functions.geometry import POSITION
 from ebbroute.maps.elements import is_deleted
 from ebbroute.maps.places import at_sea_level, is_registrable, place_details
-from ebbroute.operators.lookup import join_summary, matching
+from ebbroute.operators.boxes import MAX_FAN_OUT
+from ebbroute.operators.lookup import join_summary, matching, possibly_matching
 from ebbroute.plans.corrected import route, with_destination
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import valid_samples
-from ebbroute.workspace import stage, stage_table, work_folder
+from ebbroute.workspace import bounded_tasks, discard, stage, stage_table, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,23 +53,49 @@ def _places_by_edition(versions: DataFrame, last: int) -> DataFrame:
     return known.where("state.place IS NOT NULL").select("id", "edition", "state.place.*")
 
 
-def _elevation_by_edition(readings: DataFrame, last: int) -> DataFrame:
-    """Each cell's mean, from how the editions change the sum and count at each of its positions."""
+def _elevation_by_edition(samples: DataFrame, updates: DataFrame, last: int) -> DataFrame:
+    """Each cell's mean, from how the editions change the sum and count at each of its positions.
+
+    Samples are added up per cell as they are scanned. Only those that staged `updates` may replace
+    are shuffled, by position, so a densely surveyed cell never meets in one task.
+    """
+    sums = F.sum("elevation").alias("metres"), F.count("*").alias("samples")
+    replaceable = possibly_matching(samples, updates, POSITION)
+    readings = replaceable.unionByName(updates, allowMissingColumns=True)
     editions = Window.partitionBy(*POSITION).orderBy("edition")
     states = (
         readings.groupBy(*CELL, *POSITION, "surveyed_at", "update_id", "edition")
-        .agg(F.sum("elevation").alias("metres"), F.count("*").alias("samples"))
+        .agg(*sums)
         .groupBy(*CELL, *POSITION, "edition")
         .agg(F.expr("max(struct(surveyed_at, update_id, metres, samples)) AS state"))
         .withColumn("state", F.max("state").over(editions))
         .withColumn("before", F.lag("state").over(editions))
     )
     gains = (f"sum(state.{n} - coalesce(before.{n}, 0)) AS {n}" for n in ("metres", "samples"))
-    changes = states.groupBy(*CELL, "edition").agg(*map(F.expr, gains))
+    changes = states.where("edition > 0").groupBy(*CELL, "edition").agg(*map(F.expr, gains))
+    changes = changes.unionByName(samples.groupBy(*CELL, "edition").agg(*sums))
     mean = F.expr("sum(metres) / sum(samples) AS elevation")
     return _in_later_editions(changes, last).groupBy(*CELL, "edition").agg(mean)
 
 
+def _register_by_edition(
+    versions: DataFrame, samples: DataFrame, updates: DataFrame, last: int, sea_level: int
+) -> DataFrame:
+    """Stage the register of each edition."""
+    places = stage_table(STANDARD_GRID.assign(_places_by_edition(versions, last)))
+    cells = stage_table(places.select(*CELL).distinct())
+
+    def nearby(readings: DataFrame) -> DataFrame:
+        return possibly_matching(STANDARD_GRID.assign(valid_samples(readings)), cells, CELL)
+
+    updates = stage_table(nearby(updates).distinct())
+    elevations = _elevation_by_edition(nearby(samples), updates, last)
+    register = join_summary(places, elevations, [*CELL, "edition"])
+    register = stage_table(at_sea_level(register.drop(*CELL), sea_level))
+    discard(places, cells, updates)
+    return register
+
+
 def _periods(legs: DataFrame, releases: list[datetime]) -> DataFrame:
     """One row per order and unbroken run of editions that hold it."""
     order = ["id", "by_sea", "destination_id", "num_evacuees"]
@@ -108,27 +135,33 @@ def evacuation_order_history(
     if only_release not in (None, *names):
         raise ValueError(f"There is no release {only_release}.")
 
-    def with_feed(table: str, feed: DataFrame) -> DataFrame:
+    def with_editions(table: str, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         edition = F.array_position(F.lit(weeks).cast("array<bigint>"), _release_week()).cast("int")
         base = read_table(spark, data_dir, table).withColumn("edition", F.lit(0))
-        return base.unionByName(feed.withColumn("edition", edition), allowMissingColumns=True)
-
-    places = _places_by_edition(with_feed("map_elements", edits), len(weeks))
-    places = stage(STANDARD_GRID.assign(places))
-    readings = valid_samples(with_feed("elevation_samples", updates.distinct()))
-    nearby = matching(STANDARD_GRID.assign(readings), stage(places.select(*CELL).distinct()), CELL)
-    register = join_summary(places, _elevation_by_edition(nearby, len(weeks)), [*CELL, "edition"])
-    register = stage(at_sea_level(register.drop(*CELL), sea_level))
-    legs = with_destination(route(register, scenario="edition"), register, "edition")
-    columns = ["id", "by_sea", "place", "num_evacuees", "destination_id", "destination"]
-    plans = legs.withColumnRenamed("name", "place").select(*columns, "edition")
-    plans = stage_table(plans, folders=["edition"])
-
-    folder = work_folder(spark, output_dir)
-    for edition, name in enumerate(names):
-        if only_release in (None, name):
-            plan = plans.where(F.col("edition") == edition).select(*columns)
-            replace_dataset(plan, path := f"{folder}/plans/{name}.orc", "orc")
-            log.info("Wrote %s", path)
-    history = _periods(plans, releases)
-    return history if only_release else replace_dataset(history, f"{folder}/order_history.parquet")
+        return base, feed.withColumn("edition", edition)
+
+    elements, edits = with_editions("map_elements", edits)
+    samples, updates = with_editions("elevation_samples", updates)
+    versions = elements.unionByName(edits, allowMissingColumns=True)
+    with bounded_tasks(spark, sum(table.count() for table in (versions, samples, updates))):
+        register = _register_by_edition(versions, samples, updates, len(weeks), sea_level)
+
+    # A place meets a few dozen candidates in each search.
+    rows = register.agg(F.count("*") + MAX_FAN_OUT * F.count_if("unsafe")).first()[0]
+    with bounded_tasks(spark, rows):
+        legs = with_destination(route(register, scenario="edition"), register, "edition")
+        columns = ["id", "by_sea", "place", "num_evacuees", "destination_id", "destination"]
+        plans = legs.withColumnRenamed("name", "place").select(*columns, "edition")
+        plans = stage_table(plans, folders=["edition"])
+        discard(register)
+
+        folder = work_folder(spark, output_dir)
+        for edition, name in enumerate(names):
+            if only_release in (None, name):
+                plan = plans.where(F.col("edition") == edition).select(*columns)
+                replace_dataset(plan, path := f"{folder}/plans/{name}.orc", "orc")
+                log.info("Wrote %s", path)
+        history = _periods(plans, releases)
+        if only_release:
+            return history
+        return replace_dataset(history, f"{folder}/order_history.parquet")

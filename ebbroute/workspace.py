@@ -6,13 +6,20 @@ import tempfile
 import uuid
 import weakref
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_ROWS = "spark.ebbroute.broadcastRows"
 BLOCK_ROWS = "spark.ebbroute.blockRows"
 
+_TASK_ROWS = 500_000
+_TASK_BYTES = 16 << 20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 _staged_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
@@ -106,3 +113,15 @@ def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """For a while, let work on this many narrow rows take more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and a row of a few numbers takes many times that in a
+    sort or a hash table. Settings that already give smaller tasks are kept.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(as_bytes(spark.conf.get(key)), _TASK_BYTES) for key in _TASK_SIZES}
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _TASK_ROWS)
+    return session_settings(spark, sizes | {"spark.sql.shuffle.partitions": tasks})

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import partial
 
 import pytest
 
 from ebbroute.session import build_session
 from ebbroute.workspace import BLOCK_ROWS, BROADCAST_ROWS, session_settings
-from tests.worlds import odd_world, write_world
+from tests.worlds import node, odd_world, reading, sample, write_world
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,38 @@ def either_strategy(request):
         request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def largest_shuffle(spark):
+    """A function that runs a job, and gives its result and the most rows that a stage shuffled."""
+
+    def measure(job):
+        context, group = spark.sparkContext, uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            result = job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = filter(tracker.getStageInfo, {stage for run in jobs for stage in run.stageIds})
+        return result, max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return measure
+
+
+@pytest.fixture
+def crowded_tables(configured, tmp_path):
+    """More towns and readings than may be broadcast, and 4,000 samples in the first's cell."""
+    samples = [sample(number / 2**20, 0.0, 13) for number in range(4000)]
+    towns = [node(number, number / 8, 0.0, place="town", population="8") for number in range(40)]
+    readings = [reading(number, number / 8, 0.0, -500, at=0) for number in range(40)]
+    with configured({BROADCAST_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield write_world(
+            tmp_path, map_elements=towns, elevation_samples=samples, elevation_updates=readings
+        )
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if not os.environ.get("TEST_DATA_DIR"):

@@ -67,6 +67,12 @@ def test_order_history(spark, tables, tmp_path):
     assert_same_rows(evacuation_order_history(spark, tables), expected)
 
 
+def test_order_history_does_not_shuffle_a_crowded_cell(spark, crowded_tables, largest_shuffle):
+    found, rows = largest_shuffle(lambda: tuples(evacuation_order_history(spark, crowded_tables)))
+    assert_same_rows(found, [(town, False, hour(168), None, None, 8) for town in range(1, 40)])
+    assert rows < 400
+
+
 def test_one_release_is_written_alone(spark, tmp_path):
     data_dir = write_world(
         tmp_path,
