@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import EARTH_RADIUS_KM, unit_vector
@@ -26,9 +26,7 @@ def possibly_matching(table: DataFrame, staged_keys: DataFrame, key: list[str])
     word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
     mark = F.expr(" | ".join(bits))
-    # Equal numbers of different types have different hashes.
-    alike = (F.col(name).try_cast(table.schema[name].dataType).alias(name) for name in key)
-    marks = staged_keys.select(*alike).groupBy(word.alias("_word"))
+    marks = staged_keys.select(*_typed_like(table, key)).groupBy(word.alias("_word"))
     marks = marks.agg(F.bit_or(mark).alias("_marks"))
     is_marked = (word == F.col("_word")) & (mark.bitwiseAND(F.bitwise_not("_marks")) == 0)
     return table.join(F.broadcast(marks), is_marked, "left_semi")
@@ -56,13 +54,19 @@ def roughly_within(table: DataFrame, staged_points: DataFrame, km: float) -> Dat
     return table.join(F.broadcast(staged_points.select(cubes)), is_near, "left_semi")
 
 
+def _typed_like(table: DataFrame, key: list[str]) -> list[Column]:
+    """A key in the types of `table`, as equal numbers of different types have different hashes."""
+    return [F.col(name).try_cast(table.schema[name].dataType).alias(name) for name in key]
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
     """Left-join `rows` to an aggregation by `key`, however many of them share one key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. Joining on a hash
     of the key as well gives the summary a shuffle of its own, after the one that aggregates it.
     """
-    left, right = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, summary))
+    left = rows.withColumn("_hash", F.xxhash64(*_typed_like(summary, key)))
+    right = summary.withColumn("_hash", F.xxhash64(*key))
     return left.join(right, ["_hash", *key], "left").drop("_hash")
 
 
@@ -75,11 +79,11 @@ def look_up(
     """Left-join `rows` to `summarise(table)`, which must have one fixed-width row per key.
 
     If `rows` are few enough, their keys are broadcast to discard the rest of `table` in its scan,
-    and the summary, which then cannot be larger, is broadcast back. Otherwise the whole table is
-    summarised, and both sides are shuffled.
+    and the summary, which then cannot be larger, is broadcast back. Otherwise the scan keeps
+    the rows that are `possibly_matching`, and both sides are shuffled.
     """
     rows = stage(rows)
     if fits_broadcast(rows):
         matches = table.join(F.broadcast(rows.select(*key)), key, "left_semi")
         return rows.join(F.broadcast(summarise(matches)), key, "left")
-    return join_summary(rows, summarise(table), key)
+    return join_summary(rows, summarise(possibly_matching(table, rows, key)), key)

@@ -23,8 +23,8 @@ from ebbroute.operators.lookup import look_up
 from ebbroute.plans.corrected import arrivals, route, with_destination
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import read_table
-from ebbroute.terrain.grid import coarser_cells, read_valid_samples, with_terrain
-from ebbroute.workspace import stage, work_folder
+from ebbroute.terrain.grid import coarser_cells, valid_samples, with_terrain
+from ebbroute.workspace import bounded_tasks, discard, stage, stage_table, work_folder
 
 
 def sweep_levels(register: DataFrame, lowest: int, highest: int) -> DataFrame:
@@ -106,35 +106,37 @@ def cell_size_sensitivity(
     """Show how much the figures depend on the number of cells per degree.
 
     `changed_places` counts the places that are assessed differently than on the standard grid.
-    Sizes are powers of two, so samples are summed once, in the finest cells, and rolled up.
+    Sizes are powers of two, so one scan gives each sample its cell in all grids. Fine grids have
+    nearly as many cells as samples, so cells without a place are dropped before any is added up.
     """
     size, all_sizes = F.col("cells_per_degree"), sorted({*sizes, CELLS_PER_DEGREE})
     finest, in_every_grid = cell_of(all_sizes[-1]), coarser_cells(all_sizes[-1], all_sizes)
-    sums = F.sum("elevation").alias("heights"), F.count("*").alias("samples")
-    cells = read_valid_samples(spark, data_dir).withColumns(finest).groupBy(*CELL).agg(*sums)
-    places = read_places(spark, data_dir).drop("name")
+    samples = read_table(spark, data_dir, "elevation_samples")
+    places = stage_table(read_places(spark, data_dir).drop("name"))
 
     key = ["cells_per_degree", *CELL]
-    places = look_up(
-        places.withColumns(finest).select(*places.columns, in_every_grid),
-        cells.select("heights", "samples", in_every_grid),
-        key,
-        lambda parts: parts.groupBy(*key).agg(F.expr("sum(heights) / sum(samples) AS elevation")),
-    )
     verdict = F.struct("safe_city", "unsafe")
     standard = F.max(F.when(size == CELLS_PER_DEGREE, verdict)).over(Window.partitionBy("id"))
-    figures = (
-        at_sea_level(places, sea_level)
-        .withColumn("changed", verdict != standard)
-        .groupBy("cells_per_degree")
-        .agg(
-            F.count_if(F.isnull("elevation")).alias("without_elevation"),
-            F.count_if("safe_city").alias("safe_cities"),
-            F.count_if("unsafe").alias("unsafe_places"),
-            total("population", F.col("unsafe")).alias("evacuees"),
-            F.count_if("changed").alias("changed_places"),
+    with bounded_tasks(spark, samples.count() + places.count() * len(all_sizes)):
+        assessed = look_up(
+            places.withColumns(finest).select(*places.drop("lat", "lon").columns, in_every_grid),
+            valid_samples(samples).withColumns(finest).select("elevation", in_every_grid),
+            key,
+            lambda matches: matches.groupBy(*key).agg(F.avg("elevation").alias("elevation")),
         )
-    )
+        figures = stage_table(
+            at_sea_level(assessed, sea_level)
+            .withColumn("changed", verdict != standard)
+            .groupBy("cells_per_degree")
+            .agg(
+                F.count_if(F.isnull("elevation")).alias("without_elevation"),
+                F.count_if("safe_city").alias("safe_cities"),
+                F.count_if("unsafe").alias("unsafe_places"),
+                total("population", F.col("unsafe")).alias("evacuees"),
+                F.count_if("changed").alias("changed_places"),
+            )
+        )
+    discard(places)
     listed = spark.tvf.explode(F.lit(sorted(set(sizes)))).toDF("cells_per_degree")
     return listed.join(figures, "cells_per_degree", "left").fillna(0)
 

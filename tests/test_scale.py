@@ -21,10 +21,12 @@ from ebbroute.operators.ordered import (
     with_total_before,
 )
 from ebbroute.operators.polygons import points_in_polygons
+from ebbroute.plans.scenarios import cell_size_sensitivity
 from ebbroute.sources.inputs import read_heights, read_table, table_path
 from ebbroute.terrain.grid import cell_means, with_elevation
-from ebbroute.workspace import BROADCAST_ROWS
+from ebbroute.workspace import BROADCAST_ROWS, bounded_tasks
 from tests.comparing import assert_same_rows, tuples
+from tests.worlds import node, sample, write_world
 
 NO_BROADCASTS = {BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_SKEW_COUNTS = {
@@ -109,6 +111,32 @@ def test_a_large_lookup_splits_its_hot_key(spark, plan_of, configured):
         assert "skew=true" in plan_of(joined)
 
 
+def test_cells_without_a_place_are_not_shuffled(spark, configured, largest_shuffle, tmp_path):
+    towns = [node(number, number / 8, 0.0, place="town", population="8") for number in range(40)]
+    samples = [sample(0.0, number / 128, 3) for number in range(4000)]
+    data_dir = write_world(tmp_path, map_elements=towns, elevation_samples=samples)
+    with configured(NO_BROADCASTS | {BROADCAST_ROWS: 100}):
+        found, rows = largest_shuffle(lambda: tuples(cell_size_sensitivity(spark, data_dir)))
+    assert_same_rows(found, [(size, 39, 0, 1, 8, 0) for size in (16, 64, 256, 1024)])
+    assert rows < 400
+
+
+def test_a_large_lookup_finds_equal_keys_of_another_type(spark, configured):
+    rows, table = spark.range(300), spark.range(0, 900, 3).selectExpr("int(id) AS id", "1 AS found")
+    with configured({BROADCAST_ROWS: 100}):
+        assert look_up(rows, table, ["id"]).where("found = 1").count() == 100
+
+
+def test_more_rows_get_more_tasks(spark):
+    def tasks():
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    before = tasks()
+    with bounded_tasks(spark, 10**9):
+        assert tasks() == 2000
+    assert tasks() == before
+
+
 def test_a_search_runs_on_several_tasks_and_sorts_twice_however_deep_it_goes(spark, plan_of):
     points = spark.range(5000).selectExpr("id", "id % 70 / 9 AS lat", "id / 700 AS lon")
     found = nearest(points, points.withColumnRenamed("id", "target"))
