@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbroute.defaults import SEA_LEVEL
@@ -24,7 +24,7 @@ from ebbroute.operators.lookup import join_summary
 from ebbroute.operators.nearest import nearest
 from ebbroute.sources.inputs import read_table
 from ebbroute.terrain.grid import staged_grid, with_grid_elevation, with_terrain
-from ebbroute.workspace import stage
+from ebbroute.workspace import stage, stage_table
 
 
 def road_points(elements: DataFrame) -> DataFrame:
@@ -53,16 +53,20 @@ def _edges(segments: DataFrame) -> DataFrame:
     return segments.selectExpr("node AS a", "next.node AS b", "length", "lat", "lon")
 
 
+def _unordered(*ends: str) -> dict[str, Column]:
+    return {"low": F.least(*ends), "high": F.greatest(*ends)}
+
+
 def _with_entry_node(places: DataFrame, segments: DataFrame) -> DataFrame:
     """Add `entry_node`, the nearest end of any segment."""
     ends = segments.selectExpr("inline(array(struct(node, lat, lon), next))")
-    entries = stage(ends.groupBy("lat", "lon").agg(F.min("node").alias("entry_node")))
+    entries = stage_table(ends.groupBy("lat", "lon").agg(F.min("node").alias("entry_node")))
     return nearest(places, entries).drop("distance")
 
 
 def _read_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     points = road_points(read_table(spark, data_dir, "map_elements")).drop("highway")
-    return stage(with_segments(points).where("length IS NOT NULL"))
+    return stage_table(with_segments(points).where("length IS NOT NULL"))
 
 
 def _journey_ends(register: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,17 +120,17 @@ def road_segment_loads(
     """
     segments = _read_segments(spark, data_dir)
     unsafe, cities = _journey_ends(read_register(spark, data_dir, sea_level), segments)
-    forest = stage(shortest_way_forest(_edges(segments), cities))
+    forest = stage_table(shortest_way_forest(_edges(segments), cities, tree="city"))
     departures = unsafe.selectExpr(
         "entry_node AS node", "1 AS places", "coalesce(population, 0) AS evacuees"
     )
-    both_ways = "inline(array(struct(node, next.node AS up), struct(next.node, node AS up)))"
     roads = (
-        segments.selectExpr(both_ways, "id", "length")
-        .groupBy("node", "up")
+        segments.withColumns(_unordered("node", "next.node"))
+        .groupBy("low", "high")
         .agg(F.min("id").alias("road_id"), F.min("length").alias("length"))
     )
-    loaded = subtree_totals(departures, forest).join(forest, "node").join(roads, ["node", "up"])
+    loaded = subtree_totals(departures, forest, tree="city").join(forest, "node")
+    loaded = loaded.withColumns(_unordered("node", "up")).join(roads, ["low", "high"])
     return loaded.selectExpr(
         "node AS from_node", "up AS to_node", "road_id", "length", "places", "evacuees"
     )

@@ -37,6 +37,17 @@ def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def sums_below(values: np.ndarray, node: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """Each node's value plus those of all below it, in a forest that leads from `node` to `up`."""
+    sums, jump = values.copy(), np.full(len(values), -1)
+    jump[node] = up
+    while len(node):
+        np.add.at(sums, jump[node], sums[node])
+        jump[node] = jump[jump[node]]
+        node = node[jump[node] >= 0]
+    return sums
+
+
 def drain(kept: np.ndarray, a: np.ndarray, b: np.ndarray, height: np.ndarray) -> tuple:
     """Merge every node that is not `kept` into its neighbour across its lowest edge, repeatedly.
 

@@ -30,6 +30,12 @@ def by_block(rows: DataFrame, blocks: int, column: str = "block") -> GroupedData
     return rows.repartitionById(blocks, column).groupBy(column)
 
 
+def by_bundle(rows: DataFrame, key: str, count: int) -> GroupedData:
+    """Group about `count` rows into blocks that each hold all rows of some small `key` groups."""
+    blocks = 1 + count // block_rows(rows.sparkSession)
+    return by_block(rows.withColumn("block", F.pmod(F.hash(key), F.lit(blocks))), blocks)
+
+
 def blocks_where(rows: DataFrame, condition: str) -> Column | None:
     """A filter for the blocks in which any row meets `condition`; None without such a block."""
     blocks = rows.where(condition).agg(F.collect_set("block")).first()[0]

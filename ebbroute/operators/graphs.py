@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ebbroute.kernels.columns import arrays
 from ebbroute.kernels.graphs import lowest_connected, renumber, spread_labels
-from ebbroute.operators.blocks import blocks_where, by_block, in_blocks
-from ebbroute.workspace import discard, stage, stage_table, work_folder
+from ebbroute.operators.blocks import blocks_where, by_block, by_bundle, in_blocks
+from ebbroute.operators.lookup import matching
+from ebbroute.workspace import block_rows, discard, stage, stage_table, work_folder
 
 _POST = "block int, node bigint, distance double, origin bigint, fresh boolean"
 
@@ -72,33 +73,36 @@ def with_component(rows: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def nearest_origins(
-    edges: DataFrame, origins: DataFrame, wanted: DataFrame, travel: Travel = Travel()
+    edges: DataFrame, origins: DataFrame, wanted: DataFrame | None, travel: Travel = Travel()
 ) -> DataFrame:
     """The shortest way from any origin to each `wanted` node, over edges with a `length`.
 
     `origins` gives the `node` at which each `origin` id lies. Returns (node, distance, origin)
-    for the wanted nodes that can reach one; ties go to the lowest origin.
+    for the wanted nodes that can reach one; ties go to the lowest origin. None wants all nodes.
 
     A port is a node that several blocks share, or where a way starts or ends. A block that finds a
     better label for a port posts it to every block that has the port. A pass opens only the folders
-    of the blocks with fresh post, and writes only the labels that it improves.
+    of the blocks with fresh post, and writes only the labels that it improves. Where all nodes are
+    wanted, they are no ports for that: one last pass labels them from the settled ports.
     """
     spark = edges.sparkSession
     edges, blocks = in_blocks(edges.select("a", "b", "length", "lat", "lon"), "a", "b")
+    listed = origins.limit(0) if wanted is None else wanted
     ends = (
-        origins.unionByName(wanted.select("node", F.lit(True).alias("wanted")), True)
+        origins.unionByName(listed.select("node", F.lit(True).alias("wanted")), True)
         .groupBy("node")
         .agg(F.min("origin").alias("origin"), F.max("wanted").isNotNull().alias("wanted"))
     )
+    sightings = edges.selectExpr("block", "explode(array(a, b)) AS node").distinct()
+    # A window, because only a few lists fit in a hash table before it falls back to sorting.
     ports = stage(
-        edges.selectExpr("block", "explode(array(a, b)) AS node")
-        .groupBy("node")
-        .agg(F.collect_set("block").alias("holders"))
+        sightings.withColumn("holders", F.collect_list("block").over(Window.partitionBy("node")))
         .join(ends, "node", "left")
         .where("size(holders) > 1 OR wanted IS NOT NULL")
-        .withColumn("block", F.explode("holders"))
     )
-    layout = edges.drop("lat", "lon").unionByName(ports.select("block", "node", "holders"), True)
+    # Empty lists, because a long run of null ones is very slow to convert to Arrow.
+    links = edges.drop("lat", "lon").withColumn("holders", F.array().cast("array<int>"))
+    layout = links.unionByName(ports.select("block", "node", "holders"), True)
     layout = stage_table(layout.repartitionById(blocks, "block"), folders=["block"])
 
     starts = ports.where("origin IS NOT NULL").withColumn("distance", F.lit(travel.start))
@@ -109,14 +113,26 @@ def nearest_origins(
         posted = reader.parquet(folder)
         if (active := blocks_where(reader.parquet(latest), "fresh")) is None:
             break
+        if wanted is None and blocks == 1:
+            break
         post = _search_blocks(layout.where(active), posted.where(active), blocks, travel)
+    if wanted is None:
+        labels = _search_blocks(layout, posted, blocks, travel, settled=True)
+        labels = stage_table(labels.select("node", "distance", "origin"))
+        discard(layout)
+        return labels
     discard(layout)
     labels = posted.join(ports.where("wanted"), "node", "left_semi").groupBy("node")
     return labels.agg(F.expr("min(struct(distance, origin)) AS best")).select("node", "best.*")
 
 
-def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int, travel: Travel) -> DataFrame:
-    """What blocks post after following up their own post. A note to itself is not fresh."""
+def _search_blocks(
+    layout: DataFrame, posted: DataFrame, blocks: int, travel: Travel, settled: bool = False
+) -> DataFrame:
+    """What blocks post after following up their own post. A note to itself is not fresh.
+
+    Once the ports are `settled`, it is the label of every node reached, from its lowest block.
+    """
 
     def search(rows: pa.Table, post: pa.Table) -> pa.Table:
         links, ports = (rows.filter(rows[name].is_valid()) for name in ("a", "node"))
@@ -131,11 +147,19 @@ def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int, travel: Tr
         length = links["length"].to_numpy()
         if travel.two_way:
             a, b, length = np.append(a, b), np.append(b, a), np.tile(length, 2)
-        labels = spread_labels(offered, offered < followed, (a, b, length), travel.extend)
+        # Old labels spread again, which stops new ones from running through the whole block.
+        labels = spread_labels(offered, offered.real < np.inf, (a, b, length), travel.extend)
 
         holders = ports["holders"].combine_chunks()
         block, row = holders.flatten().to_numpy(), holders.value_parent_indices().to_numpy()
-        at, is_other = port[row], block != rows["block"][0].as_py()
+        own = rows["block"][0].as_py()
+        at, is_other = port[row], block != own
+        if settled:
+            labels[at[block < own]] = np.inf
+            reached = np.flatnonzero(labels.real < np.inf)
+            label, stale = labels[reached], np.zeros(len(reached), bool)
+            columns = (np.full(len(reached), own, np.int32), ids[reached], label.real)
+            return pa.table([*columns, origins[label.imag.astype(int)], stale], post_columns)
         news = labels[at] < np.where(is_other, offered[at], followed[at])
         label = labels[at[news]]
         columns = (block[news], ports["node"].take(row[news]), label.real)
@@ -146,27 +170,68 @@ def _search_blocks(layout: DataFrame, posted: DataFrame, blocks: int, travel: Tr
     return by_block(layout, blocks).cogroup(addressed_post).applyInArrow(search, _POST)
 
 
-def shortest_way_forest(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_way_forest(edges: DataFrame, origins: DataFrame, tree: str | None = None) -> DataFrame:
     """The next node, `up`, on the shortest way from each `node` to its nearest origin.
 
     Of equally short ways the one with fewest edges is taken, and then the lowest next node. One
     search finds the edges that lie on any shortest way, and a second counts steps along those.
+    The second takes a single pass for all origins whose ways fit in a block. If a column `tree` is
+    named, it has the origin for those, and null for the others.
     """
-    arcs = edges.unionByName(edges.selectExpr("b AS a", "a AS b", "length", "lat", "lon"))
-    labels = stage_table(nearest_origins(edges, origins, arcs.selectExpr("a AS node")))
+    labels = nearest_origins(edges, origins, None)
+    both_ways = (
+        "inline(array(struct(a, b, at_a AS tail, at_b AS head), "
+        "struct(b AS a, a AS b, at_b AS tail, at_a AS head)))"
+    )
     outward = stage_table(
-        arcs.join(labels.selectExpr("node AS a", "distance AS before", "origin"), "a")
-        .join(labels.selectExpr("node AS b", "distance"), "b")
-        .where("before + length = distance")
+        edges.join(labels.selectExpr("node AS a", "struct(distance, origin) AS at_a"), "a")
+        .join(labels.selectExpr("node AS b", "struct(distance, origin) AS at_b"), "b")
+        .selectExpr(both_ways, "length", "lat", "lon")
+        .where("tail.distance + length = head.distance")
+        .selectExpr("a", "b", "lat", "lon", "tail.origin AS origin", "head.origin AS onward")
         .withColumn("nearest", F.min("origin").over(Window.partitionBy("b")))
         .where("origin = nearest")
-        .selectExpr("a", "b", "1D AS length", "lat", "lon")
+        .drop("nearest")
+    )
+    # Where rounding makes two distances equal, one origin's ways can lead on into another's.
+    crossing = outward.where("origin != onward").selectExpr("explode(array(origin, onward))")
+    sizes = outward.groupBy("origin").count()
+    large = sizes.where(F.col("count") > block_rows(edges.sparkSession)).select("origin")
+    sprawling = stage_table(large.union(crossing).distinct())
+
+    starts = labels.where("distance = 0").join(origins.select("node"), "node", "left_semi")
+    compact = (
+        outward.select("a", "b", "origin")
+        .unionByName(starts.selectExpr("node AS a", "origin"), allowMissingColumns=True)
+        .join(sprawling, "origin", "left_anti")
     )
-    discard(labels)
-    inner = outward.selectExpr("a AS node")
-    steps = nearest_origins(outward, origins, inner, Travel(two_way=False))
+    bundles = by_bundle(compact, "origin", outward.count())
+    forest = bundles.applyInArrow(_parents_in_block, "node bigint, up bigint, origin bigint")
+    if not sprawling.isEmpty():
+        rest = _parents_across_blocks(matching(outward, sprawling, ["origin"]), origins)
+        forest = forest.unionByName(rest, allowMissingColumns=True)
+    return forest.withColumnRenamed("origin", tree) if tree else forest.drop("origin")
+
+
+def _parents_in_block(rows: pa.Table) -> pa.Table:
+    """Of the arcs into each node, the one after fewest steps. A row without `b` marks a start."""
+    arcs, starts = rows.filter(rows["b"].is_valid()), rows.filter(rows["b"].is_null())
+    ids, a, b, start = renumber(*arrays(arcs, "a", "b"), *arrays(starts, "a"))
+    steps = np.full(len(ids), np.inf)
+    steps[start] = 0
+    steps = spread_labels(steps, steps == 0, (a, b, np.ones(len(a))), np.add)
+    order = np.lexsort((a, steps[a], b))
+    best = order[np.unique(b[order], return_index=True)[1]]
+    best = best[np.isfinite(steps[a[best]]) & (steps[b[best]] > 0)]
+    return arcs.select(["b", "a", "origin"]).take(best).rename_columns(["node", "up", "origin"])
+
+
+def _parents_across_blocks(arcs: DataFrame, origins: DataFrame) -> DataFrame:
+    """Like `_parents_in_block`, for ways of any extent."""
+    arcs = arcs.selectExpr("a", "b", "1D AS length", "lat", "lon")
+    steps = nearest_origins(arcs, origins, None, Travel(two_way=False))
     return (
-        outward.join(steps.selectExpr("node AS a", "distance"), "a")
+        arcs.join(steps.selectExpr("node AS a", "distance"), "a")
         .groupBy(F.col("b").alias("node"))
         .agg(F.expr("min(struct(distance, a)).a AS up"))
         .join(origins, "node", "left_anti")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbroute.kernels.columns import arrays
+from ebbroute.kernels.graphs import renumber, sums_below
+from ebbroute.operators.blocks import by_bundle
 from ebbroute.operators.graphs import reachable_pairs
 from ebbroute.workspace import discard, stage_table
 
@@ -74,13 +79,40 @@ def reachable_totals(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return own.join(looping, "node", "left_anti").unionByName(shared).groupBy("node").agg(*sums)
 
 
-def subtree_totals(loads: DataFrame, parents: DataFrame) -> DataFrame:
+def _from_below(loads: DataFrame, parents: DataFrame, tree: str) -> DataFrame:
+    """What each node gets from each loaded branch below it, in trees that each fit in a block."""
+    figures = [name for name in loads.columns if name != "node"]
+
+    def lift(trees: pa.Table) -> pa.Table:
+        ids, node, up = renumber(*arrays(trees, "node", "up"))
+
+        def carried(name: str) -> np.ndarray:
+            own = trees[name].fill_null(0).to_numpy()
+            values = np.zeros(len(ids), own.dtype)
+            values[node] = own
+            return sums_below(values, node, up)[node]
+
+        lifted = pa.table({"node": trees["up"], **{name: carried(name) for name in figures}})
+        return lifted.filter(carried("_loads") > 0)
+
+    loaded = parents.join(loads.withColumn("_loads", F.lit(1)), "node", "left")
+    return by_bundle(loaded, tree, parents.count()).applyInArrow(lift, loads.schema)
+
+
+def subtree_totals(loads: DataFrame, parents: DataFrame, tree: str | None = None) -> DataFrame:
     """Sum the other columns of `loads` over each `node` and all below it, where there are any.
 
     `parents` must be a forest, with the node `up` from each `node`. Pointers double in each pass.
+    A column `tree` may name whole trees that fit in a block. Those are summed in a single pass.
     """
     sums = [F.sum(name).alias(name) for name in loads.columns if name != "node"]
-    held, jumps = stage_table(loads.groupBy("node").agg(*sums)), parents.select("node", "up")
+    held = stage_table(loads.groupBy("node").agg(*sums))
+    if tree:
+        own, lifted = held, _from_below(held, parents.where(F.isnotnull(tree)), tree)
+        held = stage_table(own.unionByName(lifted).groupBy("node").agg(*sums))
+        parents = parents.where(F.isnull(tree))
+        discard(own)
+    jumps = parents.select("node", "up")
     while not jumps.isEmpty():
         lifted = held.join(jumps, "node").drop("node").withColumnRenamed("up", "node")
         doubled = jumps.join(jumps.toDF("up", "further"), "up").selectExpr("node", "further AS up")

@@ -4,14 +4,14 @@ import random
 
 import pytest
 
-from ebbroute.operators import hierarchy
+from ebbroute.operators import graphs, hierarchy
 from ebbroute.operators.graphs import (
     connected_components,
     nearest_origins,
     reachable_pairs,
     shortest_way_forest,
 )
-from ebbroute.operators.hierarchy import reachable_totals
+from ebbroute.operators.hierarchy import reachable_totals, subtree_totals
 from ebbroute.operators.raster import (
     CORNERS,
     SIDES,
@@ -20,7 +20,7 @@ from ebbroute.operators.raster import (
     spill_levels,
     with_regions,
 )
-from ebbroute.workspace import stage_table
+from ebbroute.workspace import BLOCK_ROWS, stage_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -67,6 +67,35 @@ def test_shortest_way_forest_breaks_ties_by_steps_and_ids(spark, either_strategy
     assert_same_rows(found, [way[:2] for way in ways.values() if len(way) > 1])
 
 
+def chains(spark, lengths):
+    """Separate roads, each with an origin at its first node, whose id is a multiple of 1,000."""
+    nodes = [1000 * road + step for road, length in enumerate(lengths) for step in range(length)]
+    edges = spark.createDataFrame([(n, n + 1, 1.0, n / 1000, 0.0) for n in nodes], EDGE_SCHEMA)
+    return edges, spark.range(len(lengths)).selectExpr("id AS origin", "1000 * id AS node")
+
+
+def test_ways_that_fit_in_a_block_need_one_search_across_blocks(spark, monkeypatch):
+    searches = []
+
+    def counted(*arguments):
+        searches.append(arguments)
+        return nearest_origins(*arguments)
+
+    monkeypatch.setattr(graphs, "nearest_origins", counted)
+    assert_same_rows(shortest_way_forest(*chains(spark, [90])), [(n + 1, n) for n in range(90)])
+    assert len(searches) == 1
+
+
+def test_trees_within_and_beyond_a_block_carry_their_loads(spark, configured):
+    loads = spark.createDataFrame([(1, 0), (2, 5), (1003, 7), (1007, 0)], "node long, people long")
+    with configured({BLOCK_ROWS: 5}):
+        forest = stage_table(shortest_way_forest(*chains(spark, [3, 7]), tree="tree"))
+        totals = subtree_totals(loads, forest, "tree")
+    assert_same_rows(forest.groupBy("tree").count(), [(0, 3), (None, 7)])
+    long_road = [(n, 7 if n <= 1003 else 0) for n in range(1000, 1008)]
+    assert_same_rows(totals, [(0, 5), (1, 5), (2, 5), *long_road])
+
+
 def test_nearest_origins(spark, either_strategy):
     edges, nodes = street_plan(seed=2)
     origins, wanted = list(enumerate([*nodes[::40], nodes[40]])), [*nodes[::2], 1003, 2000, 9999]
