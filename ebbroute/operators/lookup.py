@@ -12,16 +12,18 @@ from ebbroute.functions.geometry import EARTH_RADIUS_KM, unit_vector
 from ebbroute.workspace import broadcast_rows, fits_broadcast, stage
 
 
-def possibly_matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFrame:
+def possibly_matching(
+    table: DataFrame, staged_keys: DataFrame, key: list[str], invert: bool = False
+) -> DataFrame:
     """The rows of `table` whose key is among `staged_keys`, and all rows of a few other keys.
 
     The table is not shuffled, so a crowded key does no harm. The keys are broadcast as a Bloom
     filter, in which each sets three bits of one word. The filter has a bounded size, and lets more
-    other keys pass as it fills up.
+    other keys pass as it fills up. With `invert`, the rows that it stops are returned instead.
     """
     words = min(staged_keys.count() // 4 + 1, broadcast_rows(table.sparkSession))
     if not words:
-        return table
+        return table.limit(0) if invert else table
     hashed = f"xxhash64({', '.join(key)})"
     word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
     bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
@@ -29,7 +31,7 @@ def possibly_matching(table: DataFrame, staged_keys: DataFrame, key: list[str])
     marks = staged_keys.select(*_typed_like(table, key)).groupBy(word.alias("_word"))
     marks = marks.agg(F.bit_or(mark).alias("_marks"))
     is_marked = (word == F.col("_word")) & (mark.bitwiseAND(F.bitwise_not("_marks")) == 0)
-    return table.join(F.broadcast(marks), is_marked, "left_semi")
+    return table.join(F.broadcast(marks), is_marked, "left_anti" if invert else "left_semi")
 
 
 def matching(table: DataFrame, staged_keys: DataFrame, key: list[str]) -> DataFrame:

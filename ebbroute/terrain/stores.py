@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ebbroute.defaults import SEA_LEVEL
 from ebbroute.functions.cells import CELL, SQUARE, STANDARD_GRID, square_of
 from ebbroute.functions.geometry import LOWLANDS, POSITION, Box, is_located
-from ebbroute.operators.lookup import matching
+from ebbroute.operators.lookup import possibly_matching
 from ebbroute.operators.ordered import latest_rows
 from ebbroute.sources.datasets import replace_dataset, replace_folders
 from ebbroute.sources.inputs import ELEVATION_SAMPLES, read_heights, read_table, table_path
 from ebbroute.sources.keyed_table import BY_CELL, BY_POSITION, KeyedTable
 from ebbroute.terrain.grid import GRID_SCHEMA, build_grid, valid_samples
-from ebbroute.workspace import discard, stage, stage_table, work_folder
+from ebbroute.workspace import bounded_tasks, discard, stage_table, work_folder
 
 
 def elevation_box_extract(
@@ -81,22 +81,25 @@ class TerrainStore:
         and their number of `updated_positions`.
         """
         newness = ["surveyed_at", "update_id"]
-        winners = stage(
+        winners = stage_table(
             STANDARD_GRID.assign(latest_rows(valid_samples(updates), POSITION, newness))
         )
+        touched = stage_table(winners.groupBy(*CELL).agg(F.count("*").alias("updated_positions")))
         nearby = STANDARD_GRID.assign(self.samples.read(near=winners))
-        stored = stage_table(matching(nearby, winners, CELL))
+        # A join by cell would sort all samples of a densely surveyed cell in one task.
+        stored = stage_table(possibly_matching(nearby, touched, CELL))
         resurveyed = stored.where("update_id IS NOT NULL")
         stamps = resurveyed.select(*POSITION, F.struct(*newness).alias("old"))
         compared = winners.join(stamps, POSITION, "left")
-        newer = stage(compared.where("old IS NULL OR (surveyed_at, update_id) > old"))
+        newer = stage_table(compared.where("old IS NULL OR (surveyed_at, update_id) > old"))
         self.samples.upsert(newer)
 
-        samples = stored.join(newer, POSITION, "left_anti").unionByName(newer[stored.columns])
-        touched = winners.groupBy(*CELL).agg(F.count("*").alias("updated_positions"))
-        refreshed = stage(touched.join(build_grid(samples), CELL))
+        spared = possibly_matching(stored, newer, POSITION).join(newer, POSITION, "left_anti")
+        kept = possibly_matching(stored, newer, POSITION, invert=True).unionByName(spared)
+        samples = kept.unionByName(newer[stored.columns])
+        refreshed = stage_table(touched.join(build_grid(samples), CELL))
         self.grid.upsert(refreshed)
-        discard(stored)
+        discard(winners, touched, stored, newer)
         return refreshed
 
 
@@ -109,12 +112,16 @@ def terrain_resurvey_merge(
     readings. Merging the same readings again gives the same report.
     """
     store = TerrainStore(spark, f"{work_folder(spark, output_dir)}/terrain")
-    store.create_if_missing(read_table(spark, data_dir, "elevation_samples"))
+    samples = read_table(spark, data_dir, "elevation_samples")
     updates = read_table(spark, data_dir, "elevation_updates")
-    before = store.grid.commit_before(updates)
-    touched = store.apply(updates)
-    delivered = matching(store.grid.read(as_of=before, near=touched), touched, CELL)
-    touched = touched.join(delivered.selectExpr(*CELL, "elevation AS old_elevation"), CELL, "left")
+    with bounded_tasks(spark, samples.count() + updates.count()):
+        store.create_if_missing(samples)
+        before = store.grid.commit_before(updates)
+        refreshed = store.apply(updates)
+        old = possibly_matching(store.grid.read(as_of=before, near=refreshed), refreshed, CELL)
+        old = old.selectExpr(*CELL, "elevation AS old_elevation")
+        touched = stage_table(refreshed.join(old, CELL, "left"))
+    discard(refreshed)
     crossed = (F.col("old_elevation") <= sea_level) != (F.col("elevation") <= sea_level)
     return touched.select(
         *CELL,

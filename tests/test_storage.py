@@ -137,6 +137,17 @@ def test_readings_merge_to_the_same_terrain_late_or_twice(spark, odd_tables, tmp
     assert_same_rows(store.grid.read(), build_grid(at_once.samples.read()))
 
 
+def test_a_resurvey_does_not_shuffle_a_crowded_cell(
+    spark, crowded_tables, largest_shuffle, tmp_path
+):
+    store = TerrainStore(spark, f"{tmp_path}/terrain")
+    store.create_if_missing(read_table(spark, crowded_tables, "elevation_samples"))
+    updates = read_table(spark, crowded_tables, "elevation_updates")
+    found, rows = largest_shuffle(lambda: tuples(store.apply(updates)["samples", "elevation"]))
+    assert_same_rows(found, [(4000, (3999 * 13 - 500) / 4000), *[(1, -500.0)] * 39])
+    assert rows < 400
+
+
 def test_a_square_is_reloaded_and_read_without_touching_the_others(spark, small_tables, tmp_path):
     samples, store = read_table(spark, small_tables, "elevation_samples"), str(tmp_path)
     load_squares(samples, store)
