@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ebbroute.functions.cells import CELLS_PER_DEGREE
 from ebbroute.operators.ordered import latest_rows
 from ebbroute.sources.datasets import content_name, is_complete, list_names, make_folder
-from ebbroute.workspace import stage
+from ebbroute.workspace import session_settings, stage
 
 # Ways to divide a table into shards: by one-degree square, or by runs of some millions of ids.
 BY_POSITION = "floor(lat) * 1000 + floor(lon)"
@@ -74,8 +74,11 @@ class KeyedTable:
         if earlier := self._live_commits(commit - 1):
             changes = stage(self._latest([changes, *self._changes(earlier)]))
             changes = self._apply(self._shards(earlier, self._shards_of(changes)), changes)
-        sharded = changes.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
-        sharded.write.mode("overwrite").partitionBy("shard").parquet(self._folder(commit))
+        # A stream with state turns adaptive execution off. Spark then ignores the hint, and every
+        # task writes a file into every shard.
+        with session_settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            sharded = changes.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
+            sharded.write.mode("overwrite").partitionBy("shard").parquet(self._folder(commit))
 
     def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or as they were after commit `as_of`; none if unwritten.

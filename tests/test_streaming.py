@@ -7,6 +7,7 @@ import pytest
 from ebbroute.maps.places import read_register
 from ebbroute.plans.corrected import safe_cities
 from ebbroute.sources.inputs import read_table
+from ebbroute.sources.keyed_table import KeyedTable
 from ebbroute.streaming.edits import follow_jumps, follow_places, place_table, read_jumps
 from ebbroute.streaming.evacuees import EvacueeTotals, follow_alerts, read_alerts
 from ebbroute.streaming.feeds import read_feed, replay
@@ -62,6 +63,20 @@ def test_cells_count_each_reading_once(spark, tmp_path, deliver):
     assert_same_rows(cells, [(384, 384, 2, 15.0, hour(900), False)])
 
 
+def test_a_stream_writes_one_file_for_a_square_however_many_tasks_hold_its_cells(
+    spark, tmp_path, deliver, monkeypatch
+):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 1)
+    cells = [(256 * square + row, 384) for square in range(3) for row in range(40)]
+    for batch in range(2):
+        readings = [reading(2 * row + batch, row / 256, 1.5, 20 * batch, at=0) for row, _ in cells]
+        deliver(follow_cells, "elevation_updates", readings)
+        shards = tmp_path.glob(f"cells/commit-*{batch}/shard=*")
+        assert [len(list(shard.glob("*.parquet"))) for shard in shards] == [1, 1, 1]
+    expected = [(*cell, 2, 10.0, hour(0), True) for cell in cells]
+    assert_same_rows(cell_table(spark, str(tmp_path)).read(), expected)
+
+
 def test_a_late_reading_withdraws_a_warning(spark, world, tmp_path, deliver, configured):
     follow = partial(follow_warnings, watched=dry_places(read_register(spark, world)))
     table = warning_table(spark, str(tmp_path))
