@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbroute.llm import scoring
+from ebbroute.llm import mixing, scoring
 from ebbroute.llm.arrays import pack_counts, text_bytes, unpack_counts
 from ebbroute.llm.mixing import (
     GATE_SHIFT,
@@ -95,6 +95,54 @@ def test_every_context_has_the_counts_of_plain_counting():
     assert np.array_equal(found.T.ravel(), table_cells(np.array(wanted)))
 
 
+def test_a_look_up_walks_no_tree_for_a_context_with_one_event(monkeypatch):
+    predictors, looked_up = learn(["abcdefg"])
+    walked, decisions = set(), predictors.decisions
+
+    def noting_pairs(pairs):
+        walked.update(int(pair).to_bytes(2) for pair in pairs)
+        return decisions(pairs)
+
+    monkeypatch.setattr(predictors, "decisions", noting_pairs)
+    looked_up(["abcdefh"])
+    assert walked == {b"fg", b"fh"}
+
+
+@pytest.mark.parametrize("leave_out", [False, True])
+@pytest.mark.parametrize("times", [(1, 255), (256, 2), (257, 70_000)])
+def test_small_and_large_counts_give_exact_cells(times, leave_out):
+    predictors, looked_up = learn(["a"] * times[0] + ["b"] * times[1])
+    (answer,), data, bounds = looked_up(["a", "b"])
+    table, slots = predictors.table(answer, data, bounds, leave_out)
+    *path, cells = predictors.read(table, slots, byte_pairs(data, bounds), np.arange(2))
+    counts = Counter()
+    for text, node, outcome in zip(*path):
+        counts[node, outcome] += times[text]
+    wanted = [
+        counts[node, side] - (leave_out and side == outcome)
+        for _, node, outcome in zip(*path)
+        for side in (0, 1)
+    ]
+    assert (cells == table_cells(np.array(wanted))).all()
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_events_that_differ_only_in_their_middle_bits_are_ranked_apart(size):
+    high, middle, low = np.random.default_rng(0).integers(0, 8, (3, size))
+    events = 2**63 - 1 - (high << 60 | middle << 8 | low)
+    distinct, places = np.unique(events, return_inverse=True)
+    assert np.array_equal(mixing.rank_events(events), distinct)
+    assert np.array_equal(events, places)
+
+
+@pytest.mark.parametrize("blocks", [7, 48, 250])
+def test_waves_of_blocks_leave_no_core_idle_and_grow_no_larger(blocks):
+    waves = scoring._block_waves(blocks, cores=6)
+    assert [block for wave in waves for block in wave] == [*range(blocks)]
+    assert not any(len(wave) % 6 for wave in waves[:-1])
+    assert max(map(len, waves)) <= max(map(len, scoring._waves(blocks)))
+
+
 def test_a_corpus_that_outgrows_one_page_of_counts_scores_the_same(spark):
     docs = documents(spark, [(n, prose(n, 300)) for n in range(60)])
     whole = dict(tuples(score_documents(docs.coalesce(1))["doc_id", "score"]))
