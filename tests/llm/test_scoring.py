@@ -1,15 +1,25 @@
 """The unigram yardstick against plain counting, and the mixing model as a probability model."""
 
 import math
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from ebbroute.llm import mixing, scoring
-from ebbroute.llm.arrays import pack_counts, text_bytes, unpack_counts
+from ebbroute.llm.arrays import (
+    pack,
+    pack_counts,
+    pack_tally,
+    text_bytes,
+    unpack_counts,
+    unpack_tally,
+)
 from ebbroute.llm.mixing import (
     GATE_SHIFT,
     Predictors,
@@ -18,11 +28,13 @@ from ebbroute.llm.mixing import (
     count_situations,
     fit_gate,
     fit_mixer,
+    split_common,
     table_cells,
     tally_events,
 )
 from ebbroute.llm.queries import language_model_scores
 from ebbroute.llm.scoring import score_documents
+from ebbroute.workspace import BROADCAST_ROWS
 from tests.comparing import assert_same_rows, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, table_rows
@@ -166,6 +178,46 @@ def test_waves_shuffle_a_share_of_the_pages_each_and_change_no_score(spark, monk
     assert sum(map(len, shares)) == pages and max(map(len, shares)) <= pages / 3
 
 
+def test_counts_that_many_blocks_need_are_stored_once(spark, configured, monkeypatch):
+    docs, sizes = documents(spark, [(n, prose(n, 300)) for n in range(120)]).repartition(12), []
+    look_up = scoring._look_up
+
+    def noting_size(*arguments):
+        answers = look_up(*arguments)
+        sizes.append(answers.toArrow().nbytes)
+        return answers
+
+    monkeypatch.setattr(scoring, "_look_up", noting_size)
+    with configured({BROADCAST_ROWS: 0}):
+        expected = tuples(score_documents(docs))
+    assert_same_rows(score_documents(docs), expected)
+    for_each_block, once = sizes
+    assert once < 0.75 * for_each_block
+
+
+@pytest.mark.parametrize("leave_out", [False, True])
+@pytest.mark.parametrize("most", [0, 100, 10**6])
+def test_common_events_keep_their_cells(most, leave_out):
+    texts = [prose(seed, 150) for seed in (0, 0, 0, 1, 2, 3)]
+    predictors, _ = learn(texts)
+    sections = [text_bytes(pa.array([text])) for text in texts]
+    tallies = [next(tally_events(*own, np.array([n != 4]))) for n, own in enumerate(sections)]
+    sharers = Counter(event for tally in tallies for event in tally.events)
+
+    *rest, common = split_common(tallies, most)
+    widest = [count for _, count in sharers.most_common(most) if count >= 3]
+    assert sorted(map(sharers.get, common.events), reverse=True) == widest
+
+    *answers, counts = predictors.look_up([*rest, common])
+    events = common.events.view(np.int64)
+    knowing = predictors.with_common(events, predictors.common_cells(events, counts))
+    for own, answer, whole in zip(sections, answers, predictors.look_up(tallies), strict=True):
+        every_byte = byte_pairs(*own), np.arange(len(own[0]))
+        found = knowing.read(*knowing.table(answer, *own, leave_out), *every_byte)
+        wanted = predictors.read(*predictors.table(whole, *own, leave_out), *every_byte)
+        assert np.array_equal(found.cells, wanted.cells)
+
+
 def test_held_out_text_is_predicted_better_than_by_unigrams(spark, medium_tables):
     scores = language_model_scores(spark, medium_tables)
     rows = table_rows(medium_tables, "documents", "doc_id", "text")
@@ -231,6 +283,28 @@ def test_packed_counts_come_back_exactly(counts):
     assert unpack_counts(pack_counts(np.array(counts))).tolist() == counts
 
 
+@pytest.mark.parametrize("counts", [[], [15], [14, 15, 16], [15, 2**16, 14, 254]])
+def test_counts_around_half_a_byte_come_back_exactly(counts):
+    assert unpack_counts(pack_counts(np.array(counts, np.int64))).tolist() == counts
+
+
+@pytest.mark.parametrize("keys", [[], [5], [0, 0xFFFF, 0x10000, 2**40 + 1, 2**63 - 1]])
+def test_a_packed_tally_comes_back_exactly(keys):
+    tally = np.array([keys, keys[::-1]], np.uint64)
+    assert [column.tolist() for column in unpack_tally(pack_tally(*tally))] == tally.tolist()
+
+
+def test_a_tally_takes_less_room_than_its_columns():
+    (tally,) = tally_events(*text_bytes(pa.array([prose(0, 3000)])), np.ones(1, bool))
+    assert len(pack_tally(*tally)) < 0.85 * len(pack(*tally))
+
+
+def test_the_model_loads_on_a_worker_without_this_package():
+    worker = "import pickle, sys; sys.modules['ebbroute'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(Predictors)
+    subprocess.run([sys.executable, "-c", worker], input=shipped, check=True)
+
+
 def test_odd_rows(spark, either_strategy):
     rows = [(n, prose(n, 40).title()) for n in range(30)] + [(2, prose(2, 40).title())] * 2
     rows += [
