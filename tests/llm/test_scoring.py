@@ -1,10 +1,13 @@
 """The unigram yardstick against plain counting, and the mixing model as a probability model."""
 
 import math
+import mmap
 import subprocess
 import sys
+import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark import cloudpickle
 
 from ebbroute.llm import mixing, scoring
 from ebbroute.llm.arrays import (
+    chunks,
     pack,
     pack_counts,
     pack_tally,
@@ -299,6 +303,71 @@ def test_a_tally_takes_less_room_than_its_columns():
     assert len(pack_tally(*tally)) < 0.85 * len(pack(*tally))
 
 
+@pytest.fixture(scope="module")
+def varied_section():
+    """Predictors, bytes, bounds and tally of 4 MB of made-up words, of which few pairs repeat."""
+    random = np.random.default_rng(0)
+    words = random.integers(ord("a"), ord("i"), (50_000, 7), np.uint8)
+    words[:, -1] = ord(" ")
+    data = words[random.integers(0, len(words), 600_000)].ravel()
+    bounds = np.arange(0, len(data) + 1, 4200)
+    (tally,) = tally_events(data, bounds, np.ones(1000, bool))
+    return Predictors(np.bincount(byte_pairs(data, bounds), minlength=2**16)), data, bounds, tally
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_reading_a_section_takes_bounded_memory(varied_section):
+    predictors, data, bounds, tally = varied_section
+    counts, counted, fitted = [*predictors.look_up([tally])], np.ones(1000, bool), fit_mixer([])
+    fitting = peak_bytes(lambda: [*count_situations(predictors, counts, data, bounds, counted)])
+    coding = peak_bytes(lambda: code_lengths(predictors, counts, fitted, data, bounds))
+    assert max(fitting, coding) / len(data) < 40
+
+
+def test_answering_a_page_takes_bounded_memory(varied_section):
+    predictors, *_, (events, times) = varied_section
+    tallies = [mixing.Tally(events[n::50], times[n::50]) for n in range(50)]
+    assert peak_bytes(lambda: [*map(len, predictors.look_up(tallies))]) / len(events) < 48
+
+
+def test_a_task_gives_back_the_memory_of_freed_arrays():
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    arrays = [np.ones(100_000, np.uint8) for _ in range(1000)]
+    arrays = arrays[::-10]
+    before = resident_bytes()
+    assert not [*chunks([])]
+    assert before - resident_bytes() > 5 * sum(array.nbytes for array in arrays)
+
+
+@pytest.mark.parametrize("pages", [2, 300])
+def test_counts_page_by_page_give_the_same_cells(pages):
+    texts = [prose(seed, 900) for seed in range(4)]
+    predictors, looked_up = learn(texts)
+    (counts,), *spelled = looked_up(texts)
+    paged = (unpack_counts(pack_counts(page)) for page in np.array_split(counts, pages))
+    found, wanted = (predictors.table(own, *spelled)[0] for own in (paged, counts))
+    assert np.array_equal(found, wanted)
+
+
+@pytest.mark.parametrize("values", [[7], [0, 2**63 - 1], [2**62 + n**3 for n in range(500)]])
+def test_events_ranked_in_shares_keep_their_order(monkeypatch, values):
+    monkeypatch.setattr(mixing, "_EVENTS_RANKED_AT_ONCE", 10)
+    events = np.random.default_rng(0).choice(values, 3000)
+    distinct, places = np.unique(events, return_inverse=True)
+    assert np.array_equal(mixing.rank_events(events), distinct)
+    assert np.array_equal(events, places)
+
+
 def test_the_model_loads_on_a_worker_without_this_package():
     worker = "import pickle, sys; sys.modules['ebbroute'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(Predictors)
