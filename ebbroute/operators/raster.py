elevation_spike_removal: sort each histogram once

Symptom: The step that gathers each cell's surroundings holds over 60 times the bytes it reads, so it is the first to spill as tasks grow.
Evidence: Each histogram was copied to nine cells, and max() over arrays made Spark sort all the copies. On 8.6 million samples, 11 tasks read 63 MB in all and one held 386 MB.
Fix: neighbourhoods reads values that are not numbers in place, through window frames over the sorted tile, and copies them only to missing cells. The spike search drops those cells first. Numbers keep their plan.
Effect: at 1 GB of input CPU 1794 -> 1304 s, shuffle 2.11 -> 2.11 GB, spill 3.18 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 91 -> 57 s, peak JVM execution memory of a task 906 -> 570 MB; at 6 GB of input CPU 9526 -> 6897 s, shuffle 21.39 -> 21.39 GB, spill 20.01 -> 0.00 GB, read 13.99 -> 13.99 GB, longest task 113 -> 66 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 2118 -> 1795 s, shuffle 3.67 -> 3.67 GB, spill 3.13 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 110 -> 88 s, peak JVM execution memory of a task 906 -> 840 MB.

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ebbroute.functions.cells import CELL, cell_centre
 from ebbroute.kernels.columns import arrays
@@ -19,6 +20,8 @@ from ebbroute.kernels.graphs import drain, lattice_edges, lowest_connected, renu
 from ebbroute.operators.graphs import with_component
 from ebbroute.workspace import block_rows, stage
 
+Offsets = Mapping[str, tuple[int, int]]
+
 SIDES = {"north": (1, 0), "south": (-1, 0), "east": (0, 1), "west": (0, -1)}
 CORNERS = {
     "north_east": (1, 1),
@@ -59,28 +62,51 @@ def _in_own_tile(tile_bits: int) -> str:
     return f"(cell_row >> {tile_bits}) = _tile_row AND (cell_col >> {tile_bits}) = _tile_col"
 
 
+def _copies_around(tiled: DataFrame, slots: Offsets, tile_bits: int) -> DataFrame:
+    """Copy each row to the cells of its tile that see it, with the `_slot` that it fills there."""
+    seen_from = ", ".join(
+        f"struct(cell_row - ({rows}) AS cell_row, cell_col - ({cols}) AS cell_col, {slot} AS _slot)"
+        for slot, (rows, cols) in enumerate(slots.values())
+    )
+    copies = tiled.selectExpr(*tiled.drop(*CELL).columns, f"inline(array({seen_from}))")
+    return copies.where(_in_own_tile(tile_bits))
+
+
+def _gathered(copies: DataFrame, value: str, slots: Offsets) -> DataFrame:
+    """One row for each cell that got copies, with a column for the `value` in each slot."""
+    columns = [f"max(if(_slot = {at}, {value}, NULL)) AS {name}" for at, name in enumerate(slots)]
+    return copies.groupBy(*_TILE, *CELL).agg(*map(F.expr, columns)).drop(*_TILE)
+
+
 def neighbourhoods(
-    cells: DataFrame, value: str, offsets: Mapping[str, tuple[int, int]], tile_bits: int = TILE_BITS
+    cells: DataFrame, value: str, offsets: Offsets, tile_bits: int = TILE_BITS
 ) -> DataFrame:
     """Each cell's `value`, and one column per named offset with the value of that adjacent cell.
 
     A missing cell next to a present one gets a row too. Missing values are null.
+
+    Numbers are copied to the adjacent cells, and Spark folds the copies as they come. Copies of
+    arrays or texts would all be held in a sort, so these are read in place through window frames.
+    They are copied only to missing cells, and not even there if the caller filters those out.
     """
     slots = {value: (0, 0), **offsets}
-    seen_from = ", ".join(
-        f"struct(cell_row - ({rows}) AS cell_row, cell_col - ({cols}) AS cell_col, {slot} AS _slot)"
-        for slot, (rows, cols) in enumerate(slots.values())
-    )
-    columns = [f"max(if(_slot = {at}, {value}, NULL)) AS {name}" for at, name in enumerate(slots)]
-    return (
-        _in_tiles(cells.select(*CELL, value), tile_bits, both_sides=True)
-        .repartition(*_TILE)
-        .selectExpr(*_TILE, value, f"inline(array({seen_from}))")
-        .where(_in_own_tile(tile_bits))
-        .groupBy(*_TILE, *CELL)
-        .agg(*map(F.expr, columns))
-        .drop(*_TILE)
+    tiled = _in_tiles(cells.select(*CELL, value), tile_bits, both_sides=True).repartition(*_TILE)
+    if isinstance(cells.schema[value].dataType, NumericType):
+        return _gathered(_copies_around(tiled, slots, tile_bits), value, slots)
+
+    tiled = tiled.withColumn("_node", node_of_cell())
+    in_tile = Window.partitionBy(*_TILE).orderBy("_node")
+    steps = {name: rows * _STRIDE + cols for name, (rows, cols) in slots.items()}
+    seen = {name: F.max(value).over(in_tile.rangeBetween(by, by)) for name, by in steps.items()}
+    present = (
+        tiled.withColumns({**seen, "_previous": F.lag("_node").over(in_tile)})
+        .where(f"_node IS DISTINCT FROM _previous AND {_in_own_tile(tile_bits)}")
+        .select(*CELL, *slots)
     )
+    vacant = [F.count("*").over(in_tile.rangeBetween(-by, -by)) == 0 for by in steps.values()]
+    copies = _copies_around(tiled.withColumn("_vacant", F.array(*vacant)), slots, tile_bits)
+    missing = _gathered(copies.where("_vacant[_slot]"), value, slots).drop(value)
+    return present.unionByName(missing, allowMissingColumns=True)
 
 
 def with_regions(cells: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:

@@ -50,10 +50,11 @@ def spiked_cells(samples: DataFrame) -> DataFrame:
     own, around, median = F.col("own"), F.col("around"), F.col("median_elevation")
     deviations = F.transform(around, lambda bin: bin.withField("value", F.abs(bin.value - median)))
     slack = F.greatest(F.lit(MIN_SPIKE_METRES), MIN_SPIKE_DEVIATIONS * _lower_median(deviations))
+    nine = F.array_compact(F.array(own, *SIDES, *CORNERS))
     cells = computed_once(
-        neighbourhoods(histograms, "own", SIDES | CORNERS).select(
-            *CELL, own, F.flatten(F.array_compact(F.array(own, *SIDES, *CORNERS))).alias("around")
-        )
+        neighbourhoods(histograms, "own", SIDES | CORNERS)
+        .where(own.isNotNull())
+        .select(*CELL, own, F.flatten(nine).alias("around"))
     )
     uneven = cells.where(F.array_max("own.value") - F.array_min("around.value") > MIN_SPIKE_METRES)
     centred = computed_once(uneven.withColumn("median_elevation", _lower_median(around)))

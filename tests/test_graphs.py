@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbroute.operators import graphs, hierarchy
 from ebbroute.operators.graphs import (
@@ -200,3 +201,17 @@ def test_neighbourhoods_look_across_tiles(spark):
     ]
     expected = [row for row in rows if any(height is not None for height in row[2:])]
     assert_same_rows(neighbourhoods(grid, "height", offsets, tile_bits=2), expected)
+
+
+@pytest.mark.parametrize("offsets", [SIDES | CORNERS, {"north_west": (1, -1)}])
+def test_neighbourhoods_of_arrays_equal_those_of_numbers(spark, offsets):
+    cells = [(*cell, height) for cell, height in landscape(seed=6, size=6).items()]
+    repeated = [*cells[:5], *((row, col, height + 1) for row, col, height in cells[5:10])]
+    odd = [(20, 20, None), (None, 0, 1.0), (0, None, 1.0), (-23040, 46080, 2.0)]
+    grid = spark.createDataFrame(
+        cells + repeated + odd, "cell_row bigint, cell_col bigint, height double"
+    )
+    wrapped = grid.withColumn("height", F.when(F.isnotnull("height"), F.array("height")))
+    found = neighbourhoods(wrapped, "height", offsets, tile_bits=2)
+    unwrapped = found.withColumns({name: F.col(name)[0] for name in ("height", *offsets)})
+    assert_same_rows(unwrapped, neighbourhoods(grid, "height", offsets, tile_bits=2))

@@ -23,7 +23,8 @@ from ebbroute.operators.ordered import (
 from ebbroute.operators.polygons import points_in_polygons
 from ebbroute.plans.scenarios import cell_size_sensitivity
 from ebbroute.sources.inputs import read_heights, read_table, table_path
-from ebbroute.terrain.grid import cell_means, with_elevation
+from ebbroute.terrain.grid import cell_means, read_valid_samples, with_elevation
+from ebbroute.terrain.spikes import spiked_cells
 from ebbroute.workspace import BROADCAST_ROWS, bounded_tasks
 from tests.comparing import assert_same_rows, tuples
 from tests.worlds import node, sample, write_world
@@ -146,6 +147,13 @@ def test_a_search_runs_on_several_tasks_and_sorts_twice_however_deep_it_goes(spa
     assert found.where("id = target").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_finding_spikes_sorts_each_histogram_once(spark, small_tables, plan_of):
+    plan = plan_of(spiked_cells(read_valid_samples(spark, small_tables)))
+    assert "SortAggregate" not in plan and plan.count("- Sort ") == 1
+    between_shuffle_and_sort = plan.split("- Sort ")[1].split("- Exchange ")[0]
+    assert "Generate" not in between_shuffle_and_sort
+
+
 def test_each_block_gets_a_task_of_its_own(spark):
     sizes = by_block(spark.range(900).selectExpr("int(id % 9) AS block"), 9).count()
     assert len(set(tuples(sizes.select(F.spark_partition_id())))) == 9
