map_snapshot_merge: shuffle by key only what has a rival version

Symptom: Merging 0.06 GB of map and edits wrote and read 403 MB of shuffle.
Evidence: Every element was shuffled by key, though few have another version to meet: 126 MB to pick newest versions among rows of which 3 % are repeats, and 118 MB in the joins that label outcomes.
Fix: Repeated keys and changed keys are found first. The size-bounded Bloom filter sends only those elements through the version ranking and through one narrow join; the rest pass by.
Effect: at 1 GB of input CPU 667 -> 639 s, shuffle 4.50 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 1934 -> 1906 s, shuffle 27.56 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 7.48 -> 12.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 574 -> 632 s, shuffle 4.49 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 2.05 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ebbroute.defaults import SETTLEMENT_CLASSES
 from ebbroute.functions.tags import head_count, tag
 from ebbroute.maps.elements import ELEMENT, is_deleted, newest_versions, with_edits
-from ebbroute.operators.lookup import look_up, matching
+from ebbroute.operators.lookup import look_up, matching, possibly_matching
 from ebbroute.operators.ordered import in_slices, latest_rows, with_next
 from ebbroute.sources.datasets import replace_dataset
 from ebbroute.sources.inputs import MAP_ELEMENTS, read_table
 from ebbroute.sources.keyed_table import BY_ID, KeyedTable
-from ebbroute.workspace import stage, work_folder
+from ebbroute.workspace import discard, session_settings, stage, stage_table, work_folder
 
 
 def map_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -21,6 +21,24 @@ def map_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, MAP_ELEMENTS, ELEMENT, BY_ID)
 
 
+def store_extract(table: KeyedTable, elements: DataFrame) -> None:
+    """Store the highest version of each element, unless the table exists.
+
+    Elements that come more than once are found from their keys alone. The others have no version
+    to be compared with, and go straight to their shard.
+    """
+    if table.last_commit() is not None:
+        return
+    versions = elements.groupBy(*ELEMENT).count()
+    # Bare keys compress so well that merging tasks by their bytes would give each far too many.
+    with session_settings(table.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        repeated = stage_table(versions.where("count > 1").select(*ELEMENT))
+    single = possibly_matching(elements, repeated, ELEMENT, invert=True)
+    newest = newest_versions(possibly_matching(elements, repeated, ELEMENT))
+    table.create_if_missing(single.unionByName(newest))
+    discard(repeated)
+
+
 def merge_edits(table: KeyedTable, edits: DataFrame) -> None:
     """Upsert the edits that are newer than what is stored.
 
@@ -31,6 +49,35 @@ def merge_edits(table: KeyedTable, edits: DataFrame) -> None:
     table.upsert(compared.where("stored_version IS NULL OR version > stored_version"))
 
 
+def merge_outcomes(table: KeyedTable, before: int) -> DataFrame:
+    """Each stored element, and whether it was kept, replaced or inserted since commit `before`.
+
+    Only the elements that may have been written since are shuffled to be compared.
+    """
+    details = F.struct(
+        "version", "lat", "lon", tag("name").alias("name"), is_deleted().alias("deleted")
+    )
+    has_key = F.expr("id IS NOT NULL AND type IS NOT NULL")
+    old = table.read(as_of=before).where(has_key).select(*ELEMENT, details.alias("old"))
+    new = table.read(since=before).where(has_key).select(*ELEMENT, details.alias("new"))
+    new = stage_table(new)
+    # A row without a whole key matches no earlier one, so it always counts as inserted.
+    keyless = table.read().where(~has_key).select(*ELEMENT, details.alias("new"))
+    compared = (
+        possibly_matching(old, new, ELEMENT)
+        .join(new, ELEMENT, "full")
+        .unionByName(possibly_matching(old, new, ELEMENT, invert=True), allowMissingColumns=True)
+        .unionByName(keyless, allowMissingColumns=True)
+        .withColumn("now", F.coalesce("new", "old"))
+    )
+    outcome = (
+        F.when(F.isnull("old.version"), "inserted")
+        .when(F.expr("now.version = old.version"), "kept")
+        .otherwise("replaced")
+    )
+    return compared.select("type", "id", "now.*", outcome.alias("outcome"))
+
+
 def map_snapshot_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,21 +87,11 @@ def map_snapshot_merge(
     as it was before this feed, also when the same feed is merged again.
     """
     table = map_table(spark, f"{work_folder(spark, output_dir)}/map")
-    table.create_if_missing(newest_versions(read_table(spark, data_dir, "map_elements")))
+    store_extract(table, read_table(spark, data_dir, "map_elements"))
     edits = read_table(spark, data_dir, "map_edits")
     before = table.commit_before(edits.select(*ELEMENT, "version"))
     merge_edits(table, edits)
-
-    extract = table.read(as_of=before).selectExpr(*ELEMENT, "version AS first_version")
-    outcome = (
-        F.when(F.isnull("first_version"), "inserted")
-        .when(F.expr("version = first_version"), "kept")
-        .otherwise("replaced")
-    )
-    merged = table.read().withColumns({"name": tag("name"), "deleted": is_deleted()})
-    return merged.join(extract, ELEMENT, "left").select(
-        "type", "id", "version", "lat", "lon", "name", "deleted", outcome.alias("outcome")
-    )
+    return merge_outcomes(table, before)
 
 
 def settlement_history(elements: DataFrame, edits: DataFrame) -> DataFrame:

@@ -80,12 +80,15 @@ class KeyedTable:
             sharded = changes.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
             sharded.write.mode("overwrite").partitionBy("shard").parquet(self._folder(commit))
 
-    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, as_of: int | None = None, near: DataFrame | None = None, since: int | None = None
+    ) -> DataFrame:
         """The rows as they are now, or as they were after commit `as_of`; none if unwritten.
 
         With `near`, only the shards that hold the keys of that frame are opened and returned.
+        With `since`, only the rows written after that commit are: as a change, or by a snapshot.
         """
-        commits = self._live_commits(as_of)
+        commits = [n for n in self._live_commits(as_of) if since is None or n > since]
         wanted = None if near is None else self._shards_of(near)
         rows, changes = self._shards(commits, wanted), self._changes(commits)
         if wanted is not None:

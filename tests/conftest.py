@@ -54,8 +54,8 @@ def either_strategy(request):
 
 
 @pytest.fixture
-def largest_shuffle(spark):
-    """A function that runs a job, and gives its result and the most rows that a stage shuffled."""
+def stages_of(spark):
+    """A function that runs a job, and gives its result and the counters of its stages."""
 
     def measure(job):
         context, group = spark.sparkContext, uuid.uuid4().hex
@@ -68,7 +68,18 @@ def largest_shuffle(spark):
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = filter(tracker.getStageInfo, {stage for run in jobs for stage in run.stageIds})
-        return result, max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return result, [store.lastStageAttempt(stage) for stage in stages]
+
+    return measure
+
+
+@pytest.fixture
+def largest_shuffle(stages_of):
+    """A function that runs a job, and gives its result and the most rows that a stage shuffled."""
+
+    def measure(job):
+        result, stages = stages_of(job)
+        return result, max(stage.shuffleWriteRecords() for stage in stages)
 
     return measure
 

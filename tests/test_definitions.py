@@ -15,6 +15,7 @@ DEFINED_JOBS = [name for name in JOBS if name in sql_files()]
 # Between them, these use every operator that changes its strategy with the size of its input.
 SIZE_DEPENDENT_JOBS = [
     "evacuation_batch_runs",
+    "map_snapshot_merge",
     "missing_elevation_fill",
     "nearest_high_ground",
     "terrain_resurvey_merge",

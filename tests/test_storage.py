@@ -1,13 +1,14 @@
 """What jobs leave on disk: replaced whole, safe to run again, and usable as input."""
 
 import os
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ebbroute.functions.geometry import LOWLANDS
-from ebbroute.maps.changes import map_snapshot_merge, map_table, merge_edits
+from ebbroute.maps.changes import map_snapshot_merge, map_table, merge_edits, store_extract
 from ebbroute.maps.elements import newest_versions
 from ebbroute.maps.quality import ingest_report, place_quality_audit
 from ebbroute.maps.regional import regional_map_extract, select_region
@@ -123,6 +124,57 @@ def test_edits_merge_to_the_same_map_in_any_batches(spark, odd_tables, tmp_path)
     assert_same_rows(as_text(table.read()), as_text(map_table(spark, f"{tmp_path}/map").read()))
 
 
+def test_an_element_with_one_version_is_shuffled_once(spark, configured, stages_of, tmp_path):
+    # Made-up names that do not compress, so that each shuffle of them shows in the bytes.
+    names = [random.Random(number).randbytes(500).hex() for number in range(2000)]
+    elements = [node(number, 0.0, 0.0, name=name) for number, name in enumerate(names)]
+    edits = [node(number, 0.0, 0.0, version=2) for number in range(1990, 2010)]
+    data_dir = write_world(tmp_path, map_elements=elements + elements[:1] * 500, map_edits=edits)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged, stages = stages_of(lambda: tuples(map_snapshot_merge(spark, data_dir)))
+    outcomes = ["kept"] * 1990 + ["replaced"] * 10 + ["inserted"] * 10
+    assert [row[-1] for row in sorted(merged)] == outcomes
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * sum(map(len, names))
+
+
+def test_the_search_for_repeated_keys_keeps_all_its_tasks(spark, stages_of, tmp_path):
+    nodes = [node(number % 97, 0.0, 0.0) for number in range(100)]
+    elements = read_table(spark, write_world(tmp_path, map_elements=nodes), "map_elements")
+    _, stages = stages_of(lambda: store_extract(map_table(spark, f"{tmp_path}/map"), elements))
+    tasks = [stage.numTasks() for stage in stages if stage.outputRecords() == 3]
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
+@pytest.mark.parametrize("snapshot_every", [2, 16])
+def test_merge_outcomes_of_repeated_and_partial_rows(spark, tmp_path, monkeypatch, snapshot_every):
+    def row(number, version, element_type="node"):
+        return {"id": number, "type": element_type, "version": version}
+
+    def merge(feed, *edits):
+        data_dir = write_world(tmp_path / feed, map_elements=extract, map_edits=list(edits))
+        merged = map_snapshot_merge(spark, data_dir, output_dir=str(tmp_path))
+        return merged.where("name IS NULL AND NOT deleted")["type", "id", "version", "outcome"]
+
+    monkeypatch.setattr(KeyedTable, "snapshot_every", snapshot_every)
+    extract = [
+        *(row(1, 1), row(1, 2), row(1, 2), row(1, 1, "way"), row(2**30, 1)),
+        *(row(2, None), row(3, None), row(None, 1), row(None, 2), row(4, 1, None)),
+    ]
+    # The rows without an id belong to no shard, and are not read back.
+    unchanged = [
+        *(("way", 1, 1, "kept"), ("node", 2**30, 1, "kept")),
+        *(("node", 2, None, "inserted"), (None, 4, 1, "inserted")),
+    ]
+    assert_same_rows(
+        merge("first", row(1, 2), row(3, 1), row(4, 2, None)),
+        [*unchanged, ("node", 1, 2, "kept"), ("node", 3, 1, "inserted"), (None, 4, 2, "inserted")],
+    )
+    assert_same_rows(
+        merge("second", row(1, 3), row(1, 3), row(4, 3, None)),
+        [*unchanged, ("node", 1, 3, "replaced"), ("node", 3, 1, "kept"), (None, 4, 3, "inserted")],
+    )
+
+
 def test_readings_merge_to_the_same_terrain_late_or_twice(spark, odd_tables, tmp_path):
     first = tuples(terrain_resurvey_merge(spark, odd_tables, output_dir=str(tmp_path)))
     assert_same_rows(terrain_resurvey_merge(spark, odd_tables, output_dir=str(tmp_path)), first)
