@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbroute.functions.cells import computed_once
 from ebbroute.functions.tags import head_count
 from ebbroute.maps.elements import is_deleted
 from ebbroute.maps.places import is_registrable, place_details
@@ -70,16 +71,22 @@ def follow_jumps(
     The stream is joined with itself on (id, version), so the two may arrive in either order and a
     much-edited place spreads over all partitions of the state.
     """
+    nodes = edits.where(F.expr("type = 'node'") & ~is_deleted())
+    details = F.struct(head_count().alias("population"), "timestamp", "uid").alias("edit")
+    # Both sides of the join need the one column `edit`, so they share a scan and its shuffle.
+    # The filter reads the parsed population, as it would otherwise parse the tag again.
     counted = (
-        edits.where(F.expr("type = 'node'") & ~is_deleted())
-        .select("id", "version", head_count().alias("population"), "timestamp", "uid")
-        .where("population > 0")
+        computed_once(nodes.select("id", "version", details))
+        .where("edit.population > 0")
         .dropDuplicates(["id", "version"])
     )
     before = counted.selectExpr(
-        "id", "try_add(version, 1) AS version", "population AS old_population"
+        "id", "try_add(version, 1) AS version", "edit.population AS old_population"
+    )
+    after = counted.selectExpr(
+        *("id", "version", "edit.population AS new_population"),
+        *("edit.timestamp AS edited_at", "edit.uid"),
     )
-    after = counted.withColumnsRenamed({"population": "new_population", "timestamp": "edited_at"})
     both = ("old_population", "new_population")
     is_jump = F.greatest(*both) >= F.least(*both).cast("bigint") * factor
     jumps = before.join(after, ["id", "version"]).where(is_jump)

@@ -103,6 +103,29 @@ def test_a_jump_is_found_once_whichever_version_comes_first(spark, tmp_path, del
     assert_same_rows(jumps, [(2, 10, 50), (3, 50, 10)])
 
 
+def test_both_sides_of_a_jump_come_from_one_reading_of_the_feed(spark, tmp_path, capsys):
+    write_rows(tmp_path / "inbox" / "0.parquet", "map_edits", [town(1, 1, 10), town(1, 2, 50)])
+    query = follow_jumps(read_feed(spark, f"{tmp_path}/inbox", "map_edits"), str(tmp_path))
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2
+    query.explain()
+    assert sum("regexp_replace" in step for step in capsys.readouterr().out.splitlines()) == 1
+
+
+def test_jumps_leave_out_versions_without_a_key_or_a_head_count(spark, tmp_path, deliver):
+    unreadable = [town(2, 2, "1,200"), town(3, 2, 0), town(4, 2, -5), town(1, 2, "unknown")]
+    others = [town(5, 2, 90, visible=False), town(6, 2, 90) | {"type": "way"}]
+    gaps = [town(7, 2, 90) | {column: None} for column in ("id", "type", "version", "tags")]
+    last = town(1, 1, 1) | {"version": 2**63 - 1}
+    first = [town(number, 1, 10) for number in (None, *range(1, 8))]
+    jump = town(1, 2, " 50.9 ") | {"visible": None, "uid": 3}
+    deliver(follow_jumps, "map_edits", [*unreadable, *others, *gaps, last, *first, *first])
+    deliver(follow_jumps, "map_edits", [])
+    deliver(follow_jumps, "map_edits", [jump, jump, town(1, 3, 2**31 - 1), *first])
+    expected = [(1, 2, 10, 50, hour(2), 3), (1, 3, 50, 2**31 - 1, hour(3), None)]
+    assert_same_rows(read_jumps(spark, str(tmp_path)), expected)
+
+
 def test_each_alert_is_issued_once_and_never_names_the_place_itself(
     spark, world, tmp_path, deliver
 ):
